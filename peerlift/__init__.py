@@ -4,4 +4,3 @@ from peerlift.settings import Settings
 from peerlift.sources.tables import Sources
 
 __all__ = ["Settings", "Sources"]
-__version__ = "0.1.0"

@@ -14,6 +14,10 @@ def add_months(month: date, count: int) -> date:
     return date(year, index + 1, 1)
 
 
+def months_apart(earlier: date, later: date) -> int:
+    return (later.year - earlier.year) * 12 + later.month - earlier.month
+
+
 def in_months(anchor: date, first: int, last: int) -> str:
     """Rows from ``anchor + first`` through ``anchor + last`` months."""
     return f"({MONTH} >= {literal(add_months(anchor, first))} AND {MONTH} <= {literal(add_months(anchor, last))})"

@@ -22,12 +22,6 @@ def timeline(sightings: str) -> str:
     return f"filter({sightings}, (s, i) -> NOT s.month <=> get({sightings}, i + 1).month)"
 
 
-def first_lasting_loss(months: str) -> str:
-    """The first lost month of a timeline column whose next listed month is lost too."""
-    lasts = f"{is_lost('s.status')} AND {is_lost(f'get({months}, i + 1).status')}"
-    return f"get(filter({months}, (s, i) -> {lasts}), 0).month"
-
-
 def current_loss_length(months: str) -> str:
     """How many entries at the end of a timeline column are lost without a break."""
     return f"aggregate({months}, 0, (spell, s) -> IF({is_lost('s.status')}, spell + 1, 0))"

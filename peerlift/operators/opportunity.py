@@ -16,6 +16,7 @@ from peerlift.columns import (
     MONTH,
     NEVER_BOUGHT,
     PEER_GROUP,
+    SALES,
     SERIES,
     SPECIES,
     Measure,
@@ -29,8 +30,6 @@ from peerlift.operators.windows import ALL_ROWS, over
 from peerlift.session import fits_broadcast
 from peerlift.settings import Settings
 
-_CLINIC_WIDE = over([CLINIC])
-
 # An average this close to the peers' counts as having reached it.
 _TIE = 1e-7
 
@@ -38,11 +37,27 @@ _TIE = 1e-7
 _CANCELLED = 1e-14
 
 
-def series_mix(profile: DataFrame) -> DataFrame:
-    """Add the average month of the trailing year, the clinic's total and the item's share of it."""
-    profile = derive(profile, per_measure(lambda m: {f"clinic_trailing_{m}": f"sum(trailing_{m}) {_CLINIC_WIDE}"}))
+def _top_seller(m: Measure, *also: str) -> str:
+    """The clinic's best seller of the trailing year, as a struct. Ties go to the least item."""
+    fields = ["NOT in_trailing", f"trailing_{m} IS NULL", f"-trailing_{m}", *ITEM, *also]
+    return f"min(struct({', '.join(fields)}))"
+
+
+def top_item(profile: DataFrame) -> DataFrame:
+    """One row per clinic, with its best-selling item and that item's sales in the trailing year."""
+    return aggregate(profile, [CLINIC], top=_top_seller(SALES, "trailing_sales")).selectExpr(
+        CLINIC, f"top.{CATEGORY} AS top_category", f"top.{SPECIES} AS top_species", "top.trailing_sales AS top_sales_12m"
+    )
+
+
+def series_mix(profile: DataFrame, **per_clinic: str) -> DataFrame:
+    """Add the average month of the trailing year, the clinic's total and the item's share of it.
+
+    ``per_clinic`` names further aggregates of the clinic to add in the same pass.
+    """
+    per_clinic |= per_measure(lambda m: {f"clinic_trailing_{m}": f"sum(trailing_{m})"})
     return derive(
-        profile,
+        derive(profile, {name: f"{sql} {over([CLINIC])}" for name, sql in per_clinic.items()}),
         per_measure(lambda m: {f"clinic_avg_monthly_{m}": f"double(trailing_{m}) / 12"})
         | per_measure(lambda m: {f"clinic_total_avg_{m}": f"double(clinic_trailing_{m}) / 12"})
         | per_measure(lambda m: {f"clinic_dc_share{m.suffix}": ratio(f"trailing_{m}", f"clinic_trailing_{m}")}),
@@ -54,19 +69,6 @@ def category_share(mix: DataFrame) -> DataFrame:
     return derive(mix, dc_share_pct="IF(clinic_trailing_sales > 0, coalesce(clinic_dc_share, 0D), 0D)")
 
 
-def top_item(profile: DataFrame, m: Measure) -> DataFrame:
-    """Name the clinic's best seller of the trailing year on all its rows. Ties go to the least item."""
-    standing = f"struct(NOT in_trailing, trailing_{m} IS NULL, -trailing_{m}, {CATEGORY}, {SPECIES})"
-    return derive(
-        derive(profile, best=f"min({standing}) {_CLINIC_WIDE}"),
-        {
-            f"top_category{m.suffix}": f"best.{CATEGORY}",
-            f"top_species{m.suffix}": f"best.{SPECIES}",
-            f"is_top_{m}": f"{CATEGORY} = best.{CATEGORY} AND {SPECIES} = best.{SPECIES}",
-        },
-    ).drop("best")
-
-
 def peer_benchmark(grouped: DataFrame) -> DataFrame:
     """Per peer group and item: the mean over the clinics that list it, and its share of the basket."""
     means = aggregate(
@@ -85,17 +87,22 @@ def peer_benchmark(grouped: DataFrame) -> DataFrame:
     return derive(means, per_measure(share))
 
 
-def peer_gap(benchmarked: DataFrame, m: Measure) -> DataFrame:
-    """Add how far the top item lags its peers, and the total and item share the clinic could reach."""
-    lag = positive_part(f"cluster_avg_monthly_{m} - clinic_avg_monthly_{m}")
-    gaps = derive(top_item(benchmarked, m), {f"{m}_gap": f"IF(is_top_{m}, {lag}, NULL)"})
-    return derive(
-        gaps,
-        {
-            f"new_total_{m}": f"clinic_total_avg_{m} + max({m}_gap) {_CLINIC_WIDE}",
+def peer_gap(benchmarked: DataFrame) -> DataFrame:
+    """Add the mix, how far the top item lags its peers, and the total and share the clinic could reach."""
+
+    def gap(m: Measure) -> dict[str, str]:
+        lag = positive_part(f"top_{m}.cluster_avg_monthly_{m} - double(top_{m}.trailing_{m}) / 12")
+        return {
+            f"top_category{m.suffix}": f"top_{m}.{CATEGORY}",
+            f"top_species{m.suffix}": f"top_{m}.{SPECIES}",
+            f"is_top_{m}": f"{CATEGORY} = top_{m}.{CATEGORY} AND {SPECIES} = top_{m}.{SPECIES}",
+            f"{m}_gap": f"IF(is_top_{m}, {lag}, NULL)",
+            f"new_total_{m}": f"clinic_total_avg_{m} + {lag}",
             f"max_share{m.suffix}": f"greatest(clinic_dc_share{m.suffix}, cluster_dc_share{m.suffix})",
-        },
-    )
+        }
+
+    tops = per_measure(lambda m: {f"top_{m}": _top_seller(m, f"trailing_{m}", f"cluster_avg_monthly_{m}")})
+    return derive(series_mix(benchmarked, **tops), per_measure(gap)).drop(*tops)
 
 
 def pre_loss_baseline(profile: DataFrame, spine: DataFrame, settings: Settings, lost_series: int) -> DataFrame:

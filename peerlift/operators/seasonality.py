@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.columns import CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, per_measure
+from peerlift.columns import CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, Measure, per_measure
 from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.numbers import ratio
 from peerlift.functions.statuses import is_buying
@@ -22,12 +22,14 @@ def _buying_rows(spine: DataFrame) -> DataFrame:
     return spine.where(is_buying()).selectExpr(*SERIES, f"month({MONTH}) AS month_number", *amounts)
 
 
-def _month_shares(rows: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
+def _month_shares(rows: DataFrame, keys: Sequence[str], owner: str, in_total: str = "true") -> DataFrame:
     """Shares are null for a total of exactly 0, and returns may push them outside 0 to 1."""
-    shares = per_measure(
-        lambda m: {f"{owner}_{m}_distribution_monthly": ratio(f"buying_{m}", f"sum(buying_{m}) {over(keys)}")}
-    )
-    return derive(aggregate(rows, [*keys, "month_number"], _SUMS), shares).drop(*_SUMS)
+
+    def share(m: Measure) -> dict[str, str]:
+        total = f"sum(IF({in_total}, buying_{m}, NULL)) {over(keys)}"
+        return {f"{owner}_{m}_distribution_monthly": ratio(f"buying_{m}", total)}
+
+    return derive(aggregate(rows, [*keys, "month_number"], _SUMS), per_measure(share)).drop(*_SUMS)
 
 
 def clinic_distributions(spine: DataFrame) -> DataFrame:
@@ -51,8 +53,11 @@ def cluster_distributions(spine: DataFrame, segments: DataFrame, clinics: int) -
 
 
 def peer_seasons(grouped: DataFrame) -> DataFrame:
-    """The non-zero shares of ``cluster_distributions``, from a profile with ``seasons`` and peer groups."""
-    months = grouped.where("cluster IS NOT NULL AND in_buying").selectExpr(
-        *PEER_GROUP, *ITEM, "explode(seasons) AS (month_number, season)"
-    )
-    return _month_shares(months.selectExpr("*", "season.*"), [*PEER_GROUP, *ITEM], "cluster")
+    """The shares of ``cluster_distributions``, from a profile with ``seasons`` and peer groups.
+
+    The profile may hold only some months, so each series' total goes along as month 0.
+    """
+    total = "map(0, struct(buying_sales, buying_volume, NULL AS trailing_sales, NULL AS trailing_volume))"
+    buyers = grouped.where("cluster IS NOT NULL AND coalesce(buying_sales, buying_volume) IS NOT NULL")
+    months = buyers.selectExpr(*PEER_GROUP, *ITEM, f"explode(map_concat(seasons, {total})) AS (month_number, season)")
+    return _month_shares(months.selectExpr("*", "season.*"), [*PEER_GROUP, *ITEM], "cluster", "month_number = 0")

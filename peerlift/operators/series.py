@@ -8,15 +8,17 @@ which keeps it a generated hash aggregation. Any number of folds share the scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from peerlift.columns import (
     CLINIC,
     CLINIC_STATUS,
+    LOST,
     MEASURES,
     MONTH,
     SALES,
@@ -25,19 +27,23 @@ from peerlift.columns import (
     STREAK,
     TIER,
     VOLUME,
+    Measure,
     per_measure,
 )
-from peerlift.functions import statuses
 from peerlift.functions.frames import aggregate, derive, summarize
-from peerlift.functions.literals import literal, one_of
-from peerlift.functions.months import add_months, in_months, in_year_to, months_before
-from peerlift.functions.numbers import NO_MONEY
+from peerlift.functions.literals import literal
+from peerlift.functions.months import add_months, in_months, in_year_to, months_apart, months_before
+from peerlift.functions.numbers import MONEY
+from peerlift.functions.statuses import is_buying
 
 HAS_AMOUNT = f"({SALES.source} <> 0 OR {VOLUME.source} <> 0)"
 
-# Months are marked in bitmaps, one bigint for each page of history counted back from as_of.
+_SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in MEASURES]
 _PAGE_MONTHS = 60
 
+# An empty spine gives empty results whatever its latest month is taken to be.
+_ANY_MONTH = date(2000, 1, 1)
+
 # A month and a 32-bit streak share one bigint, month first; 0 in the low bits means no streak.
 _STREAK_BITS, _STREAK_SHIFT = 33, 2**32
 
@@ -58,40 +64,54 @@ class Fold:
     finish: Callable[[DataFrame], DataFrame] | None = None
 
 
+def combined(*folds: Fold) -> Fold:
+    """One fold with the facts of several."""
+    steps = [fold.finish for fold in folds if fold.finish]
+    return Fold(
+        partial={name: sql for fold in folds for name, sql in fold.partial.items()},
+        final={name: sql for fold in folds for name, sql in fold.final.items()},
+        labels={name: sql for fold in folds for name, sql in fold.labels.items()},
+        rows=" OR ".join(fold.rows for fold in folds),
+        finish=lambda profile: reduce(lambda rows, step: step(rows), steps, profile),
+    )
+
+
 def fold_series(spine: DataFrame, *folds: Fold) -> DataFrame:
     """The series profile: one row per series that some fold needs, with the facts of all folds."""
-    labels = {name: sql for fold in folds for name, sql in fold.labels.items()}
-    partial = {name: sql for fold in folds for name, sql in fold.partial.items()}
-    final = {name: sql for fold in folds for name, sql in fold.final.items()}
-
-    rows = derive(spine.where(" OR ".join(fold.rows for fold in folds)), labels)
+    fold = combined(*folds)
+    parts = aggregate(derive(spine.where(fold.rows), fold.labels), [*SERIES, *fold.labels], fold.partial)
     # A clinic now has a few rows per item, so partitioning by clinic is safe, and it serves later windows too.
-    profile = aggregate(aggregate(rows, [*SERIES, *labels], partial).repartition(CLINIC), SERIES, final)
-    for fold in folds:
-        if fold.finish:
-            profile = fold.finish(profile)
-    return profile
+    return fold.finish(aggregate(parts.repartition(CLINIC), SERIES, fold.final))
+
+
+def listed_months(spine: DataFrame) -> list[date]:
+    """The distinct months of the spine, in order."""
+    return sorted(row[0] for row in spine.select(MONTH).distinct().collect()) or [_ANY_MONTH]
 
 
 def latest_month(spine: DataFrame) -> date:
-    """``as_of``, the spine's greatest month. An empty spine gives empty results for any month."""
-    return summarize(spine, month=f"max({MONTH})").month or date(2000, 1, 1)
+    """``as_of``, the spine's greatest month."""
+    return summarize(spine, month=f"max({MONTH})").month or _ANY_MONTH
+
 
+def period_sums(period: str, rows: str, measures: Sequence[Measure] = MEASURES) -> Fold:
+    """``<period>_sales`` and ``<period>_volume``, and ``in_<period>`` if the series has such rows.
 
-def period_sums(period: str, rows: str) -> Fold:
-    """``<period>_sales`` and ``<period>_volume``, and ``in_<period>`` if the series has such rows."""
+    Exact sums are the dearest part of the scan, so a measure that is not in ``measures`` is left null.
+    """
+    sums = {f"{period}_{m}": f"sum({m.source}) FILTER (WHERE {rows})" for m in measures}
     return Fold(
-        partial=per_measure(lambda m: {f"{period}_{m}": f"sum({m.source}) FILTER (WHERE {rows})"})
-        | {f"in_{period}": f"bool_or({rows})"},
-        final=per_measure(lambda m: {f"{period}_{m}": f"sum({period}_{m})"})
+        partial=sums | {f"in_{period}": f"bool_or({rows})"},
+        final=per_measure(lambda m: {f"{period}_{m}": f"CAST(NULL AS {MONEY})"})
+        | {name: f"sum({name})" for name in sums}
         | {f"in_{period}": f"bool_or(in_{period})"},
         rows=rows,
     )
 
 
-def trailing_year(as_of: date) -> Fold:
+def trailing_year(as_of: date, measures: Sequence[Measure] = MEASURES) -> Fold:
     """``period_sums`` named ``trailing``, over the twelve months through ``as_of``."""
-    return period_sums("trailing", in_year_to(as_of))
+    return period_sums("trailing", in_year_to(as_of), measures)
 
 
 def prior_year(as_of: date) -> Fold:
@@ -115,9 +135,9 @@ def streak_of(stamp: str) -> str:
     return f"nullif({stamp} & {2**_STREAK_BITS - 1}, 0) - {_STREAK_SHIFT}"
 
 
-def run_year(run_month: date) -> Fold:
+def run_year(run_month: date, measures: Sequence[Measure] = MEASURES) -> Fold:
     """``period_sums`` named ``run`` for the year to the run month, with ``run_tier`` and ``run_stamp``."""
-    sums = period_sums("run", in_year_to(run_month))
+    sums = period_sums("run", in_year_to(run_month), measures)
     return Fold(
         labels={"tier": TIER},
         partial=sums.partial | {"run_stamp": f"max({stamp_streak()}) FILTER (WHERE {sums.rows})"},
@@ -126,15 +146,16 @@ def run_year(run_month: date) -> Fold:
     )
 
 
+def last_listed() -> Fold:
+    """``last_month``, the latest month with a row. With this fold, a profile has every series ever seen."""
+    return Fold(partial={"last_month": f"max({MONTH})"}, final={"last_month": "max(last_month)"})
+
+
 def latest_labels() -> Fold:
-    """``last_month`` of the series, and the greatest tier and statuses among that month's rows."""
+    """``last_listed``, and the greatest tier and statuses among that month's rows."""
     labels = {"tier": TIER, "clinic_status": CLINIC_STATUS, "status": STATUS}
-    return Fold(
-        labels=labels,
-        partial={"last_month": f"max({MONTH})"},
-        final={"last_month": "max(last_month)"}
-        | {column: f"max(struct(last_month, {label})).{label}" for label, column in labels.items()},
-    )
+    latest = {column: f"max(struct(last_month, {label})).{label}" for label, column in labels.items()}
+    return combined(last_listed(), Fold(labels=labels, partial={}, final=latest))
 
 
 def status_in(month: date, name: str) -> Fold:
@@ -158,66 +179,100 @@ def last_purchase() -> Fold:
     )
 
 
-def first_loss(as_of: date, baseline_months: tuple[int, int]) -> Fold:
-    """``lost_start_month``, and what the series has in the baseline months before it.
+def first_loss(months: Sequence[date], baseline_months: tuple[int, int]) -> Fold:
+    """``lost_start_month``: the first lost month whose next listed month is lost too.
 
-    ``baseline_rows`` says it has rows there; ``baseline_sales`` and ``baseline_volume`` that some
-    of those hold an amount, be it 0.
+    ``baseline_rows`` says the series has rows in the baseline months before it; ``baseline_sales``
+    and ``baseline_volume`` that some of those hold an amount, be it 0. ``months`` are the spine's.
+
+    Sorting every series by month would shuffle the whole spine. Instead, months are marked in
+    bitmaps, where bit n stands for n months before ``as_of``, with one bigint per five-year page.
     """
+    as_of = max(months)
     age = months_before(as_of)
-    marks = f"bit_or(shiftleft(1L, {age} % {_PAGE_MONTHS}))"
-    bitmaps = {"rows": marks} | per_measure(lambda m: {m.name: f"{marks} FILTER (WHERE {m.source} IS NOT NULL)"})
-    span = ", ".join(f"marked_{name}" for name in bitmaps)
-
-    # Bitmaps are decoded only for the series that were ever lost. Months count up to 0 at as_of.
-    sightings = f"""IF(
-        exists(spans, s -> {statuses.is_lost("s.status")}),
-        sort_array(flatten(transform(spans, s -> transform(
-            filter(sequence(0, {_PAGE_MONTHS - 1}), b -> getbit(s.marked_rows, b) = 1),
-            b -> named_struct('month', -(s.page * {_PAGE_MONTHS} + b), 'status', s.status))))),
-        NULL)"""
-
-    def marked_in_baseline(name: str) -> str:
-        nearest, farthest = baseline_months
-        marked = f"s.page = age div {_PAGE_MONTHS} AND getbit(s.marked_{name}, age % {_PAGE_MONTHS}) <=> 1"
-        return f"exists(sequence({nearest} - onset, {farthest} - onset), age -> exists(spans, s -> {marked}))"
+    pages = sorted({months_apart(month, as_of) // _PAGE_MONTHS for month in months})
+    kinds = {"rows": "true"} | per_measure(lambda m: {m.name: f"{m.source} IS NOT NULL"})
+    marks = {
+        f"{kind}_{page}": f"bit_or(IF({rows} AND {age} div {_PAGE_MONTHS} = {page}, 1L << {age} % {_PAGE_MONTHS}, 0L))"
+        for kind, rows in kinds.items()
+        for page in pages
+    }
+    bitmaps = {name: f"bit_or({name})" for name in marks} | {f"lost_{page}": _lost_months(page) for page in pages}
 
     def finish(profile: DataFrame) -> DataFrame:
-        profile = derive(profile, sightings=sightings)
-        profile = derive(profile, months=statuses.timeline("sightings"))
-        profile = derive(profile, onset=statuses.first_lasting_loss("months"))
+        nearest, farthest = (f"onset + {months}" for months in baseline_months)
         return derive(
-            profile,
-            {f"baseline_{name}": marked_in_baseline(name) for name in bitmaps},
-            lost_start_month=f"add_months({literal(as_of)}, onset)",
-        ).drop("spans", "sightings", "months", "onset")
+            derive(profile, onset=_onset_age(pages)),
+            {f"baseline_{kind}": _is_any_marked(kind, pages, nearest, farthest) for kind in kinds},
+            lost_start_month=f"add_months({literal(as_of)}, -onset)",
+        ).drop("onset", *bitmaps)
 
-    return Fold(
-        labels={"status": STATUS, "page": f"int({age} div {_PAGE_MONTHS})"},
-        partial={f"marked_{name}": sql for name, sql in bitmaps.items()},
-        final={"spans": f"collect_list(struct(status, page, {span}))"},
-        finish=finish,
+    return Fold(labels={"status": STATUS}, partial=marks, final=bitmaps, finish=finish)
+
+
+def _lost_months(page: int) -> str:
+    """A month is lost if it has a lost status and no greater one."""
+
+    def months_with(comparison: str, status: str) -> str:
+        return f"bit_or(IF(status {comparison} '{status}', rows_{page}, 0L))"
+
+    return " | ".join(f"({months_with('=', status)} & ~{months_with('>', status)})" for status in LOST)
+
+
+def _onset_age(pages: Sequence[int]) -> str:
+    """The age of the oldest lost month that comes right before another among the listed months.
+
+    Shifting moves each lost month one back. Adding the unlisted months then carries it across any
+    gap, and across pages, onto the listed month before it.
+    """
+    onsets, carry = [], "0"
+    for page in pages:
+        before_a_loss = f"((lost_{page} << 1) + (rows_{page} ^ {2**_PAGE_MONTHS - 1}) + {carry})"
+        highest_bit = f"length(bin(nullif({before_a_loss} & lost_{page}, 0))) - 1"
+        onsets.append(f"{page * _PAGE_MONTHS} + {highest_bit}")
+        carry = f"({before_a_loss} >> {_PAGE_MONTHS})"
+    return f"coalesce({', '.join(reversed(onsets))})"
+
+
+def _is_any_marked(kind: str, pages: Sequence[int], least_age: str, greatest_age: str) -> str:
+    """Whether a bitmap marks any month in a range of ages; false if the range is null."""
+
+    def bit(age: str, page: int) -> str:
+        return f"(1L << least(greatest({age} - {page * _PAGE_MONTHS}, 0), {_PAGE_MONTHS}))"
+
+    ranges = {page: f"{bit(f'{greatest_age} + 1', page)} - {bit(least_age, page)}" for page in pages}
+    return " OR ".join(f"({kind}_{page} & ({wanted})) <> 0" for page, wanted in ranges.items())
+
+
+def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES) -> Fold:
+    """``all_seasons`` for a single calendar month, which is cheap enough to share the scan."""
+    in_month = f"month({MONTH}) = {month_number}"
+    sums = combined(
+        period_sums("buying", is_buying(), measures),
+        period_sums("season_buying", f"{in_month} AND {is_buying()}", measures),
+        period_sums("season_trailing", f"{in_month} AND {in_year_to(as_of)}"),
     )
+    entry = ", ".join(f"'{name}', season_{name}" for name in _SEASON_SUMS)
+
+    def finish(profile: DataFrame) -> DataFrame:
+        spent = [column for column in sums.final if "season_" in column]
+        return derive(profile, seasons=f"map({month_number}, named_struct({entry}))").drop("in_buying", *spent)
+
+    return replace(sums, finish=finish)
 
 
-def seasons(as_of: date, month_numbers: Iterable[int], hold_out_months: int = 0) -> Fold:
-    """``seasons``, a map from calendar month to its ``buying_*`` and ``trailing_*`` sums.
+def all_seasons(spine: DataFrame, as_of: date, hold_out_months: int = 0) -> DataFrame:
+    """Per series with amounts: ``seasons``, a map from calendar month to ``buying_*`` and ``trailing_*`` sums.
 
-    ``buying_*`` pools the buying rows of all years, but for the last ``hold_out_months``, and is also
-    given as a total. Only ``month_numbers`` with amounts get an entry; all else is pooled under 0.
+    ``buying_*`` pools the buying rows of all years, but for the last ``hold_out_months``, and is
+    also given as a total. Months without amounts have no entry.
     """
     learned = f"{MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
-    buying = period_sums("buying", f"{statuses.is_buying()} AND {learned}")
-    amounts = [f"{period}_{m}" for period in ("buying", "trailing") for m in MEASURES]
-    totals = ", ".join(
-        f"'{name}', aggregate(seasons, {NO_MONEY}, (total, s) -> "
-        f"IF(s.season = number AND s.{name} IS NOT NULL, total + s.{name}, total))"
-        for name in amounts
-    )
-    by_month = f"transform(array_distinct(seasons.season), number -> struct(number, named_struct({totals})))"
-    return Fold(
-        labels={"season": f"IF({one_of(f'month({MONTH})', month_numbers)} AND {HAS_AMOUNT}, month({MONTH}), 0)"},
-        partial=buying.partial | trailing_year(as_of).partial,
-        final=buying.final | {"seasons": f"collect_list(struct(season, {', '.join(amounts)}))"},
-        finish=lambda profile: derive(profile, seasons=f"map_from_entries({by_month})"),
+    sums = combined(period_sums("buying", f"{is_buying()} AND {learned}"), trailing_year(as_of))
+    months = aggregate(derive(spine.where(HAS_AMOUNT), season=f"month({MONTH})"), [*SERIES, "season"], sums.partial)
+    return aggregate(
+        months,
+        SERIES,
+        per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"}),
+        seasons=f"map_from_entries(collect_list(struct(season, struct({', '.join(_SEASON_SUMS)}))))",
     )

@@ -36,7 +36,7 @@ def action_recency(spark: SparkSession, data_dir: str, settings: Settings = STAN
 
 def contact_policy(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The contact weights and frequencies that each clinic's tier and size call for."""
-    outlook = Outlook.over(spark, data_dir, settings, Facts.SEGMENTS)
+    outlook = Outlook.over(spark, data_dir, settings, Facts.RUN_YEAR)
     clinics = outlook.sources.spine.select(CLINIC).distinct()
     return scoring.contact_policy(clinics.join(outlook.sized.selectExpr(CLINIC, *PEER_GROUP), CLINIC, "left"), settings)
 

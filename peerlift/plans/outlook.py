@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Flag, auto
@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from peerlift.columns import CLINIC, ITEM, PEER_GROUP, SALES, TIER, VOLUME
+from peerlift.columns import CLINIC, ITEM, MEASURES, PEER_GROUP, SALES, SERIES, TIER, VOLUME
 from peerlift.functions.frames import derive, summarize
 from peerlift.functions.months import add_months
 from peerlift.operators import forecast, opportunity, seasonality, segmentation, series
@@ -28,9 +28,10 @@ _PROFILE_SETTINGS = ("run_month", "baseline_months_before_loss", "scored_month")
 
 
 class Facts(Flag):
-    """What the scan of the spine gathers. Asking for less makes it cheaper and changes no result.
+    """What the profile gathers. Asking for less makes the scan of the spine cheaper.
 
-    Choose at most one kind of season. ``EARLIER_SEASONS`` holds the trailing year out, for backtests.
+    Without ``VOLUMES``, pounds are summed only as far as the opportunity depends on them. Choose at
+    most one kind of season; ``EARLIER_SEASONS`` holds the trailing year out, for backtests.
     """
 
     RUN_YEAR = auto()
@@ -42,13 +43,17 @@ class Facts(Flag):
     SCORED_SEASON = auto()
     ALL_SEASONS = auto()
     EARLIER_SEASONS = auto()
+    VOLUMES = auto()
 
-    SEGMENTS = RUN_YEAR
-    PEERS = SEGMENTS | TRAILING_YEAR
+    SEGMENTS = RUN_YEAR | VOLUMES
+    PEERS = RUN_YEAR | TRAILING_YEAR
     OPPORTUNITY = PEERS | LOSSES
     FORECAST = OPPORTUNITY | LABELS | ALL_SEASONS
     RECOMMENDATIONS = OPPORTUNITY | LABELS | SCORED_SEASON
-    EVERYTHING = FORECAST | PRIOR_YEAR | LAST_PURCHASE
+    EVERYTHING = FORECAST | PRIOR_YEAR | LAST_PURCHASE | VOLUMES
+
+
+_TWELVE_SEASONS = Facts.ALL_SEASONS | Facts.EARLIER_SEASONS
 
 
 @dataclass
@@ -73,7 +78,7 @@ class Outlook:
         """The outlook under other rules. The spine is not condensed again unless they affect the profile."""
         other = replace(self, settings=settings)
         if all(getattr(settings, name) == getattr(self.settings, name) for name in _PROFILE_SETTINGS):
-            other.as_of, other.profile, other.sizes = self.as_of, self.profile, self.sizes
+            other.months, other.profile, other.sizes = self.months, self.profile, self.sizes
         return other
 
     def shared(self, step: DataFrame) -> DataFrame:
@@ -81,33 +86,43 @@ class Outlook:
         return materialize(step) if self.store_steps else step
 
     @cached_property
+    def months(self) -> list[date]:
+        return series.listed_months(self.sources.spine)
+
+    @property
     def as_of(self) -> date:
-        return series.latest_month(self.sources.spine)
+        return self.months[-1]
 
     @cached_property
     def profile(self) -> DataFrame:
         """One row per series, with the chosen facts."""
-        settings = self.settings
-        folds = {
-            Facts.RUN_YEAR: lambda: [series.run_year(settings.run_month)],
-            Facts.TRAILING_YEAR: lambda: [series.trailing_year(self.as_of)],
-            Facts.PRIOR_YEAR: lambda: [series.prior_year(self.as_of)],
-            Facts.LABELS: lambda: [series.latest_labels()],
-            Facts.LOSSES: lambda: [
-                series.first_loss(self.as_of, settings.baseline_months_before_loss),
-                series.status_in(self.as_of, "current_status"),
-            ],
-            Facts.LAST_PURCHASE: lambda: [series.last_purchase()],
-            Facts.SCORED_SEASON | Facts.ALL_SEASONS: lambda: [series.seasons(self.as_of, self._season_months)],
-            Facts.EARLIER_SEASONS: lambda: [series.seasons(self.as_of, self._season_months, hold_out_months=12)],
-        }
-        chosen = [fold for fact, make in folds.items() if fact & self.facts for fold in make()]
-        return materialize(series.fold_series(self.sources.spine, *chosen))
-
-    @property
-    def _season_months(self) -> list[int]:
-        ahead = [self.settings.scored_month] if Facts.SCORED_SEASON in self.facts else forecast.HORIZON
-        return [add_months(self.as_of, months).month for months in ahead]
+        spine = self.sources.spine
+        profile = series.fold_series(spine, *self._folds())
+        if self.facts & _TWELVE_SEASONS:
+            held_out = 12 if Facts.EARLIER_SEASONS in self.facts else 0
+            profile = profile.join(series.all_seasons(spine, self.as_of, held_out).hint("merge"), SERIES, "left")
+        return materialize(profile)
+
+    def _folds(self) -> Iterator[series.Fold]:
+        facts, settings = self.facts, self.settings
+        measures = MEASURES if Facts.VOLUMES in facts or settings.size_volume_opportunity else [SALES]
+        if Facts.RUN_YEAR in facts:
+            yield series.run_year(settings.run_month, measures)
+        if Facts.TRAILING_YEAR in facts:
+            yield series.trailing_year(self.as_of, measures)
+        if Facts.PRIOR_YEAR in facts:
+            yield series.prior_year(self.as_of)
+        if Facts.LABELS in facts:
+            yield series.latest_labels()
+        if Facts.LOSSES in facts:
+            yield series.first_loss(self.months, settings.baseline_months_before_loss)
+            yield series.status_in(self.as_of, "current_status")
+        if Facts.LAST_PURCHASE in facts:
+            yield series.last_purchase()
+        if facts & _TWELVE_SEASONS:
+            yield series.last_listed()
+        if Facts.SCORED_SEASON in facts:
+            yield series.one_season(self.as_of, add_months(self.as_of, settings.scored_month).month, measures)
 
     @cached_property
     def sizes(self) -> Row:
@@ -172,8 +187,8 @@ class Outlook:
     def gaps(self) -> DataFrame:
         """Every series against its peers. ``is_sized`` marks those with recent rows and a tier group."""
         rows = self._with_peer_groups(self.baselines) if Facts.LOSSES in self.facts else self.grouped
-        mix = derive(opportunity.series_mix(rows), is_sized="in_trailing AND tier_group IS NOT NULL")
-        return opportunity.peer_gap(mix.join(self.per_peer_item(self.benchmark), [*PEER_GROUP, *ITEM], "left"), SALES)
+        benchmarked = rows.join(self.per_peer_item(self.benchmark), [*PEER_GROUP, *ITEM], "left")
+        return derive(opportunity.peer_gap(benchmarked), is_sized="in_trailing AND tier_group IS NOT NULL")
 
     def per_peer_item(self, table: DataFrame, rows_each: int = 1) -> DataFrame:
         """Ready a table of peer groups and items for a join; it grows only with the catalogue."""
@@ -184,7 +199,7 @@ class Outlook:
         """Every series with its opportunity. The one in pounds is null unless the settings ask for it."""
         rows = opportunity.size_opportunity(self.gaps, SALES, self.settings)
         if self.settings.size_volume_opportunity:
-            return self.shared(opportunity.size_opportunity(opportunity.peer_gap(rows, VOLUME), VOLUME, self.settings))
+            return self.shared(opportunity.size_opportunity(rows, VOLUME, self.settings))
         return self.shared(derive(rows, opportunity_volume="double(NULL)"))
 
     @cached_property
@@ -193,7 +208,7 @@ class Outlook:
 
     def inputs(self, rows: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:
         """Expand series with peer groups into forecast months, with their seasonal inputs."""
-        peers = self.per_peer_item(seasonality.peer_seasons(self.grouped), len(self._season_months) + 1)
+        peers = self.per_peer_item(seasonality.peer_seasons(self.grouped), len(forecast.HORIZON) + 1)
         return forecast.forecast_inputs(forecast.forecast_scaffold(rows, self.as_of, months_ahead), peers)
 
     def forecast(self, targets: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:

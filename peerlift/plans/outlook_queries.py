@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.columns import CLINIC, CLINIC_STATUS, PEER_GROUP, SALES, SERIES, STATUS, TIER
+from peerlift.columns import CLINIC, CLINIC_STATUS, PEER_GROUP, SERIES, STATUS, TIER
 from peerlift.operators import forecast, opportunity, segmentation, series, sketches
 from peerlift.plans.outlook import BANDS, Facts, Outlook
 from peerlift.plans.tables import GAP, MIX, SEASON_SHARES, both
@@ -79,21 +79,19 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's best-selling item over the trailing year."""
-    best = opportunity.top_item(_trailing_year(spark, data_dir), SALES).where("is_top_sales")
-    return best.selectExpr(CLINIC, "top_category", "top_species", "trailing_sales AS top_sales_12m")
+    return opportunity.top_item(_trailing_year(spark, data_dir))
 
 
 def peer_benchmark(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """What a typical clinic of each peer group buys of each item."""
-    return Outlook.over(spark, data_dir, settings, Facts.PEERS).benchmark
+    return Outlook.over(spark, data_dir, settings, Facts.PEERS | Facts.VOLUMES).benchmark
 
 
 def lost_onset(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The month in which each clinic first lastingly stopped buying an item."""
     spine = Sources.parquet(spark, data_dir).spine
-    fold = series.first_loss(series.latest_month(spine), settings.baseline_months_before_loss)
-    onsets = "explode(array_compact(array(lost_start_month))) AS lost_start_month"
-    return series.fold_series(spine, fold).selectExpr(*SERIES, onsets)
+    fold = series.first_loss(series.listed_months(spine), settings.baseline_months_before_loss)
+    return series.fold_series(spine, fold).where("lost_start_month IS NOT NULL").selectExpr(*SERIES, "lost_start_month")
 
 
 def pre_loss_baseline(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -141,7 +139,7 @@ def forecast_scaffold(spark: SparkSession, data_dir: str, settings: Settings = S
 
 def annual_targets(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each series' expected sales and opportunity for the coming twelve months."""
-    return Outlook.over(spark, data_dir, settings, Facts.OPPORTUNITY).targets.selectExpr(
+    return Outlook.over(spark, data_dir, settings, Facts.OPPORTUNITY | Facts.VOLUMES).targets.selectExpr(
         *SERIES,
         "new_expected_12_months_sales",
         "new_expected_12_months_opportunity",
@@ -154,7 +152,7 @@ def annual_targets(spark: SparkSession, data_dir: str, settings: Settings = STAN
 
 def forecast_inputs(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """For each series and future month: its peer and own seasonal shares, and its amounts a year earlier."""
-    outlook = Outlook.over(spark, data_dir, settings, Facts.SEGMENTS | Facts.ALL_SEASONS)
+    outlook = Outlook.over(spark, data_dir, settings, Facts.RUN_YEAR | Facts.ALL_SEASONS)
     months = outlook.inputs(outlook.grouped)
     return months.selectExpr(*SERIES, "forecast_month", *SEASON_SHARES, *both("ly_monthly_{m}"))
 

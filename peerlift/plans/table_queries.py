@@ -42,14 +42,14 @@ def cluster_distributions(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Table 4: each calendar month's share of a peer group's sales and volume of an item."""
-    return _build("cluster_distributions", Outlook.over(spark, data_dir, settings, Facts.SEGMENTS), output_dir)
+    return _build("cluster_distributions", Outlook.over(spark, data_dir, settings, Facts.RUN_YEAR), output_dir)
 
 
 def clinic_opportunity(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Table 5: each series' expected monthly sales and opportunity, and the figures behind them."""
-    outlook = Outlook.over(spark, data_dir, settings, Facts.OPPORTUNITY | Facts.PRIOR_YEAR)
+    outlook = Outlook.over(spark, data_dir, settings, Facts.OPPORTUNITY | Facts.PRIOR_YEAR | Facts.VOLUMES)
     return _build("clinic_opportunity", outlook, output_dir)
 
 
@@ -57,14 +57,16 @@ def forecast_opportunity(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Table 6: each series' yearly opportunity, spread over the next twelve months."""
-    return _build("forecast_opportunity", Outlook.over(spark, data_dir, settings, Facts.FORECAST), output_dir)
+    outlook = Outlook.over(spark, data_dir, settings, Facts.FORECAST | Facts.VOLUMES)
+    return _build("forecast_opportunity", outlook, output_dir)
 
 
 def final_opportunity(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Table 7: the forecast with territories, action history and last year's totals."""
-    return _build("final_opportunity", Outlook.over(spark, data_dir, settings, Facts.FORECAST), output_dir)
+    outlook = Outlook.over(spark, data_dir, settings, Facts.FORECAST | Facts.VOLUMES)
+    return _build("final_opportunity", outlook, output_dir)
 
 
 def monthly_recommendations(

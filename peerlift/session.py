@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +14,12 @@ TASK_ROWS = "spark.peerlift.maxTaskRows"
 BROADCAST_ROWS = "spark.peerlift.maxBroadcastRows"
 _DEFAULT_LIMIT = "500000"
 
-# A spine row takes about four bytes in Parquet, so Spark's smallest split of 4 MB would leave a
-# million rows to one core.
-_DEFAULTS = {"spark.sql.files.openCostInBytes": str(512 * 1024)}
+# These tables compress to a few bytes a row, so Spark's smallest file split and smallest shuffle
+# partition would leave most of a modest table to one core. Large tables are not affected.
+_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def get_session(app_name: str = "peerlift") -> SparkSession:
@@ -28,6 +36,24 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(job, *args)``, which runs independent Spark jobs side by side, so small ones fill idle cores.
+
+    Leaving the block waits for all of them and raises the first failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(max_workers=4) as pool:
+
+        def start(job: Callable[..., object], *args: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(job), *args))
+            return started[-1]
+
+        yield start
+    for outcome in started:
+        outcome.result()
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort."""
     return int(spark.conf.get(TASK_ROWS, _DEFAULT_LIMIT))
