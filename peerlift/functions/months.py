@@ -33,6 +33,11 @@ def month_index(month: str) -> str:
     return f"(year({month}) * 12 + month({month}))"
 
 
+def month_at(index: str) -> str:
+    """The month with the given ``month_index``."""
+    return f"add_months(DATE'0001-01-01', {index} - 13)"
+
+
 def months_before(anchor: date, month: str = MONTH) -> str:
     """0 in the month of ``anchor``, 1 in the month before, and so on."""
     return f"({anchor.year * 12 + anchor.month} - {month_index(month)})"

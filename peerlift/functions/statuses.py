@@ -1,4 +1,4 @@
-"""Rules on a series' statuses and on its timeline, an array of ``struct(month, status)``."""
+"""Tests of a series' status. Statuses are matched exactly, so a misspelt one is neither buying nor lost."""
 
 from __future__ import annotations
 
@@ -12,16 +12,3 @@ def is_buying(status: str = STATUS) -> str:
 
 def is_lost(status: str = STATUS) -> str:
     return one_of(status, LOST)
-
-
-def timeline(sightings: str) -> str:
-    """Reduce a sorted array column of sightings to one entry a month: its greatest status.
-
-    Nulls sort first, so a month's status is null only if it has no other.
-    """
-    return f"filter({sightings}, (s, i) -> NOT s.month <=> get({sightings}, i + 1).month)"
-
-
-def current_loss_length(months: str) -> str:
-    """How many entries at the end of a timeline column are lost without a break."""
-    return f"aggregate({months}, 0, (spell, s) -> IF({is_lost('s.status')}, spell + 1, 0))"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from peerlift.columns import ACTION_COUNTS, CLINIC, ITEM, MONTH, SALES, SERIES, STATUS
 from peerlift.functions.frames import aggregate, derive, summarize
-from peerlift.functions.literals import literal, literals
+from peerlift.functions.literals import literal
 from peerlift.functions.numbers import NO_MONEY, ratio
 from peerlift.operators.windows import over
 
@@ -76,16 +76,16 @@ def blend_errors(inputs: DataFrame, peer_weights_pct: Sequence[int] = (0, 25, 50
     ``inputs`` has twelve rows per series, as from ``forecast_inputs``, with shares learned before that year.
     """
 
-    def error(weight: int) -> str:
+    def weight_and_error(weight: int) -> str:
         blend = f"{weight} * cluster_sales_distribution_monthly + {100 - weight} * clinic_sales_distribution_monthly"
-        return f"sum(abs(year_sales * ({blend}) / 100 - ly_monthly_sales))"
+        return f"{weight}, sum(abs(year_sales * ({blend}) / 100 - ly_monthly_sales))"
 
     tiers = aggregate(
         derive(inputs, year_sales="double(trailing_sales)"),
         ["tier_group"],
         series_count="count_if(months_ahead = 1)",
         actual_sales="sum(trailing_sales) FILTER (WHERE months_ahead = 1)",
-        errors=f"map_from_arrays(array({literals(peer_weights_pct)}), array({', '.join(map(error, peer_weights_pct))}))",
+        errors=f"map({', '.join(map(weight_and_error, peer_weights_pct))})",
     )
     return tiers.selectExpr("*", "explode(errors) AS (peer_weight_pct, abs_error)").selectExpr(
         "tier_group",

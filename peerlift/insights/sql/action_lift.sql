@@ -6,7 +6,8 @@ WITH logged AS (
       AND invoice_month <= (SELECT max(invoice_month) - INTERVAL 3 MONTH FROM sales_spine)
 ), compared AS (
     SELECT ship_to_account_number, e.invoice_month, action_kind,
-           coalesce(sum(sales) FILTER (date_diff('month', s.invoice_month, e.invoice_month) IN (1, 2, 3)), 0) AS earlier,
+           coalesce(sum(sales) FILTER (date_diff('month', s.invoice_month, e.invoice_month) IN (1, 2, 3)), 0)
+               AS earlier,
            coalesce(sum(sales) FILTER (date_diff('month', e.invoice_month, s.invoice_month) IN (1, 2, 3)), 0) AS later
     FROM (SELECT DISTINCT * EXCLUDE (times) FROM logged WHERE times > 0) e
     JOIN (SELECT ship_to_account_number, invoice_month, sum(sales) AS sales FROM aged_spine GROUP BY ALL) s

@@ -45,7 +45,12 @@ def win_back_list(baselines: DataFrame, actions: DataFrame, windows: Windows) ->
     """Each territory's series that are still lost, by what they used to buy."""
     lost = baselines.where(f"lost_monthly_sales > 0 AND {is_lost('current_status')}")
     listed = lost.join(actions.where(f"{TERRITORY} IS NOT NULL"), CLINIC).selectExpr(
-        *SERIES, TERRITORY, f"current_status AS {STATUS}", "lost_start_month", "last_purchase_month", "lost_monthly_sales"
+        *SERIES,
+        TERRITORY,
+        f"current_status AS {STATUS}",
+        "lost_start_month",
+        "last_purchase_month",
+        "lost_monthly_sales",
     )
     return windows.row_number(listed, "win_back_rank", [TERRITORY], [highest_first("lost_monthly_sales"), *SERIES])
 

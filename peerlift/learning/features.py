@@ -28,7 +28,8 @@ def recent_sales(as_of: date, months: int) -> series.Fold:
         for back in range(months)
     }
     values = ", ".join(f"greatest(rint(sum({name}) * 100) / 100, 0D)" for name in sums)
-    return series.Fold(partial=sums, final={"recent": f"array({values})"}, rows=in_months(as_of, 1 - months, 0))
+    rows = f"({in_months(as_of, 1 - months, 0)} AND {SALES.source} <> 0)"
+    return series.Fold(partial=sums, final={"recent": f"array({values})"}, rows=rows)
 
 
 def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
@@ -70,5 +71,7 @@ def clinic_mixes(spine: DataFrame) -> DataFrame:
     """
     profile = series.fold_series(spine, series.trailing_year(series.latest_month(spine)))
     bought = materialize(profile.where("trailing_sales > 0").selectExpr(CLINIC, *ITEM, "trailing_sales"))
-    baskets = Catalogue.of(bought).vectors(bought, {"mix": "trailing_sales * 1000000"}, basket_sales="sum(trailing_sales)")
+    baskets = Catalogue.of(bought).vectors(
+        bought, {"mix": "trailing_sales * 1000000"}, basket_sales="sum(trailing_sales)"
+    )
     return derive(baskets, mix="transform(mix, amount -> amount / double(basket_sales * 1000000))")

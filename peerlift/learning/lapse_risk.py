@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from peerlift.columns import SERIES
@@ -57,8 +56,8 @@ def lapse_risk(spine: DataFrame, horizon: int = 6, hold_out: int = 6) -> DataFra
     scored = _examples(profile, hold_out, "cutoff_status", "final_status")
 
     if min(summarize(training, lapses="count_if(lapsed)", others="count_if(NOT lapsed)")) >= _MIN_EXAMPLES:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="risk")
+        scored = logistic.fit(training).transform(scored)
     else:
         scored = derive(scored, risk=f"1 / (2 + recent[{hold_out}])")
     return scored.selectExpr(*SERIES, f"coalesce(cutoff_sales, {NO_MONEY}) AS cutoff_sales", "lapsed", "risk")

@@ -54,7 +54,8 @@ def _fit(clinics: DataFrame, items: int, ridge: float) -> tuple[np.ndarray, np.n
     if not items:
         return np.zeros((0, 0)), np.zeros(0)
     # A last place that every clinic owns gives the item totals and the number of clinics.
-    owners = clinics.selectExpr("array_append(owned, 1D) AS owned").selectExpr("owned", "posexplode(owned)").where("col = 1")
+    padded = clinics.selectExpr("array_append(owned, 1D) AS owned")
+    owners = padded.selectExpr("owned", "posexplode(owned)").where("col = 1")
     rows = owners.groupBy("pos").agg(Summarizer.sum(array_to_vector("owned")).alias("together")).collect()
     counts = np.rint([row.together.toArray() for row in sorted(rows, key=lambda row: row.pos)])
 

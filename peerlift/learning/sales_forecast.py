@@ -16,7 +16,7 @@ from peerlift.functions.months import in_months
 from peerlift.functions.numbers import NO_MONEY, ratio
 from peerlift.learning.features import recent_sales
 from peerlift.operators import series
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import materialize, stored_lookup
 
 _YEAR = 12
 _TRAINING_MONTHS = 6
@@ -30,7 +30,9 @@ def _with_pattern(rows: DataFrame) -> DataFrame:
     """Add the ``typical`` order and the buying ``pattern`` from the year before the month ``back``."""
 
     def weighted(term: str) -> str:
-        return " + ".join(f"{weight}D * {term.format(month=f'back + {age + 1}')}" for age, weight in enumerate(_WEIGHTS))
+        return " + ".join(
+            f"{weight}D * {term.format(month=f'back + {age + 1}')}" for age, weight in enumerate(_WEIGHTS)
+        )
 
     season = ratio(f"item_recent[back + {_YEAR}] * {sum(_WEIGHTS)}D", weighted("item_recent[{month}]"))
     half_year = "slice(recent, back + 2, 6)"
@@ -57,7 +59,7 @@ def next_month_sales(spine: DataFrame) -> DataFrame:
     profile = materialize(profile.selectExpr(*SERIES, *known, "recent", "in_history"))
 
     item_months = ", ".join(f"sum(recent[{back}])" for back in range(1 + _TRAINING_MONTHS + _YEAR))
-    rows = profile.join(materialize(aggregate(profile, ITEM, item_recent=f"array({item_months})")), ITEM, "left")
+    rows = profile.join(stored_lookup(aggregate(profile, ITEM, item_recent=f"array({item_months})")), ITEM, "left")
 
     training = _with_pattern(
         rows.where("array_max(recent) > 0").selectExpr("*", f"explode(sequence(1, {_TRAINING_MONTHS})) AS back")

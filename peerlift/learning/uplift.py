@@ -91,7 +91,11 @@ def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, set
 
     today = _with_standing(derive(clinics, {MONTH: f"date({literal(span.coming)})"}))
     options = today.join(actions.where(f"{TERRITORY} IS NOT NULL"), CLINIC).selectExpr(
-        CLINIC, TERRITORY, "last_quarter", "size", f"stack(2, {', '.join(map(effect, ACTIONS))}) AS (action_kind, uplift)"
+        CLINIC,
+        TERRITORY,
+        "last_quarter",
+        "size",
+        f"stack(2, {', '.join(map(effect, ACTIONS))}) AS (action_kind, uplift)",
     )
     windows, group = windows_for_size(spine.sparkSession, clinics.count()), [TERRITORY, "action_kind"]
     options = windows.totals(derive(options, uplift_sales="uplift * size"), group, {"clinics": "count(*)"})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.functions.months import add_months
 from peerlift.maintenance.prior_pool import StoredPool
-from peerlift.maintenance.revisions import StoredSpine, apply_revisions, refresh_rolling_totals
+from peerlift.maintenance.revisions import StoredSpine, StoredTotals, apply_revisions
 from peerlift.maintenance.segment_history import backfill_segments, read_segment_history
 from peerlift.settings import STANDARD, Settings
 from peerlift.sources.scratch import scratch_folder
@@ -26,9 +26,10 @@ def spine_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def rolling_totals_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each series' twelve-month totals current as revisions restate months and move the window."""
-    sources, folder = Sources.parquet(spark, data_dir), store_dir or scratch_folder(spark)
-    refresh_rolling_totals(sources.spine, folder)
-    return refresh_rolling_totals(apply_revisions(sources.spine, sources.revisions), folder, sources.revisions).read()
+    sources, totals = Sources.parquet(spark, data_dir), StoredTotals(spark, store_dir or scratch_folder(spark))
+    totals.create_if_absent(sources.spine)
+    totals.refresh(apply_revisions(sources.spine, sources.revisions), sources.revisions)
+    return totals.read()
 
 
 def prior_pool_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

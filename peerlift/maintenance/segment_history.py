@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.columns import CLINIC, MONTH, SALES, TIER
-from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.frames import aggregate
 from peerlift.functions.literals import literal, literals
 from peerlift.functions.months import add_months
 from peerlift.operators import segmentation
@@ -55,4 +55,6 @@ def read_segment_history(spark: SparkSession, folder: str) -> DataFrame:
     in_turn = over([CLINIC], ["run_month"])
     previous = f"IF(lag(run_month) {in_turn} = add_months(run_month, -1), lag(sales_segment) {in_turn}, NULL)"
     stored = spark.read.schema(_STORED).parquet(f"{folder}/segment_history")
-    return stored.selectExpr("run_month", CLINIC, TIER, "monthly_sales", "sales_segment", f"{previous} AS previous_segment")
+    return stored.selectExpr(
+        "run_month", CLINIC, TIER, "monthly_sales", "sales_segment", f"{previous} AS previous_segment"
+    )

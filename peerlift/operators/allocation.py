@@ -17,7 +17,9 @@ from peerlift.settings import Settings
 POOL_FLAGS = ["in_sample_pool_recently", "in_education_pool_recently"]
 
 # Columns of the scored series that are the same for all series of a clinic.
-CLINIC_FACTS = [TERRITORY, *PEER_GROUP, "days_since_visit", "days_since_sample", "visit_freq_days", "sample_freq_months"]
+CLINIC_FACTS = [
+    TERRITORY, *PEER_GROUP, "days_since_visit", "days_since_sample", "visit_freq_days", "sample_freq_months"
+]
 
 # The labels that reps read. %s is the kind of contact; hyphens and em dashes are deliberate.
 LABELS = {

@@ -6,6 +6,8 @@ at one row per item, so they are no larger than the catalogue.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from peerlift.columns import (
     per_measure,
 )
 from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.literals import literal
+from peerlift.functions.months import add_months
 from peerlift.functions.numbers import denoise, positive_part, ratio
 from peerlift.functions.statuses import is_lost
 from peerlift.operators.series import HAS_AMOUNT
@@ -46,7 +50,10 @@ def _top_seller(m: Measure, *also: str) -> str:
 def top_item(profile: DataFrame) -> DataFrame:
     """One row per clinic, with its best-selling item and that item's sales in the trailing year."""
     return aggregate(profile, [CLINIC], top=_top_seller(SALES, "trailing_sales")).selectExpr(
-        CLINIC, f"top.{CATEGORY} AS top_category", f"top.{SPECIES} AS top_species", "top.trailing_sales AS top_sales_12m"
+        CLINIC,
+        f"top.{CATEGORY} AS top_category",
+        f"top.{SPECIES} AS top_species",
+        "top.trailing_sales AS top_sales_12m",
     )
 
 
@@ -105,7 +112,9 @@ def peer_gap(benchmarked: DataFrame) -> DataFrame:
     return derive(series_mix(benchmarked, **tops), per_measure(gap)).drop(*tops)
 
 
-def pre_loss_baseline(profile: DataFrame, spine: DataFrame, settings: Settings, lost_series: int) -> DataFrame:
+def pre_loss_baseline(
+    profile: DataFrame, spine: DataFrame, as_of: date, settings: Settings, lost_series: int
+) -> DataFrame:
     """Add ``lost_monthly_*``: a twelfth of what a series bought in the baseline months before its loss.
 
     The months depend on the profile's ``first_loss``, so this reads the spine again, but only rows
@@ -115,7 +124,7 @@ def pre_loss_baseline(profile: DataFrame, spine: DataFrame, settings: Settings,
     nearest, farthest = settings.baseline_months_before_loss
     first, last = f"add_months(lost_start_month, -{farthest})", f"add_months(lost_start_month, -{nearest})"
     losses = profile.where("baseline_rows").select(*SERIES, "lost_start_month")
-    amounts = spine.where(HAS_AMOUNT)
+    amounts = spine.where(f"{HAS_AMOUNT} AND {MONTH} < {literal(add_months(as_of, -nearest))}")
     sums = per_measure(lambda m: {m.source: f"sum({m.source})"})
 
     if fits_broadcast(spine.sparkSession, lost_series):

@@ -34,7 +34,9 @@ def days_since(last: str, today: str, settings: Settings) -> str:
 def action_recency(clinics: DataFrame, settings: Settings) -> DataFrame:
     """Add the time from the last visit, education and sample to the run date."""
     today = literal(settings.run_date)
-    days = {f"days_since_{kind}": days_since(f"last_{kind}", today, settings) for kind in ("visit", "education", "sample")}
+    days = {
+        f"days_since_{kind}": days_since(f"last_{kind}", today, settings) for kind in ("visit", "education", "sample")
+    }
     months = {f"months_since_{kind}": f"days_since_{kind} / {DAYS_PER_MONTH}" for kind in ("education", "sample")}
     return derive(clinics, days | months)
 

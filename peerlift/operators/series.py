@@ -30,6 +30,7 @@ from peerlift.columns import (
     Measure,
     per_measure,
 )
+from peerlift.functions import bitmaps
 from peerlift.functions.frames import aggregate, derive, summarize
 from peerlift.functions.literals import literal
 from peerlift.functions.months import add_months, in_months, in_year_to, months_apart, months_before
@@ -39,7 +40,6 @@ from peerlift.functions.statuses import is_buying
 HAS_AMOUNT = f"({SALES.source} <> 0 OR {VOLUME.source} <> 0)"
 
 _SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in MEASURES]
-_PAGE_MONTHS = 60
 
 # An empty spine gives empty results whatever its latest month is taken to be.
 _ANY_MONTH = date(2000, 1, 1)
@@ -76,12 +76,15 @@ def combined(*folds: Fold) -> Fold:
     )
 
 
-def fold_series(spine: DataFrame, *folds: Fold) -> DataFrame:
-    """The series profile: one row per series that some fold needs, with the facts of all folds."""
+def fold_series(spine: DataFrame, *folds: Fold, partition_by: Sequence[str] = (CLINIC,)) -> DataFrame:
+    """The series profile: one row per series that some fold needs, with the facts of all folds.
+
+    After the first step a clinic has a few rows per item, so it is safe to partition by clinic,
+    which later windows reuse.
+    """
     fold = combined(*folds)
     parts = aggregate(derive(spine.where(fold.rows), fold.labels), [*SERIES, *fold.labels], fold.partial)
-    # A clinic now has a few rows per item, so partitioning by clinic is safe, and it serves later windows too.
-    return fold.finish(aggregate(parts.repartition(CLINIC), SERIES, fold.final))
+    return fold.finish(aggregate(parts.repartition(*partition_by), SERIES, fold.final))
 
 
 def listed_months(spine: DataFrame) -> list[date]:
@@ -117,13 +120,9 @@ def trailing_year(as_of: date, measures: Sequence[Measure] = MEASURES) -> Fold:
 def prior_year(as_of: date) -> Fold:
     """``period_sums`` named ``prior``, 24 to 13 months back, and how many months have amounts."""
     sums = period_sums("prior", in_months(as_of, -24, -13))
-    marks = f"bit_or(shiftleft(1, month({MONTH})))"
-    return Fold(
-        partial=sums.partial
-        | per_measure(lambda m: {f"prior_{m}_months": f"{marks} FILTER (WHERE {sums.rows} AND {m.source} IS NOT NULL)"}),
-        final=sums.final | per_measure(lambda m: {f"prior_{m}_months": f"bit_count(bit_or(prior_{m}_months))"}),
-        rows=sums.rows,
-    )
+    marks = f"bit_or(1 << month({MONTH})) FILTER (WHERE {sums.rows} AND {{amount}} IS NOT NULL)"
+    partial = per_measure(lambda m: {f"prior_{m}_months": marks.format(amount=m.source)})
+    return combined(sums, Fold(partial, {name: f"bit_count(bit_or({name}))" for name in partial}, rows=sums.rows))
 
 
 def stamp_streak() -> str:
@@ -186,64 +185,56 @@ def first_loss(months: Sequence[date], baseline_months: tuple[int, int]) -> Fold
     and ``baseline_volume`` that some of those hold an amount, be it 0. ``months`` are the spine's.
 
     Sorting every series by month would shuffle the whole spine. Instead, months are marked in
-    bitmaps, where bit n stands for n months before ``as_of``, with one bigint per five-year page.
+    bitmaps by their age, the number of months before ``as_of``.
     """
     as_of = max(months)
     age = months_before(as_of)
-    pages = sorted({months_apart(month, as_of) // _PAGE_MONTHS for month in months})
+    pages = sorted({months_apart(month, as_of) // bitmaps.PAGE_MONTHS for month in months})
     kinds = {"rows": "true"} | per_measure(lambda m: {m.name: f"{m.source} IS NOT NULL"})
     marks = {
-        f"{kind}_{page}": f"bit_or(IF({rows} AND {age} div {_PAGE_MONTHS} = {page}, 1L << {age} % {_PAGE_MONTHS}, 0L))"
+        f"{kind}_{page}": bitmaps.marked(bitmaps.bit_of(age), f"{rows} AND {bitmaps.page_of(age)} = {page}")
         for kind, rows in kinds.items()
         for page in pages
     }
-    bitmaps = {name: f"bit_or({name})" for name in marks} | {f"lost_{page}": _lost_months(page) for page in pages}
+    merged = {name: f"bit_or({name})" for name in marks} | {
+        f"lost_{page}": " | ".join(bitmaps.marked_as_greatest(f"rows_{page}", "status", status) for status in LOST)
+        for page in pages
+    }
+
+    def in_baseline(kind: str, page: int) -> str:
+        nearest, farthest = baseline_months
+        wanted = f"{bitmaps.below(f'onset + {farthest + 1}', page)} & ~{bitmaps.below(f'onset + {nearest}', page)}"
+        return f"({kind}_{page} & {wanted}) <> 0"
 
     def finish(profile: DataFrame) -> DataFrame:
-        nearest, farthest = (f"onset + {months}" for months in baseline_months)
         return derive(
             derive(profile, onset=_onset_age(pages)),
-            {f"baseline_{kind}": _is_any_marked(kind, pages, nearest, farthest) for kind in kinds},
+            {f"baseline_{kind}": " OR ".join(in_baseline(kind, page) for page in pages) for kind in kinds},
             lost_start_month=f"add_months({literal(as_of)}, -onset)",
-        ).drop("onset", *bitmaps)
-
-    return Fold(labels={"status": STATUS}, partial=marks, final=bitmaps, finish=finish)
+        ).drop("onset", *merged)
 
-
-def _lost_months(page: int) -> str:
-    """A month is lost if it has a lost status and no greater one."""
-
-    def months_with(comparison: str, status: str) -> str:
-        return f"bit_or(IF(status {comparison} '{status}', rows_{page}, 0L))"
-
-    return " | ".join(f"({months_with('=', status)} & ~{months_with('>', status)})" for status in LOST)
+    return Fold(labels={"status": STATUS}, partial=marks, final=merged, finish=finish)
 
 
 def _onset_age(pages: Sequence[int]) -> str:
     """The age of the oldest lost month that comes right before another among the listed months.
 
     Shifting moves each lost month one back. Adding the unlisted months then carries it across any
-    gap, and across pages, onto the listed month before it.
+    gap, and across pages, onto the listed month before it. With the oldest month on the left::
+
+        listed               1 1 0 1 1
+        lost                 0 1 0 1 0
+        shifted + unlisted   1 1 0 0 0
+        and lost             0 1 0 0 0    the onset is three months old
     """
     onsets, carry = [], "0"
     for page in pages:
-        before_a_loss = f"((lost_{page} << 1) + (rows_{page} ^ {2**_PAGE_MONTHS - 1}) + {carry})"
-        highest_bit = f"length(bin(nullif({before_a_loss} & lost_{page}, 0))) - 1"
-        onsets.append(f"{page * _PAGE_MONTHS} + {highest_bit}")
-        carry = f"({before_a_loss} >> {_PAGE_MONTHS})"
+        before_a_loss = f"((lost_{page} << 1) + (rows_{page} ^ {bitmaps.FULL_PAGE}) + {carry})"
+        onsets.append(bitmaps.highest(f"{before_a_loss} & lost_{page}", page))
+        carry = f"({before_a_loss} >> {bitmaps.PAGE_MONTHS})"
     return f"coalesce({', '.join(reversed(onsets))})"
 
 
-def _is_any_marked(kind: str, pages: Sequence[int], least_age: str, greatest_age: str) -> str:
-    """Whether a bitmap marks any month in a range of ages; false if the range is null."""
-
-    def bit(age: str, page: int) -> str:
-        return f"(1L << least(greatest({age} - {page * _PAGE_MONTHS}, 0), {_PAGE_MONTHS}))"
-
-    ranges = {page: f"{bit(f'{greatest_age} + 1', page)} - {bit(least_age, page)}" for page in pages}
-    return " OR ".join(f"({kind}_{page} & ({wanted})) <> 0" for page, wanted in ranges.items())
-
-
 def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES) -> Fold:
     """``all_seasons`` for a single calendar month, which is cheap enough to share the scan."""
     in_month = f"month({MONTH}) = {month_number}"
@@ -271,7 +262,7 @@ def all_seasons(spine: DataFrame, as_of: date, hold_out_months: int = 0) -> Data
     sums = combined(period_sums("buying", f"{is_buying()} AND {learned}"), trailing_year(as_of))
     months = aggregate(derive(spine.where(HAS_AMOUNT), season=f"month({MONTH})"), [*SERIES, "season"], sums.partial)
     return aggregate(
-        months,
+        months.repartition(*SERIES),
         SERIES,
         per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"}),
         seasons=f"map_from_entries(collect_list(struct(season, struct({', '.join(_SEASON_SUMS)}))))",

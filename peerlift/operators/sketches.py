@@ -13,7 +13,7 @@ from peerlift.functions.months import month_index
 from peerlift.functions.numbers import NO_MONEY, comparable
 from peerlift.operators.scoring import SCORE_GROUP, STANDINGS, base_score
 from peerlift.operators.windows import Percentiles, Windows, over
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import stored_lookup
 
 # Rank errors of a hundredth and a tenth of a percent.
 _THRESHOLD_ACCURACY, _STANDING_ACCURACY = 10_000, 1_000
@@ -31,7 +31,7 @@ def approx_percentiles(df: DataFrame, group: Sequence[str], wanted: Percentiles)
         name: f"percentile_approx({value}, array({literals(levels)}), {_THRESHOLD_ACCURACY})"
         for name, (value, levels) in wanted.items()
     }
-    return join_null_safe(df, materialize(aggregate(df, group, estimates)), group)
+    return join_null_safe(df, stored_lookup(aggregate(df, group, estimates)), group)
 
 
 def approx_percentile_score(features: DataFrame, windows: Windows) -> DataFrame:

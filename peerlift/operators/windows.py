@@ -1,8 +1,8 @@
 """Exact window functions that also hold when one group is too large for one task.
 
 A Spark window sends each group to a single task. That is the fastest plan while groups are small,
-and fails when one territory or tier pool holds a third of the data. ``windows_for`` measures the
-groups and returns one of two interchangeable implementations.
+and fails when one territory or tier pool holds a third of the data. There are therefore two
+interchangeable implementations, and ``windows_for`` and ``by_group_size`` choose by measuring.
 
 Groups are lists of column names, with null as a value of its own. Orders are lists of ascending
 expressions that end in a unique key. Percentiles are asked for as ``{name: (value, levels)}`` and
@@ -12,7 +12,7 @@ come back as arrays, interpolated linearly and ignoring nulls.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from peerlift.columns import CLINIC
 from peerlift.functions.frames import Formulas, aggregate, derive, join_null_safe, summarize, union_all
 from peerlift.functions.literals import literals
-from peerlift.session import task_rows
-from peerlift.sources.scratch import materialize
+from peerlift.session import broadcast_if_small, task_rows
+from peerlift.sources.scratch import materialize, stored_lookup
 
 Percentiles = Mapping[str, tuple[str, Sequence[float]]]
 
@@ -134,7 +134,7 @@ class SplitGroups:
 
     def percentiles(self, df: DataFrame, group: Sequence[str], wanted: Percentiles) -> DataFrame:
         df = materialize(df)
-        return join_null_safe(df, materialize(self.percentile_table(df, group, wanted)), group)
+        return join_null_safe(df, stored_lookup(self.percentile_table(df, group, wanted)), group)
 
     @staticmethod
     def _interpolate(which: int, level: float) -> str:
@@ -177,6 +177,7 @@ class SplitGroups:
 
 
 Windows = WholeGroups | SplitGroups
+Step = Callable[[DataFrame, Windows], DataFrame]
 
 
 def windows_for_size(spark: SparkSession, rows: int, largest_group: int | None = None) -> Windows:
@@ -191,3 +192,18 @@ def windows_for(df: DataFrame, group: Sequence[str]) -> Windows:
     """Count the groups of ``df`` and choose. The choice also holds for subsets and finer groups."""
     sizes = summarize(aggregate(df, group, size="count(*)"), rows="sum(size)", largest="max(size)")
     return windows_for_size(df.sparkSession, sizes.rows or 0, sizes.largest or 0)
+
+
+def by_group_size(df: DataFrame, group: Sequence[str], step: Step) -> DataFrame:
+    """Apply a step that works group by group, so that only the groups that need splitting pay for it.
+
+    ``df`` is read up to three times, so it should be a stored table.
+    """
+    spark = df.sparkSession
+    large = materialize(aggregate(df, group, size="count(*)").where(f"size > {task_rows(spark)}"))
+    found = summarize(large, groups="count(*)", rows="sum(size)")
+    if not found.groups:
+        return step(df, WholeGroups())
+    large = broadcast_if_small(large.drop("size"), found.groups)
+    whole = step(join_null_safe(df, large, group, "anti"), WholeGroups())
+    return union_all([whole, step(join_null_safe(df, large, group, "semi"), windows_for_size(spark, found.rows))])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.columns import CLINIC, SERIES, STATUS, TERRITORY, TIER
 from peerlift.operators import allocation, opportunity, report, scoring
-from peerlift.operators.windows import WholeGroups, Windows, windows_for
+from peerlift.operators.windows import Step, WholeGroups, Windows, by_group_size
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import task_rows
 from peerlift.settings import Settings
@@ -59,13 +59,11 @@ class FieldPlan:
         """Add the clinic's territory and action history, null if the reps have no record of it."""
         return rows.join(self.outlook.sources.actions, CLINIC, "left")
 
-    @cached_property
-    def series_windows(self) -> Windows:
-        """Windows over the series of a territory."""
-        profile = self.outlook.profile
-        if self.outlook.sizes.series <= task_rows(profile.sparkSession):
-            return WholeGroups()
-        return windows_for(self.with_actions(profile), [TERRITORY])
+    def by_territory(self, step: Step, stored: DataFrame | None = None) -> DataFrame:
+        """Apply a step that compares the series of a territory, to ``features`` or to ``stored`` rows of it."""
+        if self.outlook.sizes.series <= task_rows(self.features.sparkSession):
+            return step(stored or self.features, WholeGroups())
+        return by_group_size(stored or materialize(self.features), [TERRITORY], step)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -76,14 +74,13 @@ class FieldPlan:
         rows = allocation.rank_within_clinic(scoring.score_features(opportunity.category_share(rows)))
         return rows.selectExpr(*_FEATURE_COLUMNS)
 
-    def scores(self, features: DataFrame) -> DataFrame:
+    def scores(self, features: DataFrame, windows: Windows) -> DataFrame:
         """Add standings and education scores."""
-        standings = scoring.percentile_score(features, self.series_windows)
-        return scoring.education_score(standings, self.settings, self.series_windows)
+        return scoring.education_score(scoring.percentile_score(features, windows), self.settings, windows)
 
-    def educations(self, features: DataFrame) -> DataFrame:
+    def educations(self, features: DataFrame, windows: Windows) -> DataFrame:
         """Add scores and the choice of series for training."""
-        return allocation.education_allocation(self.scores(features), self.settings, self.series_windows)
+        return allocation.education_allocation(self.scores(features, windows), self.settings, windows)
 
     def eligibility(self, features: DataFrame) -> DataFrame:
         """One row per clinic in a territory, with its totals and what it is due."""
@@ -94,23 +91,19 @@ class FieldPlan:
         """``eligibility`` with the choice of clinics for samples."""
         return allocation.sample_allocation(self.eligibility(features), self.settings, self.outlook.clinic_windows)
 
-    @cached_property
-    def assigned(self) -> DataFrame:
-        """The features of clinics in a territory, stored because series and clinic decisions both read them."""
-        return materialize(self.features.where(_IN_TERRITORY))
-
     @cached_property
     def actions(self) -> DataFrame:
-        """Every series in a territory, with its action and label."""
-        clinics = allocation.territory_counts(self.samples(self.assigned), self.outlook.clinic_windows)
-        actions = allocation.assign_actions(self.educations(self.assigned), clinics)
-        return allocation.classify_opportunity(actions, self.settings)
+        """Every series in a territory, with its action, label and ranks."""
 
-    @cached_property
-    def ranked(self) -> DataFrame:
-        return allocation.rank_within_territory(self.actions, self.series_windows)
+        def decide(features: DataFrame, windows: Windows) -> DataFrame:
+            return allocation.rank_within_territory(self.educations(features, windows), windows)
+
+        assigned = materialize(self.features.where(_IN_TERRITORY))
+        clinics = allocation.territory_counts(self.samples(assigned), self.outlook.clinic_windows)
+        actions = allocation.assign_actions(self.by_territory(decide, assigned), clinics)
+        return allocation.classify_opportunity(actions, self.settings)
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        """``ranked`` with names and territory codes."""
-        return self.outlook.shared(report.with_directory(self.ranked, self.outlook.sources.directory))
+        """``actions`` with names and territory codes."""
+        return self.outlook.shared(report.with_directory(self.actions, self.outlook.sources.directory))

@@ -51,25 +51,25 @@ def score_features(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def percentile_score(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Where each series' four features stand within its territory and tier group."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    return scoring.percentile_score(plan.features, plan.series_windows).selectExpr(*_STANDINGS)
+    return plan.by_territory(scoring.percentile_score).selectExpr(*_STANDINGS)
 
 
 def approx_percentile_score(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """``percentile_score`` from quantile sketches, to within half a point."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    return sketches.approx_percentile_score(plan.features, plan.series_windows).selectExpr(*_STANDINGS)
+    return plan.by_territory(sketches.approx_percentile_score).selectExpr(*_STANDINGS)
 
 
 def education_score(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each series' case for a training session."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    return plan.scores(plan.features).selectExpr(*SERIES, TERRITORY, "anxiety_bonus", "edu_score_raw", "edu_score")
+    return plan.by_territory(plan.scores).selectExpr(*SERIES, TERRITORY, "anxiety_bonus", "edu_score_raw", "edu_score")
 
 
 def education_allocation(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each territory's training quota, spent on its best-scoring series."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    return plan.educations(plan.features).selectExpr(
+    return plan.by_territory(plan.educations).selectExpr(
         *SERIES, TERRITORY, "edu_score", "edu_target", "edu_rank", "is_education_selected"
     )
 
@@ -126,7 +126,7 @@ def classify_opportunity(spark: SparkSession, data_dir: str, settings: Settings
 def opportunity_ranks(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Each item's rank within its clinic, and each clinic's within its territory for that item."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    ranked = allocation.rank_within_territory(plan.features.where(f"{TERRITORY} IS NOT NULL"), plan.series_windows)
+    ranked = plan.by_territory(allocation.rank_within_territory).where(f"{TERRITORY} IS NOT NULL")
     return ranked.selectExpr(*SERIES, TERRITORY, "opp_next_month AS disease_opportunity", *_RANKS)
 
 
@@ -134,7 +134,7 @@ def next_month_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, months_ahead: int = 1
 ) -> DataFrame:
     """Recommendations scored on the coming month instead of the twelfth, so that they follow its season."""
-    return FieldPlan.over(spark, data_dir, replace(settings, scored_month=months_ahead)).ranked.selectExpr(
+    return FieldPlan.over(spark, data_dir, replace(settings, scored_month=months_ahead)).actions.selectExpr(
         *SERIES,
         TERRITORY,
         "opp_next_month AS disease_opportunity",

@@ -97,11 +97,11 @@ class Outlook:
     def profile(self) -> DataFrame:
         """One row per series, with the chosen facts."""
         spine = self.sources.spine
-        profile = series.fold_series(spine, *self._folds())
-        if self.facts & _TWELVE_SEASONS:
-            held_out = 12 if Facts.EARLIER_SEASONS in self.facts else 0
-            profile = profile.join(series.all_seasons(spine, self.as_of, held_out).hint("merge"), SERIES, "left")
-        return materialize(profile)
+        if not self.facts & _TWELVE_SEASONS:
+            return materialize(series.fold_series(spine, *self._folds()))
+        seasons = series.all_seasons(spine, self.as_of, 12 if Facts.EARLIER_SEASONS in self.facts else 0)
+        profile = series.fold_series(spine, *self._folds(), partition_by=SERIES)
+        return materialize(profile.join(seasons.hint("merge"), SERIES, "left"))
 
     def _folds(self) -> Iterator[series.Fold]:
         facts, settings = self.facts, self.settings
@@ -181,7 +181,8 @@ class Outlook:
     @cached_property
     def baselines(self) -> DataFrame:
         """The profile with what each lost series used to buy."""
-        return opportunity.pre_loss_baseline(self.profile, self.sources.spine, self.settings, self.sizes.lost_series)
+        spine, lost_series = self.sources.spine, self.sizes.lost_series
+        return opportunity.pre_loss_baseline(self.profile, spine, self.as_of, self.settings, lost_series)
 
     @cached_property
     def gaps(self) -> DataFrame:

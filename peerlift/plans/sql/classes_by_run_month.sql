@@ -1,7 +1,8 @@
 -- One row per run month, clinic and measure, with its pool's thresholds and its size class.
 WITH measured AS (
     SELECT run_month, ship_to_account_number,
-           CASE WHEN ship_to_customer_tier IN ('A', 'B') THEN 'AB' WHEN ship_to_customer_tier = 'C' THEN 'C' END AS pool,
+           CASE WHEN ship_to_customer_tier IN ('A', 'B') THEN 'AB'
+               WHEN ship_to_customer_tier = 'C' THEN 'C' END AS pool,
            unnest(['sales', 'volume']) AS measure, unnest([monthly_sales, monthly_volume]) AS rate
     FROM rates_by_run_month
 ), with_cut AS (

@@ -1,8 +1,10 @@
 WITH flagged AS (
     SELECT *,
-           ship_to_account_number IN (SELECT p.ship_to_account_number FROM prior_pool p WHERE in_sample_pool_recently <> 0)
+           ship_to_account_number IN (SELECT p.ship_to_account_number FROM prior_pool p
+               WHERE in_sample_pool_recently <> 0)
                AS sampled,
-           ship_to_account_number IN (SELECT p.ship_to_account_number FROM prior_pool p WHERE in_education_pool_recently <> 0)
+           ship_to_account_number IN (SELECT p.ship_to_account_number FROM prior_pool p
+               WHERE in_education_pool_recently <> 0)
                AS trained
     FROM action_eligibility NATURAL JOIN clinic_rollup
 )

@@ -17,7 +17,8 @@ WITH measured AS (
     SELECT *, row_number() OVER best_first = 1 AS is_top,
            CASE WHEN is_top THEN if(peers - own >= 1e-6, peers - own, 0) END AS gap
     FROM measured
-    WINDOW best_first AS (PARTITION BY measure, ship_to_account_number ORDER BY own DESC NULLS LAST, disease_category, species)
+    WINDOW best_first AS (PARTITION BY measure, ship_to_account_number
+        ORDER BY own DESC NULLS LAST, disease_category, species)
 )
 SELECT *, own_total + sum(gap) OVER (PARTITION BY measure, ship_to_account_number) AS reachable,
        greatest(own_share, peer_share) AS best_share,

@@ -18,7 +18,7 @@ from peerlift.columns import (
     TERRITORY_CODE,
     TIER,
 )
-from peerlift.functions.frames import aggregate, union_all
+from peerlift.functions.frames import aggregate, derive, union_all
 from peerlift.functions.months import in_year_to, months_before
 from peerlift.functions.numbers import NO_MONEY
 from peerlift.operators.segmentation import activity_summary
@@ -26,7 +26,9 @@ from peerlift.operators.segmentation import activity_summary
 
 def source_conflicts(spine: DataFrame, directory: DataFrame) -> DataFrame:
     """Clinics with more than one tier, name or territory code. Null counts as a value."""
-    attributes = {"tier": (spine, TIER), "name": (directory, CLINIC_NAME), "territory_code": (directory, TERRITORY_CODE)}
+    attributes = {
+        "tier": (spine, TIER), "name": (directory, CLINIC_NAME), "territory_code": (directory, TERRITORY_CODE)
+    }
     values = union_all(
         table.selectExpr(CLINIC, f"'{attribute}' AS attribute", f"{column} AS value").distinct()
         for attribute, (table, column) in attributes.items()
@@ -52,17 +54,31 @@ def dropped_clinics(spine: DataFrame, actions: DataFrame, as_of: date) -> DataFr
 
 
 def spine_grain_audit(spine: DataFrame, as_of: date) -> DataFrame:
-    """Series that have several rows in some month, or none in some month from their first to ``as_of``."""
-    months = aggregate(spine, [*SERIES, MONTH], rows="count(*)", conflicts=f"min({STATUS}) <> max({STATUS})")
+    """Series that have several rows in some month, or none in some month from their first to ``as_of``.
+
+    Rows are counted into twelve columns per year, so that they combine before the shuffle.
+    """
+    counts = {f"rows_{number}": f"count_if(number = {number})" for number in range(1, 13)}
+    span = {"first_month": "min(first_month)", "last_month": "max(last_month)"}
+
+    def months_where(condition: str) -> str:
+        return " + ".join(f"int({condition.format(rows=rows)})" for rows in counts)
+
+    dated = derive(spine, year=f"year({MONTH})", number=f"month({MONTH})", first_month=MONTH, last_month=MONTH)
+    by_status = aggregate(dated, [*SERIES, "year", STATUS], counts | span, row_count="count(*)")
+    tallies = {
+        "row_count": "sum(row_count)",
+        "repeated_months": months_where("sum({rows}) > 1"),
+        "conflicting_months": months_where(f"count_if({{rows}} > 0 AND {STATUS} IS NOT NULL) > 1"),
+    }
+    years = aggregate(
+        by_status.repartition(*SERIES), [*SERIES, "year"], span | tallies, listed=months_where("sum({rows}) > 0")
+    )
     return aggregate(
-        months,
+        years,
         SERIES,
-        first_month=f"min({MONTH})",
-        last_month=f"max({MONTH})",
-        row_count="sum(rows)",
-        repeated_months="count_if(rows > 1)",
-        conflicting_months="count_if(conflicts)",
-        missing_months=f"{months_before(as_of, f'min({MONTH})')} + 1 - count(*)",
+        span | {name: f"sum({name})" for name in tallies},
+        missing_months=f"{months_before(as_of, 'min(first_month)')} + 1 - sum(listed)",
     ).where("repeated_months > 0 OR missing_months > 0")
 
 

@@ -2,7 +2,7 @@ WITH examples AS (
     SELECT DISTINCT clinic_id, disease_category, species FROM compared_values WHERE is_changed ORDER BY ALL LIMIT 5
 ), shown AS (
     SELECT run_label, clinic_id, disease_category, species,
-           COLUMNS('^(action_.*|has_.*|.*_education_flag|.*_classification|monthly_.*|.*_within_clinic|clinic_(tier|cluster))$')
+           COLUMNS('^((action|has|monthly)_.*|.*_(education_flag|classification|within_clinic|tier|cluster))$')
                AS 'shown_\1'
     FROM single_export_rows NATURAL JOIN examples
 )

@@ -76,7 +76,9 @@ def validate_against_production(spark: SparkSession, report_path: str, productio
     return Validation(summarize_runs(runs, cap), profiles.label_mix(runs), same_columns)
 
 
-def drift_verdict(summary: DataFrame, label_mix: DataFrame, cap: int, tolerances: Tolerances | None = None) -> DataFrame:
+def drift_verdict(
+    summary: DataFrame, label_mix: DataFrame, cap: int, tolerances: Tolerances | None = None
+) -> DataFrame:
     """One row per check, with its drift and tolerance. ``trusted`` says that every check passed.
 
     Sizes and the mean opportunity drift in percent of production's, and percentages in points. A

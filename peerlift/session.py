@@ -14,11 +14,13 @@ TASK_ROWS = "spark.peerlift.maxTaskRows"
 BROADCAST_ROWS = "spark.peerlift.maxBroadcastRows"
 _DEFAULT_LIMIT = "500000"
 
-# These tables compress to a few bytes a row, so Spark's smallest file split and smallest shuffle
-# partition would leave most of a modest table to one core. Large tables are not affected.
 _DEFAULTS = {
+    # These tables compress to a few bytes a row, so Spark's smallest file split and smallest shuffle
+    # partition would leave most of a modest table to one core. Large tables are not affected.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Room for a sketch per item and month; with more groups than this, a task sorts its whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

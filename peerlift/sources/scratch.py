@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlift.session import broadcast_if_small
 from peerlift.sources import files
 
 
@@ -40,3 +41,9 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, for steps that read it several times."""
     return store(df, scratch_folder(df.sparkSession), "rows")
+
+
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """Materialize the narrow side of a join, and broadcast it if it turns out to be small."""
+    stored = materialize(df)
+    return broadcast_if_small(stored, stored.count())

@@ -29,7 +29,11 @@ def track_territory_activity(spark: SparkSession, feed: Feed, actions: DataFrame
     """
     logged = feed.parquet(spark, FIELD_ACTIVITY).where(f"{CLINIC} IS NOT NULL AND {MONTH} IS NOT NULL")
     months = aggregate(
-        logged, [CLINIC, MONTH], _COUNTS, sampled_clinics="max(IF(num_samples > 0, 1L, 0L))", last_loaded_at="max(loaded_at)"
+        logged,
+        [CLINIC, MONTH],
+        _COUNTS,
+        sampled_clinics="max(IF(num_samples > 0, 1L, 0L))",
+        last_loaded_at="max(loaded_at)",
     )
 
     def contribution(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from peerlift.functions.frames import aggregate, derive, union_all
+from peerlift.session import apply_defaults
 from peerlift.sources.versioned import KeyedTable
 
 
@@ -22,6 +23,7 @@ class Feed:
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        apply_defaults(spark)
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.options(**limits)
 
@@ -82,6 +84,8 @@ class Rollup:
     def __call__(self, updates: DataFrame, batch: int) -> None:
         new = self.details.merge(updates, batch)
         old = self.details.read(before=batch, keys=new)
-        negated = {name: f"-{name}" for name in self.totals.schema.names if name not in (*self.totals.key, *self.latest)}
+        negated = {
+            name: f"-{name}" for name in self.totals.schema.names if name not in (*self.totals.key, *self.latest)
+        }
         amounts = union_all([self.contribution(new), derive(self.contribution(old), negated)])
         add_to_totals(self.totals, amounts, batch, self.latest)

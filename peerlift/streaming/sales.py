@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peerlift.columns import ITEM, MEASURES, MONTH, SALES, SERIES, STATUS
-from peerlift.functions import statuses
+from peerlift.columns import ITEM, LOST, MEASURES, MONTH, SALES, SERIES, STATUS
+from peerlift.functions import bitmaps
 from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.months import month_at, month_index
 from peerlift.functions.numbers import MONEY, NO_MONEY
 from peerlift.maintenance.revisions import REVISION_KEY, winning_revisions
+from peerlift.operators.windows import over
 from peerlift.sources import spine_lines
 from peerlift.sources.schemas import SALES_SPINE, SPINE_REVISIONS
 from peerlift.sources.scratch import store
@@ -18,6 +20,7 @@ from peerlift.streaming.live import Feed, LiveTable, Rollup, add_to_totals, keep
 
 _ITEM_MONTH = [MONTH, *ITEM]
 _ITEM_MONTH_TYPES = "invoice_month date, disease_category string, species string"
+_LOST_BITMAPS = {status.lower().replace(" ", "_"): status for status in LOST}
 
 
 def ingest_extracts(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -62,18 +65,37 @@ def track_revised_item_sales(spark: SparkSession, feed: Feed, output_dir: str) -
 def watch_lost_series(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
     """Keep a watch list of the series whose latest month is lost, and since when they have been.
 
-    A series' state is the set of statuses seen in each month, so a late row for any month can
-    lengthen, shorten or end its spell.
+    A series' state is a few bitmaps of its months, so a late row for any month can lengthen,
+    shorten or end its spell.
     """
-    seen = f"sort_array(collect_set(named_struct('month', {MONTH}, 'status', {STATUS})))"
-    series = aggregate(feed.parquet(spark, SALES_SPINE), SERIES, sightings=seen)
-    series = derive(series, months=statuses.timeline("sightings"))
-    entries = derive(series, spell=statuses.current_loss_length("months")).selectExpr(
-        *SERIES,
-        "element_at(months, -1).month AS latest_month",
-        f"element_at(months, -1).status AS {STATUS}",
-        "get(months, size(months) - spell).month AS lost_since",
-        "bigint(spell) AS lost_months",
+    month = bitmaps.bit_of(month_index(MONTH))
+    pages = aggregate(
+        derive(feed.parquet(spark, SALES_SPINE), page=bitmaps.page_of(month_index(MONTH))),
+        [*SERIES, "page"],
+        {name: bitmaps.marked_as_greatest(month, STATUS, status) for name, status in _LOST_BITMAPS.items()},
+        listed=bitmaps.marked(month),
+    )
+    history = KeyedTable(spark, f"{output_dir}/status_history", [*SERIES, "page"], pages.schema)
+    watch_list = KeyedTable(spark, f"{output_dir}/lost_series", SERIES, _current_spells(history.read()).schema)
+
+    def on_batch(updates: DataFrame, batch: int) -> None:
+        touched = history.merge(updates, batch).selectExpr(*SERIES)
+        watch_list.merge(_current_spells(history.read(keys=touched)), batch, remove_if="lost_months = 0")
+
+    return keep_current(watch_list, pages, feed, on_batch)
+
+
+def _current_spells(pages: DataFrame) -> DataFrame:
+    """Per series, its listed months after the last one that is not lost."""
+    not_lost = f"listed & ~({' | '.join(_LOST_BITMAPS)})"
+    last_break = f"max({bitmaps.highest(not_lost, 'page')}) {over(SERIES)}"
+    pages = derive(derive(pages, last_break=last_break), spell=f"listed & ~{bitmaps.below('last_break + 1', 'page')}")
+    latest = {name: f"max({bitmaps.highest(name, 'page')})" for name in ("listed", *_LOST_BITMAPS)}
+    statuses = " ".join(f"WHEN {latest[name]} THEN '{status}'" for name, status in _LOST_BITMAPS.items())
+    return aggregate(
+        pages,
+        SERIES,
+        {"latest_month": month_at(latest["listed"]), STATUS: f"CASE {latest['listed']} {statuses} END"},
+        lost_since=month_at(f"min({bitmaps.lowest('spell', 'page')})"),
+        lost_months="sum(bit_count(spell))",
     )
-    watch_list = KeyedTable(spark, f"{output_dir}/lost_series", SERIES, entries.schema)
-    return keep_current(watch_list, entries, feed, lambda rows, batch: watch_list.merge(rows, batch, "lost_months = 0"))

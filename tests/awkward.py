@@ -16,7 +16,9 @@ from tests.builders import ago, money, revision, sale, write_tables
 
 CLINICS = [-7, 0, *range(5_000_000_001, 5_000_000_071)]
 CHAIN = CLINICS[2]
-ITEMS = [(category, species) for category in ("Renal", "renal", "Joint, \"7+\"", "Vet's é") for species in ("Cat", "Dog")]
+ITEMS = [
+    (category, species) for category in ("Renal", "renal", "Joint, \"7+\"", "Vet's é") for species in ("Cat", "Dog")
+]
 STATUSES = ["Active"] * 4 + ["Lost"] * 3 + ["New", "Recover", "Long term lost", "Never happened", "NEW", "Lost ", None]
 AMOUNTS = [0, 0, 0, 0.1, 0.2, -0.3, 120, 120, 480.5, 999.123456, -60, None]
 NAMES = ["Oak, LLC", '"Elm" Vet', "Two\nlines", "Ends in \\", " padded ", "動物病院", "", "#1", "a\r\nb", "a\rb", None]

@@ -118,8 +118,12 @@ def test_rotation_equals_playing_out_every_month_in_full(spark, awkward, awkward
     opportunity = defaultdict(float)
     for row in records(awkward_sql.result("forecast_opportunity")):
         opportunity[row[CLINIC], row["forecast_month"]] += row["final_monthly_opportunity"]
-    wait = {r[CLINIC]: 204 if r["tier_group"] in ("A", "B") else 306 for r in records(awkward_sql.result("contact_policy"))}
-    clinics = [row for row in read_rows(awkward, "action_summary") if row[CLINIC] in wait and row[TERRITORY] is not None]
+    wait = {
+        r[CLINIC]: 204 if r["tier_group"] in ("A", "B") else 306 for r in records(awkward_sql.result("contact_policy"))
+    }
+    clinics = [
+        row for row in read_rows(awkward, "action_summary") if row[CLINIC] in wait and row[TERRITORY] is not None
+    ]
 
     expected = []
     for number in range(1, 13):

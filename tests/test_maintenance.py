@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from peerlift.columns import CLINIC, MONTH, SALES
 from peerlift.functions.frames import derive
 from peerlift.maintenance import queries
-from peerlift.maintenance.revisions import StoredSpine, apply_revisions, refresh_rolling_totals
+from peerlift.maintenance.revisions import StoredSpine, StoredTotals, apply_revisions
 from peerlift.maintenance.segment_history import backfill_segments, read_segment_history
 from peerlift.settings import STANDARD
 from peerlift.sources.tables import Sources
@@ -58,15 +58,16 @@ def test_a_change_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path)
 
 def test_totals_rewrite_only_revised_series_until_the_window_moves(spark, tmp_path):
     spine = table(spark, "sales_spine", [sale(1, 0, 1), sale(1, 5, 2), sale(2, 11, 4), sale(3, 3, 8)])
-    refresh_rolling_totals(spine, str(tmp_path))
+    totals = StoredTotals(spark, str(tmp_path))
+    totals.create_if_absent(spine)
 
     restated = table(spark, "spine_revisions", [revision(1, 3, sale(1, 5, 20)), revision(2, 3, sale(4, 0, 16))])
-    totals = refresh_rolling_totals(apply_revisions(spine, restated), str(tmp_path), restated)
+    totals.refresh(apply_revisions(spine, restated), restated)
     assert column(totals.read(), "sales_12m", CLINIC) == [21, 4, 8, 16]
-    assert spark.read.parquet(str(max(Path(totals.path).iterdir()))).count() == 2
+    assert spark.read.parquet(str(max(Path(totals.table.path).iterdir()))).count() == 2
 
     opened = table(spark, "spine_revisions", [revision(3, 4, sale(3, -1, 100))])
-    totals = refresh_rolling_totals(apply_revisions(spine, restated.union(opened)), str(tmp_path), opened)
+    totals.refresh(apply_revisions(spine, restated.union(opened)), opened)
     assert {row[CLINIC]: row.sales_12m for row in totals.read().collect()} == {1: 21, 3: 108, 4: 16}
 
 

@@ -59,7 +59,8 @@ def test_gap_on_the_top_item_lifts_the_whole_basket(spark):
         cluster_dc_share_volume="0D",
         lost_monthly_sales="double(NULL)",
     )
-    joint, renal = opportunity.size_opportunity(opportunity.peer_gap(benchmarked), SALES, STANDARD).sort(CATEGORY).collect()
+    sized = opportunity.size_opportunity(opportunity.peer_gap(benchmarked), SALES, STANDARD)
+    joint, renal = sized.sort(CATEGORY).collect()
     assert (joint.sales_gap, renal.sales_gap, renal.new_total_sales) == (30, None, 130)
     assert (joint.opportunity, renal.opportunity) == pytest.approx((18, 31.5))
 

@@ -20,7 +20,9 @@ def exports(spark, rows):
 
 def test_amounts_compare_to_the_cent_and_junk_is_null(spark):
     pairs = [("1.001", "1.004"), (None, "n/a"), ("-0.004", "0"), ("0.125", "0.12"), (None, "0"), ("1", "1.01")]
-    sides = [exports(spark, [export_row(i, monthly_opportunity=p[side]) for i, p in enumerate(pairs)]) for side in (0, 1)]
+    sides = [
+        exports(spark, [export_row(i, monthly_opportunity=p[side]) for i, p in enumerate(pairs)]) for side in (0, 1)
+    ]
     assert column(diff.align(*sides), "is_changed", "clinic_id") == [False] * 4 + [True] * 2
 
 
@@ -41,15 +43,18 @@ def test_only_unsound_clinics_violate_the_grain(spark):
     ranks = {1: [1, 2], 2: [1, 1], 3: [1, 3], 4: [1, None], 5: [1]}
     rows = [export_row(c, category=str(i), **{profiles.RANK: r}) for c in ranks for i, r in enumerate(ranks[c])]
     violations = profiles.grain_violations(exports(spark, rows), expected_rows=2)
-    assert {row.clinic_id: row.ranks_complete for row in violations.collect()} == {2: False, 3: False, 4: False, 5: True}
+    assert dict(violations.select("clinic_id", "ranks_complete").collect()) == {2: False, 3: False, 4: False, 5: True}
 
 
 def test_headers_compare_in_any_order_and_without_outer_spaces(spark, tmp_path):
-    for name, header in {"a": "CLINIC ID, CLINIC TERRITORY", "b": "CLINIC TERRITORY ,CLINIC ID", "c": "CLINIC ID,X"}.items():
+    headers = {"a": "CLINIC ID, CLINIC TERRITORY", "b": "CLINIC TERRITORY ,CLINIC ID", "c": "CLINIC ID,X"}
+    for name, header in headers.items():
         (tmp_path / name).write_text(f"{header}\n007,8\n")
     assert reports.same_columns(spark, str(tmp_path / "a"), str(tmp_path / "b"))
     assert not reports.same_columns(spark, str(tmp_path / "a"), str(tmp_path / "c"))
-    assert reports.read_export(spark, str(tmp_path / "b")).first().asDict() == {"clinic_id": 8, "clinic_territory": "007"}
+    assert reports.read_export(spark, str(tmp_path / "b")).first().asDict() == {
+        "clinic_id": 8, "clinic_territory": "007"
+    }
 
 
 @pytest.mark.parametrize(

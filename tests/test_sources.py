@@ -24,7 +24,10 @@ def spine_line(clinic="1", tier="A", month="2024-06-01", category="Renal", sales
 
 def test_text_survives_csv_unchanged(spark, tmp_path):
     names = [*NAMES, '""', '\\"', "x" * 30_000, " ", "\t", "\\N", "null"]
-    rows = [{CLINIC: i, CLINIC_NAME: name, TERRITORY_CODE: "007", "ship_to_sales_region": name} for i, name in enumerate(names)]
+    rows = [
+        {CLINIC: i, CLINIC_NAME: name, TERRITORY_CODE: "007", "ship_to_sales_region": name}
+        for i, name in enumerate(names)
+    ]
     directory = table(spark, "clinic_directory", rows)
     write_csv(directory, str(tmp_path), "clinic_directory.csv")
     assert_same_rows(read_extract(spark, str(tmp_path), "clinic_directory"), directory)
@@ -33,7 +36,7 @@ def test_text_survives_csv_unchanged(spark, tmp_path):
 def test_extract_is_read_by_header_and_skips_malformed_records(spark, tmp_path):
     # Made-up records; all but the first two are deliberately corrupted.
     lines = [
-        "﻿NUM TPRS,NOTE,INVOICE MONTH YEAR,SHIP TO ACCOUNT NUMBER,NUM VISIT CALLS,NUM EDUCATIONS,NUM SAMPLES",
+        "\ufeffNUM TPRS,NOTE,INVOICE MONTH YEAR,SHIP TO ACCOUNT NUMBER,NUM VISIT CALLS,NUM EDUCATIONS,NUM SAMPLES",
         '1.5,"a, b",2026-08-01,7,"",,2',
         "0,,,,1,1,1",
         "junk,,2026-08-01,8,1,1,1",
@@ -44,7 +47,7 @@ def test_extract_is_read_by_header_and_skips_malformed_records(spark, tmp_path):
     (tmp_path / "field_activity.csv").write_text("\r\n".join(lines), encoding="utf-8")
     activity = read_extract(spark, str(tmp_path), "field_activity")
     assert activity.count() == 2
-    assert [tuple(row) for row in activity.select(CLINIC, MONTH, "num_tprs", "num_visit_calls").sort(CLINIC).collect()] == [
+    assert activity.select(CLINIC, MONTH, "num_tprs", "num_visit_calls").sort(CLINIC).collect() == [
         (None, None, 0, 1),
         (7, AS_OF, Decimal("1.5"), None),
     ]
@@ -79,7 +82,7 @@ def test_strict_load_types_good_lines_and_quarantines_the_rest(spark, tmp_path):
         spine_line(streak="1.0"): f"invalid {SALES_SPINE.names[-1]}",
     }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("\n".join([f"﻿{HEADER}", *bad, "", *good]), encoding="utf-8")
+    (tmp_path / "in" / "a.csv").write_text("\n".join([f"\ufeff{HEADER}", *bad, "", *good]), encoding="utf-8")
     (tmp_path / "in" / "b.csv").write_text(f"{HEADER}\n{good[0]}\n", encoding="utf-8")
 
     for _ in range(2):

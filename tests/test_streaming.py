@@ -35,8 +35,8 @@ def run_interrupted(tmp_path, monkeypatch):
 
         merge = KeyedTable.merge
 
-        def merge_then_fail(table, *args):
-            changes = merge(table, *args)
+        def merge_then_fail(table, *args, **options):
+            changes = merge(table, *args, **options)
             if table.path == live.table.path:
                 raise OSError("power cut")
             return changes

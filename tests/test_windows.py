@@ -58,7 +58,9 @@ def test_cume_dist(rows, windows):
 
 def test_totals_and_distinct_counts(rows, windows):
     actual = windows.count_distinct(windows.totals(rows, ["team"], {"size": "count(*)"}), "kinds", ["team"], "maybe")
-    expected = [row | {"size": len(mates(row)), "kinds": len({r["maybe"] for r in mates(row)} - {None})} for row in ROWS]
+    expected = [
+        row | {"size": len(mates(row)), "kinds": len({r["maybe"] for r in mates(row)} - {None})} for row in ROWS
+    ]
     assert_same_rows(actual, expected)
 
 
