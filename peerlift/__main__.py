@@ -14,11 +14,11 @@ from pyspark.sql import SparkSession
 from peerlift.maintenance.prior_pool import StoredPool
 from peerlift.plans.baseline import save_baseline
 from peerlift.plans.monthly_run import REPORT, register_tables, run_monthly
-from peerlift.quality.comparison import compare_to_baseline
+from peerlift.quality.comparison import compare_tables, compare_to_baseline
 from peerlift.quality.validation import drift_verdict, validate_against_production
 from peerlift.session import get_session
 from peerlift.settings import Settings
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import store
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -40,19 +40,22 @@ def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what changed since the baseline."""
-    comparison = compare_to_baseline(spark, f"{args.output}/{REPORT}", args.baseline, args.sample_cap)
+    report, results = f"{args.output}/{REPORT}", f"{args.output}/comparison"
+    comparison = compare_to_baseline(spark, report, args.baseline, results, args.sample_cap)
     comparison.summary.show(vertical=True)
     comparison.column_diff.show(truncate=False)
     comparison.changed_rows.show(truncate=False, vertical=True)
+    if args.tables:
+        compare_tables(spark, args.output, args.baseline).orderBy("table_no").show(truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a run against a production export; fails if it has drifted too far."""
-    validation = validate_against_production(spark, f"{args.output}/{REPORT}", args.production, args.sample_cap)
-    summary, label_mix = materialize(validation.summary), materialize(validation.label_mix)
-    verdict = materialize(drift_verdict(summary, label_mix, args.sample_cap))
-    summary.show(vertical=True)
-    label_mix.orderBy("column_name", "label").show(100, truncate=False)
+    report, results = f"{args.output}/{REPORT}", f"{args.output}/validation"
+    validation = validate_against_production(spark, report, args.production, results, args.sample_cap)
+    verdict = store(drift_verdict(validation.summary, validation.label_mix, args.sample_cap), results, "verdict")
+    validation.summary.show(vertical=True)
+    validation.label_mix.orderBy("column_name", "label").show(100, truncate=False)
     verdict.show(truncate=False)
     if not verdict.first().trusted:
         sys.exit("The run has drifted too far from production to be trusted")
@@ -83,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         options[action].add_argument("--baseline", required=True, help="the baseline folder")
     options[_freeze].add_argument("--note")
     options[_freeze].add_argument("--overwrite", action="store_true", help="replace an existing baseline")
+    options[_compare].add_argument("--tables", action="store_true", help="compare the nine tables too")
     options[_validate].add_argument("--production", required=True, help="the production export, as CSV")
     for action in (_compare, _validate):
         options[action].add_argument("--sample-cap", type=int, default=Settings.sample_cap)

@@ -7,22 +7,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from peerlift.columns import ACTION_COUNTS, CLINIC, ITEM, MONTH, SALES, SERIES, STATUS
+from peerlift.functions import bitmaps
 from peerlift.functions.frames import aggregate, derive, summarize
 from peerlift.functions.literals import literal
+from peerlift.functions.months import month_at, month_index
 from peerlift.functions.numbers import NO_MONEY, ratio
 from peerlift.operators.windows import over
 
 
+def _series_months(spine: DataFrame) -> DataFrame:
+    """One row per series and ``month`` index, with its greatest ``status`` and its ``sales``.
+
+    Most months have no sales. Those cross the shuffle as one bitmap per series and status, and are
+    unpacked afterwards. ``lane``, a hash of the series, leads the keys because it sorts faster than text.
+    """
+    month = month_index(MONTH)
+    packed = aggregate(
+        derive(spine, page=bitmaps.page_of(month), sold_in=f"IF({SALES.source} <> 0, {MONTH}, NULL)"),
+        [*SERIES, STATUS, "page", "sold_in"],
+        listed=bitmaps.marked(bitmaps.bit_of(month)),
+        sales=f"sum({SALES.source})",
+    )
+    by_series = derive(packed, lane=f"xxhash64({', '.join(SERIES)})").repartition("lane")
+    span = f"sequence({bitmaps.lowest('listed', 'page')}, {bitmaps.highest('listed', 'page')})"
+    unpacked = by_series.selectExpr("*", f"explode({span}) AS month").where(f"listed & {bitmaps.bit_of('month')} <> 0")
+    return aggregate(
+        unpacked,
+        ["lane", *SERIES, "month"],
+        status=f"coalesce(max({STATUS}), 'Unknown')",
+        sales=f"coalesce(sum(sales), {NO_MONEY})",
+    )
+
+
 def status_transitions(spine: DataFrame) -> DataFrame:
     """Per month and item, how many clinics went from one status to another, and their change in sales."""
-    months = aggregate(
-        spine,
-        [*SERIES, MONTH],
-        to_status=f"coalesce(max({STATUS}), 'Unknown')",
-        sales=f"coalesce(sum({SALES.source}), {NO_MONEY})",
+    in_turn = over(["lane", *SERIES], ["month"])
+    steps = _series_months(spine).selectExpr(
+        f"{month_at('month')} AS {MONTH}",
+        *ITEM,
+        f"lag(status) {in_turn} AS from_status",
+        "status AS to_status",
+        f"sales - lag(sales) {in_turn} AS change",
     )
-    in_turn = over(SERIES, [MONTH])
-    steps = derive(months, from_status=f"lag(to_status) {in_turn}", change=f"sales - lag(sales) {in_turn}")
     return aggregate(
         steps.where("from_status IS NOT NULL"),
         [MONTH, *ITEM, "from_status", "to_status"],

@@ -15,7 +15,7 @@ from peerlift.operators import segmentation
 from peerlift.operators.series import stamp_streak
 from peerlift.operators.windows import over, windows_for
 from peerlift.settings import Settings
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import materialize, scratch_scope
 
 _STORED = f"{CLINIC} bigint, {TIER} string, monthly_sales double, sales_segment string, run_month date"
 
@@ -38,6 +38,7 @@ def _sales_rates(spine: DataFrame, run_months: Sequence[date]) -> DataFrame:
     return segmentation.monthly_rates(years)
 
 
+@scratch_scope()
 def backfill_segments(spine: DataFrame, run_months: Sequence[date], settings: Settings, folder: str) -> None:
     """Class clinics by sales for each run month, replacing just those months of the stored history."""
     rates = materialize(_sales_rates(spine, sorted(set(run_months))))

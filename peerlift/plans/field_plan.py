@@ -62,8 +62,8 @@ class FieldPlan:
     def by_territory(self, step: Step, stored: DataFrame | None = None) -> DataFrame:
         """Apply a step that compares the series of a territory, to ``features`` or to ``stored`` rows of it."""
         if self.outlook.sizes.series <= task_rows(self.features.sparkSession):
-            return step(stored or self.features, WholeGroups())
-        return by_group_size(stored or materialize(self.features), [TERRITORY], step)
+            return step(self.features if stored is None else stored, WholeGroups())
+        return by_group_size(materialize(self.features) if stored is None else stored, [TERRITORY], step)
 
     @cached_property
     def features(self) -> DataFrame:

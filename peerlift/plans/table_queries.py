@@ -11,12 +11,13 @@ from peerlift.plans.field_plan import FieldPlan
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.plans.tables import TABLES
 from peerlift.settings import STANDARD, Settings
-from peerlift.sources.scratch import scratch_folder, store
+from peerlift.sources.scratch import scratch_folder, scratch_scope, store
 
 
 def _build(name: str, outlook: Outlook, output_dir: str | None) -> DataFrame:
-    table = TABLES[name](FieldPlan(outlook))
-    return store(table, output_dir or scratch_folder(table.sparkSession), name)
+    folder = output_dir or scratch_folder(outlook.sources.spine.sparkSession)
+    with scratch_scope():
+        return store(TABLES[name](FieldPlan(outlook)), folder, name)
 
 
 def clinic_clusters(

@@ -147,17 +147,17 @@ def recommendation_analysis(plan: FieldPlan) -> DataFrame:
     return report.recommendation_analysis(plan.recommendations, plan.settings)
 
 
-TABLES: dict[str, Callable[[FieldPlan], DataFrame]] = {
-    table.__name__: table
-    for table in (
-        clinic_clusters,
-        next_step,
-        clinic_distributions,
-        cluster_distributions,
-        clinic_opportunity,
-        forecast_opportunity,
-        final_opportunity,
-        monthly_recommendations,
-        recommendation_analysis,
-    )
-}
+_KEYED = [
+    (clinic_clusters, [CLINIC]),
+    (next_step, [CLINIC]),
+    (clinic_distributions, [*SERIES, "month_number"]),
+    (cluster_distributions, [*PEER_GROUP, *ITEM, "month_number"]),
+    (clinic_opportunity, SERIES),
+    (forecast_opportunity, [*SERIES, "forecast_month"]),
+    (final_opportunity, [*SERIES, "forecast_month"]),
+    (monthly_recommendations, SERIES),
+    (recommendation_analysis, ["clinic_id", *ITEM]),
+]
+
+TABLES: dict[str, Callable[[FieldPlan], DataFrame]] = {build.__name__: build for build, _ in _KEYED}
+KEYS = {build.__name__: key for build, key in _KEYED}

@@ -12,7 +12,7 @@ from peerlift.functions.numbers import percent
 from peerlift.quality import profiles
 from peerlift.quality.profiles import RUN
 from peerlift.sources import reports
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import materialize, scratch_scope, store_all
 
 log = logging.getLogger(__name__)
 
@@ -67,13 +67,20 @@ def summarize_runs(runs: DataFrame, cap: int) -> DataFrame:
     ).selectExpr(*_SUMMARY)
 
 
-def validate_against_production(spark: SparkSession, report_path: str, production_path: str, cap: int) -> Validation:
-    """Describe two exported reports side by side, as the runs ``current`` and ``production``."""
+@scratch_scope()
+def validate_against_production(
+    spark: SparkSession, report_path: str, production_path: str, results_dir: str, cap: int
+) -> Validation:
+    """Describe two exported reports side by side, as the runs ``current`` and ``production``.
+
+    The summary and the label mix are stored in ``results_dir``.
+    """
     exports = {"current": report_path, "production": production_path}
     runs = materialize(profiles.label_runs(**{run: reports.read_export(spark, path) for run, path in exports.items()}))
     same_columns = reports.same_columns(spark, report_path, production_path)
     log.info("The report and the production export have the same columns: %s", same_columns)
-    return Validation(summarize_runs(runs, cap), profiles.label_mix(runs), same_columns)
+    results = store_all(results_dir, summary=summarize_runs(runs, cap), label_mix=profiles.label_mix(runs))
+    return Validation(**results, same_columns=same_columns)
 
 
 def drift_verdict(

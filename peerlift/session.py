@@ -14,6 +14,9 @@ TASK_ROWS = "spark.peerlift.maxTaskRows"
 BROADCAST_ROWS = "spark.peerlift.maxBroadcastRows"
 _DEFAULT_LIMIT = "500000"
 
+# A run generates several hundred classes and reuses most; Spark keeps only a hundred unless told at start.
+STARTUP_OPTIONS = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql.session.timeZone": "UTC"}
+
 _DEFAULTS = {
     # These tables compress to a few bytes a row, so Spark's smallest file split and smallest shuffle
     # partition would leave most of a modest table to one core. Large tables are not affected.
@@ -26,7 +29,8 @@ _DEFAULTS = {
 
 def get_session(app_name: str = "peerlift") -> SparkSession:
     """The active session, or a new one; master and resources come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_OPTIONS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     apply_defaults(spark)
     return spark
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,17 +31,17 @@ def require(spark: SparkSession, *paths: str) -> None:
 
 
 def _reader(spark: SparkSession, **options: bool) -> DataFrameReader:
-    return spark.read.options(nullValue=_NULL_MARKER, **_DIALECT, **options)
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The headers of a CSV file, or of a folder of like files, as written."""
-    return _reader(spark, header=True, multiLine=True).csv(path).columns
+    return spark.read.options(header=True, nullValue=_NULL_MARKER, **_DIALECT, **options)
 
 
 def read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Every record under the file's own headers, with no conversion."""
-    return _reader(spark, header=True, multiLine=True).csv(path)
+    return _reader(spark, multiLine=True).csv(path)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The headers of a CSV file, or of a folder of like files, as written."""
+    return read_as_text(spark, path).columns
 
 
 def _has_multiline_records(spark: SparkSession, path: str) -> bool:
@@ -54,25 +54,27 @@ def read_csv(
     path: str,
     schema: StructType,
     column_name: Callable[[str], str] = str.strip,
-    keys: Sequence[str] = (),
+    skip_unfit: bool = True,
 ) -> DataFrame:
     """The well-formed records of a CSV file or folder, with those columns of ``schema`` that it has.
 
-    ``column_name`` translates headers, so their order is free and others are ignored. A record is
-    skipped if it has the wrong number of fields, a field that does not fit its type, or an empty
-    key. Files are split between tasks unless a quoted value spans lines, which rules splitting out.
+    ``column_name`` translates headers, so their order is free and others are ignored, but the files
+    of a folder must agree. A record with the wrong number of fields is skipped. So is one with a
+    field that does not fit its type, or without ``skip_unfit`` that field is null. Files are split
+    between tasks unless a quoted value spans lines, which rules splitting out.
     """
-    names = [column_name(header) for header in read_header(spark, path)]
-    present = [field for field in schema if field.name in names]
-    layout = StructType([StructField(f"_{i}", StringType()) for i in range(len(names))]).add(_BROKEN, StringType())
-    reader = _reader(spark, header=True, multiLine=_has_multiline_records(spark, path))
+    headers = read_header(spark, path)
+    layout = StructType([StructField(name, StringType()) for name in (*headers, _BROKEN)])
+    reader = _reader(spark, multiLine=_has_multiline_records(spark, path), enforceSchema=False, columnPruning=False)
     records = reader.csv(path, schema=layout, columnNameOfCorruptRecord=_BROKEN)
-
-    raw = {field.name: f"_{names.index(field.name)}" for field in present}
-    typed = {field.name: f"try_cast({raw[field.name]} AS {field.dataType.simpleString()})" for field in present}
-    # Spark only counts the fields of a record if all of them are used, and a filter on cast columns
-    # would cast them again; passing the whole record through a generator settles both.
-    record = ", ".join([*(f"{sql} AS {name}" for name, sql in typed.items()), *layout.names])
-    fits = [f"({name} IS NOT NULL OR coalesce({text}, '') = '')" for name, text in raw.items()]
-    sound = [f"{_BROKEN} IS NULL", *fits, *(f"{key} IS NOT NULL" for key in keys if key in raw)]
-    return records.selectExpr(f"inline(array(struct({record})))").where(" AND ".join(sound)).selectExpr(*typed)
+    records = records.toDF(*(f"_{i}" for i in range(len(headers))), _BROKEN)
+
+    texts = {column_name(header): f"_{i}" for i, header in enumerate(headers)}
+    present = [field for field in schema if field.name in texts]
+    converted = [field for field in present if field.dataType != StringType()]
+    casts = [f"try_cast({texts[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in converted]
+    # A filter on projected columns would repeat their casts; behind a generator they run once.
+    typed = records.selectExpr("*", f"inline(array(struct({', '.join([*casts, f'{_BROKEN} IS NULL AS _whole'])})))")
+    fits = [f"({f.name} IS NOT NULL OR coalesce({texts[f.name]}, '') = '')" for f in converted]
+    rows = typed.where(" AND ".join(["_whole", *fits]) if skip_unfit else "_whole")
+    return rows.selectExpr(*(f.name if f in converted else f"{texts[f.name]} AS {f.name}" for f in present))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,10 +34,14 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return [marker.split("/")[-2] for marker in matching(spark, f"{folder}/*/_SUCCESS")]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that lasts until the application exits."""
-    system, location = _open(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} is already in use")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a name of its own inside ``parent``. It lasts until the application exits at most."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/peerlift-{uuid.uuid4().hex}"
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

@@ -7,13 +7,17 @@ pruning and true size statistics.
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.session import broadcast_if_small
+from peerlift.session import broadcast_if_small, side_jobs
 from peerlift.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -25,10 +29,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder, removed when the application exits."""
-    folder = f"{_shared_folder(spark)}/peerlift-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty shared folder, removed with its ``scratch_scope`` or else when the application exits."""
+    folder, scope = files.TemporaryFolder(spark, _shared_folder(spark)), _scope.get()
+    if scope is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space used inside the block on leaving it. Results must be stored elsewhere by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def store(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -38,6 +51,13 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``store`` several tables side by side, each under its keyword."""
+    with side_jobs(next(iter(tables.values())).sparkSession) as start:
+        writes = {name: start(store, table, folder, name) for name, table in tables.items()}
+    return {name: write.result() for name, write in writes.items()}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, for steps that read it several times."""
     return store(df, scratch_folder(df.sparkSession), "rows")

@@ -13,7 +13,7 @@ from peerlift.functions.frames import derive, summarize
 from peerlift.functions.literals import literal
 from peerlift.sources.csv_files import require
 from peerlift.sources.schemas import SALES_SPINE
-from peerlift.sources.scratch import materialize, store
+from peerlift.sources.scratch import materialize, scratch_scope, store
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").selectExpr("file_name", "line_text", "problem")
 
 
+@scratch_scope()
 def load_spine_extract(spark: SparkSession, extract_dir: str, output_dir: str) -> Load:
     """Load a folder of extract files into ``sales_spine.parquet`` and ``quarantine.parquet``.
 

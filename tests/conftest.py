@@ -5,19 +5,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from peerlift.session import BROADCAST_ROWS, TASK_ROWS
+from peerlift.session import BROADCAST_ROWS, STARTUP_OPTIONS, TASK_ROWS
 from tests.awkward import write_awkward_tables
 from tests.support import PlainSql
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {
+    options = STARTUP_OPTIONS | {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

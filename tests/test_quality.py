@@ -5,7 +5,7 @@ import pytest
 from peerlift.functions.frames import derive
 from peerlift.quality import diff, profiles, queries, validation
 from peerlift.sources import reports
-from tests.builders import AS_OF, column, table
+from tests.builders import AS_OF, column, frame, table
 from tests.support import data_dir
 
 
@@ -34,6 +34,18 @@ def test_repeated_keys_and_absent_columns_are_not_compared(spark):
     assert counts["clinic_tier"] == (1, 1, 100)
 
 
+def test_table_diff_counts_rows_and_names_columns(spark):
+    old = frame(spark, k=[1, 2, 3, 4], x=[1.0, 1.0, None, None], y=["a"], gone=[0])
+    new = frame(spark, k=[2, 3, 4, 5], x=[1.0 + 1e-9, None, 0.0, 7.0], y=["a"])
+    assert diff.table_diff(new, old, ["k"]).collect() == [(1, 1, 1, "x")]
+
+
+def test_junk_in_an_export_loses_the_value_but_not_the_row(spark, tmp_path):
+    # A made-up export with a deliberately corrupted flag.
+    (tmp_path / "report").write_text("CLINIC ID,HAS SAMPLE\n1,True\n2,#REF!\n")
+    assert reports.read_export(spark, str(tmp_path / "report")).collect() == [(1, True), (2, None)]
+
+
 def test_label_percentages_round_halves_to_even(spark):
     rows = [export_row(i, action_recommendation="A" if i < 1 else "B" if i < 4 else "C") for i in range(2000)]
     assert column(profiles.label_mix(exports(spark, rows)), "current_pct", "label") == [0.0, 0.2, 99.8]

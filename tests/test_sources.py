@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from peerlift.columns import CATEGORY, CLINIC, CLINIC_NAME, MONTH, SALES, TERRITORY_CODE, TIER
-from peerlift.sources import scratch
+from peerlift.sources import files, scratch
 from peerlift.sources.csv_files import write_csv
 from peerlift.sources.extracts import read_extract
-from peerlift.sources.schemas import SALES_SPINE
+from peerlift.sources.schemas import PRIOR_POOL, SALES_SPINE
 from peerlift.sources.spine_lines import load_spine_extract
 from tests.awkward import NAMES
 from tests.builders import AS_OF, column, table
@@ -59,6 +59,14 @@ def test_extract_without_a_needed_column_is_refused(spark, tmp_path):
         read_extract(spark, str(tmp_path), "clinic_directory")
 
 
+def test_files_that_disagree_on_their_columns_are_refused(spark, tmp_path):
+    (tmp_path / "prior_pool.csv").mkdir()
+    for name, order in {"a.csv": PRIOR_POOL.names, "b.csv": PRIOR_POOL.names[::-1]}.items():
+        (tmp_path / "prior_pool.csv" / name).write_text(f"{','.join(order)}\n1,0,0\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_extract(spark, str(tmp_path), "prior_pool").collect()
+
+
 def test_strict_load_types_good_lines_and_quarantines_the_rest(spark, tmp_path):
     good = [
         spine_line("1", sales="0.0000005"),
@@ -99,6 +107,14 @@ def test_missing_extract_folder_is_named(spark, tmp_path):
         load_spine_extract(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inner = scratch.scratch_folder(spark)
+        assert files.exists(spark, inner)
+    assert not files.exists(spark, inner) and outer.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
