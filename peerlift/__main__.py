@@ -99,7 +99,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("peerlift").setLevel(logging.INFO)
-    args.action(get_session(), args)
+    try:
+        args.action(get_session(), args)
+    except (FileNotFoundError, FileExistsError) as problem:
+        sys.exit(str(problem))
 
 
 if __name__ == "__main__":

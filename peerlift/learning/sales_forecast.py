@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peerlift.columns import ITEM, SERIES
 from peerlift.functions.frames import aggregate, derive
-from peerlift.functions.months import in_months
+from peerlift.functions.months import add_months, in_months
 from peerlift.functions.numbers import NO_MONEY, ratio
 from peerlift.learning.features import recent_sales
 from peerlift.operators import series
@@ -46,14 +46,17 @@ def _with_pattern(rows: DataFrame) -> DataFrame:
     )
 
 
-def next_month_sales(spine: DataFrame) -> DataFrame:
-    """Predict the latest month from those before it, beside its actual and its prior-year sales."""
-    as_of = series.latest_month(spine)
+def next_month_sales(spine: DataFrame, hold_out: int = 1) -> DataFrame:
+    """Predict the month after a cut-off, ``hold_out`` months back, beside its actual and prior-year sales.
+
+    With ``hold_out=0`` that is the coming month, which has no actual sales yet.
+    """
+    target = add_months(series.latest_month(spine), 1 - hold_out)
     periods = {"actual": (0, 0), "prior_year": (-_YEAR, -_YEAR), "history": (-_YEAR, -1)}
     profile = series.fold_series(
         spine,
-        recent_sales(as_of, 1 + _TRAINING_MONTHS + _YEAR),
-        *(series.period_sums(name, in_months(as_of, *span)) for name, span in periods.items()),
+        recent_sales(target, 1 + _TRAINING_MONTHS + _YEAR),
+        *(series.period_sums(name, in_months(target, *span)) for name, span in periods.items()),
     )
     known = [f"coalesce({name}, {NO_MONEY}) AS {name}" for name in ("actual_sales", "prior_year_sales")]
     profile = materialize(profile.selectExpr(*SERIES, *known, "recent", "in_history"))

@@ -2,7 +2,7 @@
 
 A Spark window sends each group to a single task. That is the fastest plan while groups are small,
 and fails when one territory or tier pool holds a third of the data. There are therefore two
-interchangeable implementations, and ``windows_for`` and ``by_group_size`` choose by measuring.
+interchangeable implementations, and ``windows_for`` and ``LargeGroups`` choose by measuring.
 
 Groups are lists of column names, with null as a value of its own. Orders are lists of ascending
 expressions that end in a unique key. Percentiles are asked for as ``{name: (value, levels)}`` and
@@ -194,16 +194,23 @@ def windows_for(df: DataFrame, group: Sequence[str]) -> Windows:
     return windows_for_size(df.sparkSession, sizes.rows or 0, sizes.largest or 0)
 
 
-def by_group_size(df: DataFrame, group: Sequence[str], step: Step) -> DataFrame:
-    """Apply a step that works group by group, so that only the groups that need splitting pay for it.
-
-    ``df`` is read up to three times, so it should be a stored table.
-    """
-    spark = df.sparkSession
-    large = materialize(aggregate(df, group, size="count(*)").where(f"size > {task_rows(spark)}"))
-    found = summarize(large, groups="count(*)", rows="sum(size)")
-    if not found.groups:
-        return step(df, WholeGroups())
-    large = broadcast_if_small(large.drop("size"), found.groups)
-    whole = step(join_null_safe(df, large, group, "anti"), WholeGroups())
-    return union_all([whole, step(join_null_safe(df, large, group, "semi"), windows_for_size(spark, found.rows))])
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups that do not fit one task. Knowing them, only they pay for being split."""
+
+    keys: DataFrame
+    windows: Windows
+
+    @classmethod
+    def find(cls, df: DataFrame, group: Sequence[str]) -> LargeGroups | None:
+        spark = df.sparkSession
+        large = materialize(aggregate(df, group, size="count(*)").where(f"size > {task_rows(spark)}"))
+        found = summarize(large, groups="count(*)", rows="sum(size)")
+        if not found.groups:
+            return None
+        return cls(broadcast_if_small(large.drop("size"), found.groups), windows_for_size(spark, found.rows))
+
+    def apply(self, stored: DataFrame, step: Step) -> DataFrame:
+        """Run a step that works group by group on the small and the large groups, and stack the results."""
+        small, large = (join_null_safe(stored, self.keys, self.keys.columns, how) for how in ("anti", "semi"))
+        return union_all([step(small, WholeGroups()), step(large, self.windows)])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.columns import CLINIC, SERIES, STATUS, TERRITORY, TIER
 from peerlift.operators import allocation, opportunity, report, scoring
-from peerlift.operators.windows import Step, WholeGroups, Windows, by_group_size
+from peerlift.operators.windows import LargeGroups, Step, WholeGroups, Windows
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import task_rows
 from peerlift.settings import Settings
@@ -59,11 +59,18 @@ class FieldPlan:
         """Add the clinic's territory and action history, null if the reps have no record of it."""
         return rows.join(self.outlook.sources.actions, CLINIC, "left")
 
+    @cached_property
+    def _large_territories(self) -> LargeGroups | None:
+        profile = self.outlook.profile
+        if self.outlook.sizes.series <= task_rows(profile.sparkSession):
+            return None
+        return LargeGroups.find(self.with_actions(profile), [TERRITORY])
+
     def by_territory(self, step: Step, stored: DataFrame | None = None) -> DataFrame:
         """Apply a step that compares the series of a territory, to ``features`` or to ``stored`` rows of it."""
-        if self.outlook.sizes.series <= task_rows(self.features.sparkSession):
+        if self._large_territories is None:
             return step(self.features if stored is None else stored, WholeGroups())
-        return by_group_size(materialize(self.features) if stored is None else stored, [TERRITORY], step)
+        return self._large_territories.apply(materialize(self.features) if stored is None else stored, step)
 
     @cached_property
     def features(self) -> DataFrame:

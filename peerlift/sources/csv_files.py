@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from peerlift.functions.frames import summarize
 from peerlift.sources import files
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,6 +17,7 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _NULL_MARKER = "\x00"
 
 _BROKEN = "_broken_record"
+_LEAVES_QUOTE_OPEN = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> None:
@@ -44,9 +46,31 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return read_as_text(spark, path).columns
 
 
-def _has_multiline_records(spark: SparkSession, path: str) -> bool:
-    open_quote = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(open_quote).isEmpty()
+def _read_records(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
+    """The records that have the right number of fields, as text columns ``_0``, ``_1`` and so on.
+
+    Files are read line by line, and so split between tasks, unless some line leaves a quote open.
+    That is either a value with a line break or a malformed line, which would swallow the records
+    after it. If reading across lines then breaks any record, the reading that keeps more wins.
+    """
+    layout = StructType([StructField(name, StringType()) for name in (*headers, _BROKEN)])
+
+    def parse(across_lines: bool) -> DataFrame:
+        reader = _reader(spark, multiLine=across_lines, enforceSchema=False, columnPruning=False)
+        records = reader.csv(path, schema=layout, columnNameOfCorruptRecord=_BROKEN)
+        return records.toDF(*(f"_{i}" for i in range(len(headers))), _BROKEN)
+
+    def tally(records: DataFrame) -> Row:
+        # Spark refuses a query that uses nothing but the column of broken records.
+        return summarize(records, whole=f"count_if({_BROKEN} IS NULL)", broken=f"count({_BROKEN})", first="count(_0)")
+
+    records = parse(across_lines=False)
+    if not spark.read.text(path).where(_LEAVES_QUOTE_OPEN).isEmpty():
+        joined = parse(across_lines=True)
+        outcome = tally(joined)
+        if not outcome.broken or outcome.whole >= tally(records).whole:
+            records = joined
+    return records.where(f"{_BROKEN} IS NULL").drop(_BROKEN)
 
 
 def read_csv(
@@ -60,21 +84,17 @@ def read_csv(
 
     ``column_name`` translates headers, so their order is free and others are ignored, but the files
     of a folder must agree. A record with the wrong number of fields is skipped. So is one with a
-    field that does not fit its type, or without ``skip_unfit`` that field is null. Files are split
-    between tasks unless a quoted value spans lines, which rules splitting out.
+    field that does not fit its type, or without ``skip_unfit`` that field is null.
     """
     headers = read_header(spark, path)
-    layout = StructType([StructField(name, StringType()) for name in (*headers, _BROKEN)])
-    reader = _reader(spark, multiLine=_has_multiline_records(spark, path), enforceSchema=False, columnPruning=False)
-    records = reader.csv(path, schema=layout, columnNameOfCorruptRecord=_BROKEN)
-    records = records.toDF(*(f"_{i}" for i in range(len(headers))), _BROKEN)
-
     texts = {column_name(header): f"_{i}" for i, header in enumerate(headers)}
     present = [field for field in schema if field.name in texts]
     converted = [field for field in present if field.dataType != StringType()]
     casts = [f"try_cast({texts[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in converted]
-    # A filter on projected columns would repeat their casts; behind a generator they run once.
-    typed = records.selectExpr("*", f"inline(array(struct({', '.join([*casts, f'{_BROKEN} IS NULL AS _whole'])})))")
-    fits = [f"({f.name} IS NOT NULL OR coalesce({texts[f.name]}, '') = '')" for f in converted]
-    rows = typed.where(" AND ".join(["_whole", *fits]) if skip_unfit else "_whole")
+    rows = _read_records(spark, path, headers)
+    if converted:
+        # A filter on projected columns would repeat their casts; behind a generator they run once.
+        rows = rows.selectExpr("*", f"inline(array(struct({', '.join(casts)})))")
+    if converted and skip_unfit:
+        rows = rows.where(" AND ".join(f"({f.name} IS NULL AND {texts[f.name]} <> '') IS NOT TRUE" for f in converted))
     return rows.selectExpr(*(f.name if f in converted else f"{texts[f.name]} AS {f.name}" for f in present))

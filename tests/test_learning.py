@@ -122,6 +122,19 @@ def test_new_items_are_untried_and_adopted_more_than_by_chance(spine):
     assert_same_rows(other.drop("adopted"), recommended.drop("adopted"))
 
 
+@pytest.mark.parametrize(
+    ("model", "months", "outcome"),
+    [
+        (lapse_risk.lapse_risk, 6, "lapsed"),
+        (sales_forecast.next_month_sales, 1, "actual_sales"),
+        (new_items.recommend_new_items, 6, "adopted"),
+    ],
+)
+def test_scoring_today_equals_the_backtest_of_a_later_day(spine, model, months, outcome):
+    today = model(spine.where(f"{MONTH} <= {literal(ago(months))}"), hold_out=0)
+    assert_same_rows(today.drop(outcome), model(spine).drop(outcome))
+
+
 def test_uplift_recovers_a_planted_effect_although_reps_favour_large_clinics(spark, tmp_path):
     rng, sales, activity = np.random.default_rng(4), [], []
     for clinic in range(400):

@@ -53,6 +53,13 @@ def test_extract_is_read_by_header_and_skips_malformed_records(spark, tmp_path):
     ]
 
 
+def test_a_quote_left_open_costs_only_its_own_line(spark, tmp_path):
+    # Made-up lines; the second is deliberately corrupted.
+    lines = [HEADER, spine_line("1"), spine_line("2", category='"open'), spine_line("3"), spine_line("4", tier='"B"')]
+    (tmp_path / "sales_spine.csv").write_text("\n".join(lines))
+    assert column(read_extract(spark, str(tmp_path), "sales_spine"), CLINIC, CLINIC) == [1, 3, 4]
+
+
 def test_extract_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "clinic_directory.csv").write_text("SHIP_TO_ACCOUNT_NUMBER,SHIP_TO_SALES_TERRITORY\n1,007\n")
     with pytest.raises(ValueError, match=CLINIC_NAME):
