@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, ITEM, NEVER_BOUGHT, PEER_GROUP, TERRITORY_CODE
 from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.literals import switch
 from peerlift.functions.numbers import stable_sum
 from peerlift.functions.statuses import is_buying, is_lost
+from peerlift.operators.segmentation import LOW_BAND, MIDDLE_BAND, OUTLIERS
 
 PLACE = ["ship_to_sales_region", "ship_to_sales_district", TERRITORY_CODE]
 
@@ -47,6 +49,25 @@ def white_space_by_peer_group(opportunity: DataFrame, segments: DataFrame) -> Da
     )
 
 
+def next_rung_gap(segments: DataFrame) -> DataFrame:
+    """The monthly sales at which each clinic leaves its rung on the sales ladder, and how far off that is.
+
+    Thresholds are taken as they stand. Outliers, and clinics without a size or a rate, have no next rung.
+    """
+    size_limit = switch("cluster", {"Small": "sales_small_max", "Medium": "sales_medium_max"}, "sales_outlier_cut")
+    band_limits = {LOW_BAND: "sales_quartiles[0]", MIDDLE_BAND: "sales_quartiles[1]"}
+    return segments.where(f"cluster <> '{OUTLIERS}' AND monthly_sales IS NOT NULL").selectExpr(
+        CLINIC,
+        *PEER_GROUP,
+        "sales_segment_in_cluster",
+        "next_step_cluster",
+        "next_step_segment",
+        "monthly_sales",
+        f"{switch('sales_segment_in_cluster', band_limits, size_limit)} AS target_monthly_sales",
+        "greatest(target_monthly_sales - monthly_sales, 0D) AS monthly_sales_gap",
+    )
+
+
 def with_place(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the region, district and territory code, all from the clinic's one greatest directory row."""
     places = aggregate(directory, [CLINIC], place=f"max(struct({', '.join(reversed(PLACE))}))")

@@ -48,6 +48,11 @@ def peer_group_census(spark: SparkSession, data_dir: str, settings: Settings = S
     return spark.sql(market.PEER_GROUP_CENSUS)
 
 
+def next_rung_gap(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """How many more dollars a month would take each clinic to its next rung."""
+    return market.next_rung_gap(Outlook.over(spark, data_dir, settings, Facts.RUN_YEAR).segments)
+
+
 def white_space_by_peer_group(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The opportunity per peer group and item, among clinics that buy it, lost it or never bought it."""
     outlook = Outlook.over(spark, data_dir, settings, Facts.OPPORTUNITY)

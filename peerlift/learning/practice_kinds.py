@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC
 from peerlift.functions.frames import aggregate
+from peerlift.session import side_jobs
 from peerlift.sources.scratch import materialize
 
-_ATTEMPTS = 10
+# K-means settles near where it starts and may leave a kind empty, so the best of several starts is kept.
+_STARTS = ("k-means||", "k-means||", "random", "random")
 
 
 def mix_clusters(mixes: DataFrame, kinds: int = 5, seed: int = 1) -> DataFrame:
@@ -33,10 +35,8 @@ def _fit(mixes: DataFrame, kinds: int, seed: int) -> KMeansModel | None:
     k = min(kinds, points.count())
     if k < 2:
         return None
-    k_means = KMeans(k=k, weightCol="clinics", predictionCol="mix_cluster", maxIter=200)
-    for attempt in range(_ATTEMPTS):
-        # The usual start can, rarely, leave a kind empty; distinct random points are the fallback.
-        model = k_means.setSeed(seed + attempt).setInitMode("random" if attempt else "k-means||").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model
-    raise RuntimeError(f"k-means left one of {k} kinds empty in {_ATTEMPTS} attempts")
+    options = {"k": k, "weightCol": "clinics", "predictionCol": "mix_cluster", "maxIter": 200}
+    with side_jobs(points.sparkSession) as start:
+        fits = [start(KMeans(initMode=mode, seed=seed + i, **options).fit, points) for i, mode in enumerate(_STARTS)]
+    models = [fit.result() for fit in fits]
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

@@ -2,9 +2,10 @@
 
 Every clinic month with enough history is an observation. Its outcome is the next quarter's sales
 against the last, relative to the clinic's size, so that the largest account does not drown the
-rest. One regression explains it by size, momentum, season and other contacts, and by the two
-actions and their interactions with size and momentum. Reps choose whom to train, so the estimates
-are causal only as far as those controls capture the choice.
+rest; small clinics, whose quarters are erratic, weigh less. One ridge regression explains it by size,
+momentum, season and other contacts, and by the two actions and their interactions with size and
+momentum. Reps choose whom to train, so the estimates are causal only as far as those controls
+capture the choice.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from peerlift.sources.scratch import materialize
 
 ACTIONS = ("education", "sample")
 
-# What an action's effect may depend on.
-_MODIFIERS = ("1", "log_size", "momentum")
+# What an action's effect may depend on, and how large each dependence plausibly is. Estimates shrink
+# towards 0 accordingly, so a few lucky clinics cannot make one kind of clinic look responsive.
+_MODIFIERS = {"1": 0.1, "log_size": 0.01, "momentum": 0.01}
 
 # Dollars a quarter: the least size that changes are measured against, and a middling clinic's size.
 _SMALLEST_SIZE, _MIDDLING_SIZE = 100, 3000
@@ -42,14 +44,14 @@ def _with_standing(clinic_months: DataFrame) -> DataFrame:
         last_quarter=f"double({sales_in(range(-3, 0))})",
         quarter_before=f"double({sales_in(range(-6, -3))})",
         size=f"greatest((abs(last_quarter) + abs(quarter_before)) / 2, {_SMALLEST_SIZE})",
-        log_size=f"ln(size / {_MIDDLING_SIZE})",
+        log_size=f"least(ln(size / {_MIDDLING_SIZE}), ln({_MIDDLING_SIZE} / {_SMALLEST_SIZE}))",
         momentum="(last_quarter - quarter_before) / size",
     )
 
 
 def _fit(observations: DataFrame) -> dict[str, np.ndarray]:
     """For each action, its effect per unit of each modifier."""
-    effects = [f"int(had_{action}) * {modifier}" for action in ACTIONS for modifier in _MODIFIERS]
+    effects = [f"int(had_{action}) * {name} * {scale}D" for action in ACTIONS for name, scale in _MODIFIERS.items()]
     controls = [
         "log_size",
         "log_size * log_size",
@@ -59,13 +61,20 @@ def _fit(observations: DataFrame) -> dict[str, np.ndarray]:
         *(f"month({MONTH}) = {number}" for number in range(2, 13)),
     ]
     change = f"(double({sales_in(range(1, 4))}) - last_quarter) / size"
-    labelled = derive(observations, label=f"greatest(least({change}, {_LARGEST_CHANGE}), -{_LARGEST_CHANGE})")
+    labelled = derive(
+        observations,
+        label=f"greatest(least({change}, {_LARGEST_CHANGE}), -{_LARGEST_CHANGE})",
+        weight=f"size / (size + {_MIDDLING_SIZE})",
+    )
     training = materialize(labelled.drop("sales_by_month"))
+    noise = summarize(training, rows="count(*)", spread="sqrt(sum(weight * label * label) / sum(weight))")
     coefficients = np.zeros(len(effects))
-    if not training.isEmpty():
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(with_vector(training, [*effects, *controls]))
-        coefficients = model.coefficients.toArray()[: len(effects)]
-    return dict(zip(ACTIONS, coefficients.reshape(len(ACTIONS), -1), strict=True))
+    if noise.spread:
+        # Spark divides its penalty by the label's spread; this one makes a coefficient of 1 plausible.
+        penalty = noise.spread**3 / noise.rows
+        ridge = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=penalty)
+        coefficients = ridge.fit(with_vector(training, [*effects, *controls])).coefficients[: len(effects)]
+    return dict(zip(ACTIONS, coefficients.reshape(len(ACTIONS), -1) * list(_MODIFIERS.values()), strict=True))
 
 
 def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, settings: Settings) -> DataFrame:

@@ -5,51 +5,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, Measure, per_measure
 from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.numbers import ratio
 from peerlift.functions.statuses import is_buying
 from peerlift.operators.windows import over
-from peerlift.session import fits_broadcast
 
+_PEER_ITEM = [*PEER_GROUP, *ITEM]
 _SUMS = per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"})
 
 
-def _buying_rows(spine: DataFrame) -> DataFrame:
+def buying_rows(spine: DataFrame) -> DataFrame:
+    """The rows that seasons are learned from, each judged by its own status."""
     amounts = [f"{m.source} AS buying_{m}" for m in MEASURES]
     return spine.where(is_buying()).selectExpr(*SERIES, f"month({MONTH}) AS month_number", *amounts)
 
 
-def _month_shares(rows: DataFrame, keys: Sequence[str], owner: str, in_total: str = "true") -> DataFrame:
+def buying_months(spine: DataFrame) -> DataFrame:
+    """``buying_rows`` with all years pooled, which leaves even the largest account twelve rows per item."""
+    return aggregate(buying_rows(spine), [*SERIES, "month_number"], _SUMS)
+
+
+def _month_shares(months: DataFrame, keys: Sequence[str], owner: str, in_total: str = "true") -> DataFrame:
     """Shares are null for a total of exactly 0, and returns may push them outside 0 to 1."""
 
     def share(m: Measure) -> dict[str, str]:
         total = f"sum(IF({in_total}, buying_{m}, NULL)) {over(keys)}"
         return {f"{owner}_{m}_distribution_monthly": ratio(f"buying_{m}", total)}
 
-    return derive(aggregate(rows, [*keys, "month_number"], _SUMS), per_measure(share)).drop(*_SUMS)
+    return derive(months, per_measure(share)).drop(*_SUMS)
 
 
-def clinic_distributions(spine: DataFrame) -> DataFrame:
-    """One row per series and calendar month in which it was buying, with all years pooled."""
-    return _month_shares(_buying_rows(spine), SERIES, "clinic")
+def clinic_distributions(months: DataFrame) -> DataFrame:
+    """One row per series and calendar month in which it was buying, from ``buying_months``."""
+    return _month_shares(months, SERIES, "clinic")
 
 
-def cluster_distributions(spine: DataFrame, segments: DataFrame, clinics: int) -> DataFrame:
-    """The same per peer group and item. ``clinics`` is the measured size of ``segments``.
-
-    If the segments are too many to broadcast, rows are summed per series and month before the
-    join, which leaves even the largest account twelve rows per item.
-    """
-    rows = _buying_rows(spine)
-    groups = segments.where("cluster IS NOT NULL").select(CLINIC, *PEER_GROUP)
-    if fits_broadcast(spine.sparkSession, clinics):
-        groups = F.broadcast(groups)
-    else:
-        rows = aggregate(rows, [*SERIES, "month_number"], _SUMS)
-    return _month_shares(rows.join(groups, CLINIC), [*PEER_GROUP, *ITEM], "cluster")
+def cluster_distributions(buying: DataFrame, peer_groups: DataFrame) -> DataFrame:
+    """The same per peer group and item, from ``buying_rows`` or ``buying_months``."""
+    months = aggregate(buying.join(peer_groups, CLINIC), [*_PEER_ITEM, "month_number"], _SUMS)
+    return _month_shares(months, _PEER_ITEM, "cluster")
 
 
 def peer_seasons(grouped: DataFrame) -> DataFrame:
@@ -59,5 +55,6 @@ def peer_seasons(grouped: DataFrame) -> DataFrame:
     """
     total = "map(0, struct(buying_sales, buying_volume, NULL AS trailing_sales, NULL AS trailing_volume))"
     buyers = grouped.where("cluster IS NOT NULL AND coalesce(buying_sales, buying_volume) IS NOT NULL")
-    months = buyers.selectExpr(*PEER_GROUP, *ITEM, f"explode(map_concat(seasons, {total})) AS (month_number, season)")
-    return _month_shares(months.selectExpr("*", "season.*"), [*PEER_GROUP, *ITEM], "cluster", "month_number = 0")
+    entries = buyers.selectExpr(*_PEER_ITEM, f"explode(map_concat(seasons, {total})) AS (month_number, season)")
+    months = aggregate(entries.selectExpr("*", "season.*"), [*_PEER_ITEM, "month_number"], _SUMS)
+    return _month_shares(months, _PEER_ITEM, "cluster", "month_number = 0")

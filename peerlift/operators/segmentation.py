@@ -134,13 +134,13 @@ def assortment_segments(sized: DataFrame, settings: Settings, windows: Windows)
 def in_cluster_bands(labelled: DataFrame, windows: Windows) -> DataFrame:
     """Place clinics in the bottom quarter, middle half or top quarter of their class, across tiers."""
     for m, label in ((SALES, "working_label"), (VOLUME, "cluster_volume")):
-        labelled = windows.percentiles(labelled, [label], {"quartiles": (f"monthly_{m}", [0.25, 0.75])})
+        labelled = windows.percentiles(labelled, [label], {f"{m}_quartiles": (f"monthly_{m}", [0.25, 0.75])})
         band = f"""CASE WHEN {label} = '{OUTLIERS}' THEN '{OUTLIERS}'
                         WHEN {label} IS NULL THEN '{MIDDLE_BAND}'
-                        WHEN monthly_{m} <= quartiles[0] + {_TIE} THEN '{LOW_BAND}'
-                        WHEN monthly_{m} > quartiles[1] + {_TIE} THEN '{HIGH_BAND}'
+                        WHEN monthly_{m} <= {m}_quartiles[0] + {_TIE} THEN '{LOW_BAND}'
+                        WHEN monthly_{m} > {m}_quartiles[1] + {_TIE} THEN '{HIGH_BAND}'
                         ELSE '{MIDDLE_BAND}' END"""
-        labelled = derive(labelled, {f"{m}_segment_in_cluster": band}).drop("quartiles")
+        labelled = derive(labelled, {f"{m}_segment_in_cluster": band})
     return labelled
 
 

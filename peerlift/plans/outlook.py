@@ -9,13 +9,14 @@ from enum import Flag, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, ITEM, MEASURES, PEER_GROUP, SALES, SERIES, TIER, VOLUME
 from peerlift.functions.frames import derive, summarize
 from peerlift.functions.months import add_months
 from peerlift.operators import forecast, opportunity, seasonality, segmentation, series
 from peerlift.operators.windows import Windows, windows_for_size
-from peerlift.session import broadcast_if_small
+from peerlift.session import broadcast_if_small, fits_broadcast
 from peerlift.settings import SIZES, Settings
 from peerlift.sources.scratch import materialize
 from peerlift.sources.tables import Sources
@@ -24,7 +25,7 @@ BANDS = ["cluster_volume", "sales_segment_in_cluster", "volume_segment_in_cluste
 NEXT_RUNGS = ["next_step_cluster", "next_step_cluster_volume", "next_step_segment", "next_step_segment_volume"]
 
 _MOST_PEER_GROUPS = 3 * len(SIZES)
-_PROFILE_SETTINGS = ("run_month", "baseline_months_before_loss", "scored_month")
+_PROFILE_SETTINGS = ("run_month", "baseline_months_before_loss", "scored_month", "size_volume_opportunity")
 
 
 class Facts(Flag):
@@ -174,6 +175,18 @@ class Outlook:
         shown = self.segments.selectExpr(CLINIC, f"{TIER} AS clinic_tier", *BANDS, *NEXT_RUNGS)
         return rows.join(shown, CLINIC, "left")
 
+    @cached_property
+    def buying_months(self) -> DataFrame:
+        return self.shared(seasonality.buying_months(self.sources.spine))
+
+    @cached_property
+    def peer_distributions(self) -> DataFrame:
+        """Seasonality per peer group. If the groups can be broadcast, no spine row needs shuffling for it."""
+        groups = self.sized.where("cluster IS NOT NULL").selectExpr(CLINIC, *PEER_GROUP)
+        if fits_broadcast(groups.sparkSession, self.sizes.clinics) and not self.store_steps:
+            return seasonality.cluster_distributions(seasonality.buying_rows(self.sources.spine), F.broadcast(groups))
+        return seasonality.cluster_distributions(self.buying_months, groups)
+
     @cached_property
     def benchmark(self) -> DataFrame:
         return opportunity.peer_benchmark(self.grouped)
@@ -188,10 +201,10 @@ class Outlook:
     def gaps(self) -> DataFrame:
         """Every series against its peers. ``is_sized`` marks those with recent rows and a tier group."""
         rows = self._with_peer_groups(self.baselines) if Facts.LOSSES in self.facts else self.grouped
-        benchmarked = rows.join(self.per_peer_item(self.benchmark), [*PEER_GROUP, *ITEM], "left")
+        benchmarked = rows.join(self._per_peer_item(self.benchmark), [*PEER_GROUP, *ITEM], "left")
         return derive(opportunity.peer_gap(benchmarked), is_sized="in_trailing AND tier_group IS NOT NULL")
 
-    def per_peer_item(self, table: DataFrame, rows_each: int = 1) -> DataFrame:
+    def _per_peer_item(self, table: DataFrame, rows_each: int = 1) -> DataFrame:
         """Ready a table of peer groups and items for a join; it grows only with the catalogue."""
         return broadcast_if_small(table, _MOST_PEER_GROUPS * self.sizes["items"] * rows_each)
 
@@ -209,7 +222,7 @@ class Outlook:
 
     def inputs(self, rows: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:
         """Expand series with peer groups into forecast months, with their seasonal inputs."""
-        peers = self.per_peer_item(seasonality.peer_seasons(self.grouped), len(forecast.HORIZON) + 1)
+        peers = self._per_peer_item(seasonality.peer_seasons(self.grouped), len(forecast.HORIZON) + 1)
         return forecast.forecast_inputs(forecast.forecast_scaffold(rows, self.as_of, months_ahead), peers)
 
     def forecast(self, targets: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:

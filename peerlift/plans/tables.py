@@ -47,12 +47,11 @@ def next_step(plan: FieldPlan) -> DataFrame:
 
 
 def clinic_distributions(plan: FieldPlan) -> DataFrame:
-    return seasonality.clinic_distributions(plan.outlook.sources.spine)
+    return seasonality.clinic_distributions(plan.outlook.buying_months)
 
 
 def cluster_distributions(plan: FieldPlan) -> DataFrame:
-    outlook = plan.outlook
-    return seasonality.cluster_distributions(outlook.sources.spine, outlook.sized, outlook.sizes.clinics)
+    return plan.outlook.peer_distributions
 
 
 def clinic_opportunity(plan: FieldPlan) -> DataFrame:

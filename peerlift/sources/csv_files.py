@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from peerlift.functions.frames import summarize
-from peerlift.sources import files
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -25,13 +24,6 @@ def write_csv(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").options(header=True, **_DIALECT).csv(f"{folder}/{name}")
 
 
-def require(spark: SparkSession, *paths: str) -> None:
-    """Fail, naming all that are missing."""
-    missing = [path for path in paths if not files.exists(spark, path)]
-    if missing:
-        raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
-
-
 def _reader(spark: SparkSession, **options: bool) -> DataFrameReader:
     return spark.read.options(header=True, nullValue=_NULL_MARKER, **_DIALECT, **options)
 

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, *paths: str) -> None:
+    """Fail, naming all that are missing."""
+    missing = [path for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has been committed."""
     return exists(spark, f"{folder}/_SUCCESS")

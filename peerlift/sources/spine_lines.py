@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from peerlift.columns import MONTH, SERIES
 from peerlift.functions.frames import derive, summarize
 from peerlift.functions.literals import literal
-from peerlift.sources.csv_files import require
+from peerlift.sources.files import require
 from peerlift.sources.schemas import SALES_SPINE
 from peerlift.sources.scratch import materialize, scratch_scope, store
 

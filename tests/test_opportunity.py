@@ -8,7 +8,9 @@ import pytest
 from peerlift.columns import CATEGORY, CLINIC, LOST, SALES, STATUS
 from peerlift.functions.frames import derive
 from peerlift.operators import forecast, opportunity, seasonality, series
-from peerlift.plans import outlook_queries, table_queries
+from peerlift.plans import outlook_queries, tables
+from peerlift.plans.field_plan import FieldPlan
+from peerlift.plans.outlook import Facts, Outlook
 from peerlift.settings import STANDARD
 from tests.builders import AS_OF, ago, column, frame, sale, table, write_tables
 
@@ -91,7 +93,8 @@ def test_volume_is_sized_like_sales_when_switched_on(spark, tmp_path):
     rows = [sale(c, age, c * (age + 1), volume=c * (age + 1)) for c in range(1, 30) for age in range(12)]
     actions = [{CLINIC: c, "ship_to_sales_territory_description": "North"} for c in range(1, 30)]
     folder = write_tables(tmp_path, sales_spine=rows, action_summary=actions)
-    report = table_queries.recommendation_analysis(spark, folder, replace(STANDARD, size_volume_opportunity=True))
+    standard = Outlook.over(spark, folder, STANDARD, Facts.RECOMMENDATIONS)
+    report = tables.recommendation_analysis(FieldPlan(standard.under(replace(STANDARD, size_volume_opportunity=True))))
     dollars = column(report, "monthly_opportunity", "clinic_id")
     assert max(dollars) > 0
     assert column(report, "monthly_opportunity_volume", "clinic_id") == dollars
