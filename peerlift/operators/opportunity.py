@@ -6,32 +6,13 @@ at one row per item, so they are no larger than the catalogue.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from peerlift.columns import (
-    CATEGORY,
-    CLINIC,
-    ITEM,
-    MONTH,
-    NEVER_BOUGHT,
-    PEER_GROUP,
-    SALES,
-    SERIES,
-    SPECIES,
-    Measure,
-    per_measure,
-)
+
+from peerlift.columns import CATEGORY, CLINIC, ITEM, NEVER_BOUGHT, PEER_GROUP, SALES, SPECIES, Measure, per_measure
 from peerlift.functions.frames import aggregate, derive
-from peerlift.functions.literals import literal
-from peerlift.functions.months import add_months
 from peerlift.functions.numbers import denoise, positive_part, ratio
 from peerlift.functions.statuses import is_lost
-from peerlift.operators.series import HAS_AMOUNT
 from peerlift.operators.windows import ALL_ROWS, over
-from peerlift.session import fits_broadcast
 from peerlift.settings import Settings
 
 # An average this close to the peers' counts as having reached it.
@@ -112,34 +93,6 @@ def peer_gap(benchmarked: DataFrame) -> DataFrame:
     return derive(series_mix(benchmarked, **tops), per_measure(gap)).drop(*tops)
 
 
-def pre_loss_baseline(
-    profile: DataFrame, spine: DataFrame, as_of: date, settings: Settings, lost_series: int
-) -> DataFrame:
-    """Add ``lost_monthly_*``: a twelfth of what a series bought in the baseline months before its loss.
-
-    The months depend on the profile's ``first_loss``, so this reads the spine again, but only rows
-    with an amount. ``lost_series`` is the measured number of series with a loss. If they are too
-    many to broadcast, rows are summed per series and month first, so that no key is hot.
-    """
-    nearest, farthest = settings.baseline_months_before_loss
-    first, last = f"add_months(lost_start_month, -{farthest})", f"add_months(lost_start_month, -{nearest})"
-    losses = profile.where("baseline_rows").select(*SERIES, "lost_start_month")
-    amounts = spine.where(f"{HAS_AMOUNT} AND {MONTH} < {literal(add_months(as_of, -nearest))}")
-    sums = per_measure(lambda m: {m.source: f"sum({m.source})"})
-
-    if fits_broadcast(spine.sparkSession, lost_series):
-        rows = amounts.join(F.broadcast(losses), SERIES).where(f"{MONTH} BETWEEN {first} AND {last}")
-        bought = F.broadcast(aggregate(rows, SERIES, sums))
-    else:
-        months = losses.selectExpr(*SERIES, f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS {MONTH}")
-        bought = aggregate(aggregate(amounts, [*SERIES, MONTH], sums).join(months, [*SERIES, MONTH]), SERIES, sums)
-
-    monthly = per_measure(
-        lambda m: {f"lost_monthly_{m}": f"IF(baseline_{m}, coalesce(double({m.source}), 0D) / 12, NULL)"}
-    )
-    return derive(profile.join(bought, SERIES, "left"), monthly).drop(*sums)
-
-
 def yoy_trend(profile: DataFrame) -> DataFrame:
     """Add the prior year's average month, and the trailing year's change against it as a fraction."""
 

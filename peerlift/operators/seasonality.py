@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from peerlift.columns import CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, Measure, per_measure
 from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.literals import literal
+from peerlift.functions.months import add_months, in_year_to
 from peerlift.functions.numbers import ratio
 from peerlift.functions.statuses import is_buying
+from peerlift.operators.series import HAS_AMOUNT, Fold, combined, period_sums, trailing_year
 from peerlift.operators.windows import over
 
 _PEER_ITEM = [*PEER_GROUP, *ITEM]
+_SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in MEASURES]
 _SUMS = per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"})
 
 
@@ -48,6 +54,40 @@ def cluster_distributions(buying: DataFrame, peer_groups: DataFrame) -> DataFram
     return _month_shares(months, _PEER_ITEM, "cluster")
 
 
+def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES) -> Fold:
+    """``all_seasons`` for a single calendar month, which is cheap enough to share the scan."""
+    in_month = f"month({MONTH}) = {month_number}"
+    sums = combined(
+        period_sums("buying", is_buying(), measures),
+        period_sums("season_buying", f"{in_month} AND {is_buying()}", measures),
+        period_sums("season_trailing", f"{in_month} AND {in_year_to(as_of)}"),
+    )
+    entry = ", ".join(f"'{name}', season_{name}" for name in _SEASON_SUMS)
+
+    def finish(profile: DataFrame) -> DataFrame:
+        spent = [column for column in sums.final if "season_" in column]
+        return derive(profile, seasons=f"map({month_number}, named_struct({entry}))").drop("in_buying", *spent)
+
+    return replace(sums, finish=finish)
+
+
+def all_seasons(spine: DataFrame, as_of: date, hold_out_months: int = 0) -> DataFrame:
+    """Per series with amounts: ``seasons``, a map from calendar month to ``buying_*`` and ``trailing_*`` sums.
+
+    ``buying_*`` pools the buying rows of all years, but for the last ``hold_out_months``, and is
+    also given as a total. Months without amounts have no entry.
+    """
+    learned = f"{MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
+    sums = combined(period_sums("buying", f"{is_buying()} AND {learned}"), trailing_year(as_of))
+    months = aggregate(derive(spine.where(HAS_AMOUNT), season=f"month({MONTH})"), [*SERIES, "season"], sums.partial)
+    return aggregate(
+        months.repartition(*SERIES),
+        SERIES,
+        _SUMS,
+        seasons=f"map_from_entries(collect_list(struct(season, struct({', '.join(_SEASON_SUMS)}))))",
+    )
+
+
 def peer_seasons(grouped: DataFrame) -> DataFrame:
     """The shares of ``cluster_distributions``, from a profile with ``seasons`` and peer groups.
 

@@ -9,7 +9,7 @@ which keeps it a generated hash aggregation. Any number of folds share the scan.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from peerlift.columns import (
     CLINIC,
     CLINIC_STATUS,
-    LOST,
     MEASURES,
     MONTH,
     SALES,
@@ -30,17 +29,13 @@ from peerlift.columns import (
     Measure,
     per_measure,
 )
-from peerlift.functions import bitmaps
 from peerlift.functions.frames import aggregate, derive, summarize
 from peerlift.functions.literals import literal
-from peerlift.functions.months import add_months, in_months, in_year_to, months_apart, months_before
+from peerlift.functions.months import in_months, in_year_to
 from peerlift.functions.numbers import MONEY
-from peerlift.functions.statuses import is_buying
 
 HAS_AMOUNT = f"({SALES.source} <> 0 OR {VOLUME.source} <> 0)"
 
-_SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in MEASURES]
-
 # An empty spine gives empty results whatever its latest month is taken to be.
 _ANY_MONTH = date(2000, 1, 1)
 
@@ -176,94 +171,3 @@ def last_purchase() -> Fold:
         final={"last_purchase_month": "max(last_purchase_month)"},
         rows=rows,
     )
-
-
-def first_loss(months: Sequence[date], baseline_months: tuple[int, int]) -> Fold:
-    """``lost_start_month``: the first lost month whose next listed month is lost too.
-
-    ``baseline_rows`` says the series has rows in the baseline months before it; ``baseline_sales``
-    and ``baseline_volume`` that some of those hold an amount, be it 0. ``months`` are the spine's.
-
-    Sorting every series by month would shuffle the whole spine. Instead, months are marked in
-    bitmaps by their age, the number of months before ``as_of``.
-    """
-    as_of = max(months)
-    age = months_before(as_of)
-    pages = sorted({months_apart(month, as_of) // bitmaps.PAGE_MONTHS for month in months})
-    kinds = {"rows": "true"} | per_measure(lambda m: {m.name: f"{m.source} IS NOT NULL"})
-    marks = {
-        f"{kind}_{page}": bitmaps.marked(bitmaps.bit_of(age), f"{rows} AND {bitmaps.page_of(age)} = {page}")
-        for kind, rows in kinds.items()
-        for page in pages
-    }
-    merged = {name: f"bit_or({name})" for name in marks} | {
-        f"lost_{page}": " | ".join(bitmaps.marked_as_greatest(f"rows_{page}", "status", status) for status in LOST)
-        for page in pages
-    }
-
-    def in_baseline(kind: str, page: int) -> str:
-        nearest, farthest = baseline_months
-        wanted = f"{bitmaps.below(f'onset + {farthest + 1}', page)} & ~{bitmaps.below(f'onset + {nearest}', page)}"
-        return f"({kind}_{page} & {wanted}) <> 0"
-
-    def finish(profile: DataFrame) -> DataFrame:
-        return derive(
-            derive(profile, onset=_onset_age(pages)),
-            {f"baseline_{kind}": " OR ".join(in_baseline(kind, page) for page in pages) for kind in kinds},
-            lost_start_month=f"add_months({literal(as_of)}, -onset)",
-        ).drop("onset", *merged)
-
-    return Fold(labels={"status": STATUS}, partial=marks, final=merged, finish=finish)
-
-
-def _onset_age(pages: Sequence[int]) -> str:
-    """The age of the oldest lost month that comes right before another among the listed months.
-
-    Shifting moves each lost month one back. Adding the unlisted months then carries it across any
-    gap, and across pages, onto the listed month before it. With the oldest month on the left::
-
-        listed               1 1 0 1 1
-        lost                 0 1 0 1 0
-        shifted + unlisted   1 1 0 0 0
-        and lost             0 1 0 0 0    the onset is three months old
-    """
-    onsets, carry = [], "0"
-    for page in pages:
-        before_a_loss = f"((lost_{page} << 1) + (rows_{page} ^ {bitmaps.FULL_PAGE}) + {carry})"
-        onsets.append(bitmaps.highest(f"{before_a_loss} & lost_{page}", page))
-        carry = f"({before_a_loss} >> {bitmaps.PAGE_MONTHS})"
-    return f"coalesce({', '.join(reversed(onsets))})"
-
-
-def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES) -> Fold:
-    """``all_seasons`` for a single calendar month, which is cheap enough to share the scan."""
-    in_month = f"month({MONTH}) = {month_number}"
-    sums = combined(
-        period_sums("buying", is_buying(), measures),
-        period_sums("season_buying", f"{in_month} AND {is_buying()}", measures),
-        period_sums("season_trailing", f"{in_month} AND {in_year_to(as_of)}"),
-    )
-    entry = ", ".join(f"'{name}', season_{name}" for name in _SEASON_SUMS)
-
-    def finish(profile: DataFrame) -> DataFrame:
-        spent = [column for column in sums.final if "season_" in column]
-        return derive(profile, seasons=f"map({month_number}, named_struct({entry}))").drop("in_buying", *spent)
-
-    return replace(sums, finish=finish)
-
-
-def all_seasons(spine: DataFrame, as_of: date, hold_out_months: int = 0) -> DataFrame:
-    """Per series with amounts: ``seasons``, a map from calendar month to ``buying_*`` and ``trailing_*`` sums.
-
-    ``buying_*`` pools the buying rows of all years, but for the last ``hold_out_months``, and is
-    also given as a total. Months without amounts have no entry.
-    """
-    learned = f"{MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
-    sums = combined(period_sums("buying", f"{is_buying()} AND {learned}"), trailing_year(as_of))
-    months = aggregate(derive(spine.where(HAS_AMOUNT), season=f"month({MONTH})"), [*SERIES, "season"], sums.partial)
-    return aggregate(
-        months.repartition(*SERIES),
-        SERIES,
-        per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"}),
-        seasons=f"map_from_entries(collect_list(struct(season, struct({', '.join(_SEASON_SUMS)}))))",
-    )

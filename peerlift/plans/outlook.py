@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerlift.columns import CLINIC, ITEM, MEASURES, PEER_GROUP, SALES, SERIES, TIER, VOLUME
 from peerlift.functions.frames import derive, summarize
 from peerlift.functions.months import add_months
-from peerlift.operators import forecast, opportunity, seasonality, segmentation, series
+from peerlift.operators import forecast, losses, opportunity, seasonality, segmentation, series
 from peerlift.operators.windows import Windows, windows_for_size
 from peerlift.session import broadcast_if_small, fits_broadcast
 from peerlift.settings import SIZES, Settings
@@ -100,7 +100,7 @@ class Outlook:
         spine = self.sources.spine
         if not self.facts & _TWELVE_SEASONS:
             return materialize(series.fold_series(spine, *self._folds()))
-        seasons = series.all_seasons(spine, self.as_of, 12 if Facts.EARLIER_SEASONS in self.facts else 0)
+        seasons = seasonality.all_seasons(spine, self.as_of, 12 if Facts.EARLIER_SEASONS in self.facts else 0)
         profile = series.fold_series(spine, *self._folds(), partition_by=SERIES)
         return materialize(profile.join(seasons.hint("merge"), SERIES, "left"))
 
@@ -116,14 +116,14 @@ class Outlook:
         if Facts.LABELS in facts:
             yield series.latest_labels()
         if Facts.LOSSES in facts:
-            yield series.first_loss(self.months, settings.baseline_months_before_loss)
+            yield losses.first_loss(self.months, settings.baseline_months_before_loss)
             yield series.status_in(self.as_of, "current_status")
         if Facts.LAST_PURCHASE in facts:
             yield series.last_purchase()
         if facts & _TWELVE_SEASONS:
             yield series.last_listed()
         if Facts.SCORED_SEASON in facts:
-            yield series.one_season(self.as_of, add_months(self.as_of, settings.scored_month).month, measures)
+            yield seasonality.one_season(self.as_of, add_months(self.as_of, settings.scored_month).month, measures)
 
     @cached_property
     def sizes(self) -> Row:
@@ -195,7 +195,7 @@ class Outlook:
     def baselines(self) -> DataFrame:
         """The profile with what each lost series used to buy."""
         spine, lost_series = self.sources.spine, self.sizes.lost_series
-        return opportunity.pre_loss_baseline(self.profile, spine, self.as_of, self.settings, lost_series)
+        return losses.pre_loss_baseline(self.profile, spine, self.as_of, self.settings, lost_series)
 
     @cached_property
     def gaps(self) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.columns import CLINIC, CLINIC_STATUS, PEER_GROUP, SERIES, STATUS, TIER
-from peerlift.operators import forecast, opportunity, segmentation, series, sketches
+from peerlift.operators import forecast, losses, opportunity, segmentation, series, sketches
 from peerlift.plans.outlook import BANDS, Facts, Outlook
 from peerlift.plans.tables import GAP, MIX, SEASON_SHARES, both
 from peerlift.settings import STANDARD, Settings
@@ -90,7 +90,7 @@ def peer_benchmark(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def lost_onset(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The month in which each clinic first lastingly stopped buying an item."""
     spine = Sources.parquet(spark, data_dir).spine
-    fold = series.first_loss(series.listed_months(spine), settings.baseline_months_before_loss)
+    fold = losses.first_loss(series.listed_months(spine), settings.baseline_months_before_loss)
     return series.fold_series(spine, fold).where("lost_start_month IS NOT NULL").selectExpr(*SERIES, "lost_start_month")
 
 

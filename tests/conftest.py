@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from peerlift.session import BROADCAST_ROWS, STARTUP_OPTIONS, TASK_ROWS
 from tests.awkward import write_awkward_tables
-from tests.support import PlainSql
+from tests.support import PlainSql, configured
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +26,8 @@ def spark() -> SparkSession:
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths meant for huge ones: split groups and no broadcasts."""
     limits = {TASK_ROWS: "40", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in limits.items():
-        spark.conf.set(key, value)
-    yield
-    for key in limits:
-        spark.conf.unset(key)
+    with configured(spark, limits):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import pytest
 
 from peerlift.columns import CATEGORY, CLINIC, LOST, SALES, STATUS
 from peerlift.functions.frames import derive
-from peerlift.operators import forecast, opportunity, seasonality, series
+from peerlift.operators import forecast, losses, opportunity, seasonality, series
 from peerlift.plans import outlook_queries, tables
 from peerlift.plans.field_plan import FieldPlan
 from peerlift.plans.outlook import Facts, Outlook
@@ -16,7 +16,7 @@ from tests.builders import AS_OF, ago, column, frame, sale, table, write_tables
 
 
 def month_shares(spark, rows):
-    shares = seasonality.clinic_distributions(table(spark, "sales_spine", rows))
+    shares = seasonality.clinic_distributions(seasonality.buying_months(table(spark, "sales_spine", rows)))
     return column(shares, "clinic_sales_distribution_monthly", "month_number")
 
 
@@ -40,7 +40,7 @@ def test_loss_onset_for_every_short_history(spark, ages):
         if onsets:
             expected[clinic] = ago(onsets[0])
     spine = table(spark, "sales_spine", rows)
-    profile = series.fold_series(spine, series.first_loss(series.listed_months(spine), (5, 15))).collect()
+    profile = series.fold_series(spine, losses.first_loss(series.listed_months(spine), (5, 15))).collect()
     assert {row[CLINIC]: row.lost_start_month for row in profile if row.lost_start_month} == expected
 
 

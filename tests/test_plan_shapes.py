@@ -6,13 +6,16 @@ import re
 
 import pytest
 
-from peerlift.operators import series
+from peerlift.columns import CLINIC, ITEM, MONTH
+from peerlift.maintenance.revisions import apply_revisions
+from peerlift.operators import losses, seasonality, series
 from peerlift.plans import outlook_queries, tables
 from peerlift.plans.field_plan import FieldPlan
 from peerlift.plans.outlook import Outlook
 from peerlift.settings import STANDARD
 from peerlift.sources.tables import Sources
-from tests.builders import AS_OF
+from tests.builders import AS_OF, revision, sale, table
+from tests.support import configured
 
 
 @pytest.fixture
@@ -32,8 +35,8 @@ def test_month_window_and_columns_reach_the_scan(spark, awkward, plan_of):
 
 def test_all_folds_share_one_scan_and_are_hashed_before_any_shuffle(spark, awkward, plan_of):
     spine = Sources.parquet(spark, awkward).spine
-    folds = [series.run_year(AS_OF), series.latest_labels(), series.first_loss([AS_OF], (5, 15))]
-    plan = plan_of(series.fold_series(spine, *folds, series.one_season(AS_OF, 8)))
+    folds = [series.run_year(AS_OF), series.latest_labels(), losses.first_loss([AS_OF], (5, 15))]
+    plan = plan_of(series.fold_series(spine, *folds, seasonality.one_season(AS_OF, 8)))
     assert plan.count("FileScan") == 1
     assert re.findall(r"\w+Aggregate", plan.rpartition("Exchange")[2]) == ["HashAggregate"]
 
@@ -47,3 +50,17 @@ def test_tables_need_no_python_products_or_single_tasks(spark, awkward, plan_of)
 def test_forecast_months_are_never_shuffled(spark, awkward, plan_of):
     plan = plan_of(tables.final_opportunity(FieldPlan(Outlook.over(spark, awkward, STANDARD))))
     assert "Exchange" not in plan.partition("Generate explode")[0]
+
+
+def test_a_hot_key_is_split_when_revisions_are_too_many_to_broadcast(spark, tight_limits, plan_of):
+    keys = [f"IF(id % 3 = 0, 0, id) AS {CLINIC}", f"DATE'2026-08-01' + int(id % 1) AS {MONTH}"]
+    spine = spark.range(90_000).selectExpr(*keys, *(f"'x' AS {part}" for part in ITEM), "md5(string(id)) AS payload")
+    revised = apply_revisions(spine, table(spark, "spine_revisions", [revision(1, 3, sale(1, 0, 5, "x", species="x"))]))
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "30",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with configured(spark, small_partitions):
+        assert revised.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(revised)
