@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 from peerlift.maintenance.prior_pool import StoredPool
 from peerlift.plans.baseline import save_baseline
-from peerlift.plans.monthly_run import REPORT, register_tables, run_monthly
+from peerlift.plans.monthly_run import REPORT, finished_state, register_tables, run_monthly
 from peerlift.quality.comparison import compare_tables, compare_to_baseline
 from peerlift.quality.validation import drift_verdict, validate_against_production
 from peerlift.session import get_session
 from peerlift.settings import Settings
+from peerlift.sources.reports import read_report
 from peerlift.sources.scratch import store
 
 
@@ -38,6 +39,12 @@ def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
     save_baseline(spark, args.output, args.baseline, args.note, args.overwrite).show(truncate=False)
 
 
+def _remember(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the clinics that a run chose to the prior pool, for the next run to pass over."""
+    finished_state(spark, args.output)
+    StoredPool(spark, args.prior_pool).add_choices(read_report(spark, f"{args.output}/{REPORT}"))
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what changed since the baseline."""
     report, results = f"{args.output}/{REPORT}", f"{args.output}/comparison"
@@ -71,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="peerlift")
     commands = parser.add_subparsers(required=True)
     options = {}
-    for action in (_run, _freeze, _compare, _validate, _sql):
+    for action in (_run, _freeze, _remember, _compare, _validate, _sql):
         options[action] = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         options[action].add_argument("--output", required=True, help="the run's output folder")
         options[action].set_defaults(action=action)
@@ -86,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         options[action].add_argument("--baseline", required=True, help="the baseline folder")
     options[_freeze].add_argument("--note")
     options[_freeze].add_argument("--overwrite", action="store_true", help="replace an existing baseline")
+    options[_remember].add_argument("--prior-pool", required=True, help="the folder of the stored pool")
     options[_compare].add_argument("--tables", action="store_true", help="compare the nine tables too")
     options[_validate].add_argument("--production", required=True, help="the production export, as CSV")
     for action in (_compare, _validate):

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from peerlift.columns import CLINIC
 from peerlift.functions.frames import aggregate, derive, union_all
 from peerlift.functions.literals import one_of
-from peerlift.operators.windows import over
-from peerlift.session import task_rows
+from peerlift.operators.windows import over, windows_for_size
 from peerlift.sources.scratch import materialize
 
 # The block search travels with its tasks, so executors do not need this package installed.
@@ -64,10 +63,12 @@ def lookalike_clinics(mixes: DataFrame, peers: int = 5, recall: float = 0.97, bl
 
     On the panel, at least ``recall`` of the rows are as similar as the clinic's true last peer.
     """
+    if block_size < 2 * (peers + 1):
+        raise ValueError(f"Blocks of {block_size} clinics are too small to find {peers} peers")
     mixes = materialize(mixes.selectExpr(CLINIC, "mix"))
     clinics = mixes.count()
     if clinics <= block_size:
-        return _best(_search_one_block(mixes, peers), peers)
+        return _best(_search_blocks(derive(mixes, number="0", block="0"), peers), peers)
 
     panel = _Clinics.of(derive(mixes, lot=f"xxhash64({CLINIC})").orderBy("lot").limit(_PANEL_SIZE).toPandas())
     bar = {row[CLINIC]: row.similarity for row in _true_last_peers(mixes, panel, peers).collect()}
@@ -75,11 +76,11 @@ def lookalike_clinics(mixes: DataFrame, peers: int = 5, recall: float = 0.97, bl
     earlier: list[DataFrame] = []
     passes = range(2 + 2 * math.ceil(math.log2(clinics / block_size)))
     while passes.start < _MAX_PASSES:
-        found = _search_blocks(mixes, clinics, panel, passes, peers, block_size)
+        found = _search_blocks(mixes.join(_assign_blocks(mixes, clinics, panel, passes, block_size), CLINIC), peers)
         best = materialize(_best(union_all([found, *earlier]), peers))
         checked = best.where(one_of(CLINIC, bar)).collect()
         good = sum(row.similarity >= bar[row[CLINIC]] - _AS_GOOD for row in checked)
-        if good >= recall * len(checked) and best.count() == clinics * min(peers, clinics - 1):
+        if good >= recall * len(checked):
             return best
         earlier, passes = [best], range(passes.stop, 2 * passes.stop)
     raise RuntimeError(f"{passes.start} passes did not reach a recall of {recall}; use larger blocks")
@@ -91,12 +92,12 @@ def _best(pairs: DataFrame, peers: int) -> DataFrame:
     return ranked.where(f"peer_rank <= {peers}").selectExpr(CLINIC, "peer_rank", PEER, "similarity")
 
 
-def _search_one_block(mixes: DataFrame, peers: int) -> DataFrame:
+def _search_blocks(blocked: DataFrame, peers: int) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        block = _Clinics.of(rows)
+        block = _Clinics.of(rows.sort_values(CLINIC))
         return block.nearest_among(block, peers)
 
-    return derive(mixes, block="0").groupBy("block").applyInPandas(search, _PAIRS)
+    return blocked.groupBy("number", "block").applyInPandas(search, _PAIRS)
 
 
 def _true_last_peers(mixes: DataFrame, panel: _Clinics, peers: int) -> DataFrame:
@@ -110,27 +111,22 @@ def _true_last_peers(mixes: DataFrame, panel: _Clinics, peers: int) -> DataFrame
     return aggregate(_best(mixes.mapInPandas(search, _PAIRS), peers), [CLINIC], similarity="min(similarity)")
 
 
-def _search_blocks(
-    mixes: DataFrame, clinics: int, panel: _Clinics, passes: range, peers: int, block_size: int
-) -> DataFrame:
+def _assign_blocks(mixes: DataFrame, clinics: int, panel: _Clinics, passes: range, block_size: int) -> DataFrame:
+    """For each clinic and pass ``number``, its ``block``: one of equal stretches of the pass's order."""
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            directions = _Clinics.of(batch).directions
+        for batch in map(_Clinics.of, batches):
             for number in passes:
-                yield batch.assign(number=number, code=_hyperplane_codes(directions, panel, number))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, rows in batch.groupby("number"):
-                for positions in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / block_size)):
-                    block = _Clinics.of(rows.iloc[positions])
-                    yield block.nearest_among(block, peers)
-
-    spark, order = mixes.sparkSession, ["number", "code", "lot"]
-    tasks = len(passes) * math.ceil(clinics / max(task_rows(spark), block_size))
-    coded = mixes.mapInPandas(encode, f"{CLINIC} long, mix array<double>, number int, code long")
-    coded = derive(coded, lot=f"xxhash64({CLINIC}, number)")
-    return coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(search, _PAIRS)
+                codes = _hyperplane_codes(batch.directions, panel, number)
+                yield pd.DataFrame({CLINIC: batch.ids, "number": number, "code": codes})
+
+    coded = mixes.mapInPandas(encode, f"{CLINIC} long, number int, code long")
+    order = ["code", f"xxhash64({CLINIC}, number)", CLINIC]
+    windows = windows_for_size(mixes.sparkSession, clinics * len(passes), largest_group=clinics)
+    placed = windows.row_number(coded, "place", ["number"], order)
+    return placed.selectExpr(
+        CLINIC, "number", f"(place - 1) * {math.ceil(clinics / block_size)} div {clinics} AS block"
+    )
 
 
 def _hyperplane_codes(directions: np.ndarray, panel: _Clinics, seed: int) -> np.ndarray:

@@ -168,7 +168,8 @@ class Outlook:
         return self._with_peer_groups(self.profile)
 
     def _with_peer_groups(self, profile: DataFrame) -> DataFrame:
-        return profile.join(self.sized.selectExpr(CLINIC, *PEER_GROUP), CLINIC, "left")
+        groups = self.sized.selectExpr(CLINIC, *PEER_GROUP)
+        return profile.join(broadcast_if_small(groups, self.sizes.clinics), CLINIC, "left")
 
     def with_segments(self, rows: DataFrame) -> DataFrame:
         """Add what tables show of a clinic beyond its peer group. Its tier comes as ``clinic_tier``."""

@@ -10,9 +10,10 @@ from peerlift.columns import CLINIC, ITEM, MONTH, SALES, STATUS, TERRITORY
 from peerlift.functions.frames import derive
 from peerlift.functions.literals import literal
 from peerlift.learning import lapse_risk, lookalikes, new_items, queries, sales_forecast
+from peerlift.session import TASK_ROWS
 from peerlift.sources.tables import Sources
 from tests.builders import ago, column, frame, money, sale, write_tables
-from tests.support import PlainSql, assert_same_rows, data_dir
+from tests.support import PlainSql, assert_same_rows, configured, data_dir
 
 MODELS = [
     queries.lookalike_clinics,
@@ -62,8 +63,10 @@ def test_lookalikes_over_many_blocks_with_a_third_of_baskets_alike(spark):
     vectors = np.random.default_rng(3).dirichlet(np.full(20, 0.3), 1500)
     vectors[:500] = vectors[0]
     mixes = frame(spark, mix=vectors.tolist(), **{CLINIC: list(range(1500))})
-    found = lookalikes.lookalike_clinics(mixes, block_size=64).toPandas()
-    assert lookalike_recall(found, pd.DataFrame(vectors)) >= 0.95
+    found = lookalikes.lookalike_clinics(mixes, block_size=64)
+    assert lookalike_recall(found.toPandas(), pd.DataFrame(vectors)) >= 0.95
+    with configured(spark, {TASK_ROWS: "1000"}):
+        assert_same_rows(lookalikes.lookalike_clinics(mixes.repartition(5), block_size=64), found)
 
 
 def test_kinds_of_practice_are_a_settled_grouping(spark):

@@ -17,7 +17,7 @@ from peerlift.sources.tables import Sources
 from peerlift.sources.versioned import KeyedTable
 from peerlift.streaming import field_work, sales
 from peerlift.streaming.live import Feed
-from tests.builders import arrow_table, column, read_rows
+from tests.builders import arrow_table, column, read_rows, sale, table
 from tests.support import assert_same_rows, records
 
 
@@ -130,6 +130,19 @@ def test_watch_list_holds_the_current_spells(spark, awkward, awkward_sql, run_in
     assert_same_rows(actual, expected)
 
 
+def test_a_polling_job_lists_a_lost_series_until_it_recovers(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    live = sales.watch_lost_series(spark, Feed(str(tmp_path / "landing"), every="1 second"), str(tmp_path / "output"))
+    try:
+        for age, status, spells in [(1, "Lost", [1]), (70, "Long term lost", [2]), (0, "Recover", [])]:
+            arriving = table(spark, "sales_spine", [sale(1, age, 0, status=status)])
+            arriving.write.parquet(str(tmp_path / "landing"), "append")
+            live.query.processAllAvailable()
+            assert column(live.table.read(), "lost_months") == spells
+    finally:
+        live.query.stop()
+
+
 def test_extract_files_are_appended_once(spark, tmp_path, run_interrupted):
     def land(part, path):
         # A made-up file: one record twice, then a deliberately corrupted line.
