@@ -221,9 +221,13 @@ class Outlook:
     def targets(self) -> DataFrame:
         return forecast.annual_targets(self.opportunity)
 
+    @cached_property
+    def peer_seasons(self) -> DataFrame:
+        return self.shared(seasonality.peer_seasons(self.grouped))
+
     def inputs(self, rows: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:
         """Expand series with peer groups into forecast months, with their seasonal inputs."""
-        peers = self._per_peer_item(seasonality.peer_seasons(self.grouped), len(forecast.HORIZON) + 1)
+        peers = self._per_peer_item(self.peer_seasons, len(forecast.HORIZON) + 1)
         return forecast.forecast_inputs(forecast.forecast_scaffold(rows, self.as_of, months_ahead), peers)
 
     def forecast(self, targets: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:
