@@ -9,8 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from peerlift.learning.queries import action_uplift_model
 from peerlift.operators.windows import SplitGroups, WholeGroups, windows_for
-from tests.support import assert_same_rows
+from peerlift.plans.field_queries import sample_rotation_plan
+from peerlift.session import TASK_ROWS
+from tests.support import assert_same_rows, configured
 
 _rng = random.Random(5)
 ROWS = [
@@ -86,4 +89,13 @@ def test_one_tied_group_is_spread_over_tasks(spark, tight_limits):
         windows.totals(rows, ["team"], {"x": "count(*)"}),
     ):
         per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("x"), F.max("id"))
-        assert max(task.rows for task in per_task.collect()) < 150_000
+        # Partitions this small would otherwise be merged, which hides how the keys were spread.
+        with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+            assert max(task.rows for task in per_task.collect()) < 60_000
+
+
+@pytest.mark.parametrize("query", [sample_rotation_plan, action_uplift_model])
+def test_splitting_changes_no_result(spark, awkward, query):
+    whole = query(spark, awkward).toArrow()
+    with configured(spark, {TASK_ROWS: "20"}):
+        assert_same_rows(query(spark, awkward), whole)
