@@ -1,8 +1,8 @@
-"""Adding columns to a table whose other columns may have any name."""
+"""Column expressions, and adding columns to a table whose other columns may have any name."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """The columns of ``rows`` except those named, in any letter case."""
     left_out = {name.lower() for name in names}
@@ -27,10 +32,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step that reads ``doc_id`` and ``text``, and return just the columns of ``docs``.
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], added: Sequence[str] = ()) -> DataFrame:
+    """Apply a step that reads ``doc_id`` and ``text``, and return the columns of ``docs`` and those ``added``.
 
-    The other columns go through it under neutral names, so none is replaced by one of the step's.
+    The other columns go through it under neutral names, so none meets a working column of the step.
     """
+    docs = docs.select(*other_columns(docs, added))
     names = [name if name.lower() in ("doc_id", "text") else f"carried_{at}" for at, name in enumerate(docs.columns)]
-    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+    return step(docs.toDF(*names)).select(*names, *added).toDF(*docs.columns, *added)

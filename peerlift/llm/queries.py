@@ -8,9 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlift.llm import decontamination, piece_codec, secret_scan, token_counts
+from peerlift.llm import (
+    decontamination,
+    language_id,
+    lm_scoring,
+    near_duplicates,
+    piece_codec,
+    pii_surrogates,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
+from peerlift.llm.ngram_counts import count_ngrams
 from peerlift.llm.piece_model import load_model
 
+SURROGATE_KEY = "spark.peerlift.surrogates.secret"
+_PUBLIC_KEY = "not secret"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``."""
@@ -21,6 +35,31 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learned from all documents."""
+    model = language_id.train_text_model(read_table(spark, data_dir, "documents"))
+    return language_id.identify_languages(read_table(spark, data_dir, "pages"), model).select(
+        "page_id", "language", "confidence", "text_language", "declared_language", "host"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies on four-word shingles, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir), near_duplicates.Matching(shingle_words=4))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its personal data replaced. Set ``SURROGATE_KEY`` before publishing: the default is public."""
+    key = spark.conf.get(SURROGATE_KEY, _PUBLIC_KEY)
+    return pii_surrogates.replace_personal_data(_texts(spark, data_dir), key).select(
+        "doc_id", "text", F.size("entities").cast("long").alias("n_entities"), _listed(F.col("entities")).alias("spans")
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded to SentencePiece ids and decoded again."""
     return piece_codec.round_trip(_texts(spark, data_dir), load_model(spark)).selectExpr(
@@ -51,6 +90,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier chain, learned from the labelled documents."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return toxicity.train_chain(toxicity.with_seed_categories(toxicity.labelled_sample(_texts(spark, data_dir), labels)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its probability in each category."""
+    return toxicity.score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a model learned from nine tenths of the documents."""
+    docs, held_out = _texts(spark, data_dir), F.expr("crc32(CAST(doc_id AS string)) % 10 <=> 0")
+    model = count_ngrams(docs.where(~held_out))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest for the base rules, and the spans of all rules."""
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -58,12 +123,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found.kind.isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
-
     return secret_scan.find_secrets(_texts(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )

@@ -116,6 +116,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     return annotate(marked, f"secrets {_FINDINGS}, redacted string", verify, whole_text(), due).drop(key, numbers)
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """All rows of ``docs``, with ``PLACEHOLDER`` for each secret or overlap of secrets. Nothing else changes."""
-    return with_own_columns(docs, lambda rows: find_secrets(rows, rules).withColumn("text", F.coalesce("redacted", "text")))
+def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, length_column: str | None = None) -> DataFrame:
+    """All rows of ``docs``, with ``PLACEHOLDER`` for each secret or overlap of secrets.
+
+    If ``docs`` has ``length_column``, it is set to the new length of the texts that changed. Nothing else changes.
+    """
+
+    def redact(rows: DataFrame) -> DataFrame:
+        changes = {"text": F.coalesce("redacted", "text")}
+        if length_column in docs.columns:
+            carried = rows.columns[docs.columns.index(length_column)]
+            changes[carried] = F.coalesce(F.length("redacted"), carried)
+        return find_secrets(rows, rules).withColumns(changes)
+
+    return with_own_columns(docs, redact)
