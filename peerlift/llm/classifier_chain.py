@@ -14,7 +14,7 @@ import numpy as np
 # A term is used for a category if it is this many standard deviations more common there than chance allows.
 MIN_ASSOCIATION = 3.0
 
-_PENALTY = 0.3
+_PENALTY, _HALF_TRUST_POSITIVES = 0.3, 5
 _NEWTON_STEPS, _CONJUGATE_STEPS = 12, 15
 
 
@@ -70,23 +70,28 @@ def fit_chain(matrix: TermMatrix, labels: np.ndarray, folds: np.ndarray) -> tupl
 
 
 def _fit(matrix: TermMatrix, inputs: np.ndarray, targets: np.ndarray, is_used: np.ndarray) -> Link:
-    """Penalised logistic regression on the used rows. A term is scaled by how much likelier it is in positives."""
+    """Penalised logistic regression on the used rows, in which both classes weigh the same.
+
+    A term is scaled by how much likelier it is in positives, and less so when few positives hold it.
+    """
     n_rows, n_positive = is_used.sum(), (targets * is_used).sum()
     holders, positives = matrix.column_sums(is_used * 1.0), matrix.column_sums(targets * is_used)
     rate = (n_positive + 0.5) / (n_rows + 1)
     is_kept = positives - holders * rate > MIN_ASSOCIATION * np.sqrt(holders * rate * (1 - rate))
     scale = is_kept * np.log((positives / rate + 1) / ((holders - positives) / (1 - rate) + 1))
+    scale *= positives / (positives + _HALF_TRUST_POSITIVES)
+    row_weights = is_used * np.where(targets, 0.5 / rate, 0.5 / (1 - rate))
     matrix, split = matrix.keeping(is_kept), matrix.n_terms
 
     def forward(weights: np.ndarray) -> np.ndarray:
         return matrix.dot(weights[:split] * scale) + inputs @ weights[split:]
 
     def backward(errors: np.ndarray) -> np.ndarray:
-        return np.concatenate([matrix.column_sums(errors * is_used) * scale, errors * is_used @ inputs])
+        return np.concatenate([matrix.column_sums(errors * row_weights) * scale, errors * row_weights @ inputs])
 
     def loss(weights: np.ndarray) -> float:
         margins = forward(weights)
-        return is_used @ (np.logaddexp(0, margins) - targets * margins) + _PENALTY / 2 * weights @ weights
+        return row_weights @ (np.logaddexp(0, margins) - targets * margins) + _PENALTY / 2 * weights @ weights
 
     weights = np.zeros(split + inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
