@@ -1,35 +1,44 @@
-"""Model inputs from the spine: monthly sales per series, and baskets per clinic."""
+"""Model inputs from the spine: each series' whole history, and sparse baskets per clinic."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.columns import CATEGORY, CLINIC, ITEM, MONTH, SALES, SPECIES
-from peerlift.functions.frames import Formulas, aggregate, derive
-from peerlift.functions.literals import literal
-from peerlift.functions.months import add_months, in_months
+from peerlift.columns import CLINIC, ITEM, MONTH, SALES, SERIES, STATUS
+from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.months import months_apart, months_before
+from peerlift.functions.numbers import NO_MONEY
 from peerlift.operators import series
-from peerlift.sources.scratch import materialize
+from peerlift.operators.windows import windows_for_size
+from peerlift.sources.scratch import materialize, stored_lookup
 
-# Baskets are dense vectors with one place per item.
-MAX_ITEMS = 2000
 
+def series_history(spine: DataFrame, first: date, last: date) -> DataFrame:
+    """One row per series, with arrays by month that start at ``last`` and go back to ``first``.
 
-def recent_sales(as_of: date, months: int) -> series.Fold:
-    """``recent``: net sales by month, starting at ``as_of`` and going back; 0 if missing or negative."""
-    sums = {
-        f"sales_{back}": f"sum(double({SALES.source})) FILTER (WHERE {MONTH} = {literal(add_months(as_of, -back))})"
-        for back in range(months)
-    }
-    values = ", ".join(f"greatest(rint(sum({name}) * 100) / 100, 0D)" for name in sums)
-    rows = f"({in_months(as_of, 1 - months, 0)} AND {SALES.source} <> 0)"
-    return series.Fold(partial=sums, final={"recent": f"array({values})"}, rows=rows)
+    ``exact`` has its net sales, 0 if missing, and ``recent`` the same in whole cents and never negative.
+    ``statuses`` has the month's greatest status, and ``listed`` whether it has any row.
+    """
+    months = aggregate(spine, [*SERIES, MONTH, STATUS], sales=f"sum({SALES.source})")
+    entry = f"struct({months_before(last)} AS back, sales, {STATUS} AS status)"
+    by_month = f"transform(sequence(0, {max(months_apart(first, last), 0)}), at -> filter(entries, e -> e.back = at))"
+    total = f"aggregate(month.sales, {NO_MONEY}, (total, sales) -> total + coalesce(sales, 0))"
+    return (
+        aggregate(months, SERIES, entries=f"collect_list({entry})")
+        .selectExpr(*SERIES, f"{by_month} AS months")
+        .selectExpr(
+            *SERIES,
+            f"transform(months, month -> {total}) AS exact",
+            "transform(months, month -> array_max(month.status)) AS statuses",
+            "transform(months, month -> size(month) > 0) AS listed",
+        )
+        .withColumn("recent", F.expr("transform(exact, sales -> greatest(rint(double(sales) * 100) / 100, 0D))"))
+    )
 
 
 def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
@@ -38,40 +47,26 @@ def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-@dataclass(frozen=True)
-class Catalogue:
-    """The distinct items, in the order of their places in a vector."""
-
-    items: list[tuple[str, str]]
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Catalogue:
-        items = rows.selectExpr(*ITEM).distinct().limit(MAX_ITEMS + 1).collect()
-        if len(items) > MAX_ITEMS:
-            raise ValueError(f"Basket models handle at most {MAX_ITEMS} distinct items")
-        return cls(sorted(map(tuple, items)))
-
-    @property
-    def sql(self) -> str:
-        pairs = ", ".join(f"struct({literal(category)}, {literal(species)})" for category, species in self.items)
-        return f"CAST(array({pairs}) AS array<struct<{CATEGORY}: string, {SPECIES}: string>>)"
-
-    def vectors(self, rows: DataFrame, values: Formulas, **aggregates: str) -> DataFrame:
-        """Turn one row per series into one per clinic, with each of ``values`` as an array by item."""
-        item = f"struct({', '.join(ITEM)})"
-        maps = {name: f"map_from_entries(collect_list(struct({item}, double({sql}))))" for name, sql in values.items()}
-        dense = {name: f"transform({self.sql}, item -> coalesce({name}[item], 0D))" for name in values}
-        return derive(aggregate(rows, [CLINIC], maps, **aggregates), dense)
+def item_numbers(rows: DataFrame) -> DataFrame:
+    """Each distinct item with its ``item_no``, counted from 0 in the items' order."""
+    items = materialize(derive(rows.select(*ITEM).distinct(), catalogue="0"))
+    windows = windows_for_size(rows.sparkSession, items.count())
+    numbered = windows.row_number(items, "place", ["catalogue"], ITEM)
+    return stored_lookup(numbered.selectExpr(*ITEM, "int(place - 1) AS item_no"))
 
 
 def clinic_mixes(spine: DataFrame) -> DataFrame:
-    """Each buying clinic's ``basket_sales`` over the trailing year, and its ``mix``, the items' shares.
+    """Each buying clinic's ``basket_sales`` in the trailing year, its numbered ``items`` and their shares, ``mix``.
 
     Shares are quotients of whole millionths, so baskets in the same proportions get the very same mix.
     """
     profile = series.fold_series(spine, series.trailing_year(series.latest_month(spine)))
     bought = materialize(profile.where("trailing_sales > 0").selectExpr(CLINIC, *ITEM, "trailing_sales"))
-    baskets = Catalogue.of(bought).vectors(
-        bought, {"mix": "trailing_sales * 1000000"}, basket_sales="sum(trailing_sales)"
+    baskets = aggregate(
+        bought.join(item_numbers(bought), ITEM),
+        [CLINIC],
+        basket="sort_array(collect_list(struct(item_no, double(trailing_sales * 1000000) AS amount)))",
+        basket_sales="sum(trailing_sales)",
     )
-    return derive(baskets, mix="transform(mix, amount -> amount / double(basket_sales * 1000000))")
+    shares = "transform(basket.amount, amount -> amount / double(basket_sales * 1000000))"
+    return baskets.selectExpr(CLINIC, "basket_sales", "basket.item_no AS items", f"{shares} AS mix")

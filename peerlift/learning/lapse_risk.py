@@ -7,57 +7,65 @@ from pyspark.sql import DataFrame
 
 from peerlift.columns import SERIES
 from peerlift.functions.frames import derive, summarize
-from peerlift.functions.months import add_months, in_months
-from peerlift.functions.numbers import NO_MONEY
+from peerlift.functions.months import months_apart
 from peerlift.functions.statuses import is_buying, is_lost
-from peerlift.learning.features import recent_sales, with_vector
-from peerlift.operators import series
+from peerlift.learning.features import series_history, with_vector
+from peerlift.operators.series import listed_months
 from peerlift.sources.scratch import materialize
 
 _LOOKBACK = 12
-_MIN_EXAMPLES = 10
 
 
-def _examples(profile: DataFrame, back: int, status: str, later_status: str) -> DataFrame:
-    """The series that were buying ``back`` months ago, with features from then and before, and the outcome."""
-    sales = [f"recent[{back + i}]" for i in range(_LOOKBACK)]
+def _examples(history: DataFrame, horizon: int) -> DataFrame:
+    """The series that were buying ``back`` months ago, with features from then and before, and the outcome.
+
+    Means are over the months that the history has, so its first months are examples like any other.
+    """
+    sales = [f"get(recent, back + {age})" for age in range(_LOOKBACK)]
     bought = [f"int({month} > 0)" for month in sales]
+
+    def mean(values: list[str]) -> str:
+        total = " + ".join(f"coalesce({value}, 0)" for value in values)
+        return f"({total}) / least({len(values)}, size(recent) - back)"
+
     features = [
-        *(f"ln(1 + {month})" for month in sales[:3]),
-        *(f"ln(1 + ({' + '.join(sales[:months])}) / {months})" for months in (3, _LOOKBACK)),
-        *(" + ".join(bought[:months]) for months in (1, 2, 6, _LOOKBACK)),
-        f"array_position(array({', '.join(bought[:6])}, 1), 1)",
-        f"{status} = 'New'",
-        f"{status} = 'Recover'",
+        *(f"ln(1 + coalesce({month}, {sales[0]}))" for month in sales[:3]),
+        *(f"ln(1 + {mean(sales[:months])})" for months in (3, _LOOKBACK)),
+        *(f"{months} * {mean(bought[:months])}" for months in (1, 2, 6, _LOOKBACK)),
+        f"array_position(array({', '.join(f'coalesce({month}, 1)' for month in bought[:6])}, 1), 1)",
+        "status = 'New'",
+        "status = 'Recover'",
     ]
-    buying = derive(profile.where(is_buying(status)), lapsed=f"{is_lost(later_status)} IS TRUE", label="double(lapsed)")
-    return with_vector(buying, features)
+    outcomes = derive(
+        history,
+        status="get(statuses, back)",
+        lapsed=f"{is_lost(f'get(statuses, back - {horizon})')} IS TRUE",
+        label="double(lapsed)",
+    )
+    return with_vector(outcomes.where(is_buying("status")), features)
 
 
 def lapse_risk(spine: DataFrame, horizon: int = 6, hold_out: int = 6) -> DataFrame:
     """The risk that a series buying at the cut-off, ``hold_out`` months back, is lost ``horizon`` months on.
 
-    The model learns from how series fared over the ``horizon`` months up to the cut-off, so nothing
-    later shapes a risk; ``lapsed`` gives the status in the latest month, to judge it by. With
-    ``hold_out=0`` it scores today's series. Without enough history, risk simply falls with sales.
+    The model learns from every buying month whose outcome was known by the cut-off, over as long a horizon as
+    the history allows, so nothing later shapes a risk. If all those outcomes are alike, every series has their
+    smoothed rate. ``lapsed`` gives the status in the latest month, to judge the risk by. With ``hold_out=0``
+    it scores today's series.
     """
-    as_of = series.latest_month(spine)
-    cutoff = add_months(as_of, -hold_out)
-    folds = [
-        recent_sales(as_of, hold_out + horizon + _LOOKBACK),
-        series.period_sums("cutoff", in_months(cutoff, 0, 0)),
-        series.status_in(add_months(cutoff, -horizon), "earlier_status"),
-        series.status_in(cutoff, "cutoff_status"),
-        series.status_in(as_of, "final_status"),
-    ]
-    profile = series.fold_series(spine, *folds).drop("cutoff_volume")
-    profile = materialize(profile.where(f"{is_buying('earlier_status')} OR {is_buying('cutoff_status')}"))
-    training = _examples(profile, hold_out + horizon, "earlier_status", "cutoff_status")
-    scored = _examples(profile, hold_out, "cutoff_status", "final_status")
+    months = listed_months(spine)
+    oldest = months_apart(months[0], months[-1])
+    horizon = max(min(horizon, oldest - hold_out), 1)
+    history = series_history(spine, months[0], months[-1])
+    history = materialize(history.selectExpr(*SERIES, "recent", "statuses", f"get(exact, {hold_out}) AS cutoff_sales"))
 
-    if min(summarize(training, lapses="count_if(lapsed)", others="count_if(NOT lapsed)")) >= _MIN_EXAMPLES:
+    origins = derive(history, back=f"explode(sequence(0, {oldest}))").where(f"back >= {hold_out + horizon}")
+    training = materialize(_examples(origins, horizon).select("features", "label"))
+    scored = _examples(derive(history, back=str(hold_out)), hold_out)
+    seen = summarize(training, examples="count(*)", lapses="count_if(label = 1)")
+    if 0 < seen.lapses < seen.examples:
         logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, predictionCol="risk")
         scored = logistic.fit(training).transform(scored)
     else:
-        scored = derive(scored, risk=f"1 / (2 + recent[{hold_out}])")
-    return scored.selectExpr(*SERIES, f"coalesce(cutoff_sales, {NO_MONEY}) AS cutoff_sales", "lapsed", "risk")
+        scored = derive(scored, risk=f"{seen.lapses + 1} / {seen.examples + 2}")
+    return scored.selectExpr(*SERIES, "cutoff_sales", "lapsed", "risk")

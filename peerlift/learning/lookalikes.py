@@ -3,7 +3,8 @@
 A pass sorts the clinics by which side of some random hyperplanes they lie on, which brings similar
 baskets together (Charikar, 2002), and searches exactly within consecutive blocks. Blocks have a
 fixed size however many clinics share one basket, so a pass is linear in the number of clinics.
-Passes are added until a panel of clinics, searched exactly against all others, confirms the recall.
+Passes are added, with wider blocks, until a panel of clinics searched exactly against all others
+confirms the recall.
 """
 
 from __future__ import annotations
@@ -32,28 +33,44 @@ PEER = "peer_account_number"
 _PAIRS = f"{CLINIC} long, {PEER} long, similarity double"
 _PANEL_SIZE = 256
 _HYPERPLANES = 62
-_MAX_PASSES = 1024
+_WIDEST_BLOCK, _AT_ONCE = 16_384, 512
 _AS_GOOD = 1e-6
 
 
 @dataclass(frozen=True)
 class _Clinics:
-    """Some clinics, with their mixes scaled to length 1."""
+    """Some clinics' sparse mixes, scaled to length 1: for every entry its clinic's row, its item and its value."""
 
     ids: np.ndarray
-    directions: np.ndarray
+    rows: np.ndarray
+    items: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> _Clinics:
-        mixes = np.stack(rows["mix"].to_numpy())
-        return cls(rows[CLINIC].to_numpy(), mixes / np.linalg.norm(mixes, axis=1, keepdims=True))
+    def of(cls, mixes: pd.DataFrame) -> _Clinics:
+        rows = np.repeat(np.arange(len(mixes)), [len(mix) for mix in mixes["mix"]])
+        items, values = (np.concatenate([np.empty(0, np.int32), *mixes[name]]) for name in ("items", "mix"))
+        return cls(mixes[CLINIC].to_numpy(), rows, items, values / np.sqrt(np.bincount(rows, values**2))[rows])
+
+    def cosines(self, others: _Clinics) -> np.ndarray:
+        """Only the items that both sides have are made dense, a stretch at a time."""
+        similarity, common = np.zeros((len(self.ids), len(others.ids))), np.intersect1d(self.items, others.items)
+        for first in range(0, len(common), _AT_ONCE):
+            stretch = common[first : first + _AT_ONCE]
+            similarity += self._dense(stretch) @ others._dense(stretch).T
+        return similarity.round(12)
+
+    def _dense(self, items: np.ndarray) -> np.ndarray:
+        dense, is_wanted = np.zeros((len(self.ids), len(items))), np.isin(self.items, items)
+        dense[self.rows[is_wanted], np.searchsorted(items, self.items[is_wanted])] = self.values[is_wanted]
+        return dense
 
     def nearest_among(self, others: _Clinics, count: int) -> pd.DataFrame:
-        similarity = self.directions @ others.directions.T
+        similarity = self.cosines(others)
         similarity[self.ids[:, None] == others.ids] = -1
         count = min(count, len(others.ids))
         best = np.argpartition(similarity, -count, axis=1)[:, -count:]
-        found = np.take_along_axis(similarity, best, axis=1).ravel().round(12)
+        found = np.take_along_axis(similarity, best, axis=1).ravel()
         pairs = pd.DataFrame({CLINIC: self.ids.repeat(count), PEER: others.ids[best].ravel(), "similarity": found})
         return pairs[found >= 0]
 
@@ -65,25 +82,23 @@ def lookalike_clinics(mixes: DataFrame, peers: int = 5, recall: float = 0.97, bl
     """
     if block_size < 2 * (peers + 1):
         raise ValueError(f"Blocks of {block_size} clinics are too small to find {peers} peers")
-    mixes = materialize(mixes.selectExpr(CLINIC, "mix"))
+    if not 0 <= recall <= 1:
+        raise ValueError(f"recall must be from 0 to 1, not {recall}")
+    mixes = materialize(mixes.selectExpr(CLINIC, "items", "mix"))
     clinics = mixes.count()
-    if clinics <= block_size:
-        return _best(_search_blocks(derive(mixes, number="0", block="0"), peers), peers)
-
     panel = _Clinics.of(derive(mixes, lot=f"xxhash64({CLINIC})").orderBy("lot").limit(_PANEL_SIZE).toPandas())
     bar = {row[CLINIC]: row.similarity for row in _true_last_peers(mixes, panel, peers).collect()}
 
     earlier: list[DataFrame] = []
-    passes = range(2 + 2 * math.ceil(math.log2(clinics / block_size)))
-    while passes.start < _MAX_PASSES:
+    passes = range(0)
+    while True:
+        passes = range(passes.stop, passes.stop + 1 + 2 * math.ceil(math.log2(max(clinics / block_size, 1))))
         found = _search_blocks(mixes.join(_assign_blocks(mixes, clinics, panel, passes, block_size), CLINIC), peers)
         best = materialize(_best(union_all([found, *earlier]), peers))
         checked = best.where(one_of(CLINIC, bar)).collect()
-        good = sum(row.similarity >= bar[row[CLINIC]] - _AS_GOOD for row in checked)
-        if good >= recall * len(checked):
+        if sum(row.similarity >= bar[row[CLINIC]] - _AS_GOOD for row in checked) >= recall * len(checked):
             return best
-        earlier, passes = [best], range(passes.stop, 2 * passes.stop)
-    raise RuntimeError(f"{passes.start} passes did not reach a recall of {recall}; use larger blocks")
+        earlier, block_size = [best], max(block_size, min(2 * block_size, _WIDEST_BLOCK))
 
 
 def _best(pairs: DataFrame, peers: int) -> DataFrame:
@@ -94,8 +109,9 @@ def _best(pairs: DataFrame, peers: int) -> DataFrame:
 
 def _search_blocks(blocked: DataFrame, peers: int) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        block = _Clinics.of(rows.sort_values(CLINIC))
-        return block.nearest_among(block, peers)
+        rows = rows.sort_values(CLINIC)
+        block, parts = _Clinics.of(rows), (rows[first : first + _AT_ONCE] for first in range(0, len(rows), _AT_ONCE))
+        return pd.concat(_Clinics.of(part).nearest_among(block, peers) for part in parts)
 
     return blocked.groupBy("number", "block").applyInPandas(search, _PAIRS)
 
@@ -115,9 +131,11 @@ def _assign_blocks(mixes: DataFrame, clinics: int, panel: _Clinics, passes: rang
     """For each clinic and pass ``number``, its ``block``: one of equal stretches of the pass's order."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        panel_cosines = panel.cosines(panel)
         for batch in map(_Clinics.of, batches):
+            cosines = batch.cosines(panel)
             for number in passes:
-                codes = _hyperplane_codes(batch.directions, panel, number)
+                codes = _hyperplane_codes(cosines, panel_cosines, number)
                 yield pd.DataFrame({CLINIC: batch.ids, "number": number, "code": codes})
 
     coded = mixes.mapInPandas(encode, f"{CLINIC} long, number int, code long")
@@ -125,13 +143,17 @@ def _assign_blocks(mixes: DataFrame, clinics: int, panel: _Clinics, passes: rang
     windows = windows_for_size(mixes.sparkSession, clinics * len(passes), largest_group=clinics)
     placed = windows.row_number(coded, "place", ["number"], order)
     return placed.selectExpr(
-        CLINIC, "number", f"(place - 1) * {math.ceil(clinics / block_size)} div {clinics} AS block"
+        CLINIC, "number", f"(place - 1) * {math.ceil(clinics / block_size)} div {max(clinics, 1)} AS block"
     )
 
 
-def _hyperplane_codes(directions: np.ndarray, panel: _Clinics, seed: int) -> np.ndarray:
-    """One bit per hyperplane. Each halves the panel across a direction in which baskets really vary."""
-    spread = panel.directions - panel.directions.mean(axis=0)
-    normals = spread.T @ np.random.default_rng(seed).standard_normal((len(spread), _HYPERPLANES))
-    sides = directions @ normals > np.median(panel.directions @ normals, axis=0)
+def _hyperplane_codes(cosines: np.ndarray, panel_cosines: np.ndarray, seed: int) -> np.ndarray:
+    """One bit per hyperplane, from cosines with the panel.
+
+    A normal is a random contrast between the panel's baskets, and so a direction in which baskets really
+    vary. Each hyperplane halves the panel.
+    """
+    contrasts = np.random.default_rng(seed).standard_normal((len(panel_cosines), _HYPERPLANES))
+    contrasts -= contrasts.mean(axis=0)
+    sides = (cosines @ contrasts - np.median(panel_cosines @ contrasts, axis=0)).round(9) > 0
     return sides @ (1 << np.arange(_HYPERPLANES))

@@ -1,65 +1,77 @@
 """Items that a clinic has never bought but likely would.
 
-Whether a clinic buys an item is predicted from which other items it buys, by ridge regression.
-All items are solved at once from their co-occurrence counts (Steck, 2019), so the model is the
-size of the catalogue squared, whatever the number of clinics.
+A few marker items, those that split the clinics most evenly, tell what kind of buyer a clinic is. For every
+item, naive Bayes learns its odds of being bought from its popularity and from those markers. Clinics with the
+same markers share one ranking of the catalogue, and each reads only as far down it as it owns items. So the
+model is a table that grows linearly with the catalogue, and the work grows linearly with the purchases.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.columns import CLINIC, MONTH, SALES, SERIES
-from peerlift.functions.frames import aggregate
-from peerlift.functions.literals import literal
+from peerlift.columns import CATEGORY, CLINIC, ITEM, MONTH, SALES, SERIES, SPECIES
+from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.literals import literal, literals
 from peerlift.functions.months import add_months
-from peerlift.learning.features import Catalogue
 from peerlift.operators.series import latest_month
-from peerlift.sources.scratch import materialize
+from peerlift.operators.windows import over, windows_for_size
+from peerlift.sources.scratch import materialize, stored_lookup
 
+_MARKERS = 8
+# Markers go together, so each counts for part of an independent one.
+_MARKER_WEIGHT = 0.5
+# An item's buyers are taken to include this many ordinary clinics, which steadies rare items.
+_PRIOR_CLINICS = 10
 
-def recommend_new_items(spine: DataFrame, count: int = 3, hold_out: int = 6, ridge: float = 50.0) -> DataFrame:
+
+def recommend_new_items(spine: DataFrame, count: int = 3, hold_out: int = 6) -> DataFrame:
     """Each buying clinic's ``count`` best untried items as of the cut-off, ``hold_out`` months back.
 
-    ``adopted`` says whether the clinic went on to buy the item, and has no part in the scores.
+    ``score`` is the log odds that such a clinic buys the item. ``adopted`` says whether this one went on
+    to, and has no part in the scores.
     """
     cutoff = literal(add_months(latest_month(spine), -hold_out))
     purchases = materialize(aggregate(spine.where(f"{SALES.source} > 0"), SERIES, known=f"min({MONTH}) <= {cutoff}"))
-    catalogue = Catalogue.of(purchases.where("known"))
-    clinics = catalogue.vectors(purchases, {"owned": "known", "later": "NOT known"}, is_customer="bool_or(known)")
-    clinics = clinics.where("is_customer")
-    weights, intercepts = _fit(clinics, len(catalogue.items), ridge)
+    owned = purchases.where("known")
+    n_clinics = owned.select(CLINIC).distinct().count()
+    buyers = aggregate(owned, ITEM, buyers="count(*)")
+    markers = buyers.orderBy(F.abs(2 * F.col("buyers") - n_clinics), *ITEM).take(_MARKERS)
 
-    @F.pandas_udf("array<double>")
-    def score(owned: pd.Series) -> pd.Series:
-        return pd.Series(list((np.stack(owned.to_numpy()) @ weights + intercepts).round(12)))
+    bits = [
+        f"IF({CATEGORY} = {literal(marker[CATEGORY])} AND {SPECIES} = {literal(marker[SPECIES])}, {1 << at}, 0)"
+        for at, marker in enumerate(markers)
+    ]
+    clinics = materialize(aggregate(owned, [CLINIC], kind=f"bit_or({' + '.join(['0', *bits])})", n_owned="count(*)"))
+    rankings = _rankings(owned.join(clinics, CLINIC), clinics, [marker.buyers for marker in markers], n_clinics)
 
-    options = f"""transform({catalogue.sql}, (item, i) ->
-        named_struct('cost', -scores[i], 'item', item, 'is_new', owned[i] = 0, 'adopted', later[i] = 1))"""
-    best = f"slice(sort_array(filter({options}, option -> option.is_new)), 1, {count})"
-    return (
-        clinics.withColumn("scores", score("owned"))
-        .selectExpr(CLINIC, f"posexplode({best}) AS (place, option)")
-        .selectExpr(CLINIC, "place + 1 AS item_rank", "option.item.*", "-option.cost AS score", "option.adopted")
-    )
+    options = clinics.selectExpr(CLINIC, "kind", f"explode(sequence(1, n_owned + {count})) AS place")
+    untried = options.join(rankings, ["kind", "place"]).join(purchases, SERIES, "left").where("known IS NOT TRUE")
+    ranked = derive(untried, item_rank=f"row_number() {over([CLINIC], ['place'])}").where(f"item_rank <= {count}")
+    return ranked.selectExpr(CLINIC, "item_rank", *ITEM, "score", "known IS NOT NULL AS adopted")
 
 
-def _fit(clinics: DataFrame, items: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
-    """Item-to-item weights, with none from an item to itself, and intercepts."""
-    if not items:
-        return np.zeros((0, 0)), np.zeros(0)
-    # A last place that every clinic owns gives the item totals and the number of clinics.
-    padded = clinics.selectExpr("array_append(owned, 1D) AS owned")
-    owners = padded.selectExpr("owned", "posexplode(owned)").where("col = 1")
-    rows = owners.groupBy("pos").agg(Summarizer.sum(array_to_vector("owned")).alias("together")).collect()
-    counts = np.rint([row.together.toArray() for row in sorted(rows, key=lambda row: row.pos)])
+def _rankings(owned: DataFrame, clinics: DataFrame, marker_buyers: list[int], n_clinics: int) -> DataFrame:
+    """Every item's ``score`` and ``place`` for each ``kind`` of clinic that occurs."""
 
-    total, means = counts[-1, -1], counts[-1, :-1] / counts[-1, -1]
-    precision = np.linalg.inv(counts[:-1, :-1] - total * np.outer(means, means) + ridge * np.eye(items))
-    weights = np.eye(items) - precision / np.diag(precision)
-    return weights, means - means @ weights
+    def evidence(at: int, total: int) -> str:
+        """A marker says nothing of itself, nor of an item with the very same buyers."""
+        usual = f"{_PRIOR_CLINICS * (total + 1) / (n_clinics + 2)}D"
+        among_buyers = f"(both_{at} + {usual}) / (buyers + {_PRIOR_CLINICS})"
+        among_others = f"({total} - both_{at} + {usual}) / ({n_clinics} - buyers + {_PRIOR_CLINICS})"
+        return f"""CASE WHEN both_{at} = buyers AND buyers = {total} THEN 0D
+                        WHEN getbit(kind, {at}) = 1 THEN ln(({among_buyers}) / ({among_others}))
+                        ELSE ln((1 - {among_buyers}) / (1 - {among_others})) END"""
+
+    together = {f"both_{at}": f"sum(getbit(kind, {at}))" for at in range(len(marker_buyers))}
+    items = materialize(aggregate(owned, ITEM, together, buyers="count(*)"))
+    kinds = [row.kind for row in clinics.select("kind").distinct().collect()]
+    markers_say = " + ".join(["0", *(evidence(at, total) for at, total in enumerate(marker_buyers))])
+    popularity = f"ln(buyers / ({n_clinics} - buyers + 1))"
+    scored = items.selectExpr("*", f"explode(CAST(array({literals(kinds)}) AS array<int>)) AS kind").selectExpr(
+        "kind", *ITEM, f"round({popularity} + {_MARKER_WEIGHT}D * ({markers_say}), 12) AS score"
+    )
+    n_items = items.count()
+    windows = windows_for_size(owned.sparkSession, n_items * len(kinds), largest_group=n_items)
+    return stored_lookup(windows.row_number(scored, "place", ["kind"], ["-score", *ITEM]))

@@ -3,35 +3,55 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlift.columns import CLINIC
-from peerlift.functions.frames import aggregate
+from peerlift.functions.frames import aggregate, summarize
 from peerlift.session import side_jobs
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import materialize, stored_lookup
 
 # K-means settles near where it starts and may leave a kind empty, so the best of several starts is kept.
 _STARTS = ("k-means||", "k-means||", "random", "random")
 
 
 def mix_clusters(mixes: DataFrame, kinds: int = 5, seed: int = 1) -> DataFrame:
-    """Each clinic's kind, and the squared distance from its mix to the mean mix of that kind."""
-    mixes = materialize(mixes).withColumn("features", array_to_vector("mix"))
-    model = _fit(mixes, kinds, seed)
-    assigned = model.transform(mixes) if model else mixes.withColumn("mix_cluster", F.lit(0))
-    centres = assigned.groupBy("mix_cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    distance = "aggregate(zip_with(mix, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, d) -> total + d)"
-    return assigned.join(F.broadcast(centres), "mix_cluster").selectExpr(
-        CLINIC, "basket_sales", "mix_cluster", f"{distance} AS distance"
+    """Each clinic's kind, and the squared distance from its mix to the mean mix of that kind.
+
+    Baskets stay sparse throughout, so the work follows what clinics buy and not the size of the catalogue.
+    """
+    mixes = materialize(mixes)
+    n_items = summarize(mixes, n="coalesce(max(array_max(items)) + 1, 0)").n
+    model = _fit(mixes, n_items, kinds, seed)
+    points = _with_sparse_vector(mixes, n_items)
+    assigned = model.transform(points) if model else points.withColumn("mix_cluster", F.lit(0))
+    assigned = materialize(assigned.drop("features"))
+
+    shares = assigned.selectExpr("*", "inline(arrays_zip(items, mix)) AS (item_no, share)")
+    totals = aggregate(shares, ["mix_cluster", "item_no"], total="sum(share)")
+    members = F.broadcast(aggregate(assigned, ["mix_cluster"], members="count(*)"))
+    means = totals.join(members, "mix_cluster").selectExpr("mix_cluster", "item_no", "total / members AS mean")
+    centres = stored_lookup(means)
+    lengths = F.broadcast(aggregate(centres, ["mix_cluster"], centre_length="sum(mean * mean)"))
+    return aggregate(
+        shares.join(centres, ["mix_cluster", "item_no"]).join(lengths, "mix_cluster"),
+        [CLINIC, "basket_sales", "mix_cluster"],
+        distance="greatest(max(centre_length) + sum(share * (share - 2 * mean)), 0D)",
     )
 
 
-def _fit(mixes: DataFrame, kinds: int, seed: int) -> KMeansModel | None:
+def _with_sparse_vector(mixes: DataFrame, n_items: int) -> DataFrame:
+    """Spark has no function that makes a sparse vector, but its JSON reader makes one without leaving the JVM."""
+    stored_form = f"struct(struct(0 AS type, {n_items} AS size, items AS indices, mix AS values) AS vector)"
+    parsed = F.from_json(F.expr(f"to_json({stored_form})"), StructType().add("vector", VectorUDT()))
+    return mixes.select("*", parsed["vector"].alias("features", metadata={"ml_attr": {"num_attrs": n_items}}))
+
+
+def _fit(mixes: DataFrame, n_items: int, kinds: int, seed: int) -> KMeansModel | None:
     """Fit on distinct mixes weighted by their clinics, so that one common mix cannot take several centres."""
-    points = materialize(aggregate(mixes, ["mix"], clinics="count(*)")).withColumn("features", array_to_vector("mix"))
+    points = materialize(_with_sparse_vector(aggregate(mixes, ["items", "mix"], clinics="count(*)"), n_items))
     k = min(kinds, points.count())
     if k < 2:
         return None

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from peerlift.columns import ITEM, SERIES
 from peerlift.functions.frames import aggregate, derive
-from peerlift.functions.months import add_months, in_months
+from peerlift.functions.months import add_months, months_apart
 from peerlift.functions.numbers import NO_MONEY, ratio
-from peerlift.learning.features import recent_sales
-from peerlift.operators import series
+from peerlift.learning.features import series_history
+from peerlift.operators.series import listed_months
 from peerlift.sources.scratch import materialize, stored_lookup
 
 _YEAR = 12
-_TRAINING_MONTHS = 6
 _WEIGHTS = [0.85**age for age in range(_YEAR)]
 
 # Outcomes are counted in hundredths up to this many typical orders, which bounds the median's memory.
@@ -27,46 +26,48 @@ _LARGEST_OUTCOME = 5
 
 
 def _with_pattern(rows: DataFrame) -> DataFrame:
-    """Add the ``typical`` order and the buying ``pattern`` from the year before the month ``back``."""
+    """Add the ``typical`` order and the buying ``pattern`` from what the history has of the year before ``back``."""
 
     def weighted(term: str) -> str:
-        return " + ".join(
-            f"{weight}D * {term.format(month=f'back + {age + 1}')}" for age, weight in enumerate(_WEIGHTS)
-        )
+        terms = (term.format(month=f"back + {age + 1}") for age in range(_YEAR))
+        return " + ".join(f"{weight}D * coalesce({term}, 0)" for weight, term in zip(_WEIGHTS, terms, strict=True))
 
-    season = ratio(f"item_recent[back + {_YEAR}] * {sum(_WEIGHTS)}D", weighted("item_recent[{month}]"))
+    season = ratio(f"get(item_recent, back + {_YEAR}) * {sum(_WEIGHTS)}D", weighted("get(item_recent, {month})"))
     half_year = "slice(recent, back + 2, 6)"
     is_steady = f"array_max({half_year}) < 2 * array_min({half_year})"
     return derive(
         rows,
-        purchases=weighted("signum(recent[{month}])"),
+        purchases=weighted("signum(get(recent, {month}))"),
+        chances=weighted("int({month} < size(recent))"),
         season=f"greatest(least(coalesce({season}, 1D), 2D), 0.5D)",
-        typical=f"coalesce({ratio(weighted('recent[{month}]'), 'purchases')}, 0D) * season",
-        pattern=f"4 * int(10 * purchases / {sum(_WEIGHTS)}D) + 2 * int(recent[back + 1] > 0) + int({is_steady})",
+        typical=f"coalesce({ratio(weighted('get(recent, {month})'), 'purchases')}, 0D) * season",
+        pattern=f"4 * int(10 * try_divide(purchases, chances)) + 2 * int(get(recent, back + 1) > 0) + int({is_steady})",
     )
 
 
 def next_month_sales(spine: DataFrame, hold_out: int = 1) -> DataFrame:
     """Predict the month after a cut-off, ``hold_out`` months back, beside its actual and prior-year sales.
 
-    With ``hold_out=0`` that is the coming month, which has no actual sales yet.
+    It learns from every earlier month but the first, which has nothing to be predicted from. With
+    ``hold_out=0`` it predicts the coming month, which has no actual sales yet.
     """
-    target = add_months(series.latest_month(spine), 1 - hold_out)
-    periods = {"actual": (0, 0), "prior_year": (-_YEAR, -_YEAR), "history": (-_YEAR, -1)}
-    profile = series.fold_series(
-        spine,
-        recent_sales(target, 1 + _TRAINING_MONTHS + _YEAR),
-        *(series.period_sums(name, in_months(target, *span)) for name, span in periods.items()),
+    months = listed_months(spine)
+    target = add_months(months[-1], 1 - hold_out)
+    oldest = max(months_apart(months[0], target), 0)
+    history = materialize(
+        series_history(spine, months[0], target).selectExpr(
+            *SERIES,
+            "exact[0] AS actual_sales",
+            f"coalesce(get(exact, {_YEAR}), {NO_MONEY}) AS prior_year_sales",
+            "recent",
+            f"array_contains(slice(listed, 2, {_YEAR}), true) AS in_history",
+        )
     )
-    known = [f"coalesce({name}, {NO_MONEY}) AS {name}" for name in ("actual_sales", "prior_year_sales")]
-    profile = materialize(profile.selectExpr(*SERIES, *known, "recent", "in_history"))
+    item_months = ", ".join(f"sum(recent[{back}])" for back in range(oldest + 1))
+    rows = history.join(stored_lookup(aggregate(history, ITEM, item_recent=f"array({item_months})")), ITEM, "left")
 
-    item_months = ", ".join(f"sum(recent[{back}])" for back in range(1 + _TRAINING_MONTHS + _YEAR))
-    rows = profile.join(stored_lookup(aggregate(profile, ITEM, item_recent=f"array({item_months})")), ITEM, "left")
-
-    training = _with_pattern(
-        rows.where("array_max(recent) > 0").selectExpr("*", f"explode(sequence(1, {_TRAINING_MONTHS})) AS back")
-    )
+    earlier = derive(rows.where("array_max(recent) > 0"), back=f"explode(sequence(0, {oldest}))")
+    training = _with_pattern(earlier.where(f"back > 0 AND back < {oldest}"))
     outcome = f"rint(100 * least({ratio('recent[back]', 'typical')}, {_LARGEST_OUTCOME})) / 100"
     outcomes = aggregate(derive(training, outcome=outcome), ["pattern", "outcome"], weight="sum(ceil(typical))")
     # There are 44 patterns at most.

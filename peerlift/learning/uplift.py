@@ -5,21 +5,25 @@ against the last, relative to the clinic's size, so that the largest account doe
 rest; small clinics, whose quarters are erratic, weigh less. One ridge regression explains it by size,
 momentum, season and other contacts, and by the two actions and their interactions with size and
 momentum. Reps choose whom to train, so the estimates are causal only as far as those controls
-capture the choice.
+capture the choice. Standard errors come from a jackknife over whole clinics, since one clinic's
+quarters overlap.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import product
+
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from peerlift.columns import ACTION_COUNTS, CLINIC, MONTH, TERRITORY
-from peerlift.functions.frames import derive, summarize
+from peerlift.functions.frames import aggregate, derive, summarize
 from peerlift.functions.literals import literal
 from peerlift.functions.numbers import highest_first
 from peerlift.insights.history import action_months, clinic_sales_by_month, sales_in
-from peerlift.learning.features import with_vector
+from peerlift.operators.allocation import sample_wait_days
+from peerlift.operators.scoring import action_recency, contact_policy
 from peerlift.operators.windows import windows_for_size
 from peerlift.settings import Settings
 from peerlift.sources.scratch import materialize
@@ -36,6 +40,8 @@ _SMALLEST_SIZE, _MIDDLING_SIZE = 100, 3000
 # A quarter that changes by more than this many times the clinic's size counts as that much.
 _LARGEST_CHANGE = 3
 
+_FOLDS, _CLEAR_ERRORS = 32, 2
+
 
 def _with_standing(clinic_months: DataFrame) -> DataFrame:
     """Add the clinic's size and momentum from the two quarters before the month."""
@@ -49,8 +55,23 @@ def _with_standing(clinic_months: DataFrame) -> DataFrame:
     )
 
 
-def _fit(observations: DataFrame) -> dict[str, np.ndarray]:
-    """For each action, its effect per unit of each modifier."""
+@dataclass(frozen=True)
+class _Effect:
+    """An action's effect per unit of each modifier, and the covariance of that estimate."""
+
+    weights: np.ndarray
+    covariance: np.ndarray
+
+    @property
+    def sql(self) -> str:
+        """The effect at a clinic, and its standard error."""
+        mean = " + ".join(f"{weight:.12f}D * {name}" for weight, name in zip(self.weights, _MODIFIERS, strict=True))
+        pairs = zip(self.covariance.ravel(), product(_MODIFIERS, repeat=2), strict=True)
+        return f"{mean}, sqrt(abs({' + '.join(f'{spread:.15f}D * {one} * {other}' for spread, (one, other) in pairs)}))"
+
+
+def _fit(observations: DataFrame) -> dict[str, _Effect]:
+    """Sum the weighted cross products per fold of clinics, and solve once for all folds and once without each."""
     effects = [f"int(had_{action}) * {name} * {scale}D" for action in ACTIONS for name, scale in _MODIFIERS.items()]
     controls = [
         "log_size",
@@ -59,29 +80,43 @@ def _fit(observations: DataFrame) -> dict[str, np.ndarray]:
         "abs(momentum)",
         *(f"had_{kind}" for kind in ACTION_COUNTS if kind not in ACTIONS),
         *(f"month({MONTH}) = {number}" for number in range(2, 13)),
+        "1",
     ]
     change = f"(double({sales_in(range(1, 4))}) - last_quarter) / size"
-    labelled = derive(
-        observations,
-        label=f"greatest(least({change}, {_LARGEST_CHANGE}), -{_LARGEST_CHANGE})",
-        weight=f"size / (size + {_MIDDLING_SIZE})",
+    terms = [*effects, *controls, f"greatest(least({change}, {_LARGEST_CHANGE}), -{_LARGEST_CHANGE})"]
+    rows = observations.selectExpr(
+        f"pmod(xxhash64({CLINIC}), {_FOLDS}) AS fold",
+        f"size / (size + {_MIDDLING_SIZE}) AS weight",
+        f"array({', '.join(f'double({term})' for term in terms)}) AS terms",
     )
-    training = materialize(labelled.drop("sales_by_month"))
-    noise = summarize(training, rows="count(*)", spread="sqrt(sum(weight * label * label) / sum(weight))")
-    coefficients = np.zeros(len(effects))
-    if noise.spread:
-        # Spark divides its penalty by the label's spread; this one makes a coefficient of 1 plausible.
-        penalty = noise.spread**3 / noise.rows
-        ridge = LinearRegression(solver="normal", weightCol="weight", standardization=False, regParam=penalty)
-        coefficients = ridge.fit(with_vector(training, [*effects, *controls])).coefficients[: len(effects)]
-    return dict(zip(ACTIONS, coefficients.reshape(len(ACTIONS), -1) * list(_MODIFIERS.values()), strict=True))
+    sums = ", ".join(f"sum(weight * col * terms[{at}])" for at in range(len(terms)))
+    moments = np.zeros((_FOLDS, len(terms), len(terms)))
+    products = materialize(rows).selectExpr("*", "posexplode(terms)")
+    for fold, at, row in aggregate(products, ["fold", "pos"], row=f"array({sums})").collect():
+        moments[fold, at] = row
+
+    # With the outcome's variance as the penalty, a coefficient of 1 is plausible.
+    total = moments.sum(axis=0)
+    penalty = (total[-1, -1] / total[-2, -2] if total[-1, -1] else 1.0) * np.eye(len(terms) - 1)
+
+    def solve(used: np.ndarray) -> np.ndarray:
+        coefficients = np.linalg.solve(used[:-1, :-1] + penalty, used[:-1, -1])
+        return coefficients[: len(effects)].reshape(len(ACTIONS), -1) * list(_MODIFIERS.values())
+
+    estimate, without_one = solve(total), np.array([solve(total - fold) for fold in moments])
+    return {
+        action: _Effect(estimate[at], (_FOLDS - 1) * np.cov(without_one[:, at].T, bias=True))
+        for at, action in enumerate(ACTIONS)
+    }
 
 
 def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, settings: Settings) -> DataFrame:
     """One row per clinic in a territory and action: the extra sales expected over the next quarter.
 
-    ``is_selected`` spends the territory's sample cap, and the education rate of its clinics, on the
-    largest effects, and never on an effect that is not positive.
+    ``actions`` is the reps' record with each clinic's ``tier_group``. ``uplift_se_pct`` is the standard error
+    of ``uplift_pct``. Clinics that are due the action, and whose effect is more than two standard errors
+    above 0, rank first. ``is_selected`` spends the territory's sample cap, and the education rate of its clinics,
+    on the best of those.
     """
     span = summarize(
         spine,
@@ -94,21 +129,26 @@ def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, set
     months = months.where(f"{MONTH} >= {literal(span.first)} AND {MONTH} <= {literal(span.last)}")
     effects = _fit(_with_standing(months).join(action_months(activity), [CLINIC, MONTH], "left").fillna(False))
 
-    def effect(action: str) -> str:
-        terms = (f"{weight:.12f}D * {modifier}" for weight, modifier in zip(effects[action], _MODIFIERS, strict=True))
-        return f"'{action}', {' + '.join(terms)}"
-
     today = _with_standing(derive(clinics, {MONTH: f"date({literal(span.coming)})"}))
-    options = today.join(actions.where(f"{TERRITORY} IS NOT NULL"), CLINIC).selectExpr(
-        CLINIC,
-        TERRITORY,
-        "last_quarter",
-        "size",
-        f"stack(2, {', '.join(map(effect, ACTIONS))}) AS (action_kind, uplift)",
+    assigned = contact_policy(action_recency(actions.where(f"{TERRITORY} IS NOT NULL"), settings), settings)
+    per_action = ", ".join(f"'{action}', {effect.sql}" for action, effect in effects.items())
+    options = derive(
+        today.join(assigned, CLINIC).selectExpr(
+            CLINIC,
+            TERRITORY,
+            "last_quarter",
+            "size",
+            f"days_since_sample >= {sample_wait_days(settings)} AS is_due_sample",
+            f"stack({len(ACTIONS)}, {per_action}) AS (action_kind, uplift, error)",
+        ),
+        uplift_sales="uplift * size",
+        is_eligible="action_kind <> 'sample' OR is_due_sample",
     )
     windows, group = windows_for_size(spine.sparkSession, clinics.count()), [TERRITORY, "action_kind"]
-    options = windows.totals(derive(options, uplift_sales="uplift * size"), group, {"clinics": "count(*)"})
-    options = windows.row_number(options, "uplift_rank", group, [highest_first("uplift_sales"), CLINIC])
+    options = windows.totals(options, group, {"clinics": "count(*)"})
+    is_candidate = f"is_eligible AND uplift > {_CLEAR_ERRORS} * error"
+    order = [f"NOT ({is_candidate})", highest_first("uplift_sales"), CLINIC]
+    options = windows.row_number(options, "uplift_rank", group, order)
     quota = f"IF(action_kind = 'sample', {settings.sample_cap}, ceil(clinics * {settings.education_rate}BD))"
     return options.selectExpr(
         CLINIC,
@@ -116,7 +156,9 @@ def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, set
         "action_kind",
         "last_quarter AS last_quarter_sales",
         "100 * uplift AS uplift_pct",
+        "100 * error AS uplift_se_pct",
         "uplift_sales",
+        "is_eligible",
         "uplift_rank",
-        f"uplift_sales > 0 AND uplift_rank <= {quota} AS is_selected",
+        f"{is_candidate} AND uplift_rank <= {quota} AS is_selected",
     )

@@ -12,7 +12,7 @@ from peerlift.functions.literals import literal
 from peerlift.learning import lapse_risk, lookalikes, new_items, queries, sales_forecast
 from peerlift.session import TASK_ROWS
 from peerlift.sources.tables import Sources
-from tests.builders import ago, column, frame, money, sale, write_tables
+from tests.builders import ago, column, frame, money, sale, table, write_tables
 from tests.support import PlainSql, assert_same_rows, configured, data_dir
 
 MODELS = [
@@ -62,7 +62,7 @@ def test_lookalikes_are_exact_within_one_block(spark, awkward, awkward_sql):
 def test_lookalikes_over_many_blocks_with_a_third_of_baskets_alike(spark):
     vectors = np.random.default_rng(3).dirichlet(np.full(20, 0.3), 1500)
     vectors[:500] = vectors[0]
-    mixes = frame(spark, mix=vectors.tolist(), **{CLINIC: list(range(1500))})
+    mixes = frame(spark, mix=vectors.tolist(), items=[list(range(20))], **{CLINIC: list(range(1500))})
     found = lookalikes.lookalike_clinics(mixes, block_size=64)
     assert lookalike_recall(found.toPandas(), pd.DataFrame(vectors)) >= 0.95
     with configured(spark, {TASK_ROWS: "1000"}):
@@ -138,21 +138,74 @@ def test_scoring_today_equals_the_backtest_of_a_later_day(spine, model, months,
     assert_same_rows(today.drop(outcome), model(spine).drop(outcome))
 
 
-def test_uplift_recovers_a_planted_effect_although_reps_favour_large_clinics(spark, tmp_path):
-    rng, sales, activity = np.random.default_rng(4), [], []
+def test_basket_models_take_thousands_of_items(spark, tmp_path):
+    rows = [sale(clinic, 8, 100, f"staple {clinic % 5}") for clinic in range(100)]
+    rows += [sale(item % 100, 8, 1, f"rarity {item}") for item in range(5000)]
+    folder = write_tables(tmp_path, sales_spine=[*rows, sale(0, 0, 0)])
+
+    assert lookalike_recall(queries.lookalike_clinics(spark, folder).toPandas(), true_mixes(PlainSql(folder))) == 1
+    kinds = column(queries.mix_clusters(spark, folder), "mix_cluster", CLINIC)
+    assert sorted(kinds[:5]) == [0, 1, 2, 3, 4] and kinds == kinds[:5] * 20
+    advice = {(row[CLINIC], row[ITEM[0]]) for row in queries.new_item_recommender(spark, folder).collect()}
+    assert len(advice) == 300 and not advice & {(row[CLINIC], row[ITEM[0]]) for row in rows}
+
+
+def test_lapse_risk_is_learned_from_a_twelve_month_spine(spine):
+    scored = lapse_risk.lapse_risk(spine.where(f"{MONTH} > {literal(ago(12))}")).toPandas()
+    assert scored["risk"][scored["lapsed"]].mean() > 2 * scored["risk"][~scored["lapsed"]].mean()
+    assert scored["risk"][scored["cutoff_sales"] == 0].nunique() > 10
+
+
+def test_predictors_learn_from_the_oldest_months_too(spark):
+    def history(early_status, early_sales):
+        steady = [sale(clinic, age, 10) for clinic in range(3) for age in range(40)]
+        early = [sale(clinic, 39, 900) for clinic in range(10, 40)]
+        later = [sale(clinic, age, early_sales, status=early_status) for clinic in range(10, 40) for age in (38, 33)]
+        return table(spark, "sales_spine", steady + early + later)
+
+    all_alike = column(lapse_risk.lapse_risk(history("Active", 900)), "risk")
+    assert all_alike == [pytest.approx(1 / (3 * 28 + 30 * 3 + 2))] * 3
+    assert all_alike != column(lapse_risk.lapse_risk(history("Lost", 0)), "risk")
+    assert column(sales_forecast.next_month_sales(history("Lost", 0)), "predicted_sales") == [0] * 3
+
+
+def uplift_with_planted(spark, folder, effect_at_size, noise=0.03):
+    """Reps favour large clinics for educations. Samples do nothing, and every other clinic has just had one."""
+    rng, sales, activity, effects = np.random.default_rng(4), [], [], []
     for clinic in range(400):
         size = rng.uniform(500, 5000)
         trained = rng.integers(3, 18) if rng.random() < size / 5000 else -9
         activity += [{CLINIC: clinic, MONTH: ago(int(trained)), "num_educations": money(1)}]
         activity += [{CLINIC: clinic, MONTH: ago(int(rng.integers(3, 18))), "num_samples": money(1)}]
-        lifts = [1.3 if trained - 3 <= age < trained else 1 for age in range(24)]
-        sales += [sale(clinic, age, round(size * lift * rng.normal(1, 0.03))) for age, lift in enumerate(lifts)]
-    actions = [{CLINIC: clinic, TERRITORY: "North"} for clinic in range(400)]
-    folder = write_tables(tmp_path, sales_spine=sales, field_activity=activity, action_summary=actions)
+        effects.append(effect_at_size(size))
+        lifts = [1 + effects[-1] if trained - 3 <= age < trained else 1 for age in range(24)]
+        sales += [sale(clinic, age, round(size * lift * rng.normal(1, noise))) for age, lift in enumerate(lifts)]
+    actions = [{CLINIC: c, TERRITORY: "North", "last_sample": ago(0) if c % 2 else None} for c in range(400)]
+    tables = write_tables(folder, sales_spine=sales, field_activity=activity, action_summary=actions)
+    found = queries.action_uplift_model(spark, tables).toPandas()
+    return found.assign(planted=np.array(effects)[found[CLINIC]])
+
 
-    found = queries.action_uplift_model(spark, folder).toPandas().groupby("action_kind")
+def test_uplift_recovers_a_planted_effect_although_reps_favour_large_clinics(spark, tmp_path):
+    rows = uplift_with_planted(spark, tmp_path, lambda size: 0.3)
+    found = rows.groupby("action_kind")
     assert found["uplift_pct"].mean().to_dict() == pytest.approx({"education": 30, "sample": 0}, abs=3)
     assert found["is_selected"].sum()["education"] == 68 and found["is_selected"].sum()["sample"] <= 14
+    assert rows["uplift_se_pct"].between(0.1, 3).all()
+    assert (rows["is_eligible"] == ((rows["action_kind"] == "education") | (rows[CLINIC] % 2 == 0))).all()
+    assert rows["is_eligible"][rows["is_selected"]].all()
+
+
+def test_uplift_ranks_clinics_whose_effects_differ(spark, tmp_path):
+    rows = uplift_with_planted(spark, tmp_path, lambda size: 0.4 * np.log(3500 / size)).query(
+        "action_kind == 'education'"
+    )
+    assert rows["uplift_pct"].rank().corr(rows["planted"].rank()) > 0.9
+    assert rows["is_selected"].sum() == 68 and rows["planted"][rows["is_selected"]].min() > 0.1
+
+
+def test_uplift_selects_almost_nothing_where_actions_do_nothing(spark, tmp_path):
+    assert uplift_with_planted(spark, tmp_path, lambda size: 0, noise=0.2)["is_selected"].sum() <= 4
 
 
 @pytest.mark.parametrize("model", MODELS)
