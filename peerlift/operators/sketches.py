@@ -6,20 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from peerlift.columns import CLINIC, ITEM, MONTH, SALES
+from peerlift.columns import CLINIC, ITEM, MONTH, SALES, SERIES
 from peerlift.functions.frames import aggregate, derive, join_null_safe
 from peerlift.functions.literals import literals
 from peerlift.functions.months import month_index
 from peerlift.functions.numbers import NO_MONEY, comparable
 from peerlift.operators.scoring import SCORE_GROUP, STANDINGS, base_score
-from peerlift.operators.windows import Percentiles, Windows, over
-from peerlift.sources.scratch import stored_lookup
+from peerlift.operators.windows import Percentiles, over
+from peerlift.session import broadcast_if_small
+from peerlift.sources.scratch import materialize, stored_lookup
 
 # Rank errors of a hundredth and a tenth of a percent.
 _THRESHOLD_ACCURACY, _STANDING_ACCURACY = 10_000, 1_000
 
-# Standings are read off 16 x 16 quantiles, which adds under 0.4 points to the sketch's error.
-_STRIDE = 16
+# Standings are found by bisection among 127 quantiles, which adds under 0.4 points to the sketch's error.
+_GRID_BITS = 7
 
 # 2^14 registers: a standard error of 0.8%.
 _HLL_LG_K = 14
@@ -34,26 +35,30 @@ def approx_percentiles(df: DataFrame, group: Sequence[str], wanted: Percentiles)
     return join_null_safe(df, stored_lookup(aggregate(df, group, estimates)), group)
 
 
-def approx_percentile_score(features: DataFrame, windows: Windows) -> DataFrame:
-    """``percentile_score`` to within half a point, without ordering the series.
+def approx_percentile_score(features: DataFrame) -> DataFrame:
+    """``percentile_score`` to within half a point, without ordering or shuffling the series.
 
-    A standing is the share of the group's evenly spaced quantiles at or below the value, which
-    also holds for heavy ties. The search looks at every sixteenth quantile, then at one stretch.
+    Each group is reduced to a grid of evenly spaced quantiles per feature. A standing follows from how many of
+    them are at or below the value, which also holds for heavy ties. Newness has two values, and is exact.
     """
-    steps = _STRIDE**2
-    levels = ", ".join(f"{step / steps}D" for step in range(1, steps + 1))
-    features = derive(features, {f"{name}_value": comparable(feature) for name, feature in STANDINGS.items()})
+    sketched = [name for name in STANDINGS if name != "pct_new"]
+    values = [f"{comparable(STANDINGS[name])} AS {name}_value" for name in sketched]
+    rows = materialize(features.selectExpr(*SERIES, *SCORE_GROUP, *values, "pct_new_prod > 0 AS is_new"))
+
+    steps = 2**_GRID_BITS
+    levels = ", ".join(f"{step / steps}D" for step in range(1, steps))
     grids = {
-        f"{name}_grid": f"percentile_approx({name}_value, array({levels}), {_STANDING_ACCURACY})" for name in STANDINGS
+        f"{name}_grid": f"percentile_approx({name}_value, array({levels}), {_STANDING_ACCURACY})" for name in sketched
     }
-
-    def passed(name: str, position: str) -> str:
-        return f"size(filter(sequence(1, {_STRIDE}), i -> try_element_at({name}_grid, {position}) <= {name}_value))"
-
-    scored = windows.totals(features, SCORE_GROUP, grids)
-    scored = derive(scored, {name: f"{_STRIDE} * {passed(name, f'{_STRIDE} * i')}" for name in STANDINGS})
-    scored = derive(scored, {name: f"({name} + {passed(name, f'{name} + i')}) / {steps}" for name in STANDINGS})
-    return base_score(scored.drop(*grids, *(f"{name}_value" for name in STANDINGS)))
+    groups = materialize(aggregate(rows, SCORE_GROUP, grids, not_new="avg(int(NOT is_new))"))
+    scored = join_null_safe(rows, broadcast_if_small(groups, groups.count() * steps), SCORE_GROUP)
+
+    scored = derive(scored, dict.fromkeys(sketched, "0"))
+    for stride in (2**bit for bit in reversed(range(_GRID_BITS))):
+        is_passed = {name: f"{name}_grid[{name} + {stride - 1}] <= {name}_value" for name in sketched}
+        scored = derive(scored, {name: f"{name} + IF({test}, {stride}, 0)" for name, test in is_passed.items()})
+    shares = {name: f"({name} + 0.5D) / {steps}" for name in sketched}
+    return base_score(derive(scored, shares, pct_new="IF(is_new, 1D, not_new)").drop(*grids))
 
 
 def approx_item_penetration(spine: DataFrame) -> DataFrame:

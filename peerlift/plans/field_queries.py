@@ -57,7 +57,7 @@ def percentile_score(spark: SparkSession, data_dir: str, settings: Settings = ST
 def approx_percentile_score(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """``percentile_score`` from quantile sketches, to within half a point."""
     plan = FieldPlan.over(spark, data_dir, settings)
-    return plan.by_territory(sketches.approx_percentile_score).selectExpr(*_STANDINGS)
+    return sketches.approx_percentile_score(plan.features).selectExpr(*_STANDINGS)
 
 
 def education_score(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

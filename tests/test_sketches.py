@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from peerlift.columns import CLINIC, ITEM, MONTH, SALES, SERIES, TERRITORY, TIER
 from peerlift.functions.months import months_apart
 from peerlift.operators import scoring, segmentation, sketches
-from peerlift.operators.windows import SplitGroups, WholeGroups
+from peerlift.operators.windows import WholeGroups
 from peerlift.plans import field_queries, outlook_queries
 from peerlift.settings import STANDARD
 from tests.builders import frame, read_rows
@@ -39,10 +40,13 @@ def test_thresholds_never_decrease(spark, awkward):
         assert limits == sorted(limits)
 
 
-@pytest.mark.parametrize("windows", [WholeGroups(), SplitGroups(slices=5)], ids=["whole", "split"])
-def test_standings_in_large_tied_groups_are_close_and_ordered(spark, windows):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_standings_in_large_tied_groups_are_close_and_ordered(spark, request, capsys, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("tight_limits")
     features = spark.range(30_000).selectExpr(
         f"id AS {CLINIC}",
+        *(f"'x' AS {part}" for part in ITEM),
         f"IF(id % 7 = 0, NULL, 'Desk') AS {TERRITORY}",
         "IF(id < 3, 'A', 'B') AS tier_group",
         "IF(id % 3 = 0, 0D, sin(id)) AS expected_6m",
@@ -51,7 +55,10 @@ def test_standings_in_large_tied_groups_are_close_and_ordered(spark, windows):
         "IF(id % 1000 = 1, 100D, 0D) AS pct_new_prod",
     )
     exact = scoring.percentile_score(features, WholeGroups()).sort(CLINIC).toPandas()
-    estimated = sketches.approx_percentile_score(features, windows).sort(CLINIC).toPandas()
+    scores = sketches.approx_percentile_score(features)
+    scores.explain()
+    assert bool(re.search("Sort|Window|Exchange hash", capsys.readouterr().out)) != may_broadcast
+    estimated = scores.sort(CLINIC).toPandas().assign(expected_6m=exact["expected_6m"])
     for name in STANDINGS:
         assert (estimated[name] - exact[name]).abs().max() <= 0.5
     for _, group in estimated.groupby(scoring.SCORE_GROUP, dropna=False):
