@@ -8,12 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from peerlift.columns import CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, Measure, per_measure
+from peerlift.columns import BUYING, CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, STATUS, Measure, per_measure
 from peerlift.functions.frames import aggregate, derive
-from peerlift.functions.literals import literal
+from peerlift.functions.literals import literal, one_of
 from peerlift.functions.months import add_months, in_year_to
 from peerlift.functions.numbers import ratio
-from peerlift.functions.statuses import is_buying
 from peerlift.operators.series import HAS_AMOUNT, Fold, combined, period_sums, trailing_year
 from peerlift.operators.windows import over
 
@@ -22,15 +21,26 @@ _SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in ME
 _SUMS = per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"})
 
 
-def buying_rows(spine: DataFrame) -> DataFrame:
+def buying_rows(spine: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The rows that seasons are learned from, each judged by its own status."""
     amounts = [f"{m.source} AS buying_{m}" for m in MEASURES]
-    return spine.where(is_buying()).selectExpr(*SERIES, f"month({MONTH}) AS month_number", *amounts)
+    return spine.where(one_of(STATUS, statuses)).selectExpr(*SERIES, f"month({MONTH}) AS month_number", *amounts)
 
 
-def buying_months(spine: DataFrame) -> DataFrame:
+def buying_months(spine: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """``buying_rows`` with all years pooled, which leaves even the largest account twelve rows per item."""
-    return aggregate(buying_rows(spine), [*SERIES, "month_number"], _SUMS)
+    return aggregate(buying_rows(spine, statuses), [*SERIES, "month_number"], _SUMS)
+
+
+def season_sums(spine: DataFrame, as_of: date, statuses: Sequence[str], hold_out_months: int = 0) -> DataFrame:
+    """Per series and calendar month, the ``buying_*`` sums of all years and the ``trailing_*`` sums of the last.
+
+    The rows that are ``in_buying`` are those of ``buying_months``, but for the last ``hold_out_months``.
+    """
+    learned = f"{one_of(STATUS, statuses)} AND {MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
+    sums = combined(period_sums("buying", learned), trailing_year(as_of))
+    rows = spine.where(f"{learned} OR {HAS_AMOUNT} AND {in_year_to(as_of)}")
+    return aggregate(derive(rows, month_number=f"month({MONTH})"), [*SERIES, "month_number"], sums.partial)
 
 
 def _month_shares(months: DataFrame, keys: Sequence[str], owner: str, in_total: str = "true") -> DataFrame:
@@ -54,12 +64,14 @@ def cluster_distributions(buying: DataFrame, peer_groups: DataFrame) -> DataFram
     return _month_shares(months, _PEER_ITEM, "cluster")
 
 
-def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES) -> Fold:
+def one_season(
+    as_of: date, month_number: int, measures: Sequence[Measure] = MEASURES, statuses: Sequence[str] = BUYING
+) -> Fold:
     """``all_seasons`` for a single calendar month, which is cheap enough to share the scan."""
-    in_month = f"month({MONTH}) = {month_number}"
+    in_month, is_buying = f"month({MONTH}) = {month_number}", one_of(STATUS, statuses)
     sums = combined(
-        period_sums("buying", is_buying(), measures),
-        period_sums("season_buying", f"{in_month} AND {is_buying()}", measures),
+        period_sums("buying", is_buying, measures),
+        period_sums("season_buying", f"{in_month} AND {is_buying}", measures),
         period_sums("season_trailing", f"{in_month} AND {in_year_to(as_of)}"),
     )
     entry = ", ".join(f"'{name}', season_{name}" for name in _SEASON_SUMS)
@@ -71,20 +83,13 @@ def one_season(as_of: date, month_number: int, measures: Sequence[Measure] = MEA
     return replace(sums, finish=finish)
 
 
-def all_seasons(spine: DataFrame, as_of: date, hold_out_months: int = 0) -> DataFrame:
-    """Per series with amounts: ``seasons``, a map from calendar month to ``buying_*`` and ``trailing_*`` sums.
-
-    ``buying_*`` pools the buying rows of all years, but for the last ``hold_out_months``, and is
-    also given as a total. Months without amounts have no entry.
-    """
-    learned = f"{MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
-    sums = combined(period_sums("buying", f"{is_buying()} AND {learned}"), trailing_year(as_of))
-    months = aggregate(derive(spine.where(HAS_AMOUNT), season=f"month({MONTH})"), [*SERIES, "season"], sums.partial)
+def all_seasons(months: DataFrame) -> DataFrame:
+    """``season_sums`` per series: its ``buying_*`` totals, and ``seasons``, a map from calendar month to the sums."""
     return aggregate(
         months.repartition(*SERIES),
         SERIES,
         _SUMS,
-        seasons=f"map_from_entries(collect_list(struct(season, struct({', '.join(_SEASON_SUMS)}))))",
+        seasons=f"map_from_entries(collect_list(struct(month_number, struct({', '.join(_SEASON_SUMS)}))))",
     )
 
 

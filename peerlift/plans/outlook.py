@@ -9,7 +9,6 @@ from enum import Flag, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, ITEM, MEASURES, PEER_GROUP, SALES, SERIES, TIER, VOLUME
 from peerlift.functions.frames import derive, summarize
@@ -100,10 +99,17 @@ class Outlook:
         spine = self.sources.spine
         if not self.facts & _TWELVE_SEASONS:
             return materialize(series.fold_series(spine, *self._folds()))
-        seasons = seasonality.all_seasons(spine, self.as_of, 12 if Facts.EARLIER_SEASONS in self.facts else 0)
+        seasons = seasonality.all_seasons(self.season_sums)
         profile = series.fold_series(spine, *self._folds(), partition_by=SERIES)
         return materialize(profile.join(seasons.hint("merge"), SERIES, "left"))
 
+    @cached_property
+    def season_sums(self) -> DataFrame:
+        """Series by calendar month. Only the distribution tables show months in which nothing was sold."""
+        spine = self.sources.spine if self.store_steps else self.sources.spine.where(series.HAS_AMOUNT)
+        held_out = 12 if Facts.EARLIER_SEASONS in self.facts else 0
+        return self.shared(seasonality.season_sums(spine, self.as_of, self.settings.season_statuses, held_out))
+
     def _folds(self) -> Iterator[series.Fold]:
         facts, settings = self.facts, self.settings
         measures = MEASURES if Facts.VOLUMES in facts or settings.size_volume_opportunity else [SALES]
@@ -123,7 +129,8 @@ class Outlook:
         if facts & _TWELVE_SEASONS:
             yield series.last_listed()
         if Facts.SCORED_SEASON in facts:
-            yield seasonality.one_season(self.as_of, add_months(self.as_of, settings.scored_month).month, measures)
+            scored = add_months(self.as_of, settings.scored_month).month
+            yield seasonality.one_season(self.as_of, scored, measures, settings.season_statuses)
 
     @cached_property
     def sizes(self) -> Row:
@@ -151,7 +158,8 @@ class Outlook:
 
     @cached_property
     def sized(self) -> DataFrame:
-        return self.shared(segmentation.size_segments(self.thresholds, self.settings))
+        """One row per clinic, with its size classes. It is stored, so the thresholds are found once."""
+        return materialize(segmentation.size_segments(self.thresholds, self.settings))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -178,15 +186,19 @@ class Outlook:
 
     @cached_property
     def buying_months(self) -> DataFrame:
-        return self.shared(seasonality.buying_months(self.sources.spine))
+        if self.store_steps:
+            return self.season_sums.where("in_buying").select(*SERIES, "month_number", "buying_sales", "buying_volume")
+        return seasonality.buying_months(self.sources.spine, self.settings.season_statuses)
 
     @cached_property
     def peer_distributions(self) -> DataFrame:
         """Seasonality per peer group. If the groups can be broadcast, no spine row needs shuffling for it."""
         groups = self.sized.where("cluster IS NOT NULL").selectExpr(CLINIC, *PEER_GROUP)
         if fits_broadcast(groups.sparkSession, self.sizes.clinics) and not self.store_steps:
-            return seasonality.cluster_distributions(seasonality.buying_rows(self.sources.spine), F.broadcast(groups))
-        return seasonality.cluster_distributions(self.buying_months, groups)
+            buying = seasonality.buying_rows(self.sources.spine, self.settings.season_statuses)
+        else:
+            buying = self.buying_months
+        return self.shared(seasonality.cluster_distributions(buying, broadcast_if_small(groups, self.sizes.clinics)))
 
     @cached_property
     def benchmark(self) -> DataFrame:
@@ -223,7 +235,8 @@ class Outlook:
 
     @cached_property
     def peer_seasons(self) -> DataFrame:
-        return self.shared(seasonality.peer_seasons(self.grouped))
+        """The stored peer distributions in a whole run; otherwise the same shares from the profile."""
+        return self.peer_distributions if self.store_steps else seasonality.peer_seasons(self.grouped)
 
     def inputs(self, rows: DataFrame, months_ahead: Sequence[int] = forecast.HORIZON) -> DataFrame:
         """Expand series with peer groups into forecast months, with their seasonal inputs."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from peerlift.columns import BUYING
+
 # Size classes, in the order in which contact weights are listed.
 SIZES = ("XLarge", "Large", "Medium", "Small", "Outliers")
 
@@ -69,6 +71,7 @@ class Settings:
     min_peer_share: float = 0.2
     baseline_months_before_loss: tuple[int, int] = (5, 15)
     size_volume_opportunity: bool = False
+    season_statuses: tuple[str, ...] = BUYING
     peer_season_weight: float = 0.5
     scored_month: int = 12
 

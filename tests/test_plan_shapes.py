@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from peerlift.columns import CLINIC, ITEM, MONTH
+from peerlift.columns import CLINIC, ITEM, MONTH, PEER_GROUP
 from peerlift.maintenance.revisions import apply_revisions
 from peerlift.operators import losses, seasonality, series
 from peerlift.plans import outlook_queries, tables
 from peerlift.plans.field_plan import FieldPlan
 from peerlift.plans.outlook import Outlook
 from peerlift.settings import STANDARD
+from peerlift.sources import scratch
+from peerlift.sources.scratch import store
 from peerlift.sources.tables import Sources
 from tests.builders import AS_OF, revision, sale, table
 from tests.support import configured
@@ -47,9 +50,26 @@ def test_tables_need_no_python_products_or_single_tasks(spark, awkward, plan_of)
         assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(build(field_plan)))
 
 
+def test_a_run_finds_thresholds_and_seasonal_sums_once(spark, awkward, plan_of, monkeypatch):
+    plans = []
+
+    def explained_store(df, *place):
+        plans.append(plan_of(df))
+        return store(df, *place)
+
+    monkeypatch.setattr(scratch, "store", explained_store)
+    field_plan = FieldPlan(Outlook(Sources.parquet(spark, awkward), STANDARD, store_steps=True))
+    plans += [plan_of(build(field_plan)) for build in tables.TABLES.values()]
+    shuffles = Counter(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", "".join(plans))))
+    assert shuffles["pool"] == 1
+    for owner in ([CLINIC], PEER_GROUP):
+        assert shuffles[", ".join([*owner, *ITEM, "month_number"])] == 1
+
+
 def test_forecast_months_are_never_shuffled(spark, awkward, plan_of):
     plan = plan_of(tables.final_opportunity(FieldPlan(Outlook.over(spark, awkward, STANDARD))))
     assert "Exchange" not in plan.partition("Generate explode")[0]
+    assert not re.search(r"hashpartitioning\(pool#\d+, \d", plan)
 
 
 def test_a_hot_key_is_split_when_revisions_are_too_many_to_broadcast(spark, tight_limits, plan_of):
