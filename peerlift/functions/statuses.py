@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from peerlift.columns import BUYING, LOST, STATUS
+from peerlift.columns import BUYING, LOST, NEVER_BOUGHT, STATUS
 from peerlift.functions.literals import one_of
 
 
@@ -12,3 +12,11 @@ def is_buying(status: str = STATUS) -> str:
 
 def is_lost(status: str = STATUS) -> str:
     return one_of(status, LOST)
+
+
+def status_group(status: str = STATUS) -> str:
+    """``buying``, ``lost``, ``never`` or ``unknown``."""
+    return f"""CASE WHEN {is_buying(status)} THEN 'buying'
+                    WHEN {is_lost(status)} THEN 'lost'
+                    WHEN {status} = '{NEVER_BOUGHT}' THEN 'never'
+                    ELSE 'unknown' END"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.columns import CLINIC, ITEM, NEVER_BOUGHT, PEER_GROUP, TERRITORY_CODE
+from peerlift.columns import CLINIC, ITEM, PEER_GROUP, TERRITORY_CODE
 from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.literals import switch
 from peerlift.functions.numbers import stable_sum
-from peerlift.functions.statuses import is_buying, is_lost
+from peerlift.functions.statuses import status_group
 from peerlift.operators.segmentation import LOW_BAND, MIDDLE_BAND, OUTLIERS
 
 PLACE = ["ship_to_sales_region", "ship_to_sales_district", TERRITORY_CODE]
@@ -30,13 +30,10 @@ GROUP BY n.tier_group, n.cluster
 
 def white_space_by_peer_group(opportunity: DataFrame, segments: DataFrame) -> DataFrame:
     """Per peer group and item: the clinics that buy it, lost it or never bought it, and their opportunity."""
-    status_group = f"""CASE WHEN {is_buying("current_status")} THEN 'buying'
-                            WHEN {is_lost("current_status")} THEN 'lost'
-                            WHEN current_status = '{NEVER_BOUGHT}' THEN 'never'
-                            ELSE 'unknown' END"""
+    sized = opportunity.where("is_sized AND cluster IS NOT NULL")
     keys = [*PEER_GROUP, *ITEM, "status_group"]
     cells = aggregate(
-        derive(opportunity.where("is_sized AND cluster IS NOT NULL"), status_group=status_group),
+        derive(sized, status_group=status_group("current_status")),
         keys,
         clinics="count(*)",
         clinics_with_opportunity="count_if(opportunity > 0)",
@@ -53,6 +50,8 @@ def next_rung_gap(segments: DataFrame) -> DataFrame:
     """The monthly sales at which each clinic leaves its rung on the sales ladder, and how far off that is.
 
     Thresholds are taken as they stand. Outliers, and clinics without a size or a rate, have no next rung.
+    A clinic exactly on a threshold stays below it, so ``must_exceed`` is true; only the outlier cut need
+    merely be reached.
     """
     size_limit = switch("cluster", {"Small": "sales_small_max", "Medium": "sales_medium_max"}, "sales_outlier_cut")
     band_limits = {LOW_BAND: "sales_quartiles[0]", MIDDLE_BAND: "sales_quartiles[1]"}
@@ -65,6 +64,7 @@ def next_rung_gap(segments: DataFrame) -> DataFrame:
         "monthly_sales",
         f"{switch('sales_segment_in_cluster', band_limits, size_limit)} AS target_monthly_sales",
         "greatest(target_monthly_sales - monthly_sales, 0D) AS monthly_sales_gap",
+        f"next_step_cluster <> '{OUTLIERS}' AS must_exceed",
     )
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.columns import CLINIC
-from peerlift.insights import history, market, territories
+from peerlift.columns import CLINIC, MONTH
+from peerlift.functions.literals import literal
+from peerlift.functions.months import add_months
+from peerlift.insights import hindsight, history, market, territories
 from peerlift.operators import scoring
+from peerlift.operators.series import listed_months
 from peerlift.operators.windows import windows_for_size
 from peerlift.plans import field_queries, tables
 from peerlift.plans.field_plan import FieldPlan
@@ -80,3 +85,21 @@ def seasonality_backtest(spark: SparkSession, data_dir: str, settings: Settings
     """Which blend of peer and own seasonality would have spread last year's sales over its months best."""
     outlook = Outlook.over(spark, data_dir, settings, Facts.PEERS | Facts.EARLIER_SEASONS)
     return history.blend_errors(outlook.inputs(outlook.grouped.where("cluster IS NOT NULL AND trailing_sales > 0")))
+
+
+def opportunity_backtest(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Size the opportunity as it stood a year ago, and see whether the series said to have room then grew."""
+    sources = Sources.parquet(spark, data_dir)
+    months = listed_months(sources.spine)
+    year_ago = add_months(months[-1], -12)
+    cutoff = max((month for month in months if month <= year_ago), default=year_ago)
+    known = sources.with_spine(sources.spine.where(f"{MONTH} <= {literal(cutoff)}"))
+    then = replace(settings, run_date=add_months(cutoff, 1).replace(day=2))
+    targets = Outlook(known, then, Facts.OPPORTUNITY | Facts.LABELS).targets
+    return hindsight.opportunity_backtest(targets, sources.spine, cutoff)
+
+
+def plan_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each rep delivered the samples and trainings of each published report in its month."""
+    sources = Sources.parquet(spark, data_dir)
+    return hindsight.plan_adherence(sources.exports, sources.activity)

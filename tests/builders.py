@@ -50,6 +50,11 @@ def revision(number: int, day: int, row: dict) -> dict:
     return row | {"revision_id": number, "extracted_at": datetime(2026, 9, day, tzinfo=UTC)}
 
 
+def export_row(clinic: int, run: str = "current", category: str = "Renal", **values: object) -> dict:
+    keys = {"clinic_id": clinic, "disease_category": category, "species": "Cat"}
+    return keys | {"run_label": run, "scheduled_month": AS_OF} | values
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
