@@ -52,6 +52,12 @@ class WholeGroups:
             return derive(df, {name: f"bigint(row_number() {over(group, order)})"})
         return derive(df, {name: f"IF({among}, count_if({among}) {over(group, order, UP_TO_ROW)}, NULL)"})
 
+    def running_sum(
+        self, df: DataFrame, name: str, group: Sequence[str], order: Sequence[str], value: str
+    ) -> DataFrame:
+        """Sum each group's values up to and including the row."""
+        return derive(df, {name: f"sum({value}) {over(group, order, UP_TO_ROW)}"})
+
     def cume_dist(self, df: DataFrame, group: Sequence[str], values: Formulas) -> DataFrame:
         """For each value, the share of the group's rows at or below the row's own."""
         return derive(df, {name: f"cume_dist() {over(group, [value])}" for name, value in values.items()})
@@ -95,10 +101,15 @@ class SplitGroups:
         self, df: DataFrame, name: str, group: Sequence[str], order: Sequence[str], among: str | None = None
     ) -> DataFrame:
         if among is None:
-            return self._running_sum(df, group, order, "1").withColumnRenamed("_through", name).drop("_total")
+            return self.running_sum(df, name, group, order, "1")
         df = materialize(df)
         return union_all([self.row_number(df.where(among), name, group, order), df.where(f"({among}) IS NOT TRUE")])
 
+    def running_sum(
+        self, df: DataFrame, name: str, group: Sequence[str], order: Sequence[str], value: str
+    ) -> DataFrame:
+        return self._running_sum(df, group, order, value).withColumnRenamed("_through", name).drop("_total")
+
     def cume_dist(self, df: DataFrame, group: Sequence[str], values: Formulas) -> DataFrame:
         df = self._salted(df)
         stacked = df.selectExpr(*group, "_salt", f"posexplode(array({', '.join(values.values())})) AS (_which, _value)")
@@ -180,12 +191,14 @@ Windows = WholeGroups | SplitGroups
 Step = Callable[[DataFrame, Windows], DataFrame]
 
 
-def windows_for_size(spark: SparkSession, rows: int, largest_group: int | None = None) -> Windows:
+def windows_for_size(
+    spark: SparkSession, rows: int, largest_group: int | None = None, spread_by: str = CLINIC
+) -> Windows:
     """Choose from measured sizes. Without ``largest_group``, one group may hold every row."""
     limit = task_rows(spark)
     if (rows if largest_group is None else largest_group) <= limit:
         return WholeGroups()
-    return SplitGroups(max(math.ceil(rows / limit), spark.sparkContext.defaultParallelism))
+    return SplitGroups(max(math.ceil(rows / limit), spark.sparkContext.defaultParallelism), spread_by)
 
 
 def windows_for(df: DataFrame, group: Sequence[str]) -> Windows:

@@ -23,6 +23,20 @@ LABEL_COLUMNS = (
     "disease_category_opportunity_classification",
 )
 
+# What the measures below read of a report.
+MEASURED = (
+    "clinic_id",
+    *ITEM,
+    REP,
+    RANK,
+    "has_sample",
+    "disease_category_education_flag",
+    "disease_category_share_pct",
+    "monthly_opportunity",
+    "monthly_opportunity_volume",
+    "scheduled_month",
+)
+
 # Thirteen categories for each of two species.
 ITEMS_PER_CLINIC = 26
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlift.functions.frames import aggregate, derive, union_all
 from peerlift.functions.numbers import percent
 from peerlift.quality import profiles
+from peerlift.quality.exports import read_pair
+from peerlift.quality.layouts import ColumnMatch
 from peerlift.quality.profiles import RUN
-from peerlift.sources import reports
-from peerlift.sources.scratch import materialize, scratch_scope, store_all
-
-log = logging.getLogger(__name__)
+from peerlift.sources.csv_files import quarantined
+from peerlift.sources.scratch import scratch_scope, store_all
 
 _SUMMARY = [
     RUN,
@@ -41,7 +40,8 @@ _SUMMARY = [
 class Validation:
     summary: DataFrame
     label_mix: DataFrame
-    same_columns: bool
+    quarantine: DataFrame
+    columns: ColumnMatch
 
 
 @dataclass(frozen=True)
@@ -73,14 +73,13 @@ def validate_against_production(
 ) -> Validation:
     """Describe two exported reports side by side, as the runs ``current`` and ``production``.
 
-    The summary and the label mix are stored in ``results_dir``.
+    The summary, the label mix and any malformed lines are stored in ``results_dir``.
     """
-    exports = {"current": report_path, "production": production_path}
-    runs = materialize(profiles.label_runs(**{run: reports.read_export(spark, path) for run, path in exports.items()}))
-    same_columns = reports.same_columns(spark, report_path, production_path)
-    log.info("The report and the production export have the same columns: %s", same_columns)
-    results = store_all(results_dir, summary=summarize_runs(runs, cap), label_mix=profiles.label_mix(runs))
-    return Validation(**results, same_columns=same_columns)
+    paths = {"current": report_path, "production": production_path}
+    loads, columns = read_pair(spark, paths, {*profiles.MEASURED, *profiles.LABEL_COLUMNS})
+    runs = profiles.label_runs(**{run: load.rows for run, load in loads.items()})
+    measures = {"summary": summarize_runs(runs, cap), "label_mix": profiles.label_mix(runs)}
+    return Validation(**store_all(results_dir, **measures, quarantine=quarantined(loads)), columns=columns)
 
 
 def drift_verdict(

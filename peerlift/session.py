@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +15,29 @@ TASK_ROWS = "spark.peerlift.maxTaskRows"
 BROADCAST_ROWS = "spark.peerlift.maxBroadcastRows"
 _DEFAULT_LIMIT = "500000"
 
-# A run generates several hundred classes and reuses most; Spark keeps only a hundred unless told at start.
-STARTUP_OPTIONS = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql.session.timeZone": "UTC"}
-
-_DEFAULTS = {
+STARTUP_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A run generates several hundred classes and reuses most; Spark keeps only a hundred unless told at start.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # These tables compress to a few bytes a row, so Spark's smallest file split and smallest shuffle
     # partition would leave most of a modest table to one core. Large tables are not affected.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Room for a sketch per item and month; with more groups than this, a task sorts its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state grows with the number of series, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def get_session(app_name: str = "peerlift") -> SparkSession:
-    """The active session, or a new one; master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_OPTIONS)
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    apply_defaults(spark)
-    return spark
-
-
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that suit these tables, wherever the session has not chosen its own."""
-    for key, value in _DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """The active session as it is, or a new one with those ``STARTUP_OPTIONS`` that ``spark-submit`` left unset."""
+    if active := SparkSession.getActiveSession():
+        return active
+    submitted = SparkContext.getOrCreate(SparkConf().setAppName(app_name)).getConf()
+    return SparkSession.builder.config(map=STARTUP_OPTIONS | dict(submitted.getAll())).getOrCreate()
 
 
 @contextmanager
@@ -52,7 +50,7 @@ def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor(max_workers=4) as pool:
 
         def start(job: Callable[..., object], *args: object) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(job), *args))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *args))
             return started[-1]
 
         yield start

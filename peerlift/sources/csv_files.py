@@ -1,92 +1,163 @@
-"""CSV that carries values unchanged: quotes, line breaks, outer spaces, and null apart from empty text."""
+"""CSV that carries values unchanged: quotes, line breaks, outer spaces, and null apart from empty text.
+
+Files are read once, line by line, so any file is split between tasks. A line that is a well-formed record by
+itself always is one; that is why a quote left open costs only its own line. The other lines are fragments.
+Adjacent fragments from a line that opens a quote to the next that closes one are joined, and are a record if
+that is well-formed. What is left goes to quarantine.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import csv
+import logging
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from peerlift.functions.frames import summarize
-
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# Spark reads a bare empty field as its null marker. With a marker that no text holds, a quoted
-# empty field stays empty text.
-_NULL_MARKER = "\x00"
+from peerlift.functions.frames import aggregate, derive, summarize, union_all
+from peerlift.functions.literals import literal
+from peerlift.operators.windows import windows_for_size
+from peerlift.sources.csv_syntax import Layout, without_line_end
+from peerlift.sources.files import require
+from peerlift.sources.lines import first_line, numbered, scan_lines
+from peerlift.sources.scratch import materialize
 
-_BROKEN = "_broken_record"
-_LEAVES_QUOTE_OPEN = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+log = logging.getLogger(__name__)
 
+# One task must hold a record, so fragments that add up to more than this are quarantined instead of joined.
+MAX_RECORD_BYTES = 64 << 20
 
-def write_csv(df: DataFrame, folder: str, name: str) -> None:
-    """Write ``df`` as the CSV table ``name`` in ``folder``, replacing it. Every file has the header."""
-    df.write.mode("overwrite").options(header=True, **_DIALECT).csv(f"{folder}/{name}")
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_HAS_ODD_QUOTES = """(octet_length(fragment) - octet_length(replace(fragment, '"'))) % 2 = 1"""
+_IS_FILLED = r"fragment RLIKE '\\S'"
 
 
-def _reader(spark: SparkSession, **options: bool) -> DataFrameReader:
-    return spark.read.options(header=True, nullValue=_NULL_MARKER, **_DIALECT, **options)
+@dataclass(frozen=True)
+class Load:
+    """The well-formed ``rows`` of some files, the other lines that are not blank, and how many of each there are."""
 
+    rows: DataFrame
+    quarantine: DataFrame
+    loaded: int
+    rejected: int
 
-def read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every record under the file's own headers, with no conversion."""
-    return _reader(spark, multiLine=True).csv(path)
 
+def quarantined(loads: Mapping[str, Load]) -> DataFrame:
+    """The malformed lines of several loads, each under its name as ``source``."""
+    return union_all(load.quarantine.selectExpr(f"'{name}' AS source", "*") for name, load in loads.items())
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The headers of a CSV file, or of a folder of like files, as written."""
-    return read_as_text(spark, path).columns
 
+def write_csv(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` as the CSV table ``name`` in ``folder``, replacing it. Every file has the header."""
+    df.write.mode("overwrite").options(header=True, **_DIALECT).csv(f"{folder}/{name}")
 
-def _read_records(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
-    """The records that have the right number of fields, as text columns ``_0``, ``_1`` and so on.
 
-    Files are read line by line, and so split between tasks, unless some line leaves a quote open.
-    That is either a value with a line break or a malformed line, which would swallow the records
-    after it. If reading across lines then breaks any record, the reading that keeps more wins.
-    """
-    layout = StructType([StructField(name, StringType()) for name in (*headers, _BROKEN)])
-
-    def parse(across_lines: bool) -> DataFrame:
-        reader = _reader(spark, multiLine=across_lines, enforceSchema=False, columnPruning=False)
-        records = reader.csv(path, schema=layout, columnNameOfCorruptRecord=_BROKEN)
-        return records.toDF(*(f"_{i}" for i in range(len(headers))), _BROKEN)
-
-    def tally(records: DataFrame) -> Row:
-        # Spark refuses a query that uses nothing but the column of broken records.
-        return summarize(records, whole=f"count_if({_BROKEN} IS NULL)", broken=f"count({_BROKEN})", first="count(_0)")
-
-    records = parse(across_lines=False)
-    if not spark.read.text(path).where(_LEAVES_QUOTE_OPEN).isEmpty():
-        joined = parse(across_lines=True)
-        outcome = tally(joined)
-        if not outcome.broken or outcome.whole >= tally(records).whole:
-            records = joined
-    return records.where(f"{_BROKEN} IS NULL").drop(_BROKEN)
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    column_name: Callable[[str], str] = str.strip,
-    skip_unfit: bool = True,
-) -> DataFrame:
-    """The well-formed records of a CSV file or folder, with those columns of ``schema`` that it has.
-
-    ``column_name`` translates headers, so their order is free and others are ignored, but the files
-    of a folder must agree. A record with the wrong number of fields is skipped. So is one with a
-    field that does not fit its type, or without ``skip_unfit`` that field is null.
+@dataclass(frozen=True)
+class CsvSource:
+    """A CSV file, or a folder of files with the same ``headers``."""
+
+    path: str
+    lines: DataFrame
+    headers: list[str]
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> CsvSource:
+        """Read just a header, as written."""
+        require(spark, path)
+        first = first_line(spark, path)
+        if first is None:
+            raise ValueError(f"{path} has no header")
+        return cls(path, scan_lines(spark, path), next(csv.reader([first])))
+
+    def load(
+        self, schema: StructType, column_name: Callable[[str], str], keys: Sequence[str] = (), strict: bool = True
+    ) -> Load:
+        """The records, with those columns of ``schema`` that the source has.
+
+        ``column_name`` translates headers, so their order is free and others are ignored. See ``Layout`` for the rest.
+        """
+        position = {column_name(header): at for at, header in enumerate(self.headers)}
+        columns = {position[field.name]: field for field in schema if field.name in position}
+        return self._load(Layout(len(self.headers), columns, keys, strict))
+
+    def load_as_text(self) -> Load:
+        """The records under the source's own headers, with no conversion."""
+        width = len(self.headers)
+        load = self._load(Layout(width, {at: StructField(f"field_{at}", StringType()) for at in range(width)}))
+        return replace(load, rows=load.rows.toDF(*self.headers))
+
+    def _load(self, layout: Layout) -> Load:
+        header = ",".join('"?' + re.escape(name).replace('"', '""?') + '"?' for name in self.headers)
+        lines = derive(
+            self.lines, record=without_line_end("line_text"), is_header=f"record RLIKE {literal(f'^\ufeff?{header}$')}"
+        )
+        lines = materialize(
+            layout.parse(lines, "record").selectExpr(
+                *self.lines.drop("line_text").columns,
+                *layout.names,
+                "is_header",
+                "IF(is_header, 'repeated header', problem) AS problem",
+                "IF(is_header, NULL, bad_column) AS bad_column",
+                "IF(is_header OR problem IS NOT NULL, line_text, NULL) AS fragment",
+            )
+        )
+        per_file = aggregate(
+            lines,
+            ["file_path"],
+            whole="count_if(fragment IS NULL)",
+            fragments="count(fragment)",
+            filled=f"count_if({_IS_FILLED}) - 1",
+            hinges=f"count_if({_HAS_ODD_QUOTES})",
+            has_header="min_by(is_header, serial) FILTER (WHERE split_start = 0)",
+        )
+        sums = {name: f"sum({name})" for name in ("whole", "fragments", "filled", "hinges")}
+        found = summarize(per_file, sums, stray="min(file_path) FILTER (WHERE NOT has_header)")
+        if found.stray:
+            raise ValueError(f"In {found.stray} the header does not conform to the other files'")
+
+        rows, loaded, rejected = lines.where("problem IS NULL").selectExpr(*layout.names), found.whole, found.filled
+        fragments = numbered(lines).where("problem IS NOT NULL AND line_no > 1")
+        if found.hinges > 1:
+            joined = _joined_records(fragments, layout, found.fragments)
+            used = joined.selectExpr("file_path", "explode(sequence(first_line, last_line)) AS line_no")
+            more = summarize(joined, records="count(*)", lines="coalesce(sum(filled_lines), 0)")
+            rows, fragments = rows.union(joined.selectExpr(*layout.names)), fragments.join(used, used.columns, "anti")
+            loaded, rejected = loaded + more.records, rejected - more.lines
+
+        level = logging.WARNING if rejected else logging.INFO
+        log.log(level, "Loaded %d records from %s and rejected %d lines", loaded, self.path, rejected)
+        quarantine = fragments.where(_IS_FILLED if rejected else "false").selectExpr(
+            "file_path", "line_no", "problem AS reason", "bad_column", f"{without_line_end('fragment')} AS line_text"
+        )
+        return Load(rows, quarantine, loaded, rejected)
+
+
+def _joined_records(fragments: DataFrame, layout: Layout, count: int) -> DataFrame:
+    """The records that span lines, each with its ``first_line`` and ``last_line``.
+
+    A hinge is a line with an odd number of quotes. Each starts one attempt at a record and ends the one
+    before. Should both succeed, the later stands: a stray quote does not take the line after it.
     """
-    headers = read_header(spark, path)
-    texts = {column_name(header): f"_{i}" for i, header in enumerate(headers)}
-    present = [field for field in schema if field.name in texts]
-    converted = [field for field in present if field.dataType != StringType()]
-    casts = [f"try_cast({texts[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in converted]
-    rows = _read_records(spark, path, headers)
-    if converted:
-        # A filter on projected columns would repeat their casts; behind a generator they run once.
-        rows = rows.selectExpr("*", f"inline(array(struct({', '.join(casts)})))")
-    if converted and skip_unfit:
-        rows = rows.where(" AND ".join(f"({f.name} IS NULL AND {texts[f.name]} <> '') IS NOT TRUE" for f in converted))
-    return rows.selectExpr(*(f.name if f in converted else f"{texts[f.name]} AS {f.name}" for f in present))
+    windows, attempt = windows_for_size(fragments.sparkSession, count, spread_by="line_no"), ["file_path", "attempt"]
+    lines = fragments.selectExpr("file_path", "line_no", "fragment", f"int({_HAS_ODD_QUOTES}) AS hinge")
+    lines = windows.running_sum(lines, "hinges", ["file_path"], ["line_no"], "hinge")
+    sizes = {
+        "ends": "sum(hinge)",
+        "lines": "count(*)",
+        "first_line": "min(line_no)",
+        "last_line": "max(line_no)",
+        "bytes": "sum(octet_length(fragment) + 1)",
+    }
+    lines = windows.totals(derive(lines, attempt="explode(sequence(hinges - hinge, hinges))"), attempt, sizes)
+    attempts = aggregate(
+        lines.where(f"ends = 2 AND lines = last_line - first_line + 1 AND bytes <= {MAX_RECORD_BYTES}"),
+        [*attempt, "first_line", "last_line"],
+        filled_lines=f"count_if({_IS_FILLED})",
+        record=without_line_end(r"array_join(sort_array(collect_list(struct(line_no, fragment))).fragment, '\n')"),
+    )
+    records = materialize(layout.parse(attempts, "record").drop("record")).where("problem IS NULL")
+    starts = records.selectExpr("file_path", "first_line AS last_line")
+    return materialize(records.join(starts, starts.columns, "anti"))

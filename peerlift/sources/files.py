@@ -25,8 +25,14 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a Spark write to ``folder`` has returned. Committers may be set to leave no mark themselves."""
+    system, location = _open(spark, f"{folder}/_SUCCESS")
+    system.createNewFile(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` has been committed."""
+    """Whether a write to ``folder`` has been marked as committed."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

@@ -58,6 +58,11 @@ def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return {name: write.result() for name, write in writes.items()}
 
 
+def store_nothing(spark: SparkSession, folder: str, name: str) -> None:
+    """Replace the job's output ``name`` in ``folder`` by one without rows or data files, ready for new tables."""
+    spark.range(0).selectExpr("id", "id AS part").write.parquet(f"{folder}/{name}", "overwrite", partitionBy="part")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, for steps that read it several times."""
     return store(df, scratch_folder(df.sparkSession), "rows")

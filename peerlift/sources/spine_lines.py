@@ -3,83 +3,38 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from peerlift.columns import MONTH, SERIES
-from peerlift.functions.frames import derive, summarize
-from peerlift.functions.literals import literal
+from peerlift.functions.frames import aggregate, derive, summarize
+from peerlift.sources.csv_files import Load
+from peerlift.sources.csv_syntax import Layout, without_line_end
 from peerlift.sources.files import require
+from peerlift.sources.lines import numbered, scan_lines
 from peerlift.sources.schemas import SALES_SPINE
-from peerlift.sources.scratch import materialize, scratch_scope, store
+from peerlift.sources.scratch import materialize, scratch_scope, store_all
 
 log = logging.getLogger(__name__)
 
-# A field with the comma before it: in quotes, with inner quotes doubled, or bare with any quotes closed.
-_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"|((?:[^,"]++(?:"[^,"]*+"[^,"]*+)*+)?+))'
+_LAYOUT = Layout(len(SALES_SPINE), dict(enumerate(SALES_SPINE)), keys=[*SERIES, MONTH], keeps_empty_text=False)
 
-# How each type must be written.
-_SPELLING = {
-    "long": r"-?\d+",
-    "integer": r"-?\d+",
-    "decimal": r"-?\d+(\.\d+)?",
-    "date": r"(?!0000)\d{4}-\d\d-\d\d",
-}
 
-_KEYS = [*SERIES, MONTH]
-
-
-@dataclass(frozen=True)
-class Load:
-    """The stored outcome of a load."""
-
-    rows: DataFrame
-    quarantine: DataFrame
-    loaded: int
-    rejected: int
-
-
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each file's lines as written, except for its header and blank lines.
+def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Each landing file's lines as written, except for its header and blank lines.
 
     The CSV source knows where a file starts, which the text source does not. With quoting off and
     a separator that does not occur, it hands over whole lines.
     """
     reader = reader.options(header=True, sep="\x1f", quote="", recursiveFileLookup=True)
     lines = reader.csv(folder, schema="whole string, split string", columnNameOfCorruptRecord="split")
-    return lines.selectExpr("_metadata.file_name AS file_name", "coalesce(split, whole) AS line_text")
+    return lines.selectExpr("_metadata.file_path", "coalesce(split, whole) AS line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the twelve typed columns and ``problem``, which is null for a well-formed line."""
-
-    def matches(text: str, pattern: str) -> str:
-        whole = literal(rf"\A(?:{pattern})\z")
-        return f"{text} RLIKE {whole}"
-
-    record = "concat(',', line_text)"
-    unquoted = """IF(startswith(f, ',"'), replace(substr(f, 3, length(f) - 3), '""', '"'), substr(f, 2))"""
-    lines = derive(lines, fields=f"transform(regexp_extract_all({record}, {literal(_FIELD)}, 0), f -> {unquoted})")
-
-    values = {}
-    problems = {
-        "broken quotes": f"NOT {matches(record, f'(?:{_FIELD})++')}",
-        "wrong number of fields": f"size(fields) <> {len(SALES_SPINE)}",
-    }
-    for position, column in enumerate(SALES_SPINE):
-        text, spelling = f"nullif(get(fields, {position}), '')", _SPELLING.get(column.dataType.typeName())
-        values[column.name] = text
-        if column.name in _KEYS:
-            problems[f"missing {column.name}"] = f"{text} IS NULL"
-        if spelling:
-            typed = f"try_cast({text} AS {column.dataType.simpleString()})"
-            values[column.name] = f"IF({matches(text, spelling)}, {typed}, NULL)"
-            problems[f"invalid {column.name}"] = f"{text} IS NOT NULL AND {column.name} IS NULL"
-
-    first_problem = " ".join(f"WHEN {condition} THEN '{problem}'" for problem, condition in problems.items())
-    return derive(derive(lines, values), problem=f"CASE {first_problem} END").drop("fields")
+    """Add the twelve typed columns, and the ``problem`` and ``bad_column`` of a malformed line."""
+    return _LAYOUT.parse(lines, "line_text")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -87,19 +42,33 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").selectExpr("file_name", "line_text", "problem")
+    return parsed.where("problem IS NOT NULL").drop(*SALES_SPINE.names).withColumnRenamed("problem", "reason")
 
 
 @scratch_scope()
 def load_spine_extract(spark: SparkSession, extract_dir: str, output_dir: str) -> Load:
-    """Load a folder of extract files into ``sales_spine.parquet`` and ``quarantine.parquet``.
+    """Load a folder of extract files into three tables in ``output_dir``, which replace the previous load.
 
-    Both tables lie in ``output_dir`` and replace the previous load.
+    ``sales_spine.parquet`` has the well-formed lines. ``quarantine.parquet`` has the others as written, each
+    with its file, line number and reason, and ``rejects.parquet`` counts them by file and reason.
     """
     require(spark, extract_dir)
-    parsed = materialize(parse_lines(read_lines(spark.read, extract_dir)))
-    rows = store(well_formed(parsed), output_dir, "sales_spine.parquet")
-    quarantine = store(malformed(parsed), output_dir, "quarantine.parquet")
-    counts = summarize(parsed, loaded="count_if(problem IS NULL)", rejected="count(problem)")
+    parsed = parse_lines(derive(scan_lines(spark, extract_dir), line_text=without_line_end("line_text")))
+    lines = numbered(materialize(derive(parsed, line_text="IF(problem IS NULL, NULL, line_text)")))
+    body = lines.where(r"line_no > 1 AND (problem IS NULL OR line_text RLIKE '\\S')")
+
+    unmarked = "trim(LEADING '\ufeff' FROM line_text)"
+    headers = lines.where("line_no = 1 AND problem IS NOT NULL").selectExpr("file_path", f"{unmarked} AS header")
+    quarantine = malformed(body).join(headers, "file_path", "left").selectExpr(
+        "file_path",
+        "line_no",
+        f"IF({unmarked} = header, 'repeated header', reason) AS reason",
+        f"IF({unmarked} = header, NULL, bad_column) AS bad_column",
+        "line_text",
+    )
+    rejects = aggregate(quarantine, ["file_path", "reason"], rejected_lines="count(*)")
+    tables = {"sales_spine.parquet": well_formed(body), "quarantine.parquet": quarantine, "rejects.parquet": rejects}
+    rows, quarantine, _ = store_all(output_dir, **tables).values()
+    counts = summarize(body, loaded="count_if(problem IS NULL)", rejected="count(problem)")
     log.info("Loaded %d rows from %s and rejected %d lines", counts.loaded, extract_dir, counts.rejected)
     return Load(rows, quarantine, counts.loaded, counts.rejected)

@@ -8,7 +8,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.session import apply_defaults
 from peerlift.sources import schemas
 
 
@@ -21,9 +20,12 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        apply_defaults(spark)
         return cls(cache(lambda name: spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")))
 
+    def with_spine(self, spine: DataFrame) -> Sources:
+        """The same sources with another sales spine, such as a revised or an earlier one."""
+        return Sources(lambda name: spine if name == "sales_spine" else self.table(name))
+
     @property
     def spine(self) -> DataFrame:
         """Sales per clinic, item and month."""

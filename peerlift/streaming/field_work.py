@@ -9,7 +9,7 @@ from peerlift.functions.frames import aggregate
 from peerlift.operators.segmentation import activity_summary
 from peerlift.sources.schemas import FIELD_ACTIVITY
 from peerlift.sources.versioned import KeyedTable
-from peerlift.streaming.live import Feed, LiveTable, Rollup, keep_current
+from peerlift.streaming.live import BY_MONTH, Feed, LiveTable, Rollup, keep_current
 
 _COUNTS = {f"{kind}s": f"sum(coalesce({count}, 0))" for kind, count in ACTION_COUNTS.items()}
 
@@ -41,8 +41,9 @@ def track_territory_activity(spark: SparkSession, feed: Feed, actions: DataFrame
             f"coalesce({TERRITORY}, 'Unassigned') AS territory", MONTH, *_COUNTS, "sampled_clinics", "last_loaded_at"
         )
 
-    details = KeyedTable(spark, f"{output_dir}/clinic_activity", [CLINIC, MONTH], months.schema)
-    totals = KeyedTable(spark, f"{output_dir}/territory_activity", ["territory", MONTH], contribution(months).schema)
+    details = KeyedTable(spark, f"{output_dir}/clinic_activity", [CLINIC, MONTH], months.schema, part=BY_MONTH)
+    schema = contribution(months).schema
+    totals = KeyedTable(spark, f"{output_dir}/territory_activity", ["territory", MONTH], schema, part=BY_MONTH)
     return keep_current(totals, months, feed, Rollup(details, totals, contribution, latest=["last_loaded_at"]))
 
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from peerlift.columns import CLINIC, MONTH
 from peerlift.functions.frames import aggregate, derive, union_all
-from peerlift.session import apply_defaults
 from peerlift.sources.versioned import KeyedTable
 
+# How live tables are cut into parts, so that a batch reads only the months or the clinics that it touches.
+BY_MONTH = f"year({MONTH}) * 100 + month({MONTH})"
+BY_CLINIC = f"pmod(xxhash64({CLINIC}), 64)"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -23,7 +27,6 @@ class Feed:
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        apply_defaults(spark)
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.options(**limits)
 
@@ -56,11 +59,17 @@ def keep_current(
     return LiveTable(writer.start(checkpointLocation=f"{table.path}.checkpoint"), table)
 
 
-def add_to_totals(totals: KeyedTable, amounts: DataFrame, batch: int, latest: Sequence[str] = ()) -> None:
-    """Add a batch's amounts to the totals as they stood before it; ``latest`` columns keep their maximum."""
+def add_to_totals(
+    totals: KeyedTable, amounts: DataFrame, touched: DataFrame, batch: int, latest: Sequence[str] = ()
+) -> None:
+    """Add a batch's amounts to the totals of the ``touched`` months, as they stood before it.
+
+    ``latest`` columns keep their maximum instead.
+    """
     values = [name for name in totals.schema.names if name not in totals.key]
+    earlier = totals.read(before=batch, keys=touched.select(MONTH).distinct())
     combined = aggregate(
-        union_all([derive(amounts, is_new="true"), totals.read(before=batch)]),
+        union_all([derive(amounts, is_new="true"), earlier]),
         totals.key,
         {name: f"max({name})" if name in latest else f"sum({name})" for name in values},
         is_new="bool_or(is_new)",
@@ -88,4 +97,4 @@ class Rollup:
             name: f"-{name}" for name in self.totals.schema.names if name not in (*self.totals.key, *self.latest)
         }
         amounts = union_all([self.contribution(new), derive(self.contribution(old), negated)])
-        add_to_totals(self.totals, amounts, batch, self.latest)
+        add_to_totals(self.totals, amounts, new, batch, self.latest)

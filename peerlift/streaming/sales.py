@@ -7,16 +7,16 @@ from pyspark.sql.types import StructType
 
 from peerlift.columns import ITEM, LOST, MEASURES, MONTH, SALES, SERIES, STATUS
 from peerlift.functions import bitmaps
-from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.frames import aggregate, derive, union_all
 from peerlift.functions.months import month_at, month_index
 from peerlift.functions.numbers import MONEY, NO_MONEY
 from peerlift.maintenance.revisions import REVISION_KEY, winning_revisions
 from peerlift.operators.windows import over
 from peerlift.sources import spine_lines
 from peerlift.sources.schemas import SALES_SPINE, SPINE_REVISIONS
-from peerlift.sources.scratch import store
+from peerlift.sources.scratch import materialize, scratch_scope, store
 from peerlift.sources.versioned import KeyedTable
-from peerlift.streaming.live import Feed, LiveTable, Rollup, add_to_totals, keep_current
+from peerlift.streaming.live import BY_CLINIC, BY_MONTH, Feed, LiveTable, Rollup, add_to_totals, keep_current
 
 _ITEM_MONTH = [MONTH, *ITEM]
 _ITEM_MONTH_TYPES = "invoice_month date, disease_category string, species string"
@@ -30,7 +30,7 @@ def ingest_extracts(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTab
     ``output_dir`` and partitioned by the batch that brought them.
     """
     schema = StructType.fromDDL(f"{_ITEM_MONTH_TYPES}, row_count bigint, sales {MONEY}, volume {MONEY}")
-    totals = KeyedTable(spark, f"{output_dir}/control_totals", _ITEM_MONTH, schema)
+    totals = KeyedTable(spark, f"{output_dir}/control_totals", _ITEM_MONTH, schema, part=BY_MONTH)
 
     def on_batch(parsed: DataFrame, batch: int) -> None:
         parsed.persist()
@@ -40,26 +40,35 @@ def ingest_extracts(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTab
         finally:
             parsed.unpersist()
         amounts = [f"{m.source} AS {m}" for m in MEASURES]
-        add_to_totals(totals, rows.selectExpr(*_ITEM_MONTH, "1L AS row_count", *amounts), batch)
+        add_to_totals(totals, rows.selectExpr(*_ITEM_MONTH, "1L AS row_count", *amounts), rows, batch)
 
-    lines = spine_lines.read_lines(feed.reader(spark), feed.folder)
+    lines = spine_lines.stream_lines(feed.reader(spark), feed.folder)
     return keep_current(totals, spine_lines.parse_lines(lines), feed, on_batch)
 
 
 def track_revised_item_sales(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
-    """Keep sales per item and month from landing revisions, counting only each series' winning one."""
+    """Keep sales per item and month from landing revisions, counting only each series' winning one.
+
+    The stream holds no state of its own: a batch competes with the stored winners of its months.
+    """
     revisions = feed.parquet(spark, SPINE_REVISIONS).selectExpr(
         *REVISION_KEY, "extracted_at", "revision_id", *(f"coalesce({m.source}, {NO_MONEY}) AS {m}" for m in MEASURES)
     )
-    winners = winning_revisions(revisions)
 
     def contribution(rows: DataFrame) -> DataFrame:
         counts = ["1L AS clinics", f"bigint({SALES} > 0) AS buying_clinics"]
         return rows.selectExpr(*_ITEM_MONTH, *counts, "sales", "volume", "extracted_at AS last_extracted_at")
 
-    details = KeyedTable(spark, f"{output_dir}/winning_revisions", REVISION_KEY, winners.schema)
-    totals = KeyedTable(spark, f"{output_dir}/item_sales", _ITEM_MONTH, contribution(winners).schema)
-    return keep_current(totals, winners, feed, Rollup(details, totals, contribution, latest=["last_extracted_at"]))
+    details = KeyedTable(spark, f"{output_dir}/winning_revisions", REVISION_KEY, revisions.schema, part=BY_MONTH)
+    totals = KeyedTable(spark, f"{output_dir}/item_sales", _ITEM_MONTH, contribution(revisions).schema, part=BY_MONTH)
+    rollup = Rollup(details, totals, contribution, latest=["last_extracted_at"])
+
+    def on_batch(arrived: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            contenders = materialize(winning_revisions(arrived))
+            rollup(winning_revisions(union_all([details.read(before=batch, keys=contenders), contenders])), batch)
+
+    return keep_current(totals, revisions, feed, on_batch)
 
 
 def watch_lost_series(spark: SparkSession, feed: Feed, output_dir: str) -> LiveTable:
@@ -75,8 +84,8 @@ def watch_lost_series(spark: SparkSession, feed: Feed, output_dir: str) -> LiveT
         {name: bitmaps.marked_as_greatest(month, STATUS, status) for name, status in _LOST_BITMAPS.items()},
         listed=bitmaps.marked(month),
     )
-    history = KeyedTable(spark, f"{output_dir}/status_history", [*SERIES, "page"], pages.schema)
-    watch_list = KeyedTable(spark, f"{output_dir}/lost_series", SERIES, _current_spells(history.read()).schema)
+    history = KeyedTable(spark, f"{output_dir}/status_history", [*SERIES, "page"], pages.schema, part=BY_CLINIC)
+    watch_list = KeyedTable(spark, f"{output_dir}/lost_series", SERIES, _current_spells(history.read(before=0)).schema)
 
     def on_batch(updates: DataFrame, batch: int) -> None:
         touched = history.merge(updates, batch).selectExpr(*SERIES)

@@ -10,13 +10,18 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift import plain_sql
 from peerlift.sources.schemas import TABLES
 
+Rows = DataFrame | pa.Table | list[dict]
+
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -55,7 +60,7 @@ class PlainSql:
         return self.db.table(name).to_arrow_table()
 
 
-def records(table: DataFrame | pa.Table | list[dict]) -> list[dict]:
+def records(table: Rows) -> list[dict]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
     return table.to_pylist() if isinstance(table, pa.Table) else table
@@ -64,14 +69,18 @@ def records(table: DataFrame | pa.Table | list[dict]) -> list[dict]:
 def _is_same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(ours) and math.isnan(theirs))
-    return ours == theirs
+    return ours == theirs and isinstance(ours, bool) == isinstance(theirs, bool)
+
 
+def assert_same_rows(actual: Rows, expected: Rows, may_be_empty: bool = False) -> None:
+    """The same rows in any order, with doubles equal to nine digits and all else exactly.
 
-def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFrame | pa.Table | list[dict]) -> None:
-    """The same rows in any order, with doubles equal to nine digits and all else exactly."""
+    Two empty results prove nothing, so they fail unless that is expected.
+    """
     actual, expected = records(actual), records(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not actual:
+        assert may_be_empty, "Both results are empty"
         return
     assert actual[0].keys() == expected[0].keys(), actual[0].keys() ^ expected[0].keys()
     exact_first = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
@@ -80,6 +89,5 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
         return [(row[name] is None, row[name]) for name in exact_first]
 
     for ours, theirs in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
-        if ours != theirs:
-            differences = {name: (ours[name], theirs[name]) for name in ours if not _is_same(ours[name], theirs[name])}
-            assert not differences, f"{differences} in {ours}"
+        differences = {name: (ours[name], theirs[name]) for name in ours if not _is_same(ours[name], theirs[name])}
+        assert not differences, f"{differences} in {ours}"

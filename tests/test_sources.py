@@ -1,19 +1,22 @@
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
 from peerlift.columns import CATEGORY, CLINIC, CLINIC_NAME, MONTH, SALES, TERRITORY_CODE, TIER
+from peerlift.quality.layouts import column_profile
 from peerlift.sources import files, scratch
-from peerlift.sources.csv_files import write_csv
-from peerlift.sources.extracts import read_extract
-from peerlift.sources.schemas import PRIOR_POOL, SALES_SPINE
+from peerlift.sources.csv_files import CsvSource, write_csv
+from peerlift.sources.extracts import extract_paths, read_extract, take_in
+from peerlift.sources.reports import load_export, read_report
+from peerlift.sources.schemas import CLINIC_DIRECTORY, PRIOR_POOL, SALES_SPINE
 from peerlift.sources.spine_lines import load_spine_extract
 from tests.awkward import NAMES
 from tests.builders import AS_OF, column, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 HEADER = ",".join(SALES_SPINE.names).upper()
 
@@ -22,6 +25,10 @@ def spine_line(clinic="1", tier="A", month="2024-06-01", category="Renal", sales
     return f"{clinic},{tier},{month},{category},Cat,{sales},2,,,Active,,{streak}"
 
 
+def extract(spark, folder, name):
+    return read_extract(spark, f"{folder}/{name}.csv", name).rows
+
+
 def test_text_survives_csv_unchanged(spark, tmp_path):
     names = [*NAMES, '""', '\\"', "x" * 30_000, " ", "\t", "\\N", "null"]
     rows = [
@@ -30,7 +37,7 @@ def test_text_survives_csv_unchanged(spark, tmp_path):
     ]
     directory = table(spark, "clinic_directory", rows)
     write_csv(directory, str(tmp_path), "clinic_directory.csv")
-    assert_same_rows(read_extract(spark, str(tmp_path), "clinic_directory"), directory)
+    assert_same_rows(extract(spark, tmp_path, "clinic_directory"), directory)
 
 
 def test_extract_is_read_by_header_and_skips_malformed_records(spark, tmp_path):
@@ -45,7 +52,7 @@ def test_extract_is_read_by_header_and_skips_malformed_records(spark, tmp_path):
         "1,,2026-08-01,8,1,1,1,1",
     ]
     (tmp_path / "field_activity.csv").write_text("\r\n".join(lines), encoding="utf-8")
-    activity = read_extract(spark, str(tmp_path), "field_activity")
+    activity = extract(spark, tmp_path, "field_activity")
     assert activity.count() == 2
     assert activity.select(CLINIC, MONTH, "num_tprs", "num_visit_calls").sort(CLINIC).collect() == [
         (None, None, 0, 1),
@@ -57,13 +64,80 @@ def test_a_quote_left_open_costs_only_its_own_line(spark, tmp_path):
     # Made-up lines; the second is deliberately corrupted.
     lines = [HEADER, spine_line("1"), spine_line("2", category='"open'), spine_line("3"), spine_line("4", tier='"B"')]
     (tmp_path / "sales_spine.csv").write_text("\n".join(lines))
-    assert column(read_extract(spark, str(tmp_path), "sales_spine"), CLINIC, CLINIC) == [1, 3, 4]
+    assert column(extract(spark, tmp_path, "sales_spine"), CLINIC, CLINIC) == [1, 3, 4]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("is_report", [False, True])
+def test_open_quotes_in_any_field_cost_only_their_lines_beside_values_with_line_breaks(
+    spark, tmp_path, line_end, is_report
+):
+    # Made-up records, and deliberately corrupted lines to put between them.
+    names = ["plain", "Two\r\nLines", 'a\n\n""b"", c\n', "plain", "\nleading", "lone\rreturn", "plain", "plain"]
+    broken = ['"1,x,,,', '1,"x,,,', '1,x,,,"', '1,x,,,"open', '1,x,,,"', '1,x",,,', '1,x,,,"', '1,x,,,"']
+    header = "CLINIC ID,CLINIC NAME,REASON,SPECIES,CLUSTER" if is_report else ",".join(CLINIC_DIRECTORY.names)
+    lines = [line for at, name in enumerate(names) for line in (broken[at], f'{at},"{name}",007,,')]
+    path = tmp_path / "some.csv"
+    path.write_bytes(line_end.join([header, *lines, "", ""]).encode())
+
+    if is_report:
+        load = load_export(CsvSource.open(spark, str(path)))
+    else:
+        load = read_extract(spark, str(path), "clinic_directory")
+    assert sorted(row[:2] for row in load.rows.collect()) == [
+        (at, name.replace('""', '"')) for at, name in enumerate(names)
+    ]
+    assert column(load.quarantine, "line_text", "line_no") == broken
+    assert (load.loaded, load.rejected) == (len(names), len(broken))
+
+
+def test_a_file_with_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path, tight_limits):
+    names = {at: f"first\nsecond {at}\nthird" if at % 3 else "one line" for at in range(600)}
+    path = tmp_path / "large.csv"
+    path.write_text("\n".join([",".join(CLINIC_DIRECTORY.names), *(f'{at},"{name}",,,' for at, name in names.items())]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        load = read_extract(spark, str(path), "clinic_directory")
+        assert CsvSource.open(spark, str(path)).lines.selectExpr("spark_partition_id()").distinct().count() > 10
+    assert sorted(row[:2] for row in load.rows.collect()) == list(names.items()) and load.rejected == 0
+
+
+def test_partial_dates_are_quarantined(spark, tmp_path):
+    # Made-up lines; all but the last are deliberately corrupted.
+    lines = [spine_line(month=month) for month in ("2031", "2026-8", "2026-08-01 junk", "2026-08-01")]
+    (tmp_path / "spine").write_text("\n".join([HEADER, *lines, HEADER]))
+    load = read_extract(spark, str(tmp_path / "spine"), "sales_spine")
+    assert column(load.rows, MONTH) == [AS_OF]
+    assert column(load.quarantine, "reason", "line_no") == ["bad value"] * 3 + ["repeated header"]
+
+
+def test_a_damaged_report_of_our_own_is_an_error(spark, tmp_path):
+    # A made-up report, deliberately cut short.
+    (tmp_path / "report").write_text('CLINIC ID,CLINIC NAME\n1,whole\n2,"cut sh')
+    with pytest.raises(ValueError, match="1 lines"):
+        read_report(spark, str(tmp_path / "report"))
+
+
+def test_intake_takes_any_path_replaces_the_last_load_and_profiles_it(spark, tmp_path):
+    # Made-up lines; the first after the header is deliberately corrupted.
+    lines = [",".join(CLINIC_DIRECTORY.names), '1,,,,"', '1," é\nb",007,"",', "1,x,7,,", "2,X,007,,"]
+    (tmp_path / "names.txt").write_text("\n".join(lines), encoding="utf-8")
+    paths = extract_paths("nowhere", {"clinic_directory": str(tmp_path / "names.txt")})
+    with pytest.raises(FileNotFoundError, match="nowhere/sales_spine.csv"):
+        take_in(spark, paths, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+    for _ in range(2):
+        loads = take_in(spark, {"clinic_directory": paths["clinic_directory"]}, str(tmp_path / "out"))
+    assert loads["clinic_directory"].quarantine.select("line_no", "line_text").collect() == [(2, lines[1])]
+    profile = {row.column_name: row[2:] for row in column_profile(loads).collect()}
+    expected = [(0, 2, None), (0, 3, 4), (0, 2, 3), (3, 0, None), (3, 0, None)]
+    assert profile == {name: (3, 1, *figures) for name, figures in zip(CLINIC_DIRECTORY.names, expected, strict=True)}
 
 
 def test_extract_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "clinic_directory.csv").write_text("SHIP_TO_ACCOUNT_NUMBER,SHIP_TO_SALES_TERRITORY\n1,007\n")
     with pytest.raises(ValueError, match=CLINIC_NAME):
-        read_extract(spark, str(tmp_path), "clinic_directory")
+        extract(spark, tmp_path, "clinic_directory")
 
 
 def test_files_that_disagree_on_their_columns_are_refused(spark, tmp_path):
@@ -71,7 +145,7 @@ def test_files_that_disagree_on_their_columns_are_refused(spark, tmp_path):
     for name, order in {"a.csv": PRIOR_POOL.names, "b.csv": PRIOR_POOL.names[::-1]}.items():
         (tmp_path / "prior_pool.csv" / name).write_text(f"{','.join(order)}\n1,0,0\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_extract(spark, str(tmp_path), "prior_pool").collect()
+        extract(spark, tmp_path, "prior_pool").collect()
 
 
 def test_strict_load_types_good_lines_and_quarantines_the_rest(spark, tmp_path):
@@ -82,19 +156,19 @@ def test_strict_load_types_good_lines_and_quarantines_the_rest(spark, tmp_path):
     ]
     # Made-up lines, each deliberately corrupted in one way.
     bad = {
-        HEADER: f"invalid {CLINIC}",
-        spine_line(category='"open'): "broken quotes",
-        spine_line() + ",extra": "wrong number of fields",
-        "1,A,2024-06-01": "wrong number of fields",
-        spine_line(clinic=""): f"missing {CLINIC}",
-        spine_line(clinic="9" * 20): f"invalid {CLINIC}",
-        spine_line(category='""'): f"missing {CATEGORY}",
-        spine_line(month="2024-02-30"): f"invalid {MONTH}",
-        spine_line(month="2024-6-1"): f"invalid {MONTH}",
-        spine_line(sales="1e3"): f"invalid {SALES.source}",
-        spine_line(sales=" 1"): f"invalid {SALES.source}",
-        spine_line(sales="9" * 33): f"invalid {SALES.source}",
-        spine_line(streak="1.0"): f"invalid {SALES_SPINE.names[-1]}",
+        HEADER: ("repeated header", None),
+        spine_line(category='"open'): ("bad quoting", None),
+        spine_line() + ",extra": ("field count", None),
+        "1,A,2024-06-01": ("field count", None),
+        spine_line(clinic=""): ("missing key", CLINIC),
+        spine_line(clinic="9" * 20): ("bad value", CLINIC),
+        spine_line(category='""'): ("missing key", CATEGORY),
+        spine_line(month="2024-02-30"): ("bad value", MONTH),
+        spine_line(month="2024-6-1"): ("bad value", MONTH),
+        spine_line(sales="1e3"): ("bad value", SALES.source),
+        spine_line(sales=" 1"): ("bad value", SALES.source),
+        spine_line(sales="9" * 33): ("bad value", SALES.source),
+        spine_line(streak="1.0"): ("bad value", SALES_SPINE.names[-1]),
     }
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("\n".join([f"\ufeff{HEADER}", *bad, "", *good]), encoding="utf-8")
@@ -103,7 +177,11 @@ def test_strict_load_types_good_lines_and_quarantines_the_rest(spark, tmp_path):
     for _ in range(2):
         load = load_spine_extract(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert (load.loaded, load.rejected) == (4, len(bad))
-    assert {row.line_text: row.problem for row in load.quarantine.collect()} == bad
+    rejected = load.quarantine.sort("line_no").collect()
+    assert [(row.line_text, (row.reason, row.bad_column)) for row in rejected] == list(bad.items())
+    assert [(row.file_path[-5:], row.line_no) for row in rejected] == [("a.csv", 2 + at) for at in range(len(bad))]
+    counted = spark.read.parquet(str(tmp_path / "out" / "rejects.parquet")).select("reason", "rejected_lines")
+    assert dict(counted.collect()) == Counter(reason for reason, _ in bad.values())
     assert column(load.rows, SALES.source, CLINIC) == [Decimal("0.000001")] * 2 + [Decimal("-0.000002"), None]
     assert column(load.rows, TIER, CLINIC) == ["A", "A", None, "B "]
     assert column(load.rows, CATEGORY, CLINIC)[2:] == ['Senior "7+", Pâté', "x," * 20_000 + "\x1f"]

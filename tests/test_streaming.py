@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from peerlift.sources.tables import Sources
 from peerlift.sources.versioned import KeyedTable
 from peerlift.streaming import field_work, sales
 from peerlift.streaming.live import Feed
-from tests.builders import arrow_table, column, read_rows, sale, table
+from tests.builders import arrow_table, column, read_rows, revision, sale, table
 from tests.support import assert_same_rows, records
 
 
@@ -143,6 +144,34 @@ def test_a_polling_job_lists_a_lost_series_until_it_recovers(spark, tmp_path):
         live.query.stop()
 
 
+@pytest.mark.parametrize("job", ["revisions", "activity", "losses"])
+def test_a_small_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch, job):
+    source, start = {
+        "revisions": ("spine_revisions", sales.track_revised_item_sales),
+        "activity": (
+            "field_activity", partial(field_work.track_territory_activity, actions=table(spark, "action_summary", []))
+        ),
+        "losses": ("sales_spine", sales.watch_lost_series),
+    }[job]
+
+    def land(name, rows):
+        pq.write_table(arrow_table(source, [revision(len(rows), 3, row) for row in rows]), tmp_path / "landing" / name)
+        start(spark, Feed(str(tmp_path / "landing")), output_dir=str(tmp_path / "output")).query.awaitTermination()
+
+    (tmp_path / "landing").mkdir()
+    land("history", [sale(clinic, age, 5) for clinic in range(20) for age in range(12)])
+    opened, read = set(), KeyedTable.read
+
+    def watched_read(*args, **options):
+        rows = read(*args, **options)
+        opened.update(path.split("/")[-2] for path in rows.inputFiles() if "/output/" in path)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched_read)
+    land("one row", [sale(7, 3, 9, status="Lost")])
+    assert len(opened) == 1 < 10 < len({path.name for path in (tmp_path / "output").rglob("part=*")})
+
+
 def test_extract_files_are_appended_once(spark, tmp_path, run_interrupted):
     def land(part, path):
         # A made-up file: one record twice, then a deliberately corrupted line.
