@@ -15,18 +15,34 @@ from peerlift.maintenance.prior_pool import StoredPool
 from peerlift.plans.baseline import save_baseline
 from peerlift.plans.monthly_run import REPORT, finished_state, register_tables, run_monthly
 from peerlift.quality.comparison import compare_tables, compare_to_baseline
+from peerlift.quality.layouts import column_profile
 from peerlift.quality.validation import drift_verdict, validate_against_production
 from peerlift.session import get_session
 from peerlift.settings import Settings
+from peerlift.sources.extracts import extract_paths, read_extract, take_in
 from peerlift.sources.reports import read_report
 from peerlift.sources.scratch import store
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(args.run_date, **{name: json.loads(value) for name, value in args.set})
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the extracts as typed tables and profile every column."""
+    profile = column_profile(take_in(spark, extract_paths(args.sources, dict(args.source)), args.output))
+    profile.orderBy("table_name", "column_name").show(100, truncate=False)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the nine tables and publish the report."""
-    rules = {name: json.loads(value) for name, _, value in (rule.partition("=") for rule in args.set)}
     pool = StoredPool(spark, args.prior_pool).read() if args.prior_pool else None
-    run = run_monthly(spark, args.sources, args.output, Settings(args.run_date, **rules), args.dumps, pool)
+    run = run_monthly(spark, args.sources, args.output, _settings(args), args.dumps, pool, dict(args.source))
     run.counts.orderBy("kind", "table_name").show(truncate=False)
     if args.peek:
         for name, table in run.tables.items():
@@ -45,10 +61,19 @@ def _remember(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredPool(spark, args.prior_pool).add_choices(read_report(spark, f"{args.output}/{REPORT}"))
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the clinics that have rested from the prior pool, judged by the reps' record and the last run."""
+    register_tables(spark, args.output)
+    actions = read_extract(spark, extract_paths(args.sources, dict(args.source))["action_summary"], "action_summary")
+    report = read_report(spark, f"{args.output}/{REPORT}")
+    StoredPool(spark, args.prior_pool).expire(report, actions.rows, spark.table("next_step"), _settings(args))
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what changed since the baseline."""
     report, results = f"{args.output}/{REPORT}", f"{args.output}/comparison"
     comparison = compare_to_baseline(spark, report, args.baseline, results, args.sample_cap)
+    print(f"The report has {comparison.columns}")
     comparison.summary.show(vertical=True)
     comparison.column_diff.show(truncate=False)
     comparison.changed_rows.show(truncate=False, vertical=True)
@@ -64,6 +89,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     validation.summary.show(vertical=True)
     validation.label_mix.orderBy("column_name", "label").show(100, truncate=False)
     verdict.show(truncate=False)
+    if not validation.columns.same:
+        sys.exit(f"The report has {validation.columns}")
     if not verdict.first().trusted:
         sys.exit("The run has drifted too far from production to be trusted")
 
@@ -78,22 +105,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="peerlift")
     commands = parser.add_subparsers(required=True)
     options = {}
-    for action in (_run, _freeze, _remember, _compare, _validate, _sql):
+    for action in (_intake, _run, _freeze, _remember, _expire, _compare, _validate, _sql):
         options[action] = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         options[action].add_argument("--output", required=True, help="the run's output folder")
         options[action].set_defaults(action=action)
 
-    options[_run].add_argument("--sources", required=True, help="the folder with the four CSV extracts")
-    options[_run].add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    repeatable = {"action": "append", "type": _assignment, "default": []}
+    for action in (_intake, _run, _expire):
+        options[action].add_argument("--sources", default=".", help="the folder with the extracts, as <table>.csv")
+        options[action].add_argument("--source", **repeatable, metavar="TABLE=PATH", help="an extract elsewhere")
+    for action in (_run, _expire):
+        options[action].add_argument("--run-date", type=date.fromisoformat, default=date.today())
+        options[action].add_argument("--set", **repeatable, metavar="RULE=VALUE", help="e.g. sample_cap=10")
     options[_run].add_argument("--dumps", action=argparse.BooleanOptionalAction, default=True, help="tables as CSV too")
     options[_run].add_argument("--peek", action="store_true", help="show three rows of each table")
     options[_run].add_argument("--prior-pool", help="a folder with the stored pool of recently chosen clinics")
-    options[_run].add_argument("--set", action="append", default=[], metavar="RULE=VALUE", help="e.g. sample_cap=10")
     for action in (_freeze, _compare):
         options[action].add_argument("--baseline", required=True, help="the baseline folder")
     options[_freeze].add_argument("--note")
     options[_freeze].add_argument("--overwrite", action="store_true", help="replace an existing baseline")
-    options[_remember].add_argument("--prior-pool", required=True, help="the folder of the stored pool")
+    for action in (_remember, _expire):
+        options[action].add_argument("--prior-pool", required=True, help="the folder of the stored pool")
     options[_compare].add_argument("--tables", action="store_true", help="compare the nine tables too")
     options[_validate].add_argument("--production", required=True, help="the production export, as CSV")
     for action in (_compare, _validate):

@@ -5,14 +5,18 @@ The table lives in ``store_dir``, where it carries over to the next call, or els
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.functions.months import add_months
+from peerlift.maintenance.cycle import MonthlyCycle
 from peerlift.maintenance.prior_pool import StoredPool
 from peerlift.maintenance.revisions import StoredSpine, StoredTotals, apply_revisions
 from peerlift.maintenance.segment_history import backfill_segments, read_segment_history
+from peerlift.plans.outlook import Facts, Outlook
 from peerlift.settings import STANDARD, Settings
-from peerlift.sources.scratch import scratch_folder
+from peerlift.sources.scratch import scratch_folder, scratch_scope
 from peerlift.sources.tables import Sources
 
 
@@ -40,6 +44,34 @@ def prior_pool_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
     return pool.read()
 
 
+def prior_pool_expiry(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, store_dir: str | None = None
+) -> DataFrame:
+    """Release the clinics that have rested. Without a ``store_dir``, the pool is that of ``prior_pool_refresh``."""
+    if store_dir is None:
+        prior_pool_refresh(spark, data_dir, store_dir := scratch_folder(spark))
+    outlook, pool = Outlook.over(spark, data_dir, settings, Facts.RUN_YEAR), StoredPool(spark, store_dir)
+    with scratch_scope():
+        reports = outlook.sources.exports.where("run_label = 'current'")
+        pool.expire(reports, outlook.sources.actions, outlook.sized, settings)
+    return pool.read()
+
+
+def monthly_cycle(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, store_dir: str | None = None
+) -> DataFrame:
+    """Publish the run month, merge the revisions, and publish the next month without sampling the same clinics."""
+    sources, cycle = Sources.parquet(spark, data_dir), MonthlyCycle(spark, store_dir or scratch_folder(spark))
+    cycle.spine.create_if_absent(sources.spine)
+    cycle.pool.create_if_absent(sources.prior_pool)
+    if not cycle.is_published(settings.run_month):
+        cycle.publish(sources, settings)
+    cycle.spine.merge(sources.revisions)
+    a_month_on = add_months(settings.run_month, 1) + (settings.run_date - settings.run_month)
+    cycle.publish(sources, replace(settings, run_date=a_month_on))
+    return cycle.history.read()
+
+
 def segment_history(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, store_dir: str | None = None
 ) -> DataFrame:

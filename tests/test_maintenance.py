@@ -1,21 +1,26 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from peerlift import plain_sql
 from peerlift.columns import CLINIC, MONTH, SALES
 from peerlift.functions.frames import derive
 from peerlift.maintenance import queries
+from peerlift.maintenance.cycle import MonthlyCycle
+from peerlift.maintenance.prior_pool import StoredPool
 from peerlift.maintenance.revisions import StoredSpine, StoredTotals, apply_revisions
 from peerlift.maintenance.segment_history import backfill_segments, read_segment_history
 from peerlift.settings import STANDARD
+from peerlift.sources import manifests
 from peerlift.sources.tables import Sources
 from peerlift.sources.versioned import KeyedTable
-from tests.builders import ago, column, frame, revision, sale, table
-from tests.support import assert_same_rows
+from tests.builders import ago, column, export_row, frame, read_rows, revision, sale, table, write_tables
+from tests.support import PlainSql, assert_same_rows, configured, records
 
 
 def test_keyed_table_merges_replays_removes_and_compacts(spark, tmp_path):
@@ -81,3 +86,57 @@ def test_redoing_one_run_month_replaces_just_that_month(spark, awkward, awkward_
     queries.segment_history(spark, awkward, store_dir=str(tmp_path))
     backfill_segments(Sources.parquet(spark, awkward).spine, [ago(4)], STANDARD, str(tmp_path))
     assert_same_rows(read_segment_history(spark, str(tmp_path)), awkward_sql.result("segment_history"))
+
+
+def test_stored_tables_work_when_the_committer_leaves_no_mark(spark, awkward, awkward_sql, tmp_path):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for job in (queries.spine_upsert, queries.prior_pool_refresh):
+            assert_same_rows(job(spark, awkward), awkward_sql.result(job.__name__))
+        manifests.write_manifest(spark, str(tmp_path), {"finished": "true"})
+    assert manifests.has_manifest(spark, str(tmp_path))
+
+
+def test_flags_expire_on_the_day_that_their_rest_is_over(spark, tmp_path):
+    rests = {1: (203, 360), 2: (204, 359), 3: (305, 360), 4: (306, 360), 5: (999, 999), 6: (-5, 999)}
+    today = STANDARD.run_date
+    actions = [
+        {CLINIC: clinic, "last_sample": today - timedelta(sample), "last_education": today - timedelta(education)}
+        for clinic, (sample, education) in rests.items()
+    ]
+    inputs = (
+        table(spark, "report_exports", [export_row(5, disease_category_education_flag=1)]),
+        table(spark, "action_summary", actions),
+        frame(spark, tier_group=["A", "B", "C"], cluster=["Small"], **{CLINIC: [1, 2, 3]}),
+        STANDARD,
+    )
+    pool = StoredPool(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no stored pool"):
+        pool.expire(*inputs)
+    pool.create_if_absent(
+        frame(spark, in_sample_pool_recently=[1.0], in_education_pool_recently=[1.0], **{CLINIC: [*rests, 7]})
+    )
+    for _ in range(2):
+        pool.expire(*inputs)
+        assert pool.read().sort(CLINIC).collect() == [(1, 1, 0), (2, 0, 1), (3, 1, 0), (5, 0, 1), (6, 1, 0)]
+
+
+def test_two_months_of_the_cycle_match_plain_sql_and_the_last_can_be_redone(spark, awkward, awkward_sql, tmp_path):
+    resting = plain_sql.load() | {"sample_allocation": "SELECT * FROM prior_pool_exclusion"}
+    september = records(PlainSql(awkward, resting).result("recommendation_analysis"))
+    a_month_on = {
+        name: sql.replace("2026-10-", "2026-11-").replace("2026-09-", "2026-10-") for name, sql in resting.items()
+    }
+    sampled = [{CLINIC: row["clinic_id"], "in_sample_pool_recently": 1.0} for row in september if row["has_sample"]]
+    later = write_tables(
+        tmp_path / "later",
+        sales_spine=records(awkward_sql.result("spine_upsert")),
+        prior_pool=read_rows(awkward, "prior_pool") + sampled,
+        **{name: read_rows(awkward, name) for name in ("action_summary", "clinic_directory")},
+    )
+    october = records(PlainSql(later, a_month_on).result("recommendation_analysis"))
+
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        assert_same_rows(queries.monthly_cycle(spark, awkward, store_dir=store), september + october)
+    with pytest.raises(ValueError, match="2026-09 is closed"):
+        MonthlyCycle(spark, store).publish(Sources.parquet(spark, awkward), STANDARD)

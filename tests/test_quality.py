@@ -2,18 +2,15 @@ from __future__ import annotations
 
 import pytest
 
+from peerlift.__main__ import main
 from peerlift.functions.frames import derive
-from peerlift.quality import diff, profiles, queries, validation
+from peerlift.quality import diff, layouts, profiles, queries, validation
 from peerlift.sources import reports
-from tests.builders import AS_OF, column, frame, table
+from peerlift.sources.csv_files import CsvSource, write_csv
+from tests.builders import AS_OF, column, export_row, frame, table
 from tests.support import data_dir
 
 
-def export_row(clinic, run="current", category="Renal", **values):
-    keys = {"clinic_id": clinic, "disease_category": category, "species": "Cat"}
-    return keys | {"run_label": run, "scheduled_month": AS_OF} | values
-
-
 def exports(spark, rows):
     return table(spark, "report_exports", rows)
 
@@ -37,13 +34,13 @@ def test_repeated_keys_and_absent_columns_are_not_compared(spark):
 def test_table_diff_counts_rows_and_names_columns(spark):
     old = frame(spark, k=[1, 2, 3, 4], x=[1.0, 1.0, None, None], y=["a"], gone=[0])
     new = frame(spark, k=[2, 3, 4, 5], x=[1.0 + 1e-9, None, 0.0, 7.0], y=["a"])
-    assert diff.table_diff(new, old, ["k"]).collect() == [(1, 1, 1, "x")]
+    assert diff.table_diff(new, old, ["k"]).collect() == [(4, 4, 1, 1, 1, "x")]
 
 
 def test_junk_in_an_export_loses_the_value_but_not_the_row(spark, tmp_path):
     # A made-up export with a deliberately corrupted flag.
     (tmp_path / "report").write_text("CLINIC ID,HAS SAMPLE\n1,True\n2,#REF!\n")
-    assert reports.read_export(spark, str(tmp_path / "report")).collect() == [(1, True), (2, None)]
+    assert reports.load_export(CsvSource.open(spark, str(tmp_path / "report"))).rows.collect() == [(1, True), (2, None)]
 
 
 def test_label_percentages_round_halves_to_even(spark):
@@ -62,9 +59,9 @@ def test_headers_compare_in_any_order_and_without_outer_spaces(spark, tmp_path):
     headers = {"a": "CLINIC ID, CLINIC TERRITORY", "b": "CLINIC TERRITORY ,CLINIC ID", "c": "CLINIC ID,X"}
     for name, header in headers.items():
         (tmp_path / name).write_text(f"{header}\n007,8\n")
-    assert reports.same_columns(spark, str(tmp_path / "a"), str(tmp_path / "b"))
-    assert not reports.same_columns(spark, str(tmp_path / "a"), str(tmp_path / "c"))
-    assert reports.read_export(spark, str(tmp_path / "b")).first().asDict() == {
+    a, b, c = (CsvSource.open(spark, str(tmp_path / name)) for name in headers)
+    assert layouts.ColumnMatch.of(a, b).same and not layouts.ColumnMatch.of(a, c).same
+    assert reports.load_export(b).rows.first().asDict() == {
         "clinic_id": 8, "clinic_territory": "007"
     }
 
@@ -98,3 +95,47 @@ def test_verdict_on_sample_data_follows_the_cap_audit(spark):
     over_cap = queries.cap_audit(spark, data_dir("sf0.01")).where("run_label = 'current' AND over_cap")
     assert checks["sample_cap"].passed == over_cap.isEmpty()
     assert checks["sample_cap"].trusted == all(check.passed for check in checks.values())
+
+
+def write_export(report, folder, name):
+    write_csv(report.toDF(*map(reports.header_of, report.columns)), str(folder), name)
+    return f"{folder}/{name}"
+
+
+def test_validation_figures(spark, tmp_path):
+    def row(clinic, category, rank, share, opportunity, **values):
+        figures = {profiles.RANK: rank, "disease_category_share_pct": share, "monthly_opportunity": opportunity}
+        return export_row(clinic, category=category, clinic_name="Two\nlines", **figures, **values)
+
+    north = {profiles.REP: "North", "has_sample": True}
+    rows = [
+        row(1, "Renal", 1, 0.9, "30", monthly_opportunity_volume="2", **north),
+        row(1, "Joint", 2, 0.1, "10", disease_category_education_flag=1, **north),
+        row(2, "Renal", 1, 0.2, "n/a", **north),
+        row(2, "Joint", 2, 0.8, None),
+        row(3, "Renal", 2, 1.0, "2e1"),
+    ]
+    current = write_export(exports(spark, rows).drop("run_label"), tmp_path, "current")
+    production = write_export(exports(spark, rows[:1]).drop("run_label"), tmp_path, "production")
+    found = validation.validate_against_production(spark, current, production, str(tmp_path / "results"), cap=1)
+    assert found.summary.sort("run_label").collect() == [
+        ("current", 5, AS_OF, 3, 1, 1, 2, 2, True, 1, 20, 12, 10, 30, 40, 20, 50),
+        ("production", 1, AS_OF, 1, 1, 1, 1, 1, False, 0, 0, 30, 30, 30, 0, 100, 100),
+    ]
+    assert found.columns.same and found.quarantine.isEmpty()
+
+
+def test_another_layout_fails_validation(spark, tmp_path):
+    report = exports(spark, [export_row(1)])
+    write_export(report.drop("run_label"), tmp_path, "report")
+    production = write_export(report.drop("reason", "tier_group"), tmp_path, "production")
+    with pytest.raises(SystemExit, match="29 columns against 28; .*: REASON, TIER GROUP; .*: RUN LABEL"):
+        main(["validate", "--output", str(tmp_path), "--production", production])
+
+
+def test_shapes_of_any_two_files(spark, tmp_path):
+    (tmp_path / "ours").write_text(' A,b.c,D\n1,"x\ny",\n"",n/a,\n')
+    (tmp_path / "theirs").write_text("d,A\n1,2\n")
+    shape = layouts.compare_shape(spark, str(tmp_path / "ours"), str(tmp_path / "theirs")).sort("header")
+    filled = [("A", "both", 1, 1), ("D", "current", 0, None), ("b.c", "current", 2, None), ("d", "production", None, 1)]
+    assert shape.collect() == [(*row, 2, 1, 3, 2, False) for row in filled]
