@@ -35,10 +35,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    return edges.join(_lowest_neighbours(edges), "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+    beside_lowest = edges.join(_lowest_neighbours(edges), "high")
+    return beside_lowest.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downwards has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").count() == 0
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").count() == 0

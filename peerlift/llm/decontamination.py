@@ -46,7 +46,8 @@ class Span(NamedTuple):
 
 def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
     """The distinct (``item_id``, ``window``) pairs. A field of fewer words, but not none, is one window."""
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(whole_text, fields))).alias("text"))
+    each_field = F.explode(F.array(*map(whole_text, fields)))
+    texts = benchmark.select(F.col("item_id").cast("string"), each_field.alias("text"))
     lowered = F.translate("text", _CAPITALS, _CAPITALS.lower())
     return (
         texts.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
@@ -66,7 +67,8 @@ class WindowScanner:
             items[window].add(item_id)
         self.automaton = ahocorasick.Automaton()
         for window, item_ids in items.items():
-            self.automaton.add_word(f" {window} ".encode().decode("latin-1"), (window.count(" ") + 1, item_ids - {None}))
+            as_bytes = f" {window} ".encode().decode("latin-1")
+            self.automaton.add_word(as_bytes, (window.count(" ") + 1, item_ids - {None}))
         self.automaton.make_automaton()
 
     def scan(self, text: bytes) -> tuple[int, list[Span], set[str]]:

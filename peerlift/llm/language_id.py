@@ -59,7 +59,8 @@ class TextModel:
         """Per text: whether it has any trigram, and its log likelihood in each language."""
         features, offsets = _features(texts, self.log_probabilities.shape[1])
         scores = np.column_stack([run_sums(row[features], offsets) for row in self.log_probabilities])
-        return [np.diff(offsets) > 0, as_lists(_TEXT_WEIGHT * scores.ravel(), np.arange(len(offsets)) * len(self.languages))]
+        by_text = as_lists(_TEXT_WEIGHT * scores.ravel(), np.arange(len(offsets)) * len(self.languages))
+        return [np.diff(offsets) > 0, by_text]
 
 
 def _features(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -68,7 +68,8 @@ def likeness(tree: Column, other: Column) -> Column:
 
     def leaves(root: Column) -> Column:
         paragraphs = F.flatten(root["children"]["children"])
-        return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat(leaf["hash"], leaf["width"].cast("string"))))
+        labels = F.transform(paragraphs, lambda leaf: F.concat(leaf["hash"], leaf["width"].cast("string")))
+        return F.array_distinct(labels)
 
     def width(labels: Column) -> Column:
         return _total(F.transform(labels, lambda label: F.substr(label, F.lit(_HASH_DIGITS + 1)).cast("long")))
@@ -81,7 +82,11 @@ def likeness(tree: Column, other: Column) -> Column:
 
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add ``tree`` and its root hash, ``fingerprint``. A null text has the tree of the empty text."""
-    added = using(merkle_tree(whole_text()), lambda tree: F.struct(tree.alias("tree"), tree["hash"].alias("fingerprint")))
+
+    def with_root(tree: Column) -> Column:
+        return F.struct(tree.alias("tree"), tree["hash"].alias("fingerprint"))
+
+    added = using(merkle_tree(whole_text()), with_root)
     return docs.select(*other_columns(docs, ["tree", "fingerprint"]), F.inline(F.array(added)))
 
 
@@ -92,11 +97,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     the end exclusive. All paragraphs of a document in one version only are listed. A document whose
     paragraphs only changed places has one ``reordered`` row. Null ids are skipped; repeated rows count once.
     """
-    old, new = (
-        side.where("doc_id IS NOT NULL").selectExpr("doc_id", "0L AS start", "tree.*").dropDuplicates(["doc_id", "hash"])
-        for side in (before, after)
-    )
-    old, new = _unmatched(old, new)
+    old, new = _unmatched(_roots(before), _roots(after))
     changed_roots = new
     for _ in ("sections", "paragraphs"):
         old, new = _unmatched(_children(old), _children(new))
@@ -108,6 +109,11 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return edits.union(spans(changed_roots, "reordered").join(edits, "doc_id", "left_anti"))
 
 
+def _roots(docs: DataFrame) -> DataFrame:
+    roots = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "0L AS start", "tree.*")
+    return roots.dropDuplicates(["doc_id", "hash"])
+
+
 def _children(nodes: DataFrame) -> DataFrame:
     so_far = F.sum("child.width").over(Window.partitionBy("doc_id", "start").orderBy("place"))
     listed = nodes.selectExpr("doc_id", "start", "posexplode(children) AS (place, child)")

@@ -75,9 +75,11 @@ def count_ngrams(docs: DataFrame, order: int = 2, bytes_per_slice: int = TEXT_BY
                 yield _packets(np.concatenate([keys[length] for keys in some]), n_slices, are_words=length == 0)
 
     packets = texts.mapInArrow(count_locally, "slice int, are_words boolean, keys binary, counts binary")
-    built = packets.groupBy("slice").applyInArrow(_build, "slice int, bits binary, words array<long>, counts array<long>")
+    schema = "slice int, bits binary, words array<long>, counts array<long>"
+    built = packets.groupBy("slice").applyInArrow(_build, schema)
     stored = materialize(built.selectExpr("*", "octet_length(bits) AS n_bytes"))
-    totals = stored.selectExpr("sum(aggregate(counts, 0L, (a, b) -> a + b))", "sum(size(counts))", "sum(n_bytes)").first()
+    n_tokens = "sum(aggregate(counts, 0L, (total, count) -> total + count))"
+    totals = stored.selectExpr(n_tokens, "sum(size(counts))", "sum(n_bytes)").first()
     return NgramCounts(stored, n_slices, order, n_texts, *(total or 0 for total in totals))
 
 

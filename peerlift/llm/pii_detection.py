@@ -59,7 +59,8 @@ def has_mention(text: Column, names: NamePools) -> Column:
 
 def split_at_mentions(docs: DataFrame, text: Column, names: NamePools) -> DataFrame:
     """Add ``mentions`` in order, and the ``gaps`` of text before, between and after them."""
-    named = rf"{_WORD_START}(?=\p{{Lu}})(?:{_TITLE}|{_listed(names)})(?= ({_CAPITALISED}(?: {_CAPITALISED})?){_WORD_END})"
+    following = f"(?= ({_CAPITALISED}(?: {_CAPITALISED})?){_WORD_END})"
+    named = rf"{_WORD_START}(?=\p{{Lu}})(?:{_TITLE}|{_listed(names)}){following}"
     words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(named)), lambda found: F.split(found, "[ -]")))
     surnames = F.array_join(F.transform(F.array_distinct(words), lambda word: F.format_string("|(?iu:%s)", word)), "")
     pattern = F.col("pattern")
@@ -73,7 +74,8 @@ def split_at_mentions(docs: DataFrame, text: Column, names: NamePools) -> DataFr
 def kind_of(mention: Column, names: NamePools) -> Column:
     """``email``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
     patterns = {"email": _EMAIL, **_NUMBERS, "given_name": _listed(names)}
-    return F.coalesce(*(F.when(mention.rlike(f"^(?:{body})$"), kind) for kind, body in patterns.items()), F.lit("surname"))
+    kinds = (F.when(mention.rlike(f"^(?:{body})$"), kind) for kind, body in patterns.items())
+    return F.coalesce(*kinds, F.lit("surname"))
 
 
 def entity_of(mention: Column, kind: Column) -> Column:

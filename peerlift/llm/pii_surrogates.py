@@ -79,7 +79,8 @@ def _draws(entities: DataFrame, key: str, draw: int) -> DataFrame:
         WHEN 2 THEN 10 + pmod(hash(seed, at), 90)
         ELSE 100 + pmod(hash(seed, at), 155) END)"""
     luhn_sum = """aggregate(
-        transform(split(reverse(card), ''), (digit, at) -> int(if(at % 2 = 0, substr('0246813579', int(digit) + 1, 1), digit))),
+        transform(split(reverse(card), ''), (digit, at) ->
+            if(at % 2 = 0, array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(digit)], int(digit))),
         0, (total, term) -> total + term)"""
     return (
         entities.withColumn("kept_end", kept_end)
@@ -101,7 +102,8 @@ def _name_cycles(names: NamePools, key: str) -> dict[str, str]:
     """Each pool as one keyed cycle, so no name keeps its value and no two get the same."""
     successors = {}
     for pool in names.values():
-        order = sorted({name.lower() for name in pool}, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        lowered = {name.lower() for name in pool}
+        order = sorted(lowered, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         if len(order) < 2 or not successors.keys().isdisjoint(order):
             raise ValueError("Each pool needs two names or more, and no name may be in two pools")
         successors |= dict(zip(order, order[1:] + order[:1], strict=True))
@@ -139,7 +141,8 @@ def _spelled_like_mention() -> Column:
     """The surrogate in the mention's letter case, or its digits in the mention's layout."""
     digits_left = r"length(regexp_replace(substr(mention, at + 1), '[^0-9]', ''))"
     laid_out = f"""array_join(transform(split(mention, ''), (character, at) ->
-        if(character RLIKE '[0-9]' AND {digits_left} <= length(surrogate), substr(surrogate, -{digits_left}, 1), character)
+        if(character RLIKE '[0-9]' AND {digits_left} <= length(surrogate),
+           substr(surrogate, -{digits_left}, 1), character)
     ), '')"""
     return F.expr(f"""CASE WHEN startswith(surrogate, '[') THEN surrogate
         WHEN kind IN ('card', 'ssn', 'phone') THEN {laid_out}
@@ -148,6 +151,29 @@ def _spelled_like_mention() -> Column:
         ELSE surrogate END""")
 
 
+def _mentions(affected: DataFrame, names: NamePools) -> DataFrame:
+    """A row per mention: its document's ``row``, its place ``at``, the length of the ``gap`` before it, its entity."""
+    pairs = "transform(mentions, (mention, at) -> struct(at, mention, length(gaps[at]) AS gap))"
+    return (
+        affected.selectExpr("row", f"inline({pairs})")
+        .withColumn("kind", kind_of(F.col("mention"), names))
+        .withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
+    )
+
+
+def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """For each ``row``, what is ``made`` of its mentions in order: the ``new`` spelling and its ``span``."""
+    end = F.sum(F.col("gap") + F.length("new")).over(Window.partitionBy("row").orderBy("at"))
+    return (
+        mentions.join(surrogates, ["kind", "entity"])
+        .select("row", "at", "gap", "kind", _spelled_like_mention().alias("new"))
+        .withColumn("end", end)
+        .withColumn("span", F.expr("struct(kind, end - length(new) AS start, end)"))
+        .groupBy("row")
+        .agg(F.expr("sort_array(collect_list(struct(at, new, span))) AS made"))
+    )
+
+
 def replace_personal_data(
     docs: DataFrame, key: str, names: NamePools = GIVEN_NAMES, max_draws: int = MAX_DRAWS
 ) -> DataFrame:
@@ -163,23 +189,11 @@ def replace_personal_data(
         is_affected = has_mention(whole_text(), names)
         affected = split_at_mentions(rows.where(is_affected), whole_text(), names).drop("text")
         affected = materialize(affected.withColumn("row", F.monotonically_increasing_id()))
-        mentions = materialize(
-            affected.selectExpr("row", "posexplode(arrays_zip(mentions, transform(gaps, gap -> length(gap)))) AS (at, pair)")
-            .selectExpr("row", "at", "pair.mentions AS mention", "pair.`1` AS gap")
-            .where("mention IS NOT NULL")
-            .withColumn("kind", kind_of(F.col("mention"), names))
-            .withColumn("entity", entity_of(F.col("mention"), F.col("kind")))
-        )
-        replacements = (
-            mentions.join(stored_lookup(assign_surrogates(mentions, key, names, max_draws)), ["kind", "entity"])
-            .select("row", "at", "gap", "kind", _spelled_like_mention().alias("new"))
-            .withColumn("end", F.sum(F.col("gap") + F.length("new")).over(Window.partitionBy("row").orderBy("at")))
-            .groupBy("row")
-            .agg(F.expr("sort_array(collect_list(struct(at, new, struct(kind, end - length(new) AS start, end) AS span))) AS made"))
-        )
-        rewritten = affected.join(replacements, "row").withColumns(
-            {"text": F.expr("array_join(zip_with(gaps, made.new, (gap, new) -> gap || ifnull(new, '')), '')"), "entities": F.col("made.span")}
-        )
+        mentions = materialize(_mentions(affected, names))
+        surrogates = stored_lookup(assign_surrogates(mentions, key, names, max_draws))
+        text = F.expr("array_join(zip_with(gaps, made.new, (gap, new) -> gap || ifnull(new, '')), '')")
+        rewritten = affected.join(_replacements(mentions, surrogates), "row")
+        rewritten = rewritten.withColumns({"text": text, "entities": F.col("made.span")})
         untouched = rows.where(~is_affected).withColumn("entities", F.array().cast(_ENTITIES))
         return untouched.unionByName(rewritten.select(*untouched.columns))
 

@@ -93,7 +93,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier chain, learned from the labelled documents."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.train_chain(toxicity.with_seed_categories(toxicity.labelled_sample(_texts(spark, data_dir), labels)))
+    sample = toxicity.labelled_sample(_texts(spark, data_dir), labels)
+    return toxicity.train_chain(toxicity.with_seed_categories(sample))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

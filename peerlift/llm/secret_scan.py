@@ -46,7 +46,7 @@ BASE_RULES = (
 # Published formats of private keys, web credentials and service tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----(?:[^-]|-(?!----))*+-----END \1-----"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
     Rule("bearer", r"(?i)authorization: *bearer +([\w.~+/=-]{16,})", 1),
     Rule("url_password", r"://[^\s:/@]{1,64}:([^\s/@\[]{3,128})@", 1),

@@ -29,9 +29,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = mix(words)
     for step in range(1, width):
         shingles = np.where(words_left > step, mix(shingles + np.roll(words, -step)), shingles)
-    return [
-        sorted_set(shingles[start:stop][: max(stop - start - width + 1, 1)]) for start, stop in pairwise(offsets.tolist())
-    ]
+    per_text = (shingles[start:stop] for start, stop in pairwise(offsets.tolist()))
+    return [sorted_set(own[: max(len(own) - width + 1, 1)]) for own in per_text]
 
 
 def sketch_sets(sets: Sequence[np.ndarray], size: int) -> np.ndarray:

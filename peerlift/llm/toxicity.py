@@ -103,7 +103,7 @@ def train_chain(sample: DataFrame, categories: Sequence[str] = CATEGORIES, max_t
         return _by_row(matrix, matrix.terms.astype(np.int32))
 
     targets = {f"label_{at}": F.coalesce(F.col(name).cast("int"), F.lit(0)) for at, name in enumerate(categories)}
-    sample = materialize(sample.select(whole_text().alias("text"), *(label.alias(name) for name, label in targets.items())))
+    sample = materialize(sample.withColumns(targets).select(whole_text().alias("text"), *targets))
     rates = sample.select(*(F.expr(f"(coalesce(sum({name}), 0) + 0.5D) / (count(*) + 1)") for name in targets)).first()
     excess = (
         f"(sum({name}) - count(*) * {rate}D) / sqrt(count(*) * {rate * (1 - rate)}D)"

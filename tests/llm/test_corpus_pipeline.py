@@ -44,7 +44,8 @@ def folder(tmp_path_factory):
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     rows = {row["doc_id"]: row for row in by_id(decode(corpus_pipeline.run(spark, folder), load_model(spark)))}
     assert list(rows) == [*(at for at in range(100) if at % 4), 101, 104, 105, 106, 107]
-    assert [rows[at]["decoded"] for at in (101, 104, 105, 107)] == [PLANTED[101], 'The password = "[REDACTED]" é', "", PLANTED[107]]
+    assert all(rows[at]["decoded"] == (PLANTED[at] or "") for at in (101, 105, 106, 107))
+    assert rows[104]["decoded"] == 'The password = "[REDACTED]" é'
     for row in rows.values():
         assert (row["n_chars"], row["n_tokens"]) == (len(row["decoded"]), len(row["token_ids"]))
         assert row["toxic"] == row["kept"] == row["contaminated"] == row["secrets"] == "mine"
@@ -53,4 +54,5 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
 def test_stages_keep_the_columns_of_an_empty_table(spark, folder):
     nothing = read_table(spark, folder, "documents").limit(0)
     results = [stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES]
-    assert all(result.dtypes == nothing.dtypes for result in results[:-1]) and not any(map(len, (r.collect() for r in results)))
+    assert all(result.dtypes == nothing.dtypes for result in results[:-1])
+    assert not any(result.collect() for result in results)

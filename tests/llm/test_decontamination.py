@@ -37,7 +37,9 @@ def test_hits_are_those_of_brute_force_with_one_automaton_or_several(spark, max_
     chance = random.Random(2)
 
     def noisy(words):
-        return "".join(chance.choice(["a", "A", "é", "É", "😀1"]) + chance.choice([" ", ", ", "_", "\n"]) for _ in range(words))
+        return "".join(
+            chance.choice(["a", "A", "é", "É", "😀1"]) + chance.choice([" ", ", ", "_", "\n"]) for _ in range(words)
+        )
 
     items = [(number, noisy(chance.randrange(3, 12))) for number in (2, 9, 10, 10, None, *range(100, 110))]
     items += [(20, None), (21, "?!"), (22, items[0][1]), items[1]]
@@ -46,15 +48,19 @@ def test_hits_are_those_of_brute_force_with_one_automaton_or_several(spark, max_
     found = find_contamination(docs, benchmark(spark, items), window_words=4, max_window_bytes=max_window_bytes)
     for text, row in zip(texts, by_id(found), strict=True):
         n_words, hit, item_ids = brute_force(text, items, 4)
-        assert (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) == (n_words, len(hit), item_ids, bool(hit))
+        assert (row["n_words"], row["n_hit"], row["item_ids"]) == (n_words, len(hit), item_ids)
+        assert row["contaminated"] == bool(hit)
         words = list(PLAIN_WORD.finditer(lower_ascii(text)))
         assert {at for span in row["hit_spans"] for at in range(span["first_word"], span["end_word"])} == hit
         for span in row["hit_spans"]:
-            assert (span["start"], span["end"]) == (words[span["first_word"]].start(), words[span["end_word"] - 1].end())
+            assert span["start"] == words[span["first_word"]].start()
+            assert span["end"] == words[span["end_word"] - 1].end()
 
 
 def test_questions_and_answers_are_found_apart_and_as_whole_words(spark):
-    tests = spark.createDataFrame([("q1", "Who wrote it?", "Nobody did")], "item_id string, question string, answer string")
+    tests = spark.createDataFrame(
+        [("q1", "Who wrote it?", "Nobody did")], "item_id string, question string, answer string"
+    )
     docs = corpus(spark, ["Émile: WHO... wrote—it? Who wrote it", "So nobody did.", "wrote it nobody", "nobody didn't"])
     rows = by_id(find_contamination(docs, tests, fields=("question", "answer"), window_words=3))
     passages = [[row["text"][span["start"] : span["end"]] for span in row["hit_spans"]] for row in rows]
@@ -63,7 +69,9 @@ def test_questions_and_answers_are_found_apart_and_as_whole_words(spark):
 
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     item = prose(1, 30)
-    docs = with_clashes(corpus(spark, [None, prose(2, 9) + " " + item[-90:], " ".join(item.split()[:9])]), "contaminated")
+    docs = with_clashes(
+        corpus(spark, [None, prose(2, 9) + " " + item[-90:], " ".join(item.split()[:9])]), "contaminated"
+    )
     assert by_id(drop_contaminated(docs, benchmark(spark, [(1, item)]))) == by_id(docs.where("doc_id <> 1"))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 3
     assert drop_contaminated(corpus(spark, []), benchmark(spark, [(1, item)])).count() == 0

@@ -64,7 +64,9 @@ def test_without_labels_or_pages(spark):
 
 def test_held_out_documents_are_identified_by_their_text(spark):
     docs = queries.read_table(spark, data_dir("sf0.01"), "documents")
-    held_out = docs.where("doc_id % 3 = 0").selectExpr("lang", "text AS html", "'http://' || source || '.example' AS url")
+    held_out = docs.where("doc_id % 3 = 0").selectExpr(
+        "lang", "text AS html", "'http://' || source || '.example' AS url"
+    )
     found = identify_languages(held_out, train_text_model(docs.where("doc_id % 3 > 0")))
     assert found.selectExpr("avg(int(language = lang))").first()[0] > 0.97
 
@@ -76,7 +78,8 @@ def test_sample_pages_mostly_are_what_they_declare(spark):
 
 def test_markup_is_read_as_a_browser_would(spark):
     cases = {
-        '<HTML class=x xml:lang="De-AT"><script>var t="</p>";</script><nav>menu</nav>a &amp; b<!-- c --> 1 < 2': ("a b 1 < 2", "de"),
+        '<HTML class=x xml:lang="De-AT"><script>var t="</p>";</script><nav>menu</nav>a': ("a", "de"),
+        "a &amp; b<!-- c --> 1 < 2": ("a b 1 < 2", None),
         '<html><meta content="fr" http-equiv="Content-Language"><p lang="es">x<style>never closed': ("x", "fr"),
         '<html lang="">' + "<!--" * 20_000: ("", None),
     }

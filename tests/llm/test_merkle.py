@@ -36,7 +36,9 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 
 def test_likeness_is_the_share_in_common_paragraphs(spark):
-    cases = [("", "", 1.0), (STORY, STORY, 1.0), ("abc\nd", "abc\nefghi", 0.5), ("a", "b", 0.0), ("a\nb\na", "b\na", 1.0)]
+    cases = [
+        ("", "", 1.0), (STORY, STORY, 1.0), ("abc\nd", "abc\nefghi", 0.5), ("a", "b", 0.0), ("a\nb\na", "b\na", 1.0)
+    ]
     pairs = spark.createDataFrame(cases, "one string, other string, expected double")
     for row in pairs.withColumn("found", likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other")))).collect():
         assert row.found == pytest.approx(row.expected)
@@ -44,7 +46,8 @@ def test_likeness_is_the_share_in_common_paragraphs(spark):
 
 def test_an_insertion_changes_only_the_sections_around_it(spark):
     longer = "\n".join([*LINES[:5], "new", *LINES[5:]])
-    old, new = (set(row[0]) for row in fingerprint(corpus(spark, [STORY, longer])).sort("doc_id").select("tree.children.hash").collect())
+    trees = fingerprint(corpus(spark, [STORY, longer])).sort("doc_id")
+    old, new = (set(row[0]) for row in trees.select("tree.children.hash").collect())
     assert len(old) > 4 and len(old - new) <= 1
 
 

@@ -17,7 +17,9 @@ KEY = "made-up key"
 CLEAN = [*ODD_TEXTS, "Version 2.0, 1.2.3.4.5, 999.1.1.1, 3.14159265358979323, 2026-09-02, Annals of Johnson, a@b"]
 # Each text, with braces around its mentions, and their kinds.
 PRIVATE = {
-    "😀 {Maria} {Lopez} met Dr. {Okafor}. Later {LOPEZ} wrote to {John}.": "given_name surname surname surname given_name",
+    "😀 {Maria} {Lopez} met Dr. {Okafor}. Later {LOPEZ} wrote to {John}.": (
+        "given_name surname surname surname given_name"
+    ),
     "{Анна} {Иванова} и {Сергей} {Иванов}; {Ελένη}": "given_name surname given_name surname given_name",
     "{Jo.Doe7@Mail.example.com}, or {jo.doe7@mail.example.com}.": "email email",
     "{+1 (212) 555-0147} {10.0.113.7} {212.555.0147} {+49 30 5550147}": "phone ip phone phone",
@@ -58,7 +60,9 @@ def test_every_mention_and_nothing_else_is_replaced(rows):
 
 
 def test_repeated_rows_without_ids_are_rewritten_alike(rows):
-    numbered, unnumbered = ([str(row["text"]) for row in rows if (row["doc_id"] is None) == is_null] for is_null in (0, 1))
+    numbered, unnumbered = (
+        [str(row["text"]) for row in rows if (row["doc_id"] is None) == is_null] for is_null in (0, 1)
+    )
     assert sorted(numbered) == sorted(unnumbered)
 
 
@@ -68,7 +72,8 @@ def test_names_keep_gender_script_case_and_coreference(rows):
     assert maria.istitle() and lopez.istitle() and shouted == lopez.upper() and okafor != lopez
     assert surrogates(rows[5]) == [lopez]
     anna, ivanova, sergei, ivanov, eleni = surrogates(rows[1])
-    assert anna.lower() in GIVEN_NAMES["cyrillic", "feminine"] and sergei.lower() in GIVEN_NAMES["cyrillic", "masculine"]
+    assert anna.lower() in GIVEN_NAMES["cyrillic", "feminine"]
+    assert sergei.lower() in GIVEN_NAMES["cyrillic", "masculine"]
     assert re.fullmatch("[А-Я][а-я]{3}ов", ivanov) and ivanova == ivanov + "а"
     assert eleni.lower() in GIVEN_NAMES["greek", "feminine"]
 

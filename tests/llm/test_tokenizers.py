@@ -53,7 +53,9 @@ def tied_model_file(seed, is_unigram):
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
     chance = random.Random(seed)
-    joined = {chance.choice(["", SPACE_MARK]) + "".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(50)}
+    joined = {
+        chance.choice(["", SPACE_MARK]) + "".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(50)
+    }
     pieces = [piece("<unk>", 0, UNKNOWN), piece("<s>", 0, CONTROL), piece("</s>", 0, CONTROL)]
     pieces += [piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]
     pieces += [piece(text, -chance.randint(1, 3), NORMAL) for text in sorted(joined | {"a", "b", SPACE_MARK})]
@@ -84,7 +86,7 @@ def test_odd_rows_survive_the_round_trip(spark, model):
     texts = [*ODD_TEXTS, "twice", "twice"]
     rows = by_id(decode(encode(with_clashes(corpus(spark, texts), "TOKEN_IDS", "decoded"), model), model))
     assert [row["decoded"] for row in rows] == [(text or "").replace(SPACE_MARK, " ") for text in texts]
-    assert list(rows[0].items()) == [("doc_id", 0), ("text", None), ("a.b c", "a.b c"), ("token_ids", [2]), ("decoded", "")]
+    assert rows[0] == {"doc_id": 0, "text": None, "a.b c": "a.b c", "token_ids": [2], "decoded": ""}
 
 
 def test_null_and_unknown_ids_decode(spark, model):
@@ -110,7 +112,9 @@ def test_tied_paths_are_counted_as_in_the_library(seed):
 
 
 def test_counts_are_those_of_a_unigram_tokenizer_with_the_same_vocabulary(spark, model):
-    vocabulary = [(piece.replace(" ", SPACE_MARK), score) for piece, score in zip(model.pieces, model.scores, strict=True)]
+    vocabulary = [
+        (piece.replace(" ", SPACE_MARK), score) for piece, score in zip(model.pieces, model.scores, strict=True)
+    ]
     unigram = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
 
     def expected(text):

@@ -26,7 +26,9 @@ def model(spark):
     chance = random.Random(1)
     abuse = [chance.choice(["idiot", "scum", "zörglub"]) if at % 4 == 0 else "" for at in range(600)]
     docs = corpus(spark, [*(f"{prose(at, 40, 300)} {word}" for at, word in enumerate(abuse)), None])
-    labels = [*((at, int(bool(word))) for at, word in enumerate(abuse)), (0, 0), (1, None), (600, 0), (None, 1), (999, 1)]
+    labels = [
+        *((at, int(bool(word))) for at, word in enumerate(abuse)), (0, 0), (1, None), (600, 0), (None, 1), (999, 1)
+    ]
     return train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
@@ -62,8 +64,12 @@ def test_a_link_that_only_memorised_is_not_trusted_by_the_next():
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_row_order(spark):
-    docs, labels = corpus(spark, map(str, range(200))), spark.range(200).selectExpr("id AS doc_id", "int(id < 5) AS toxic")
-    first, second = (sorted(toxicity.labelled_sample(docs, labels.repartition(parts), 20).collect()) for parts in (1, 5))
+    docs, labels = corpus(spark, map(str, range(200))), spark.range(200).selectExpr(
+        "id AS doc_id", "int(id < 5) AS toxic"
+    )
+    first, second = (
+        sorted(toxicity.labelled_sample(docs, labels.repartition(parts), 20).collect()) for parts in (1, 5)
+    )
     assert first == second and sorted(row.toxic for row in first) == [0] * 20 + [1] * 5
 
 
