@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.llm.batches import annotate, as_binaries, as_lists, flat_bytes, offsets_of, share
-from peerlift.llm.piece_model import CONTROL, UNKNOWN, PieceModel, WordMemo, spaced_words
+from peerlift.llm.piece_model import CONTROL, UNKNOWN, Cutter, PieceModel, WordMemo
 
 _NO_MERGE = -math.inf
 _REPLACEMENT = "\ufffd"
@@ -48,6 +48,7 @@ class Encoder:
         for piece in sorted(reachable, key=self.ids.get):
             self.backwards.add_word(piece[::-1], piece)
         self.backwards.make_automaton()
+        self.cut = Cutter(model)
         self.seams = WordMemo(self._seam, max_bytes=40 << 20)
         self.packed_ids = WordMemo(self._packed_ids)
 
@@ -108,7 +109,7 @@ class Encoder:
         return ids.tobytes()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        distinct, positions, word_offsets = spaced_words(texts)
+        distinct, positions, word_offsets = self.cut(texts)
         packed = pa.array([self.packed_ids[word] for word in distinct], pa.large_binary())
         data, byte_offsets = flat_bytes(packed.take(positions))
         ids = data.view(np.int32)

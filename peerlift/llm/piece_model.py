@@ -1,4 +1,4 @@
-"""A SentencePiece vocabulary, and the cutting of texts into words that no piece can span."""
+"""A SentencePiece vocabulary, and the cutting of texts into stretches that no piece can span."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from peerlift.llm.batches import as_binaries, flat_bytes
 SPACE_MARK = "▁"
 MAX_MODEL_BYTES = 32 << 20
 
+_ENTRY_BYTES, _CHARACTER_BYTES = 130, 4
+
 # Piece types and field numbers of the public SentencePiece model format.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -75,7 +78,6 @@ def parse_model(content: bytes) -> PieceModel:
         "byte fallback": len(model.byte_ids()) == 256,
         "an end id": model.end_id < len(entries),
         "no user-defined or unused pieces": set(model.types) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
-        "no pieces across words": not any(" " in piece.lstrip(" ") for piece in model.normal_ids()),
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"The tokenizer model must have {', '.join(unmet)}")
@@ -103,34 +105,48 @@ def _varint(message: bytes, at: int) -> tuple[int, int]:
     return value | message[at] << shift, at + 1
 
 
-def spaced_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Put a space before each text that is not empty, and cut it before every run of spaces.
+class Cutter:
+    """Cuts texts into stretches that no piece can span, so that each can be tokenized by itself.
 
-    Returns the distinct words, the position among them of every word, and each text's offsets in those.
+    A cut falls between two characters whose touching bytes stand side by side in no piece. That parts words
+    from each other and from punctuation, which leaves few distinct stretches.
     """
-    texts = pc.replace_substring(texts, SPACE_MARK, " ")
-    data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = as_binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(cuts, offsets)
+
+    def __init__(self, model: PieceModel) -> None:
+        self.parts = np.ones((256, 256), bool)
+        self.parts[:, 0x80:0xC0] = False
+        for piece in model.normal_ids():
+            for left, right in pairwise(piece.encode()):
+                self.parts[left, right] = False
+
+    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct stretches, the position among them of every stretch, and each text's offsets in those.
+
+        As in SentencePiece, a space is put before each text that is not empty.
+        """
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self.parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = as_binaries(data, cuts).view(pa.large_string()).dictionary_encode()
+        return stretches.dictionary.to_pylist(), stretches.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
 class WordMemo(dict):
-    """Remembers a function of words, and starts afresh once it holds about ``max_bytes``."""
+    """Remembers a function of strings in about ``max_bytes``.
 
-    _ENTRY_BYTES, _CHARACTER_BYTES = 130, 4
+    When full it forgets its newer half: frequent strings were met early, so they stay.
+    """
 
     def __init__(self, compute: Callable[[str], object], max_bytes: int = 80 << 20) -> None:
         self.compute, self.max_bytes, self.held = compute, max_bytes, 0
 
     def __missing__(self, word: str) -> object:
         if self.held > self.max_bytes:
-            self.clear()
-            self.held = 0
-        self.held += self._ENTRY_BYTES + self._CHARACTER_BYTES * len(word)
+            while self.held > self.max_bytes // 2:
+                self.held -= _ENTRY_BYTES + _CHARACTER_BYTES * len(self.popitem()[0])
+        self.held += _ENTRY_BYTES + _CHARACTER_BYTES * len(word)
         value = self[word] = self.compute(word)
         return value

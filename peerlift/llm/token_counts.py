@@ -5,7 +5,7 @@ score and its number of pieces at each position, so there is no lattice and no w
 SentencePiece: among paths of equal score to a position, the one whose last piece is longest wins. A
 character that is no piece costs ten less than the lowest score, and counts once per UTF-8 byte.
 
-No piece spans two words, so words are counted separately and remembered. Nothing is shuffled.
+Stretches that no piece spans are counted separately and remembered. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from peerlift.llm.batches import annotate, run_sums, share
-from peerlift.llm.piece_model import PieceModel, WordMemo, spaced_words
+from peerlift.llm.piece_model import Cutter, PieceModel, WordMemo
 
 _UNKNOWN_PENALTY = 10.0
 
@@ -36,7 +36,7 @@ class ViterbiCounter:
         for piece, score in scores.items():
             self.automaton.add_word(piece, (len(piece), score, 1))
         self.automaton.make_automaton()
-        self.counts = WordMemo(self.count)
+        self.cut, self.counts = Cutter(model), WordMemo(self.count)
 
     def count(self, word: str) -> int:
         """Steps arrive in order of their end, the longest first, so only a strictly better score replaces one."""
@@ -57,7 +57,7 @@ class ViterbiCounter:
         return tokens[-1]
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        distinct, positions, offsets = spaced_words(texts)
+        distinct, positions, offsets = self.cut(texts)
         return run_sums(np.array([self.counts[word] for word in distinct], np.int64)[positions], offsets)
 
 
