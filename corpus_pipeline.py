@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlift.llm import decontamination, near_duplicates, piece_codec, secret_scan, toxicity
+from peerlift.llm.columns import whole_text
 from peerlift.llm.piece_model import load_model
 from peerlift.llm.queries import read_table, toxicity_model
 from peerlift.sources.scratch import scratch_folder, scratch_scope, store
@@ -37,9 +38,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``token_ids``, which close with the end id, and ``n_tokens``."""
-    encoded = piece_codec.encode(docs, load_model(spark))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its SentencePiece ``token_ids``, their number, and whether they decode to the text."""
+    coded = piece_codec.round_trip(docs, load_model(spark))
+    figures = {"n_tokens": F.size("token_ids").cast("long"), "is_lossless": F.col("decoded") == whole_text()}
+    return coded.withColumns(figures).drop("text", "decoded")
 
 
 STAGES = [
@@ -52,10 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope():
-            docs = store(stage(spark, docs, sf_dir), folder, name)
-    return docs
+    """Apply all stages to the folder's ``documents``."""
+    return _through(spark, sf_dir, STAGES)
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """Each result is written as Parquet and read again, and is freed once the next has been written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return store(stage(spark, _through(spark, sf_dir, earlier), sf_dir), folder, name)
