@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.builders import read_rows
 from tests.support import data_dir, records
 
-ODD_TEXTS = [None, "", " ", "\n\n", "\t a\r\n\x0b\x0cB ", "\x00", "É İ ß 😀 𝔘 日本語", "no break line", "▁ ▁x", "x" * 5000]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "\n\n",
+    "\t a\r\n\x0b\x0cB ",
+    "\x00",
+    "É İ ß 😀 𝔘 日本語",
+    "no\xa0break\u2028line\x1cfile\x85next",
+    "▁ ▁x",
+    "x" * 5000,
+]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 

@@ -48,7 +48,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert rows[104]["decoded"] == 'The password = "[REDACTED]" é'
     for row in rows.values():
         assert (row["n_chars"], row["n_tokens"]) == (len(row["decoded"]), len(row["token_ids"]))
-        assert row["toxic"] == row["kept"] == row["contaminated"] == row["secrets"] == "mine"
+        assert row["toxic"] == row["kept"] == row["contaminated"] == row["secrets"] == "mine" and row["is_lossless"]
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, folder):
