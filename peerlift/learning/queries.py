@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlift.columns import CLINIC, PEER_GROUP
 from peerlift.learning import lapse_risk, lookalikes, new_items, practice_kinds, sales_forecast, uplift
 from peerlift.learning.features import clinic_mixes
+from peerlift.plans.outlook import Facts, Outlook
 from peerlift.settings import STANDARD, Settings
 from peerlift.sources.tables import Sources
 
@@ -38,4 +40,6 @@ def new_item_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_uplift_model(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The extra sales that an education or a sample would bring at each clinic, and where to spend them."""
     sources = Sources.parquet(spark, data_dir)
-    return uplift.action_uplift(sources.spine, sources.activity, sources.actions, settings)
+    peer_groups = Outlook(sources, settings, Facts.RUN_YEAR).sized.select(CLINIC, *PEER_GROUP)
+    actions = sources.actions.join(peer_groups, CLINIC, "left")
+    return uplift.action_uplift(sources.spine, sources.activity, actions, settings)

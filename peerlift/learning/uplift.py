@@ -113,7 +113,7 @@ def _fit(observations: DataFrame) -> dict[str, _Effect]:
 def action_uplift(spine: DataFrame, activity: DataFrame, actions: DataFrame, settings: Settings) -> DataFrame:
     """One row per clinic in a territory and action: the extra sales expected over the next quarter.
 
-    ``actions`` is the reps' record with each clinic's ``tier_group``. ``uplift_se_pct`` is the standard error
+    ``actions`` is the reps' record with each clinic's peer group. ``uplift_se_pct`` is the standard error
     of ``uplift_pct``. Clinics that are due the action, and whose effect is more than two standard errors
     above 0, rank first. ``is_selected`` spends the territory's sample cap, and the education rate of its clinics,
     on the best of those.
