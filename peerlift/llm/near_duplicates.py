@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,14 @@ class Matching:
     threshold: float = 0.8
     bands: int = 32
     band_rows: int = 4
-    block_docs: int = 256
+    block_docs: int = 512
     block_bytes: int = 2 << 20
 
+    @cached_property
+    def least_agreement(self) -> int:
+        """The fewest coordinates in which the sketches of a link can plausibly agree."""
+        return agreement_floor(self.bands * self.band_rows, self.threshold, _SKETCH_RISK)
+
     def sketch(self, texts: pa.Array) -> list[list]:
         """The size, a digest and the sketch of each text's set."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -70,19 +76,25 @@ class Matching:
         return [link for link in zip(ids.tolist(), least.tolist(), strict=True) if link[0] != link[1]]
 
     def meetings(self, tile: pa.StructArray) -> list[tuple[int, int, bool, float]]:
-        """For unsettled pairs whose sketches and sizes allow a link, send both to the cell of one of them."""
+        """For unsettled pairs whose sketches and sizes allow a link, send both to the cell of one of them.
+
+        A pair that also shares an earlier band than the tile's is left to that band's bucket.
+        """
         ids, cells, components, sizes, loads, is_left = (
             tile.field(name).to_numpy(zero_copy_only=False)
             for name in ("doc_id", "cell", "component_id", "n_shingles", "load", "is_left")
         )
-        sketches = np.frombuffer(b"".join(tile.field("sketch").to_pylist()), np.uint16).reshape(len(tile), -1)
-        floor = agreement_floor(sketches.shape[1], self.threshold, _SKETCH_RISK)
+        sketches = np.frombuffer(b"".join(tile.field("sketch").to_pylist()), np.uint16)
+        sketches = sketches.reshape(len(tile), self.bands, self.band_rows)
+        band = (sketches == sketches[0]).all(axis=(0, 2)).argmax()
         cell_ids, cell_of = np.unique(cells, return_inverse=True)
         attends = np.zeros((len(cell_ids), len(tile)), bool)
         for one in np.flatnonzero(is_left):
-            unsettled = ~is_left & (components != components[one]) & (cells != cells[one])
-            others = np.flatnonzero(unsettled & self.reaches(np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one])))
-            others = others[np.count_nonzero(sketches[others] == sketches[one], axis=1) >= floor]
+            of_like_size = self.reaches(np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one]))
+            others = np.flatnonzero(~is_left & (components != components[one]) & (cells != cells[one]) & of_like_size)
+            agrees = sketches[others] == sketches[one]
+            met_earlier = agrees[:, :band].all(axis=2).any(axis=1)
+            others = others[(agrees.sum(axis=(1, 2)) >= self.least_agreement) & ~met_earlier]
             venues = np.where(components[others] < components[one], cell_of[others], cell_of[one])
             attends[venues, others] = attends[venues, one] = True
         venues, members = np.nonzero(attends)
@@ -158,16 +170,18 @@ def _remaining_tiles(
         .agg(F.expr("max_by(component_id, count) AS largest"), F.expr("count(*) > 1 AS is_mixed"))
         .where("is_mixed")
     )
-    sides = placed.join(stored_lookup(mixed), "bucket").selectExpr(
+    cells = stars.groupBy("doc_id").agg(F.expr("coalesce(min(tile) FILTER (WHERE NOT is_left), min(tile)) AS cell"))
+    unsettled = placed.join(stored_lookup(mixed), "bucket").join(cells, "doc_id")
+    sides = unsettled.selectExpr(
         "bucket AS group",
         "doc_id",
+        "cell",
         "component_id",
         f"1 / {matching.block_docs} AS load",
         "explode(if(component_id = largest, array(false), array(false, true))) AS is_left",
     )
-    cells = stars.groupBy("doc_id").agg(F.expr("coalesce(min(tile) FILTER (WHERE NOT is_left), min(tile)) AS cell"))
-    profiles = originals.select("doc_id", "n_shingles", "sketch", "load").join(cells, "doc_id")
-    tiles = deal_tiles(sides).drop("group", "load").join(profiles, "doc_id")
+    profiles = originals.select("doc_id", "n_shingles", "sketch", "load").join(stars, "doc_id", "left_semi")
+    tiles = deal_tiles(sides, together="cell").drop("group", "load").join(profiles, "doc_id")
     meetings = per_tile(tiles, matching.meetings, "group long, doc_id long, is_left boolean, load double")
     return deal_tiles(meetings.distinct())
 

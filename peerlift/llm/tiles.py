@@ -12,11 +12,11 @@ from peerlift.llm.batches import annotate
 from peerlift.sources.scratch import materialize
 
 
-def deal_tiles(rows: DataFrame) -> DataFrame:
+def deal_tiles(rows: DataFrame, together: str = "doc_id") -> DataFrame:
     """Turn rows of ``group``, ``doc_id``, ``is_left`` and ``load`` into rows with a ``tile`` as well.
 
-    Each side of a group is hashed into blocks whose loads add up to about 1, and a tile is one left block
-    with one right block. So every left row shares exactly one tile with every right row of its group.
+    Each side of a group is hashed by ``together`` into blocks whose loads add up to about 1, and a tile is one
+    left block with one right block. So every left row shares exactly one tile with every right row of its group.
     """
     rows = materialize(rows)
     blocks = rows.groupBy("group").agg(
@@ -26,7 +26,7 @@ def deal_tiles(rows: DataFrame) -> DataFrame:
         rows.join(materialize(blocks.where("left_blocks > 1 OR right_blocks > 1")), "group", "left")
         .selectExpr(
             *rows.columns,
-            "pmod(xxhash64(doc_id), greatest(if(is_left, left_blocks, right_blocks), 1)) AS own",
+            f"pmod(xxhash64({together}), greatest(if(is_left, left_blocks, right_blocks), 1)) AS own",
             "explode(sequence(0, greatest(if(is_left, right_blocks, left_blocks), 1) - 1)) AS other",
         )
         .selectExpr(*rows.columns, "xxhash64(group, if(is_left, own, other), if(is_left, other, own)) AS tile")
