@@ -137,7 +137,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = STANDARD_MATCHIN
 def _bucket_members(originals: DataFrame, matching: Matching) -> DataFrame:
     """``bucket``, ``doc_id``, ``load`` and ``leader`` (the least id), for buckets of more than one document."""
     width = 2 * matching.band_rows
-    keys = ", ".join(f"xxhash64({band}, substring(sketch, {band * width + 1}, {width}))" for band in range(matching.bands))
+    starts = range(1, matching.bands * width, width)
+    keys = ", ".join(f"xxhash64({start}, substring(sketch, {start}, {width}))" for start in starts)
     banded = originals.selectExpr("doc_id", "load", f"explode(array({keys})) AS bucket")
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     return materialize(banded.join(stored_lookup(shared.where("leader < last").drop("last")), "bucket"))
@@ -150,7 +151,7 @@ def _star_tiles(members: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.mode("leader", deterministic=True).alias("group"), F.max("load").alias("load"))
     )
-    leaders = followers.select("group").distinct().selectExpr("group AS doc_id", "group", "0D AS load", "true AS is_left")
+    leaders = followers.selectExpr("group AS doc_id", "group", "0D AS load", "true AS is_left").distinct()
     return deal_tiles(leaders.unionByName(followers.withColumn("is_left", F.lit(False))))
 
 
@@ -159,8 +160,8 @@ def _remaining_tiles(
 ) -> DataFrame:
     """Tiles that hold every pair which shares a bucket, lies in two components and could be similar.
 
-    A document's cell is the star tile in which it was verified. Meeting by cells sends a text once for
-    all its partners in a cell, whichever and however many buckets they share.
+    A document's cell is the star tile in which it was verified, if any. Meeting by cells sends a text once
+    for all its partners in a cell, whichever and however many buckets they share.
     """
     placed = members.join(settled, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     mixed = (
@@ -171,16 +172,17 @@ def _remaining_tiles(
         .where("is_mixed")
     )
     cells = stars.groupBy("doc_id").agg(F.expr("coalesce(min(tile) FILTER (WHERE NOT is_left), min(tile)) AS cell"))
-    unsettled = placed.join(stored_lookup(mixed), "bucket").join(cells, "doc_id")
+    unsettled = placed.join(stored_lookup(mixed), "bucket").join(cells, "doc_id", "left")
     sides = unsettled.selectExpr(
         "bucket AS group",
         "doc_id",
-        "cell",
+        "coalesce(cell, xxhash64(doc_id)) AS cell",
         "component_id",
         f"1 / {matching.block_docs} AS load",
         "explode(if(component_id = largest, array(false), array(false, true))) AS is_left",
     )
-    profiles = originals.select("doc_id", "n_shingles", "sketch", "load").join(stars, "doc_id", "left_semi")
+    banded_ids = members.select("doc_id").distinct()
+    profiles = originals.select("doc_id", "n_shingles", "sketch", "load").join(banded_ids, "doc_id")
     tiles = deal_tiles(sides, together="cell").drop("group", "load").join(profiles, "doc_id")
     meetings = per_tile(tiles, matching.meetings, "group long, doc_id long, is_left boolean, load double")
     return deal_tiles(meetings.distinct())
@@ -191,13 +193,14 @@ def _verify(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = STANDARD_MATCHING) -> DataFrame:
-    """The kept rows of ``docs``, unchanged. Of rows that share a kept id, one stays: that with the least text."""
+    """The kept rows of ``docs``, unchanged. Of rows that share a kept id, one stays, the same in every run."""
     verdicts = near_duplicate_groups(docs, matching).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     exceptions = stored_lookup(verdicts.where("NOT kept OR count > 1"))
 
     def keep(rows: DataFrame) -> DataFrame:
         repeats = rows.join(exceptions.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
-        once = repeats.agg(F.min_by(F.struct(*rows.columns), whole_text()).alias("row")).select("row.*")
+        row = F.struct(*rows.columns)
+        once = repeats.agg(F.min_by(row, row.cast("string")).alias("row")).select("row.*")
         return rows.join(exceptions, "doc_id", "left_anti").unionByName(once)
 
     return with_own_columns(docs, keep)

@@ -7,7 +7,7 @@ surname endings stay, and a card gets a valid check digit. Without the key, the
 
 Only documents with a mention are stored and shuffled. Entities are reduced to distinct rows before they are
 checked for collisions, so one address in a third of the corpus costs nothing extra. The intermediate tables
-hold the real values: keep ``spark.checkpoint.dir`` as private as the corpus.
+hold the real values, and query plans the key: keep ``spark.checkpoint.dir`` and event logs as private as the corpus.
 """
 
 from __future__ import annotations

@@ -20,7 +20,8 @@ def deal_tiles(rows: DataFrame, together: str = "doc_id") -> DataFrame:
     """
     rows = materialize(rows)
     blocks = rows.groupBy("group").agg(
-        F.expr("ceil(sum(if(is_left, load, 0))) AS left_blocks"), F.expr("ceil(sum(if(is_left, 0, load))) AS right_blocks")
+        F.expr("ceil(sum(if(is_left, load, 0))) AS left_blocks"),
+        F.expr("ceil(sum(if(is_left, 0, load))) AS right_blocks"),
     )
     return (
         rows.join(materialize(blocks.where("left_blocks > 1 OR right_blocks > 1")), "group", "left")

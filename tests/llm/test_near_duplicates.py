@@ -59,6 +59,13 @@ def test_groups_are_those_of_brute_force_with_small_tiles_and_no_broadcasts(spar
     assert by_id(found) == brute_force(texts, 4)
 
 
+def test_a_leader_that_nobody_follows_keeps_its_links(spark):
+    long, short = prose(1, 150), prose(2, 50)
+    loose = Matching(threshold=0.2, bands=128, band_rows=1)
+    rows = by_id(near_duplicate_groups(corpus(spark, [long, short, f"{long} {short}"]), loose))
+    assert [row["component_id"] for row in rows] == [0, 0, 0]
+
+
 def test_groups_of_the_sample_corpus_are_those_of_plain_sql(spark):
     db = duckdb.connect()
     db.read_parquet(f"{data_dir('sf0.01')}/documents.parquet").create_view("documents")
