@@ -91,7 +91,8 @@ def with_seed_categories(sample: DataFrame, seeds: Mapping[str, Sequence[str]] =
 def train_chain(sample: DataFrame, categories: Sequence[str] = CATEGORIES, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Fit the chain on a ``labelled_sample`` with a 0/1 column per category; a null counts as 0.
 
-    The last category decides what is rejected. From an empty sample nothing is learned, and nothing is rejected.
+    The last category takes in the others: it chooses the terms, and decides what is rejected. From an empty
+    sample nothing is learned, and nothing is rejected.
     """
 
     def all_terms(texts: pa.Array) -> list[pa.Array]:
@@ -104,16 +105,14 @@ def train_chain(sample: DataFrame, categories: Sequence[str] = CATEGORIES, max_t
 
     targets = {f"label_{at}": F.coalesce(F.col(name).cast("int"), F.lit(0)) for at, name in enumerate(categories)}
     sample = materialize(sample.withColumns(targets).select(whole_text().alias("text"), *targets))
-    rates = sample.select(*(F.expr(f"(coalesce(sum({name}), 0) + 0.5D) / (count(*) + 1)") for name in targets)).first()
-    excess = (
-        f"(sum({name}) - count(*) * {rate}D) / sqrt(count(*) * {rate * (1 - rate)}D)"
-        for name, rate in zip(targets, rates, strict=True)
-    )
+    verdict = list(targets)[-1]
+    rate = sample.selectExpr(f"(coalesce(sum({verdict}), 0) + 0.5D) / (count(*) + 1)").first()[0]
+    association = f"(sum({verdict}) - count(*) * {rate}D) / sqrt(count(*) * {rate * (1 - rate)}D)"
     telling = (
         annotate(sample, "terms array<long>", all_terms)
-        .select(*targets, F.explode("terms").alias("term"))
+        .select(verdict, F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.expr(f"greatest({', '.join(excess)}, 0) AS association"))
+        .agg(F.expr(association).alias("association"))
         .where(F.col("association") > MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
     )
