@@ -6,7 +6,7 @@ taken to be more frequent than its two parts, which removes many of the filter's
 
 The filter is broadcast when its measured size allows. A larger one stays in its slices, and the probes
 are shuffled to them, with the same scores. Beside the model's score stands an exact unigram baseline:
-the counts of a bounded number of frequent words are broadcast, and all other words are joined.
+the words above a fixed share of all tokens are few and are broadcast, and all other words are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from peerlift.llm.ngram_counts import NgramCounts, ngram_keys, preceding
 from peerlift.sources.scratch import materialize, stored_lookup
 
 MAX_FILTER_BYTES = 256 << 20
-MAX_FREQUENT_WORDS = 2_000_000
+MAX_FREQUENT_WORDS = 4_000_000
 
 _PSEUDO_COUNT = 0.1
 _CONTEXT_WEIGHT, _HALF_WEIGHT_COUNT = 0.5, 10.0
@@ -78,7 +78,8 @@ def score_texts(
     only carried along, so they may be null or repeated, and other columns are ignored. A model that has seen
     no text gives every token probability 1. The two limits change the plan and never the result.
     """
-    cut = _frequent_cut(model, max_frequent_words)
+    # Fewer than max_frequent_words words can have this count or more.
+    cut = model.n_tokens // max_frequent_words + 1
     scorer = share(docs.sparkSession, _scorer(model, cut))
     texts, order = docs.select("doc_id", whole_text().alias("text")), model.order
     bloom = share(docs.sparkSession, _whole_filter(model)) if model.filter_bytes <= max_filter_bytes else None
@@ -108,16 +109,6 @@ def score_texts(
     )
 
 
-def _frequent_cut(model: NgramCounts, max_words: int) -> int:
-    """The least power of two such that at most ``max_words`` words have that count or more."""
-    taken = 0
-    for digits, words in sorted(model.vocabulary().groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
-        taken += words
-        if taken > max_words:
-            return 2**digits
-    return 1
-
-
 def _scorer(model: NgramCounts, cut: int) -> _Scorer:
     frequent = model.vocabulary().where(F.col("count") >= cut).toArrow().sort_by("word")
     # One more entry, of count 0, answers the searches that run off the end.
