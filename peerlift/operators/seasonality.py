@@ -21,13 +21,13 @@ _SEASON_SUMS = [f"{period}_{m}" for period in ("buying", "trailing") for m in ME
 _SUMS = per_measure(lambda m: {f"buying_{m}": f"sum(buying_{m})"})
 
 
-def buying_rows(spine: DataFrame, statuses: Sequence[str]) -> DataFrame:
+def buying_rows(spine: DataFrame, statuses: Sequence[str] = BUYING) -> DataFrame:
     """The rows that seasons are learned from, each judged by its own status."""
     amounts = [f"{m.source} AS buying_{m}" for m in MEASURES]
     return spine.where(one_of(STATUS, statuses)).selectExpr(*SERIES, f"month({MONTH}) AS month_number", *amounts)
 
 
-def buying_months(spine: DataFrame, statuses: Sequence[str]) -> DataFrame:
+def buying_months(spine: DataFrame, statuses: Sequence[str] = BUYING) -> DataFrame:
     """``buying_rows`` with all years pooled, which leaves even the largest account twelve rows per item."""
     return aggregate(buying_rows(spine, statuses), [*SERIES, "month_number"], _SUMS)
 
