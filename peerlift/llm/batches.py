@@ -46,8 +46,8 @@ def slices(values: pa.Array) -> Iterator[slice]:
 def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for slices of ``inputs`` (the text by default).
 
-    Only the inputs travel to Python. The result is unpacked by a generator, which keeps the optimizer
-    from copying the call into later filters.
+    Only the inputs travel to Python, and each slice's result goes back as soon as it is ready. It is unpacked
+    by a generator, which keeps the optimizer from copying the call into later filters.
     """
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
@@ -56,8 +56,12 @@ def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], *in
         arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
-    def annotations(*columns):
-        return pa.concat_arrays([pack(compute(*(column[part] for column in columns))) for part in slices(columns[0])])
+    def annotations(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0]):
+                yield pack(compute(*(column[part] for column in columns)))
+        pa.default_memory_pool().release_unused()
 
     call = F.arrow_udf(annotations, result)(*(inputs or [whole_text()]))
     return rows.select(*other_columns(rows, result.names), F.inline(F.array(call)))
