@@ -37,6 +37,8 @@ SEED_WORDS = {
 CATEGORIES = (*SEED_WORDS, "other_abuse", "toxic")
 
 _STEM_LETTERS = 5
+# In a large sample even everyday words lean one way. A term must be this many times likelier in toxic texts.
+_MIN_LIFT = 2
 
 
 @dataclass(frozen=True)
@@ -108,12 +110,13 @@ def train_chain(sample: DataFrame, categories: Sequence[str] = CATEGORIES, max_t
     verdict = list(targets)[-1]
     rate = sample.selectExpr(f"(coalesce(sum({verdict}), 0) + 0.5D) / (count(*) + 1)").first()[0]
     association = f"(sum({verdict}) - count(*) * {rate}D) / sqrt(count(*) * {rate * (1 - rate)}D)"
+    lift = f"(sum({verdict}) / {rate}D + 1) / (sum(1 - {verdict}) / {1 - rate}D + 1)"
     telling = (
         annotate(sample, "terms array<long>", all_terms)
         .select(verdict, F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.expr(association).alias("association"))
-        .where(F.col("association") > MIN_ASSOCIATION)
+        .agg(F.expr(association).alias("association"), F.expr(lift).alias("lift"))
+        .where(f"association > {MIN_ASSOCIATION} AND lift > {_MIN_LIFT}")
         .orderBy(F.desc("association"), "term")
     )
     terms = np.array([row.term for row in telling.take(max_terms)], np.int64)
