@@ -137,6 +137,7 @@ def test_a_model_that_rewrites_text_is_refused(model_file):
         parse_model(model_file + squeezing_spaces)
 
 
-def test_the_memo_stays_small():
+def test_the_memo_stays_small_and_keeps_what_it_met_first():
     memo = WordMemo(len, max_bytes=10_000)
-    assert [memo["x" * size] for size in range(500)] == list(range(500)) and len(memo) < 10
+    assert [memo["x" * size] for size in range(500)] == list(range(500))
+    assert sum(map(len, memo)) < 3000 and "x" in memo

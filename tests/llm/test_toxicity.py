@@ -57,7 +57,7 @@ def test_a_later_link_uses_an_earlier_category():
 
 def test_a_link_that_only_memorised_is_not_trusted_by_the_next():
     noise = np.arange(400) % 21 == 0
-    own_term = term_matrix(np.repeat(np.eye(400, dtype=bool), 3, axis=1))
+    own_term = term_matrix(np.repeat(np.eye(400, dtype=bool), 10, axis=1))
     links, held_out = fit_chain(own_term, np.column_stack([noise, noise]) * 1.0, np.arange(400) % 4)
     assert predict_chain(links, own_term)[noise, 0].min() > 0.9 and held_out[noise, 0].max() < 0.1
     assert abs(links[1].chain_weights[1]) < 0.5
