@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from peerlift.llm.columns import other_columns, whole_text
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 class _ByValue:

@@ -142,7 +142,8 @@ def _with_routed_levels(texts: DataFrame, model: NgramCounts) -> DataFrame:
 
     numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
     keyed = annotate(numbered, "key array<long>, slice array<int>", keys_and_slices)
-    probes = keyed.selectExpr("row", "posexplode(arrays_zip(key, slice)) AS (place, probe)").select("row", "place", "probe.*")
+    probes = keyed.selectExpr("row", "posexplode(arrays_zip(key, slice)) AS (place, probe)")
+    probes = probes.select("row", "place", "probe.*")
     salts = stored_lookup(probes.groupBy("slice").agg(F.ceil(F.count("*") / _PROBES_PER_GROUP).alias("salts")))
     salted = probes.join(salts, "slice").withColumn("salt", F.expr("pmod(xxhash64(row, place), salts)"))
     copies = model.slices.join(salts, "slice").selectExpr("slice", "bits", "explode(sequence(0, salts - 1)) AS salt")

@@ -25,7 +25,7 @@ from peerlift.sources.scratch import materialize
 TEXT_BYTES_PER_SLICE = 8 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
-_TEXT_SLICES_PER_PACKET = 8
+_TEXT_SLICES_PER_PACKET = 16
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ class Encoder:
             self.backwards.add_word(piece[::-1], piece)
         self.backwards.make_automaton()
         self.cut = Cutter(model)
-        self.seams = WordMemo(self._seam, max_bytes=40 << 20)
+        self.seams = WordMemo(self._seam, max_bytes=32 << 20)
         self.packed_ids = WordMemo(self._packed_ids)
 
     def merge(self, text: str) -> list[str]:

@@ -140,7 +140,7 @@ class WordMemo(dict):
     When full it forgets its newer half: frequent strings were met early, so they stay.
     """
 
-    def __init__(self, compute: Callable[[str], object], max_bytes: int = 80 << 20) -> None:
+    def __init__(self, compute: Callable[[str], object], max_bytes: int = 56 << 20) -> None:
         self.compute, self.max_bytes, self.held = compute, max_bytes, 0
 
     def __missing__(self, word: str) -> object:
