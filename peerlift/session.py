@@ -23,6 +23,8 @@ STARTUP_OPTIONS = {
     # partition would leave most of a modest table to one core. Large tables are not affected.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Partial aggregates are mostly nulls and zeros. With a spine stored by month, this halves the first shuffle.
+    "spark.io.compression.codec": "zstd",
     # Room for a sketch per item and month; with more groups than this, a task sorts its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state grows with the number of series, so it is kept off the heap.
@@ -36,8 +38,10 @@ def get_session(app_name: str = "peerlift") -> SparkSession:
     """The active session as it is, or a new one with those ``STARTUP_OPTIONS`` that ``spark-submit`` left unset."""
     if active := SparkSession.getActiveSession():
         return active
-    submitted = SparkContext.getOrCreate(SparkConf().setAppName(app_name)).getConf()
-    return SparkSession.builder.config(map=STARTUP_OPTIONS | dict(submitted.getAll())).getOrCreate()
+    # Submitted settings can be read only once the JVM is up.
+    SparkContext._ensure_initialized()
+    options = STARTUP_OPTIONS | dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=options).appName(app_name).getOrCreate()
 
 
 @contextmanager
