@@ -1,7 +1,7 @@
 """Detecting personal data with regular expressions and a list of given names, in built-in SQL functions alone.
 
-A mention is an email address, an IPv4 address, a card, social security or phone number, a listed given
-name, or a surname. Surnames are the capitalised words after a title or a given name; once a document has
+A mention is an email, IP or hardware address, a card, bank account, social security or phone number, a listed
+given name, or a surname. Surnames are the capitalised words after a title or a given name; once a document has
 shown a word to be one, it is a mention wherever else it stands in that document.
 """
 
@@ -36,6 +36,27 @@ _NUMBERS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]?\d){7,12}",
 }
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
+# An IPv6 address must open as a global or a local one does, which tells it from a scoped name in source code.
+_HEX_ADDRESSES = {
+    "mac": rf"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})",
+    "ipv6": rf"(?i:[23]\p{{XDigit}}{{3}}|f[cd]{_HEX_PAIR}|fe80)"
+    rf"(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})",
+}
+# The published lengths of European bank account numbers (IBAN), each with its countries.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+_IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
 _TITLE = r"(?:Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\.?"
 _CAPITALISED = r"\p{Lu}\p{L}{1,29}+(?:-\p{Lu}\p{L}{1,29}+)?"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
@@ -47,8 +68,9 @@ def _listed(names: NamePools) -> str:
 
 def _mention_pattern(names: NamePools, surnames: Column) -> Column:
     """The lookaheads let the scan pass over an ordinary word without trying every alternative."""
-    numbers = "|".join(_NUMBERS.values())
-    opening = rf"{_WORD_START}(?:{_EMAIL}|(?=[\d+(])(?:{numbers})|(?=\p{{Lu}})(?:{_listed(names)}"
+    numbers, addresses = "|".join(_NUMBERS.values()), "|".join(_HEX_ADDRESSES.values())
+    codes = rf"(?={_HEX_GROUP}[:-])(?:{addresses})|(?=[A-Z]{{2}}\d)(?:{_IBAN})|(?=[\d+(])(?:{numbers})"
+    opening = rf"{_WORD_START}(?:{_EMAIL}|{codes}|(?=\p{{Lu}})(?:{_listed(names)}"
     return F.concat(F.lit(opening), surnames, F.lit(f")){_WORD_END}"))
 
 
@@ -72,13 +94,20 @@ def split_at_mentions(docs: DataFrame, text: Column, names: NamePools) -> DataFr
 
 
 def kind_of(mention: Column, names: NamePools) -> Column:
-    """``email``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
-    patterns = {"email": _EMAIL, **_NUMBERS, "given_name": _listed(names)}
+    """``email``, ``mac``, ``ipv6``, ``iban``, ``ip``, ``card``, ``ssn``, ``phone``, ``given_name`` or ``surname``."""
+    patterns = {"email": _EMAIL, **_HEX_ADDRESSES, "iban": _IBAN, **_NUMBERS, "given_name": _listed(names)}
     kinds = (F.when(mention.rlike(f"^(?:{body})$"), kind) for kind, body in patterns.items())
     return F.coalesce(*kinds, F.lit("surname"))
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: the digits of a number after any country code, or else lower case."""
+    """What all spellings of one entity share: its lower case, without any separators or telephone country code.
+
+    An IPv6 address keeps its colons, so its short and its long form are two entities.
+    """
     digits = F.regexp_replace(mention, r"^\+(?:[17]|\d\d)|\D", "")
-    return F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.lower(mention))
+    return (
+        F.when(kind.isin("card", "ssn", "phone"), digits)
+        .when(kind.isin("iban", "mac"), F.translate(F.lower(mention), " :-", ""))
+        .otherwise(F.lower(mention))
+    )

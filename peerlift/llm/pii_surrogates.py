@@ -3,7 +3,8 @@
 All mentions of an entity, in any document and spelling, get one surrogate, and no two entities share one.
 A given name becomes another of the same script and gender. Other entities are redrawn character by character,
 digit for digit and vowel for vowel within their script; country codes, top-level domains and gendered
-surname endings stay, and a card gets a valid check digit. Without the key, the mapping cannot be repeated.
+surname endings stay, and cards and bank accounts get valid check digits. Without the key, the mapping cannot
+be repeated.
 
 Only documents with a mention are stored and shuffled. Entities are reduced to distinct rows before they are
 checked for collisions, so one address in a third of the corpus costs nothing extra. The intermediate tables
@@ -82,6 +83,9 @@ def _draws(entities: DataFrame, key: str, draw: int) -> DataFrame:
         transform(split(reverse(card), ''), (digit, at) ->
             if(at % 2 = 0, array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(digit)], int(digit))),
         0, (total, term) -> total + term)"""
+    account_remainder = """aggregate(
+        transform(split(substr(drawn, 5) || left(entity, 2) || '00', ''), character -> int(conv(character, 36, 10))),
+        0, (remainder, number) -> (remainder * if(number < 10, 10, 100) + number) % 97)"""
     return (
         entities.withColumn("kept_end", kept_end)
         .withColumn("stem", F.expr("left(entity, length(entity) - length(kept_end))"))
@@ -93,6 +97,10 @@ def _draws(entities: DataFrame, key: str, draw: int) -> DataFrame:
             "entity",
             f"""CASE kind WHEN 'ip' THEN array_join(CAST({octets} AS array<string>), '.')
                 WHEN 'card' THEN card || pmod(-{luhn_sum}, 10)
+                WHEN 'iban' THEN left(entity, 2) || lpad(98 - {account_remainder}, 2, '0') || substr(drawn, 5)
+                WHEN 'mac' THEN left(seed, length(entity))
+                WHEN 'ipv6' THEN array_join(transform(split(entity, ''), (character, at) ->
+                    if(at < 4 OR character = ':', character, substr(seed, at, 1))), '')
                 ELSE drawn || kept_end END AS surrogate""",
         )
     )
@@ -138,14 +146,15 @@ def assign_surrogates(
 
 
 def _spelled_like_mention() -> Column:
-    """The surrogate in the mention's letter case, or its digits in the mention's layout."""
-    digits_left = r"length(regexp_replace(substr(mention, at + 1), '[^0-9]', ''))"
+    """The surrogate in the mention's letter case, and with its separators."""
+    places_left = "length(regexp_replace(substr(mention, at + 1), '[^0-9A-Za-z]', ''))"
     laid_out = f"""array_join(transform(split(mention, ''), (character, at) ->
-        if(character RLIKE '[0-9]' AND {digits_left} <= length(surrogate),
-           substr(surrogate, -{digits_left}, 1), character)
+        if(character RLIKE '[0-9A-Za-z]' AND {places_left} <= length(surrogate),
+           substr(if(mention = lower(mention), surrogate, upper(surrogate)), -{places_left}, 1), character)
     ), '')"""
     return F.expr(f"""CASE WHEN startswith(surrogate, '[') THEN surrogate
-        WHEN kind IN ('card', 'ssn', 'phone') THEN {laid_out}
+        WHEN kind IN ('card', 'ssn', 'phone', 'iban', 'mac') THEN {laid_out}
+        WHEN mention = lower(mention) THEN surrogate
         WHEN mention = upper(mention) THEN upper(surrogate)
         WHEN left(mention, 1) != left(entity, 1) THEN upper(left(surrogate, 1)) || substr(surrogate, 2)
         ELSE surrogate END""")

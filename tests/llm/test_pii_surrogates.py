@@ -14,7 +14,11 @@ from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, sample_rows, with_
 from tests.support import data_dir
 
 KEY = "made-up key"
-CLEAN = [*ODD_TEXTS, "Version 2.0, 1.2.3.4.5, 999.1.1.1, 3.14159265358979323, 2026-09-02, Annals of Johnson, a@b"]
+CLEAN = [
+    *ODD_TEXTS,
+    "Version 2.0, 1.2.3.4.5, 999.1.1.1, 3.14159265358979323, 2026-09-02, Annals of Johnson, a@b",
+    "At 10:30:59 face::add gave DE12AB34CD56EF78AB90CD12EF34AB56",
+]
 # Each text, with braces around its mentions, and their kinds.
 PRIVATE = {
     "😀 {Maria} {Lopez} met Dr. {Okafor}. Later {LOPEZ} wrote to {John}.": (
@@ -25,6 +29,8 @@ PRIVATE = {
     "{+1 (212) 555-0147} {10.0.113.7} {212.555.0147} {+49 30 5550147}": "phone ip phone phone",
     "{4000 1234 5678 9011}%%% {4000123456789011} {078-00-1120}": "card card ssn",
     prose(1, 30_000) + " Mrs. {Lopez}": "surname",
+    "{GB00 TEST 0000 1111 2222 33} OR {GB00TEST00001111222233}, {DE00 1111 2222 3333 4444 55}": "iban iban iban",
+    "{00:00:5e:00:53:af} {00-00-5E-00-53-AF} [{2001:db8::a:17}] {2001:DB8::A:17}.": "mac mac ipv6 ipv6",
 }
 
 
@@ -89,6 +95,21 @@ def test_addresses_and_numbers_keep_their_format_in_every_spelling(rows):
     assert sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(reversed(card))) % 10 == 0
 
 
+def test_bank_accounts_keep_their_country_and_get_valid_check_digits(rows):
+    spaced, british, german = surrogates(rows[6])
+    assert spaced.split() == re.findall(".{1,4}", british) and re.fullmatch(r"GB\d\d[A-Z]{4}\d{14}", british)
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", german)
+    for account in (british, german.replace(" ", "")):
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+def test_hexadecimal_addresses_stay_valid_in_every_spelling(rows):
+    with_colons, with_dashes, lower, upper = surrogates(rows[7])
+    assert re.fullmatch("[0-9a-f]{2}(:[0-9a-f]{2}){5}", with_colons)
+    assert with_dashes == with_colons.upper().replace(":", "-")
+    assert ipaddress.ip_address(lower) in ipaddress.ip_network("2001::/16") and upper == lower.upper()
+
+
 def test_a_crowded_format_stays_distinct_and_free_of_real_values(spark):
     real = spark.range(3000).selectExpr(
         "'ip' AS kind", "concat_ws('.', 1 + id % 9, 1 + id div 9 % 9, 1 + id div 81 % 9, 1 + id div 729) AS entity"
