@@ -127,6 +127,15 @@ def test_counts_are_those_of_a_unigram_tokenizer_with_the_same_vocabulary(spark,
     assert [row["n_tokens"] for row in rows] == [expected(doc["text"]) for doc in sample_rows("documents")]
 
 
+def test_counts_are_those_of_sentencepiece_on_the_whole_vocabulary(model_file):
+    # The file scores white space at -1e9. Beside that, the library's 32-bit sums lose every other score.
+    rescored = model_file.replace(b"\x15" + struct.pack("<f", -1e9), b"\x15" + struct.pack("<f", -40_000))
+    as_unigram = rescored + b"\x12\x02\x18\x01"
+    texts = [*ODD_TEXTS[1:], *random_texts(FRAGMENTS, 2000), *(doc["text"] or "" for doc in sample_rows("documents"))]
+    expected = map(len, SentencePieceProcessor(model_proto=as_unigram).encode(texts))
+    assert ViterbiCounter(parse_model(as_unigram))(pa.array(texts)).tolist() == list(expected)
+
+
 def test_empty_tables_stay_empty(spark, model):
     assert count_tokens(decode(encode(corpus(spark, []), model), model), model).collect() == []
 
