@@ -3,10 +3,16 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of the corpus tables.
 All but the last return the columns that they were given. A null text passes every filter and encodes as the
 empty text; an empty table stays empty.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,8 @@ from peerlift.llm import decontamination, near_duplicates, piece_codec, secret_s
 from peerlift.llm.columns import whole_text
 from peerlift.llm.piece_model import load_model
 from peerlift.llm.queries import read_table, toxicity_model
+from peerlift.session import get_session
+from peerlift.sources import files
 from peerlift.sources.scratch import scratch_folder, scratch_scope, store
 
 
@@ -66,3 +74,47 @@ def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     folder = scratch_folder(spark)
     with scratch_scope():
         return store(stage(spark, _through(spark, sf_dir, earlier), sf_dir), folder, name)
+
+
+class StageResult(NamedTuple):
+    """How many documents a stage was given and kept, and the Parquet table that holds those."""
+
+    stage: str
+    given: int
+    kept: int
+    path: str
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> list[StageResult]:
+    """Like ``run``, but every stage's result stays in ``output_dir``, so that a stop loses one stage at most.
+
+    With ``resume``, which is meant for an unchanged corpus, finished stages are read instead of run. Without
+    it they are an error. Each attempt at a stage gets a new folder, so nothing is ever overwritten.
+    """
+    finished = {name: files.complete_children(spark, f"{output_dir}/{name}") for name, _ in STAGES}
+    if any(finished.values()) and not resume:
+        raise FileExistsError(f"{output_dir} holds finished stages; resume that run or choose another folder")
+    docs, results = read_table(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        path = f"{output_dir}/{name}/{min(finished[name], default=uuid.uuid4().hex)}"
+        if not finished[name]:
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(path)
+            files.mark_complete(spark, path)
+        given, docs = results[-1].kept if results else docs.count(), spark.read.parquet(path)
+        results.append(StageResult(name, given, docs.count(), path))
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and encode a text corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run on the same corpus")
+    args = parser.parse_args(arguments)
+    for result in publish(get_session("corpus-pipeline"), args.corpus, args.output, args.resume):
+        print(f"{result.stage} kept {result.kept} of {result.given} documents in {result.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -56,3 +56,21 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, folder):
     results = [stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == nothing.dtypes for result in results[:-1])
     assert not any(result.collect() for result in results)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def publish(first, second, resume=False):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(second))])
+        return corpus_pipeline.publish(spark, folder, str(tmp_path), resume)
+
+    failing = "assert_true(doc_id < 0, 'disk full') IS NULL"
+    with pytest.raises(Exception, match="disk full"):
+        publish("doc_id >= 100", failing)
+    with pytest.raises(FileExistsError):
+        publish("true", "true")
+    results = publish(failing, "text IS NULL", resume=True)
+    assert [result[:3] for result in results] == [("first", 109, 8), ("second", 8, 1)]
+    assert spark.read.parquet(results[-1].path).first().doc_id == 105
