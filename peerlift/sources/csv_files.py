@@ -95,13 +95,11 @@ class CsvSource:
             self.lines, record=without_line_end("line_text"), is_header=f"record RLIKE {literal(f'^\ufeff?{header}$')}"
         )
         lines = materialize(
-            layout.parse(lines, "record").selectExpr(
+            layout.read(lines, "record").selectExpr(
                 *self.lines.drop("line_text").columns,
                 *layout.names,
                 "is_header",
-                "IF(is_header, 'repeated header', problem) AS problem",
-                "IF(is_header, NULL, bad_column) AS bad_column",
-                "IF(is_header OR problem IS NOT NULL, line_text, NULL) AS fragment",
+                "IF(is_sound AND NOT is_header, NULL, line_text) AS fragment",
             )
         )
         per_file = aggregate(
@@ -118,8 +116,8 @@ class CsvSource:
         if found.stray:
             raise ValueError(f"In {found.stray} the header does not conform to the other files'")
 
-        rows, loaded, rejected = lines.where("problem IS NULL").selectExpr(*layout.names), found.whole, found.filled
-        fragments = numbered(lines).where("problem IS NOT NULL AND line_no > 1")
+        rows, loaded, rejected = lines.where("fragment IS NULL").selectExpr(*layout.names), found.whole, found.filled
+        fragments = numbered(lines).where("fragment IS NOT NULL AND line_no > 1")
         if found.hinges > 1:
             joined = _joined_records(fragments, layout, found.fragments)
             used = joined.selectExpr("file_path", "explode(sequence(first_line, last_line)) AS line_no")
@@ -129,10 +127,19 @@ class CsvSource:
 
         level = logging.WARNING if rejected else logging.INFO
         log.log(level, "Loaded %d records from %s and rejected %d lines", loaded, self.path, rejected)
-        quarantine = fragments.where(_IS_FILLED if rejected else "false").selectExpr(
-            "file_path", "line_no", "problem AS reason", "bad_column", f"{without_line_end('fragment')} AS line_text"
-        )
-        return Load(rows, quarantine, loaded, rejected)
+        return Load(rows, _with_reasons(fragments.where(_IS_FILLED if rejected else "false"), layout), loaded, rejected)
+
+
+def _with_reasons(fragments: DataFrame, layout: Layout) -> DataFrame:
+    """The quarantine: what is wrong with each of these lines, and in which column."""
+    lines = fragments.selectExpr("file_path", "line_no", "is_header", f"{without_line_end('fragment')} AS line_text")
+    return layout.parse(lines, "line_text").selectExpr(
+        "file_path",
+        "line_no",
+        "IF(is_header, 'repeated header', problem) AS reason",
+        "IF(is_header, NULL, bad_column) AS bad_column",
+        "line_text",
+    )
 
 
 def _joined_records(fragments: DataFrame, layout: Layout, count: int) -> DataFrame:
@@ -158,6 +165,6 @@ def _joined_records(fragments: DataFrame, layout: Layout, count: int) -> DataFra
         filled_lines=f"count_if({_IS_FILLED})",
         record=without_line_end(r"array_join(sort_array(collect_list(struct(line_no, fragment))).fragment, '\n')"),
     )
-    records = materialize(layout.parse(attempts, "record").drop("record")).where("problem IS NULL")
+    records = materialize(layout.read(attempts, "record").drop("record")).where("is_sound")
     starts = records.selectExpr("file_path", "first_line AS last_line")
     return materialize(records.join(starts, starts.columns, "anti"))

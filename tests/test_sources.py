@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from peerlift.columns import CATEGORY, CLINIC, CLINIC_NAME, MONTH, SALES, TERRITORY_CODE, TIER
 from peerlift.quality.layouts import column_profile
 from peerlift.sources import files, scratch
 from peerlift.sources.csv_files import CsvSource, write_csv
+from peerlift.sources.csv_syntax import Layout
 from peerlift.sources.extracts import extract_paths, read_extract, take_in
 from peerlift.sources.reports import load_export, read_report
 from peerlift.sources.schemas import CLINIC_DIRECTORY, PRIOR_POOL, SALES_SPINE
@@ -205,3 +208,26 @@ def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster)
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_the_bulk_reading_agrees_with_the_diagnosis(spark, strict):
+    # Made-up fields, of which the second list is deliberately corrupted.
+    fitting = {
+        "id long": ["7", '"-12"'],
+        "name string": ["a", '"b,""c"""', 'd "e" f', '"two\nlines"'],
+        "amount decimal(9,2)": ["1.5", '"-3"'],
+        "day date": ["2026-08-01", '"2024-02-29"'],
+        "at timestamp": ["2026-08-01T10:30:00.000Z", '"2026-08-01 10:30"'],
+    }
+    odd = ["", '""', '"', '"x"y', "1,2", " 7", "9" * 30, "2031", "2026-02-30", "2026-08-01 10:30,x", "1e3"]
+    chance = random.Random(0)
+    lines = [
+        ",".join(chance.choice(odd if chance.random() < 0.2 else texts) for texts in [*fitting.values(), ["unread"]])
+        for _ in range(4000)
+    ]
+    rows = spark.createDataFrame([(line,) for line in lines], "record string")
+    layout = Layout(6, dict(enumerate(StructType.fromDDL(", ".join(fitting)))), ["id"], strict)
+    sound = layout.read(rows, "record").where("is_sound").drop("is_sound").collect()
+    assert sound == layout.parse(rows, "record").where("problem IS NULL").drop("problem", "bad_column").collect()
+    assert 1000 < len(sound) < 3000
