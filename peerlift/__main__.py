@@ -72,7 +72,7 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what changed since the baseline."""
     report, results = f"{args.output}/{REPORT}", f"{args.output}/comparison"
-    comparison = compare_to_baseline(spark, report, args.baseline, results, args.sample_cap)
+    comparison = compare_to_baseline(spark, report, args.baseline, results)
     print(f"The report has {comparison.columns}")
     comparison.summary.show(vertical=True)
     comparison.column_diff.show(truncate=False)
@@ -128,8 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         options[action].add_argument("--prior-pool", required=True, help="the folder of the stored pool")
     options[_compare].add_argument("--tables", action="store_true", help="compare the nine tables too")
     options[_validate].add_argument("--production", required=True, help="the production export, as CSV")
-    for action in (_compare, _validate):
-        options[action].add_argument("--sample-cap", type=int, default=Settings.sample_cap)
+    options[_validate].add_argument("--sample-cap", type=int, default=Settings.sample_cap)
     options[_sql].add_argument("query")
     options[_sql].add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

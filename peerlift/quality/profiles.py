@@ -40,6 +40,14 @@ MEASURED = (
 # Thirteen categories for each of two species.
 ITEMS_PER_CLINIC = 26
 
+_ACTIONS = {"rows": "count(*)", "is_sampled": "bool_or(has_sample)", "educations": f"count_if({IS_EDUCATION})"}
+_TERRITORY_ACTIONS = {
+    "row_count": "sum(rows)",
+    "sampled_clinics": "count_if(is_sampled)",
+    "education_rows": "sum(educations)",
+    "education_clinics": "count_if(educations > 0)",
+}
+
 
 def label_runs(**reports: DataFrame) -> DataFrame:
     """Stack reports, each under its keyword as ``run_label``."""
@@ -80,28 +88,10 @@ def grain_violations(reports: DataFrame, expected_rows: int = ITEMS_PER_CLINIC)
     ).where(f"row_count <> {expected_rows} OR item_count <> {expected_rows} OR NOT ranks_complete")
 
 
-def _territory_actions(reports: DataFrame) -> DataFrame:
-    clinics = aggregate(
-        reports,
-        [RUN, REP, "clinic_id"],
-        rows="count(*)",
-        is_sampled="bool_or(has_sample)",
-        educations=f"count_if({IS_EDUCATION})",
-    )
-    return aggregate(
-        clinics,
-        [RUN, REP],
-        row_count="sum(rows)",
-        clinics="count(*)",
-        sampled_clinics="count_if(is_sampled)",
-        education_rows="sum(educations)",
-        education_clinics="count_if(educations > 0)",
-    )
-
-
 def cap_audit(reports: DataFrame, cap: int) -> DataFrame:
     """Each territory's sampled clinics against the cap, and its education recommendations."""
-    return _territory_actions(reports.where(f"{REP} IS NOT NULL")).selectExpr(
+    clinics = aggregate(reports.where(f"{REP} IS NOT NULL"), [RUN, REP, "clinic_id"], _ACTIONS)
+    return aggregate(clinics, [RUN, REP], _TERRITORY_ACTIONS, clinics="count(*)").selectExpr(
         RUN,
         REP,
         "row_count",
@@ -114,19 +104,6 @@ def cap_audit(reports: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def cap_profile(reports: DataFrame, cap: int) -> DataFrame:
-    """Each run's most sampled clinics in one territory, and its education rows."""
-    most_sampled = f"max(IF({REP} IS NULL, 0, sampled_clinics))"
-    return aggregate(
-        _territory_actions(reports),
-        [RUN],
-        max_sampled_clinics=most_sampled,
-        over_cap=f"{most_sampled} > {cap}",
-        education_rows="sum(education_rows)",
-        education_pct=percent("sum(education_rows)", "sum(row_count)"),
-    )
-
-
 def opportunity_profile(reports: DataFrame, junk_as_zero: bool) -> DataFrame:
     """Each run's mean, exact median and maximum opportunity, and how often it is 0.
 
@@ -152,29 +129,65 @@ def opportunity_profile(reports: DataFrame, junk_as_zero: bool) -> DataFrame:
     )
 
 
-def top_seller_rate(reports: DataFrame) -> DataFrame:
-    """How often a clinic's first recommendation is merely its best-selling item. Lower is better."""
+def run_profile(reports: DataFrame) -> DataFrame:
+    """Each run's grain, actions and targeting, from one shuffle of the reports.
+
+    Rows are first combined per clinic, territory and item, so repeats do not make a clinic large. A clinic
+    that is listed in several territories counts in each for its actions, and in the first for all else.
+    """
+    clinic = [RUN, "clinic_id"]
+    share, firsts = "max(nanvl(disease_category_share_pct, NULL))", f"count_if({RANK} = 1)"
     items = aggregate(
-        reports,
-        [RUN, "clinic_id", *ITEM],
-        share="max(nanvl(disease_category_share_pct, NULL))",
-        firsts=f"count_if({RANK} = 1)",
+        reports, [*clinic, REP, *ITEM], _ACTIONS, month="max(scheduled_month)", share=share, firsts=firsts
     )
-    clinics = aggregate(
+    per_item, per_clinic = over([*clinic, *ITEM]), over(clinic)
+    items = derive(items.repartition(*clinic), share=f"max(share) {per_item}", item_firsts=f"sum(firsts) {per_item}")
+    listings = aggregate(
         items,
-        [RUN, "clinic_id"],
+        [*clinic, REP],
+        {name: f"sum({name})" for name in ("rows", "educations", "firsts")},
+        is_sampled="bool_or(is_sampled)",
+        month="max(month)",
+        top_seller=f"min(struct(share IS NULL, -share, {CATEGORY}, {SPECIES}, item_firsts))",
+    )
+    listings = derive(
+        listings,
+        is_first=f"row_number() {over(clinic, [REP])} = 1",
+        clinic_rows=f"sum(rows) {per_clinic}",
+        top_seller=f"min(top_seller) {per_clinic}",
+    )
+    territories = aggregate(
+        listings,
+        [RUN, REP],
+        _TERRITORY_ACTIONS,
+        month="max(month)",
+        clinics="count_if(is_first)",
+        fewest="min(clinic_rows)",
+        most="max(clinic_rows)",
         firsts="sum(firsts)",
-        top_seller_firsts=f"min(struct(share IS NULL, -share, {CATEGORY}, {SPECIES}, firsts)).firsts",
+        same="sum(IF(is_first, top_seller.item_firsts, 0))",
     )
     return aggregate(
-        clinics,
+        territories,
         [RUN],
+        {name: f"sum({name})" for name in ("row_count", "clinics", "education_rows")},
+        scheduled_month="max(month)",
+        territories=f"count({REP})",
+        min_rows_per_clinic="min(fewest)",
+        max_rows_per_clinic="max(most)",
+        max_sampled_clinics=f"max(IF({REP} IS NULL, 0, sampled_clinics))",
+        education_pct=percent("sum(education_rows)", "sum(row_count)"),
         rank_one_rows="sum(firsts)",
-        same_rows="sum(top_seller_firsts)",
-        top_seller_pct=percent("sum(top_seller_firsts)", "sum(firsts)"),
+        same_rows="sum(same)",
+        top_seller_pct=percent("sum(same)", "sum(firsts)"),
     )
 
 
+def top_seller_rate(reports: DataFrame) -> DataFrame:
+    """How often a clinic's first recommendation is merely its best-selling item. Lower is better."""
+    return run_profile(reports).select(RUN, "rank_one_rows", "same_rows", "top_seller_pct")
+
+
 def label_mix(reports: DataFrame, runs: tuple[str, ...] = ("current", "production")) -> DataFrame:
     """Rows and percentage of each status, action and classification in the given runs."""
     pairs = ", ".join(f"'{column}', {column}" for column in LABEL_COLUMNS)

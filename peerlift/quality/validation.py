@@ -59,12 +59,8 @@ class Tolerances:
 
 def summarize_runs(runs: DataFrame, cap: int) -> DataFrame:
     """One row per run: its shape, caps, opportunity distribution and targeting."""
-    return profiles.side_by_side(
-        profiles.grain_profile(runs),
-        profiles.cap_profile(runs, cap),
-        profiles.opportunity_profile(runs, junk_as_zero=True),
-        profiles.top_seller_rate(runs),
-    ).selectExpr(*_SUMMARY)
+    measures = profiles.side_by_side(profiles.run_profile(runs), profiles.opportunity_profile(runs, junk_as_zero=True))
+    return derive(measures, over_cap=f"max_sampled_clinics > {cap}").selectExpr(*_SUMMARY)
 
 
 @scratch_scope()

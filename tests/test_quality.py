@@ -139,3 +139,24 @@ def test_shapes_of_any_two_files(spark, tmp_path):
     shape = layouts.compare_shape(spark, str(tmp_path / "ours"), str(tmp_path / "theirs")).sort("header")
     filled = [("A", "both", 1, 1), ("D", "current", 0, None), ("b.c", "current", 2, None), ("d", "production", None, 1)]
     assert shape.collect() == [(*row, 2, 1, 3, 2, False) for row in filled]
+
+
+def test_a_clinic_in_two_territories_counts_once_in_its_run_but_towards_both_caps(spark, capsys):
+    def row(clinic, rep, category, share, rank):
+        values = {profiles.REP: rep, profiles.RANK: rank, "disease_category_share_pct": share, "has_sample": True}
+        return export_row(clinic, category=category, **values)
+
+    rows = [row(1, "North", "a", 0.1, 1), row(1, "North", "b", 0.5, 2), row(1, "South", "a", 0.9, 3)]
+    profile = profiles.run_profile(exports(spark, [*rows, row(2, "South", "a", 0.2, 1), row(2, None, "b", 0.8, 2)]))
+    profile.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+    expected = {
+        "row_count": 5,
+        "clinics": 2,
+        "territories": 2,
+        "min_rows_per_clinic": 2,
+        "max_rows_per_clinic": 3,
+        "max_sampled_clinics": 2,
+        "top_seller_pct": 50.0,
+    }
+    assert [found.asDict() for found in profile.select(*expected).collect()] == [expected]
