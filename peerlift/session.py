@@ -45,19 +45,24 @@ def get_session(app_name: str = "peerlift") -> SparkSession:
 
 
 @contextmanager
-def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+def side_jobs(spark: SparkSession, at_once: int = 4) -> Iterator[Callable[..., Future]]:
     """Yield ``start(job, *args)``, which runs independent Spark jobs side by side, so small ones fill idle cores.
 
-    Leaving the block waits for all of them and raises the first failure.
+    Jobs begin in the order given. Leaving the block waits for all of them and raises the first failure; if the
+    block itself fails, those that have not begun are called off.
     """
     started: list[Future] = []
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
 
         def start(job: Callable[..., object], *args: object) -> Future:
             started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *args))
             return started[-1]
 
-        yield start
+        try:
+            yield start
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
     for outcome in started:
         outcome.result()
 
