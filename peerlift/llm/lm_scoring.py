@@ -5,8 +5,9 @@ relative frequency, with a weight that grows with the context's count up to one
 taken to be more frequent than its two parts, which removes many of the filter's false positives.
 
 The filter is broadcast when its measured size allows. A larger one stays in its slices, and the probes
-are shuffled to them, with the same scores. Beside the model's score stands an exact unigram baseline:
-the words above a fixed share of all tokens are few and are broadcast, and all other words are joined.
+are shuffled to them (``routed_probes``), with the same scores. Beside the model's score stands an exact
+unigram baseline. With a broadcast filter, the words above a fixed share of all tokens are few and are
+broadcast too, and all other words are joined. Otherwise the slices give the exact counts with their answers.
 """
 
 from __future__ import annotations
@@ -20,27 +21,25 @@ from pyspark.sql import functions as F
 
 from peerlift.llm.batches import annotate, as_lists, offsets_of, run_sums, share
 from peerlift.llm.columns import whole_text
-from peerlift.llm.log_bloom import LogBloomFilter, expected_counts, slice_of
+from peerlift.llm.log_bloom import LogBloomFilter, expected_counts
 from peerlift.llm.ngram_counts import NgramCounts, ngram_keys, preceding
-from peerlift.sources.scratch import materialize, stored_lookup
+from peerlift.llm.routed_probes import score_routed
+from peerlift.sources.scratch import materialize
 
 MAX_FILTER_BYTES = 256 << 20
 MAX_FREQUENT_WORDS = 4_000_000
 
 _PSEUDO_COUNT = 0.1
 _CONTEXT_WEIGHT, _HALF_WEIGHT_COUNT = 0.5, 10.0
-_PROBES_PER_GROUP = 4_000_000
 
 
 @dataclass(frozen=True)
-class _Scorer:
-    """The totals of the training corpus, and its frequent words (sorted hashes) with their exact counts."""
+class _Estimator:
+    """The totals of the training corpus, which turn counts into probabilities."""
 
     order: int
     n_texts: int
     unigram_mass: float
-    words: np.ndarray
-    counts: np.ndarray
 
     def log_probabilities(self, levels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         counts = expected_counts(levels.reshape(-1, self.order).T.copy())
@@ -52,18 +51,32 @@ class _Scorer:
             probability += weight * (counts[length] / np.maximum(context, 1) - probability)
         return np.log10(probability)
 
+    def scores(self, counts: np.ndarray, levels: np.ndarray, offsets: np.ndarray) -> list:
+        """Per text: its tokens, those with a count, its baseline from these exact counts, and its score."""
+        return [
+            np.diff(offsets),
+            run_sums(counts > 0, offsets),
+            run_sums(np.log10((counts + _PSEUDO_COUNT) / self.unigram_mass), offsets),
+            run_sums(self.log_probabilities(levels, offsets), offsets),
+        ]
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """An estimator with the frequent words (sorted hashes) and their exact counts."""
+
+    estimator: _Estimator
+    words: np.ndarray
+    counts: np.ndarray
+
     def __call__(self, tokens: np.ndarray, levels: np.ndarray, offsets: np.ndarray) -> list:
         """Per text: its tokens, its score, its baseline if no other word were known, and those other words."""
         distinct, position = np.unique(tokens.view(np.int64), return_inverse=True)
         at = np.searchsorted(self.words[:-1], distinct)
         exact = np.where(self.words[at] == distinct, self.counts[at], 0)[position]
+        n_tokens, _, base_score, score = self.estimator.scores(exact, levels, offsets)
         is_rare = exact == 0
-        return [
-            np.diff(offsets),
-            run_sums(self.log_probabilities(levels, offsets), offsets),
-            run_sums(np.log10((exact + _PSEUDO_COUNT) / self.unigram_mass), offsets),
-            as_lists(tokens.view(np.int64)[is_rare], offsets_of(is_rare)[offsets]),
-        ]
+        return [n_tokens, score, base_score, as_lists(tokens.view(np.int64)[is_rare], offsets_of(is_rare)[offsets])]
 
 
 def score_texts(
@@ -78,22 +91,24 @@ def score_texts(
     only carried along, so they may be null or repeated, and other columns are ignored. A model that has seen
     no text gives every token probability 1. The two limits change the plan and never the result.
     """
+    texts, order = docs.select("doc_id", whole_text().alias("text")), model.order
+    estimator = _Estimator(order, model.n_texts, model.n_tokens + _PSEUDO_COUNT * (model.n_words + 1))
+    if model.filter_bytes > max_filter_bytes:
+        columns = "n_tokens long, n_known long, base_score double, score double"
+        return score_routed(texts, model, columns, estimator.scores)
+
     # Fewer than max_frequent_words words can have this count or more.
     cut = model.n_tokens // max_frequent_words + 1
-    scorer = share(docs.sparkSession, _scorer(model, cut))
-    texts, order = docs.select("doc_id", whole_text().alias("text")), model.order
-    bloom = share(docs.sparkSession, _whole_filter(model)) if model.filter_bytes <= max_filter_bytes else None
-    if bloom is None:
-        texts = _with_routed_levels(texts, model)
+    scorer = share(docs.sparkSession, _scorer(model, estimator, cut))
+    bloom = share(docs.sparkSession, _whole_filter(model))
 
-    def score(values: pa.Array, routed: pa.Array | None = None) -> list:
+    def score(values: pa.Array) -> list:
         keys, offsets = ngram_keys(values, order)
-        levels = bloom.value.levels(keys.T.ravel()) if routed is None else routed.flatten().to_numpy()
-        return scorer.value(keys[0], levels, offsets)
+        return scorer.value(keys[0], bloom.value.levels(keys.T.ravel()), offsets)
 
     schema = "n_tokens long, score double, base_score double, rare_words array<long>"
-    scored = annotate(texts, schema, score, *map(F.col, texts.drop("doc_id").columns))
-    scored = materialize(scored.drop("text", "levels").withColumn("row", F.monotonically_increasing_id()))
+    scored = annotate(texts, schema, score, F.col("text"))
+    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare_known = (
         scored.selectExpr("row", "explode(rare_words) AS word")
         .join(model.vocabulary().where(F.col("count") < cut), "word")
@@ -109,11 +124,11 @@ def score_texts(
     )
 
 
-def _scorer(model: NgramCounts, cut: int) -> _Scorer:
+def _scorer(model: NgramCounts, estimator: _Estimator, cut: int) -> _Scorer:
     frequent = model.vocabulary().where(F.col("count") >= cut).toArrow().sort_by("word")
     # One more entry, of count 0, answers the searches that run off the end.
     words, counts = (np.append(column.to_numpy(), 0) for column in frequent.columns)
-    return _Scorer(model.order, model.n_texts, model.n_tokens + _PSEUDO_COUNT * (model.n_words + 1), words, counts)
+    return _Scorer(estimator, words, counts)
 
 
 def _whole_filter(model: NgramCounts) -> LogBloomFilter:
@@ -124,33 +139,3 @@ def _whole_filter(model: NgramCounts) -> LogBloomFilter:
     for at, bits in model.slices.select("slice", "bits").toLocalIterator(prefetchPartitions=True):
         data[offsets[at] : offsets[at + 1]] = np.frombuffer(bits, np.uint8)
     return LogBloomFilter(data, offsets)
-
-
-def _with_routed_levels(texts: DataFrame, model: NgramCounts) -> DataFrame:
-    """Add ``levels``, probed where each slice is. A slice with many probes answers them in salted groups."""
-    order, n_slices = model.order, model.n_slices
-
-    def keys_and_slices(values: pa.Array) -> list:
-        keys, offsets = ngram_keys(values, order)
-        by_token = keys.T.ravel()
-        return [as_lists(column, offsets * order) for column in (by_token.view(np.int64), slice_of(by_token, n_slices))]
-
-    def answer(probes, held):
-        data = np.frombuffer(b"".join(held["bits"].to_pylist()), np.uint8)
-        levels = LogBloomFilter(data, np.array([0, len(data)])).levels(probes["key"].to_numpy().view(np.uint64))
-        return probes.select(["row", "place"]).append_column("level", pa.array(levels))
-
-    numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
-    keyed = annotate(numbered, "key array<long>, slice array<int>", keys_and_slices)
-    probes = keyed.selectExpr("row", "posexplode(arrays_zip(key, slice)) AS (place, probe)")
-    probes = probes.select("row", "place", "probe.*")
-    salts = stored_lookup(probes.groupBy("slice").agg(F.ceil(F.count("*") / _PROBES_PER_GROUP).alias("salts")))
-    salted = probes.join(salts, "slice").withColumn("salt", F.expr("pmod(xxhash64(row, place), salts)"))
-    copies = model.slices.join(salts, "slice").selectExpr("slice", "bits", "explode(sequence(0, salts - 1)) AS salt")
-    answers = salted.groupBy("slice", "salt").cogroup(materialize(copies).groupBy("slice", "salt"))
-    levels = (
-        answers.applyInArrow(answer, "row long, place int, level byte")
-        .groupBy("row")
-        .agg(F.expr("sort_array(collect_list(struct(place, level))).level AS levels"))
-    )
-    return numbered.join(levels, "row").drop("row")

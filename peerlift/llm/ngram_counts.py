@@ -10,15 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from peerlift.llm.batches import as_binaries, as_lists, flat_bytes, slices
+from peerlift.llm.batches import as_lists, slices
 from peerlift.llm.columns import whole_text
 from peerlift.llm.log_bloom import build_slice, slice_of
+from peerlift.llm.packing import pack, pack_keys, unpack_all, unpack_keys
 from peerlift.llm.words import mix, run_starts, word_hashes
 from peerlift.sources.scratch import materialize
 
@@ -45,14 +46,30 @@ class NgramCounts:
         return self.slices.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
 
 
-def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row n has the key of the (n+1)-gram that ends at each token. Also returns each text's offsets."""
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every token, end tokens included, and each text's offsets among them."""
     words, offsets = word_hashes(texts)
-    keys = [np.insert(words, offsets[1:], _END)]
-    offsets = offsets + np.arange(len(offsets))
+    return np.insert(words, offsets[1:], _END), offsets + np.arange(len(offsets))
+
+
+def keys_by_length(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``order``, the key of the n-gram that ends at each token."""
+    yield (keys := tokens)
     for length in range(1, order):
-        keys.append(mix(mix(preceding(keys[-1], offsets, _START), length) ^ keys[0]))
-    return np.stack(keys), offsets
+        yield (keys := mix(mix(preceding(keys, offsets, _START), length) ^ tokens))
+
+
+def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row n has the key of the (n+1)-gram that ends at each token. Also returns each text's offsets."""
+    tokens, offsets = token_keys(texts)
+    return np.stack(list(keys_by_length(tokens, offsets, order))), offsets
+
+
+def by_slice(distinct: np.ndarray, n_slices: int) -> tuple[np.ndarray, list[slice]]:
+    """The slices that these sorted keys fall into, and the run of keys of each."""
+    homes = slice_of(distinct, n_slices)
+    starts = run_starts(homes)
+    return homes[starts], [slice(*ends) for ends in pairwise([*starts, len(homes)])]
 
 
 def preceding(values: np.ndarray, offsets: np.ndarray, at_start: object) -> np.ndarray:
@@ -88,21 +105,19 @@ def _packets(keys: np.ndarray, n_slices: int, are_words: bool) -> pa.RecordBatch
     keys.sort()
     firsts = run_starts(keys)
     distinct, counts = keys[firsts], np.diff(firsts, append=len(keys)).astype(np.uint32)
-    homes = slice_of(distinct, n_slices)
-    offsets = np.append(run_starts(homes), len(homes))
+    homes, runs = by_slice(distinct, n_slices)
     return pa.record_batch(
         {
-            "slice": homes[offsets[:-1]],
-            "are_words": np.full(len(offsets) - 1, are_words),
-            "keys": as_binaries(distinct, offsets).cast(pa.binary()),
-            "counts": as_binaries(counts, offsets).cast(pa.binary()),
+            "slice": homes,
+            "are_words": np.full(len(homes), are_words),
+            "keys": pa.array((pack_keys(distinct[run]) for run in runs), pa.binary()),
+            "counts": pa.array((pack(counts[run]) for run in runs), pa.binary()),
         }
     )
 
 
 def _totals(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = flat_bytes(packets["keys"].combine_chunks())[0].view(np.uint64)
-    counts = flat_bytes(packets["counts"].combine_chunks())[0].view(np.uint32)
+    keys, counts = unpack_all(packets["keys"], unpack_keys), unpack_all(packets["counts"]).astype(np.uint32)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)

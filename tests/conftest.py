@@ -1,11 +1,13 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlift.session import BROADCAST_ROWS, STARTUP_OPTIONS, TASK_ROWS
+from peerlift.sources import scratch
 from tests.awkward import write_awkward_tables
 from tests.support import PlainSql, configured
 
@@ -30,6 +32,23 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def plans_to(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Gives the physical plans of the steps stored since the last call, and then that of a result."""
+    store = scratch.store
+
+    def explained_store(df: DataFrame, *place: str) -> DataFrame:
+        df.explain()
+        return store(df, *place)
+
+    def plans(result: DataFrame) -> str:
+        result.explain()
+        return re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+    monkeypatch.setattr(scratch, "store", explained_store)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables that are as irregular as their schemas allow."""

@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from peerlift.llm import queries
+from peerlift.llm import batches, queries, routed_probes
 from peerlift.llm.lm_scoring import score_texts
 from peerlift.llm.log_bloom import LogBloomFilter, build_slice, expected_counts, quantise
 from peerlift.llm.ngram_counts import count_ngrams
+from peerlift.llm.packing import pack, pack_keys, unpack, unpack_keys
 from tests.llm.corpus import ODD_TEXTS, WORD, by_id, corpus, lower_ascii, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, data_dir
 
@@ -104,3 +105,33 @@ def test_scores_of_the_sample_corpus(spark):
     assert [row["held_out"] for row in rows] == held_out
     assert {row["train_tokens"] for row in rows} == {sum(len(tokens(text)) for text in training)}
     assert only_baselines(rows) == baselines([doc["text"] for doc in docs], training)
+
+
+def test_routed_probes_travel_by_block_and_not_by_token(spark, monkeypatch, plans_to):
+    training = [prose(seed, 300, 2000) for seed in range(20)]
+    texts = [*ODD_TEXTS, *training, *(prose(seed, 300) for seed in range(50, 90))]
+    docs = corpus(spark, texts, [at % 7 or None for at in range(len(texts))])
+    model = count_ngrams(corpus(spark, training), bytes_per_slice=10_000)
+    expected = score_texts(docs, model)
+    plans_to(expected)
+    monkeypatch.setattr(batches, "SLICE_SIZE", 500)
+    monkeypatch.setattr(routed_probes, "_TEXT_SLICES_PER_BLOCK", 5)
+    monkeypatch.setattr(routed_probes, "_PROBES_PER_GROUP", 2000)
+    routed = score_texts(docs, model, max_filter_bytes=0)
+    assert "hashpartitioning(row" not in plans_to(routed)
+    assert routed.dtypes == expected.dtypes
+    assert_same_rows(routed, expected)
+    assert score_texts(corpus(spark, []), model, max_filter_bytes=0).collect() == []
+
+
+def test_probes_may_go_to_slices_that_learned_nothing(spark):
+    model, docs = count_ngrams(corpus(spark, ["a " * 50]), bytes_per_slice=5), corpus(spark, ["a a b", prose(1, 99)])
+    assert_same_rows(score_texts(docs, model, max_filter_bytes=0), score_texts(docs, model))
+
+
+def test_packed_keys_and_counts_are_exact_and_take_half_the_room():
+    chance = np.random.default_rng(2)
+    keys, counts = chance.integers(0, 2**64, 500_000, np.uint64), chance.zipf(3, 500_000)
+    for values in (keys, np.sort(keys), keys[:0], counts.astype(np.uint64)):
+        assert np.array_equal(unpack_keys(pack_keys(values)), values) and np.array_equal(unpack(pack(values)), values)
+    assert len(pack_keys(np.sort(keys))) + len(pack(counts)) < 6.5 * len(keys)
