@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlift.columns import LOST, MONTH, SERIES, STATUS, per_measure
+from peerlift.columns import CLINIC, ITEM, LOST, MONTH, SERIES, STATUS, per_measure
 from peerlift.functions import bitmaps
 from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.literals import literal
 from peerlift.functions.months import add_months, months_apart, months_before
+from peerlift.operators.key_filter import KeyFilter
 from peerlift.operators.series import HAS_AMOUNT, Fold
 from peerlift.session import fits_broadcast
 from peerlift.settings import Settings
@@ -82,7 +83,9 @@ def pre_loss_baseline(
 
     The months depend on the profile's ``first_loss``, so this reads the spine again, but only rows
     with an amount. ``lost_series`` is the measured number of series with a loss. If they are too
-    many to broadcast, rows are summed per series and month first, so that no key is hot.
+    many to broadcast, only rows that may be theirs are shuffled, summed per series and month first so
+    that no key is hot. The joins then name their strategy: a stored profile takes a few bytes a row,
+    so Spark would take millions of series for a small table and collect them on the driver.
     """
     nearest, farthest = settings.baseline_months_before_loss
     first, last = f"add_months(lost_start_month, -{farthest})", f"add_months(lost_start_month, -{nearest})"
@@ -92,12 +95,21 @@ def pre_loss_baseline(
 
     if fits_broadcast(spine.sparkSession, lost_series):
         rows = amounts.join(F.broadcast(losses), SERIES).where(f"{MONTH} BETWEEN {first} AND {last}")
-        bought = F.broadcast(aggregate(rows, SERIES, sums))
+        bought = profile.join(F.broadcast(aggregate(rows, SERIES, sums)), SERIES, "left")
     else:
-        months = losses.selectExpr(*SERIES, f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS {MONTH}")
-        bought = aggregate(aggregate(amounts, [*SERIES, MONTH], sums).join(months, [*SERIES, MONTH]), SERIES, sums)
+        candidates, _ = KeyFilter.of(losses.select(*SERIES), lost_series).split(amounts)
+        months = aggregate(candidates, [*SERIES, MONTH], sums).join(losses.hint("merge"), SERIES)
+        bought = _join_by_clinic(profile, aggregate(months.where(f"{MONTH} BETWEEN {first} AND {last}"), SERIES, sums))
 
     monthly = per_measure(
         lambda m: {f"lost_monthly_{m}": f"IF(baseline_{m}, coalesce(double({m.source}), 0D) / 12, NULL)"}
     )
-    return derive(profile.join(bought, SERIES, "left"), monthly).drop(*sums)
+    return derive(bought, monthly).drop(*sums)
+
+
+def _join_by_clinic(profile: DataFrame, facts: DataFrame) -> DataFrame:
+    """A left join on the series that leaves the wide profile partitioned by clinic, as later windows need it."""
+    names, item = facts.drop(*SERIES).columns, f"struct({', '.join(ITEM)})"
+    by_item = f"map_from_entries(collect_list(struct({item}, struct({', '.join(names)}))))"
+    joined = profile.join(aggregate(facts, [CLINIC], _by_item=by_item).hint("merge"), CLINIC, "left")
+    return derive(joined, {name: f"try_element_at(_by_item, {item}).{name}" for name in names}).drop("_by_item")
