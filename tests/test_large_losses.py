@@ -32,3 +32,7 @@ def assert_no_series_is_broadcast(spark, query, folder, expected, plans_to):
 
 def test_baselines_broadcast_no_series_however_small_their_files(spark, awkward, awkward_sql, plans_to):
     assert_no_series_is_broadcast(spark, pre_loss_baseline, awkward, awkward_sql, plans_to)
+
+
+def test_the_win_back_list_broadcasts_no_series(spark, awkward, awkward_sql, plans_to):
+    assert_no_series_is_broadcast(spark, win_back_list, awkward, awkward_sql, plans_to)
