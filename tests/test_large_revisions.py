@@ -39,3 +39,12 @@ def test_a_partitioned_write_takes_any_number_of_parts_and_leaves_the_session_al
 def test_many_revisions_are_merged_into_the_stored_spine(spark, awkward, awkward_sql):
     with configured(spark, FEW):
         assert_same_rows(queries.spine_upsert(spark, awkward), awkward_sql.result("spine_upsert"))
+
+
+def test_the_cycle_publishes_the_same_after_a_filtered_merge(spark, awkward, plans_to):
+    expected = queries.monthly_cycle(spark, awkward)
+    plans_to(expected)
+    with configured(spark, FEW):
+        history = queries.monthly_cycle(spark, awkward)
+    assert "hashpartitioning(_bucket" in plans_to(history)
+    assert_same_rows(history, expected)
