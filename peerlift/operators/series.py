@@ -3,7 +3,8 @@
 The spine is by far the largest table, and one account may hold a third of it. Every fact that the
 rules need is therefore a ``Fold``: fixed-width aggregates that combine inside each scan task before
 anything is shuffled. Text columns are grouping keys rather than aggregates in that first step,
-which keeps it a generated hash aggregation. Any number of folds share the scan.
+which keeps it a generated hash aggregation. Any number of folds share the scan. Where a scan task
+would meet too many series for that, ``condensing`` deals the rows out by clinic first.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from peerlift.functions.frames import aggregate, derive, summarize
 from peerlift.functions.literals import literal
 from peerlift.functions.months import in_months, in_year_to
 from peerlift.functions.numbers import MONEY
+from peerlift.operators.condensing import aggregate_spine
 
 HAS_AMOUNT = f"({SALES.source} <> 0 OR {VOLUME.source} <> 0)"
 
@@ -78,7 +80,7 @@ def fold_series(spine: DataFrame, *folds: Fold, partition_by: Sequence[str] = (C
     which later windows reuse.
     """
     fold = combined(*folds)
-    parts = aggregate(derive(spine.where(fold.rows), fold.labels), [*SERIES, *fold.labels], fold.partial)
+    parts = aggregate_spine(derive(spine.where(fold.rows), fold.labels), [*SERIES, *fold.labels], fold.partial)
     return fold.finish(aggregate(parts.repartition(*partition_by), SERIES, fold.final))
 
 
