@@ -54,3 +54,7 @@ def test_rows_are_dealt_to_more_tasks_as_they_grow_unless_they_combine(spark, pl
 
 def test_annual_targets(dealt, awkward_sql):
     assert_same_rows(dealt(outlook_queries.annual_targets), awkward_sql.result("annual_targets"))
+
+
+def test_expected_sales(dealt, awkward_sql):
+    assert_same_rows(dealt(outlook_queries.expected_sales), awkward_sql.result("expected_sales"))
