@@ -58,3 +58,7 @@ def test_annual_targets(dealt, awkward_sql):
 
 def test_expected_sales(dealt, awkward_sql):
     assert_same_rows(dealt(outlook_queries.expected_sales), awkward_sql.result("expected_sales"))
+
+
+def test_volume_opportunity(dealt, awkward_sql):
+    assert_same_rows(dealt(outlook_queries.volume_opportunity), awkward_sql.result("volume_opportunity"))
