@@ -62,3 +62,7 @@ def test_expected_sales(dealt, awkward_sql):
 
 def test_volume_opportunity(dealt, awkward_sql):
     assert_same_rows(dealt(outlook_queries.volume_opportunity), awkward_sql.result("volume_opportunity"))
+
+
+def test_white_space_by_peer_group(dealt, awkward_sql):
+    assert_same_rows(dealt(insights.white_space_by_peer_group), awkward_sql.result("white_space_by_peer_group"))
