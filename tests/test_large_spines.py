@@ -66,3 +66,10 @@ def test_volume_opportunity(dealt, awkward_sql):
 
 def test_white_space_by_peer_group(dealt, awkward_sql):
     assert_same_rows(dealt(insights.white_space_by_peer_group), awkward_sql.result("white_space_by_peer_group"))
+
+
+def test_rolling_totals_refresh(spark, awkward, dealt, awkward_sql):
+    dealt(lambda spark, folder: rolling_totals(Sources.parquet(spark, folder).spine, AS_OF))
+    with configured(spark, {TASK_ROWS: "200", BROADCAST_ROWS: "20"}):
+        totals = maintenance.rolling_totals_refresh(spark, awkward)
+    assert_same_rows(totals, awkward_sql.result("rolling_totals_refresh"))
