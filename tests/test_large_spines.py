@@ -73,3 +73,7 @@ def test_rolling_totals_refresh(spark, awkward, dealt, awkward_sql):
     with configured(spark, {TASK_ROWS: "200", BROADCAST_ROWS: "20"}):
         totals = maintenance.rolling_totals_refresh(spark, awkward)
     assert_same_rows(totals, awkward_sql.result("rolling_totals_refresh"))
+
+
+def test_rule_change_impact(spark, awkward, dealt):
+    assert_same_rows(dealt(quality.rule_change_impact), quality.rule_change_impact(spark, awkward))
