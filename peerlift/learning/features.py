@@ -14,6 +14,7 @@ from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.months import months_apart, months_before
 from peerlift.functions.numbers import NO_MONEY
 from peerlift.operators import series
+from peerlift.operators.condensing import condense
 from peerlift.operators.windows import windows_for_size
 from peerlift.sources.scratch import materialize, stored_lookup
 
@@ -24,12 +25,16 @@ def series_history(spine: DataFrame, first: date, last: date) -> DataFrame:
     ``exact`` has its net sales, 0 if missing, and ``recent`` the same in whole cents and never negative.
     ``statuses`` has the month's greatest status, and ``listed`` whether it has any row.
     """
-    months = aggregate(spine, [*SERIES, MONTH, STATUS], sales=f"sum({SALES.source})")
+    keys = [*SERIES, MONTH, STATUS]
     entry = f"struct({months_before(last)} AS back, sales, {STATUS} AS status)"
     by_month = f"transform(sequence(0, {max(months_apart(first, last), 0)}), at -> filter(entries, e -> e.back = at))"
     total = f"aggregate(month.sales, {NO_MONEY}, (total, sales) -> total + coalesce(sales, 0))"
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return aggregate(aggregate(rows, keys, sales=f"sum({SALES.source})"), SERIES, entries=f"collect_list({entry})")
+
     return (
-        aggregate(months, SERIES, entries=f"collect_list({entry})")
+        condense(spine, keys, entries)
         .selectExpr(*SERIES, f"{by_month} AS months")
         .selectExpr(
             *SERIES,

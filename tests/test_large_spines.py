@@ -77,3 +77,7 @@ def test_rolling_totals_refresh(spark, awkward, dealt, awkward_sql):
 
 def test_rule_change_impact(spark, awkward, dealt):
     assert_same_rows(dealt(quality.rule_change_impact), quality.rule_change_impact(spark, awkward))
+
+
+def test_lapse_risk_model(spark, awkward, dealt):
+    assert_same_rows(dealt(learning.lapse_risk_model), learning.lapse_risk_model(spark, awkward))
