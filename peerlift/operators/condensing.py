@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from peerlift.columns import CLINIC
+from peerlift.columns import CLINIC, SERIES
 from peerlift.functions.frames import Formulas, aggregate, derive, summarize, union_all
 from peerlift.operators.windows import LargeGroups
 from peerlift.session import task_rows
@@ -20,23 +20,34 @@ from peerlift.session import task_rows
 # In multiples of the rows that a task may sort: a table not worth measuring, and the rows dealt to one task.
 _SMALL_TABLE, _DEALT_ROWS = 4, 2
 
+Step = Callable[[DataFrame], DataFrame]
 
-def condense(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def condense(rows: DataFrame, keys: Sequence[str], step: Step, then: Step | None = None) -> DataFrame:
     """Apply a ``step`` that treats each clinic by itself and begins by aggregating on ``keys``.
 
     If a scan task is measured to meet too many groups, the rows are first dealt out by clinic, to as many tasks
     as their number calls for. Accounts too large for one task are not: their rows do combine where they are read.
+    ``then`` goes on from the result, and gets each series in one task.
     """
+
+    def in_place(part: DataFrame) -> DataFrame:
+        return then(step(part).repartition(*SERIES)) if then else step(part)
+
+    def dealt(part: DataFrame) -> DataFrame:
+        result = step(part.repartition(tasks, CLINIC))
+        return then(result) if then else result
+
     spark = rows.sparkSession
     limit, count = task_rows(spark), rows.count()
     if count <= _SMALL_TABLE * limit or _most_groups_in_a_task(rows, keys) <= limit:
-        return step(rows)
+        return in_place(rows)
     tasks = max(math.ceil(count / (_DEALT_ROWS * limit)), spark.sparkContext.defaultParallelism)
     large = LargeGroups.find(rows, [CLINIC])
     if large is None:
-        return step(rows.repartition(tasks, CLINIC))
+        return dealt(rows)
     ordinary, chains = (rows.join(large.keys, CLINIC, how) for how in ("anti", "semi"))
-    return union_all([step(ordinary.repartition(tasks, CLINIC)), step(chains)])
+    return union_all([dealt(ordinary), in_place(chains)])
 
 
 def aggregate_spine(rows: DataFrame, keys: Sequence[str], columns: Formulas) -> DataFrame:

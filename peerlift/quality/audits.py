@@ -21,6 +21,7 @@ from peerlift.columns import (
 from peerlift.functions.frames import aggregate, derive, union_all
 from peerlift.functions.months import in_year_to, months_before
 from peerlift.functions.numbers import NO_MONEY
+from peerlift.operators.condensing import condense
 from peerlift.operators.segmentation import activity_summary
 
 
@@ -65,21 +66,24 @@ def spine_grain_audit(spine: DataFrame, as_of: date) -> DataFrame:
         return " + ".join(f"int({condition.format(rows=rows)})" for rows in counts)
 
     dated = derive(spine, year=f"year({MONTH})", number=f"month({MONTH})", first_month=MONTH, last_month=MONTH)
-    by_status = aggregate(dated, [*SERIES, "year", STATUS], counts | span, row_count="count(*)")
+    keys = [*SERIES, "year", STATUS]
     tallies = {
         "row_count": "sum(row_count)",
         "repeated_months": months_where("sum({rows}) > 1"),
         "conflicting_months": months_where(f"count_if({{rows}} > 0 AND {STATUS} IS NOT NULL) > 1"),
     }
-    years = aggregate(
-        by_status.repartition(*SERIES), [*SERIES, "year"], span | tallies, listed=months_where("sum({rows}) > 0")
-    )
-    return aggregate(
-        years,
-        SERIES,
-        span | {name: f"sum({name})" for name in tallies},
-        missing_months=f"{months_before(as_of, 'min(first_month)')} + 1 - sum(listed)",
-    ).where("repeated_months > 0 OR missing_months > 0")
+
+    def per_series(by_status: DataFrame) -> DataFrame:
+        years = aggregate(by_status, [*SERIES, "year"], span | tallies, listed=months_where("sum({rows}) > 0"))
+        return aggregate(
+            years,
+            SERIES,
+            span | {name: f"sum({name})" for name in tallies},
+            missing_months=f"{months_before(as_of, 'min(first_month)')} + 1 - sum(listed)",
+        )
+
+    audited = condense(dated, keys, lambda rows: aggregate(rows, keys, counts | span, row_count="count(*)"), per_series)
+    return audited.where("repeated_months > 0 OR missing_months > 0")
 
 
 def clinic_total_reconciliation(spine: DataFrame) -> DataFrame:

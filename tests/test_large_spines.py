@@ -81,3 +81,7 @@ def test_rule_change_impact(spark, awkward, dealt):
 
 def test_lapse_risk_model(spark, awkward, dealt):
     assert_same_rows(dealt(learning.lapse_risk_model), learning.lapse_risk_model(spark, awkward))
+
+
+def test_spine_grain_audit(dealt, awkward_sql):
+    assert_same_rows(dealt(quality.spine_grain_audit), awkward_sql.result("spine_grain_audit"))
