@@ -13,6 +13,7 @@ from peerlift.functions.frames import aggregate, derive
 from peerlift.functions.literals import literal, one_of
 from peerlift.functions.months import add_months, in_year_to
 from peerlift.functions.numbers import ratio
+from peerlift.operators.condensing import aggregate_spine
 from peerlift.operators.series import HAS_AMOUNT, Fold, combined, period_sums, trailing_year
 from peerlift.operators.windows import over
 
@@ -29,7 +30,7 @@ def buying_rows(spine: DataFrame, statuses: Sequence[str] = BUYING) -> DataFrame
 
 def buying_months(spine: DataFrame, statuses: Sequence[str] = BUYING) -> DataFrame:
     """``buying_rows`` with all years pooled, which leaves even the largest account twelve rows per item."""
-    return aggregate(buying_rows(spine, statuses), [*SERIES, "month_number"], _SUMS)
+    return aggregate_spine(buying_rows(spine, statuses), [*SERIES, "month_number"], _SUMS)
 
 
 def season_sums(spine: DataFrame, as_of: date, statuses: Sequence[str], hold_out_months: int = 0) -> DataFrame:
@@ -40,7 +41,7 @@ def season_sums(spine: DataFrame, as_of: date, statuses: Sequence[str], hold_out
     learned = f"{one_of(STATUS, statuses)} AND {MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
     sums = combined(period_sums("buying", learned), trailing_year(as_of))
     rows = spine.where(f"{learned} OR {HAS_AMOUNT} AND {in_year_to(as_of)}")
-    return aggregate(derive(rows, month_number=f"month({MONTH})"), [*SERIES, "month_number"], sums.partial)
+    return aggregate_spine(derive(rows, month_number=f"month({MONTH})"), [*SERIES, "month_number"], sums.partial)
 
 
 def _month_shares(months: DataFrame, keys: Sequence[str], owner: str, in_total: str = "true") -> DataFrame:

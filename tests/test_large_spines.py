@@ -85,3 +85,7 @@ def test_lapse_risk_model(spark, awkward, dealt):
 
 def test_spine_grain_audit(dealt, awkward_sql):
     assert_same_rows(dealt(quality.spine_grain_audit), awkward_sql.result("spine_grain_audit"))
+
+
+def test_forecast_opportunity(dealt, awkward_sql):
+    assert_same_rows(dealt(table_queries.forecast_opportunity), awkward_sql.result("forecast_opportunity"))
