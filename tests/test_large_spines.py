@@ -89,3 +89,7 @@ def test_spine_grain_audit(dealt, awkward_sql):
 
 def test_forecast_opportunity(dealt, awkward_sql):
     assert_same_rows(dealt(table_queries.forecast_opportunity), awkward_sql.result("forecast_opportunity"))
+
+
+def test_next_month_sales_model(spark, awkward, dealt):
+    assert_same_rows(dealt(learning.next_month_sales_model), learning.next_month_sales_model(spark, awkward))
