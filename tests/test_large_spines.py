@@ -93,3 +93,7 @@ def test_forecast_opportunity(dealt, awkward_sql):
 
 def test_next_month_sales_model(spark, awkward, dealt):
     assert_same_rows(dealt(learning.next_month_sales_model), learning.next_month_sales_model(spark, awkward))
+
+
+def test_final_opportunity(dealt, awkward_sql):
+    assert_same_rows(dealt(table_queries.final_opportunity), awkward_sql.result("final_opportunity"))
