@@ -105,3 +105,7 @@ def test_approx_percentile_score(spark, awkward, dealt):
     assert len(estimated) == len(exact)
     for row in estimated:
         assert all(abs(row[name] - exact[tuple(row[part] for part in SERIES)][name]) <= 0.5 for name in STANDINGS)
+
+
+def test_score_features(dealt, awkward_sql):
+    assert_same_rows(dealt(field_queries.score_features), awkward_sql.result("score_features"))
