@@ -109,3 +109,7 @@ def test_approx_percentile_score(spark, awkward, dealt):
 
 def test_score_features(dealt, awkward_sql):
     assert_same_rows(dealt(field_queries.score_features), awkward_sql.result("score_features"))
+
+
+def test_opportunity_ranks(dealt, awkward_sql):
+    assert_same_rows(dealt(field_queries.opportunity_ranks), awkward_sql.result("opportunity_ranks"))
