@@ -99,7 +99,7 @@ def test_final_opportunity(dealt, awkward_sql):
     assert_same_rows(dealt(table_queries.final_opportunity), awkward_sql.result("final_opportunity"))
 
 
-def test_approx_percentile_score(spark, awkward, dealt):
+def test_approx_percentile_score(dealt, awkward_sql):
     estimated = records(dealt(field_queries.approx_percentile_score))
     exact = {tuple(row[part] for part in SERIES): row for row in records(awkward_sql.result("percentile_score"))}
     assert len(estimated) == len(exact)
