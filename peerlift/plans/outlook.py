@@ -17,7 +17,7 @@ from peerlift.operators import forecast, losses, opportunity, seasonality, segme
 from peerlift.operators.windows import Windows, windows_for_size
 from peerlift.session import broadcast_if_small, fits_broadcast
 from peerlift.settings import SIZES, Settings
-from peerlift.sources.scratch import materialize
+from peerlift.sources.scratch import materialize, materialize_compact
 from peerlift.sources.tables import Sources
 
 BANDS = ["cluster_volume", "sales_segment_in_cluster", "volume_segment_in_cluster"]
@@ -83,7 +83,7 @@ class Outlook:
 
     def shared(self, step: DataFrame) -> DataFrame:
         """Mark a step that several of the nine tables build on."""
-        return materialize(step) if self.store_steps else step
+        return materialize_compact(step) if self.store_steps else step
 
     @cached_property
     def months(self) -> list[date]:

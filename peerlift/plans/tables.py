@@ -77,7 +77,11 @@ def clinic_opportunity(plan: FieldPlan) -> DataFrame:
 
 def forecast_opportunity(plan: FieldPlan) -> DataFrame:
     outlook = plan.outlook
-    return outlook.forecast(outlook.with_segments(outlook.targets)).selectExpr(
+    targets = outlook.with_segments(outlook.targets)
+    if outlook.store_steps:
+        # Peers repeat the same long seasonal shares, which a gzipped dump keeps once only if they stand together.
+        targets = targets.sortWithinPartitions(*PEER_GROUP, *ITEM, STATUS, *BANDS, CLINIC)
+    return outlook.forecast(targets).selectExpr(
         "forecast_month",
         *SERIES,
         TIER,
