@@ -16,6 +16,7 @@ from peerlift.operators.windows import windows_for_size
 from peerlift.plans import field_queries, tables
 from peerlift.plans.field_plan import FieldPlan
 from peerlift.plans.outlook import Facts, Outlook
+from peerlift.session import fits_broadcast
 from peerlift.settings import STANDARD, Settings
 from peerlift.sources.tables import Sources
 
@@ -42,7 +43,11 @@ def win_back_list(spark: SparkSession, data_dir: str, settings: Settings = STAND
     """Per territory, the items that clinics have stopped buying, by what they used to be worth."""
     outlook = Outlook.over(spark, data_dir, settings, Facts.LOSSES | Facts.LAST_PURCHASE)
     windows = windows_for_size(spark, outlook.sizes.lost_series)
-    return territories.win_back_list(outlook.baselines, outlook.sources.actions, windows)
+    actions = outlook.sources.actions
+    if not fits_broadcast(spark, outlook.sizes.lost_series):
+        # Both sides compress so well that Spark would take either for small and collect it on the driver.
+        actions = actions.hint("merge")
+    return territories.win_back_list(outlook.baselines, actions, windows)
 
 
 def peer_group_census(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

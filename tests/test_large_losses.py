@@ -36,3 +36,9 @@ def test_baselines_broadcast_no_series_however_small_their_files(spark, awkward,
 
 def test_the_win_back_list_broadcasts_no_series(spark, awkward, awkward_sql, plans_to):
     assert_no_series_is_broadcast(spark, win_back_list, awkward, awkward_sql, plans_to)
+
+
+def test_a_long_win_back_list_gets_its_territories_without_a_broadcast(spark, awkward, plans_to):
+    with configured(spark, {BROADCAST_ROWS: "30"}):
+        result = win_back_list(spark, awkward)
+    assert "BroadcastHashJoin [ship_to_account_number" not in plans_to(result)
