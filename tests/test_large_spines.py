@@ -113,3 +113,17 @@ def test_score_features(dealt, awkward_sql):
 
 def test_opportunity_ranks(dealt, awkward_sql):
     assert_same_rows(dealt(field_queries.opportunity_ranks), awkward_sql.result("opportunity_ranks"))
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [("500000", f"{CLINIC}, _code"), ("5", f"{CLINIC}, tier, status")])
+def test_texts_are_dealt_as_one_number_unless_they_are_too_many(spark, capsys, limit, shuffled):
+    texts = "array('a', 'A', 'a ', '', NULL)"
+    spine = spark.range(0, 8000, 1, 2).selectExpr(
+        f"id % 999 AS {CLINIC}", f"{texts}[int(id % 5)] AS tier", f"{texts}[int(id div 5 % 5)] AS status"
+    )
+    with configured(spark, {TASK_ROWS: "500", BROADCAST_ROWS: limit}):
+        counts = aggregate_spine(spine, spine.columns, {"count": "count(*)"})
+    counts.explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan) == [shuffled]
+    assert_same_rows(counts, spine.groupBy(spine.columns).count())
