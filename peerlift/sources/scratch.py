@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlift.session import WIDE, broadcast_if_small, side_jobs
+from peerlift.session import NARROW, WIDE, broadcast_if_small, side_jobs
 from peerlift.sources import files
 from peerlift.sources.splits import COMPACT, read_in_splits
 
@@ -59,9 +59,9 @@ def store_compact(df: DataFrame, folder: str, name: str, share: float = WIDE) ->
 
 
 def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """``store`` several tables side by side, each under its keyword."""
+    """``store_compact`` several tables side by side, each under its keyword."""
     with side_jobs(next(iter(tables.values())).sparkSession) as start:
-        writes = {name: start(store, table, folder, name) for name, table in tables.items()}
+        writes = {name: start(store_compact, table, folder, name, NARROW) for name, table in tables.items()}
     return {name: write.result() for name, write in writes.items()}
 
 
