@@ -8,7 +8,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlift.session import NARROW
 from peerlift.sources import schemas
+from peerlift.sources.splits import read_in_splits
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,15 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(cache(lambda name: spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")))
+
+        @cache
+        def table(name: str) -> DataFrame:
+            path, schema = f"{folder}/{name}.parquet", schemas.TABLES[name]
+            if name == "sales_spine":
+                return read_in_splits(spark, path, schema, NARROW)
+            return spark.read.schema(schema).parquet(path)
+
+        return cls(table)
 
     def with_spine(self, spine: DataFrame) -> Sources:
         """The same sources with another sales spine, such as a revised or an earlier one."""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
+from peerlift.columns import CLINIC
 from peerlift.session import TASK_ROWS
 from peerlift.sources.csv_files import CsvSource, write_csv
+from peerlift.sources.tables import Sources
 from tests.support import configured
 
 
@@ -24,3 +27,14 @@ def test_parsed_records_are_kept_compact_and_shared_between_tasks(spark, tmp_pat
     [stored] = loaded.inputFiles()
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
     assert loaded.count() == 300_000 and rows.exceptAll(loaded).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [200_000, 600_000])
+def test_a_scan_task_gets_no_more_of_a_larger_spine(spark, tmp_path, rows):
+    clinics = spark.range(rows).selectExpr(f"xxhash64(id) AS {CLINIC}")
+    pq.write_table(clinics.toArrow(), tmp_path / "sales_spine.parquet", row_group_size=5000)
+    with configured(spark, {TASK_ROWS: "10000"}):
+        spine = Sources.parquet(spark, str(tmp_path)).spine
+    assert most_in_a_task(spine) <= 25_000
+    assert spine.count() == rows and clinics.exceptAll(spine.select(CLINIC)).isEmpty()
+    assert spine.join(spine.select(CLINIC), CLINIC).count() == rows
