@@ -31,6 +31,11 @@ def summarize(df: DataFrame, columns: Formulas | None = None, /, **named: str) -
     return aggregate(df, [], columns, **named).collect()[0]
 
 
+def partitioned(df: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle by ``keys`` to so many tasks, or to as many as Spark chooses."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

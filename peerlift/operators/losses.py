@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, ITEM, LOST, MONTH, SERIES, STATUS, per_measure
 from peerlift.functions import bitmaps
-from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.frames import aggregate, derive, partitioned
 from peerlift.functions.literals import literal
 from peerlift.functions.months import add_months, months_apart, months_before
 from peerlift.operators.key_filter import KeyFilter
@@ -77,7 +77,7 @@ def _onset_age(pages: Sequence[int]) -> str:
 
 
 def pre_loss_baseline(
-    profile: DataFrame, spine: DataFrame, as_of: date, settings: Settings, lost_series: int
+    profile: DataFrame, spine: DataFrame, as_of: date, settings: Settings, lost_series: int, tasks: int | None = None
 ) -> DataFrame:
     """Add ``lost_monthly_*``: a twelfth of what a series bought in the baseline months before its loss.
 
@@ -86,6 +86,7 @@ def pre_loss_baseline(
     many to broadcast, only rows that may be theirs are shuffled, summed per series and month first so
     that no key is hot. The joins then name their strategy: a stored profile takes a few bytes a row,
     so Spark would take millions of series for a small table and collect them on the driver.
+    The result then comes partitioned by clinic, to so many ``tasks``.
     """
     nearest, farthest = settings.baseline_months_before_loss
     first, last = f"add_months(lost_start_month, -{farthest})", f"add_months(lost_start_month, -{nearest})"
@@ -99,7 +100,8 @@ def pre_loss_baseline(
     else:
         candidates, _ = KeyFilter.of(losses.select(*SERIES), lost_series).split(amounts)
         months = aggregate(candidates, [*SERIES, MONTH], sums).join(losses.hint("merge"), SERIES)
-        bought = _join_by_clinic(profile, aggregate(months.where(f"{MONTH} BETWEEN {first} AND {last}"), SERIES, sums))
+        totals = aggregate(months.where(f"{MONTH} BETWEEN {first} AND {last}"), SERIES, sums)
+        bought = _join_by_clinic(profile, totals, tasks)
 
     monthly = per_measure(
         lambda m: {f"lost_monthly_{m}": f"IF(baseline_{m}, coalesce(double({m.source}), 0D) / 12, NULL)"}
@@ -107,8 +109,9 @@ def pre_loss_baseline(
     return derive(bought, monthly).drop(*sums)
 
 
-def _join_by_clinic(profile: DataFrame, facts: DataFrame) -> DataFrame:
+def _join_by_clinic(profile: DataFrame, facts: DataFrame, tasks: int | None) -> DataFrame:
     """A left join on the series that leaves the wide profile partitioned by clinic, as later windows need it."""
+    profile, facts = (partitioned(side, [CLINIC], tasks) for side in (profile, facts))
     names, item = facts.drop(*SERIES).columns, f"struct({', '.join(ITEM)})"
     by_item = f"map_from_entries(collect_list(struct({item}, struct({', '.join(names)}))))"
     joined = profile.join(aggregate(facts, [CLINIC], _by_item=by_item).hint("merge"), CLINIC, "left")

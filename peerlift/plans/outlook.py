@@ -15,7 +15,7 @@ from peerlift.functions.frames import derive, summarize
 from peerlift.functions.months import add_months
 from peerlift.operators import forecast, losses, opportunity, seasonality, segmentation, series
 from peerlift.operators.windows import Windows, windows_for_size
-from peerlift.session import broadcast_if_small, fits_broadcast
+from peerlift.session import broadcast_if_small, fits_broadcast, tasks_for
 from peerlift.settings import SIZES, Settings
 from peerlift.sources.scratch import materialize, materialize_compact
 from peerlift.sources.tables import Sources
@@ -143,6 +143,11 @@ class Outlook:
             lost_series="count(lost_start_month)" if Facts.LOSSES in self.facts else "count(NULL)",
         )
 
+    @cached_property
+    def series_tasks(self) -> int | None:
+        """Tasks for sorting a large table of series. Spark would go by their compressed size, and choose too few."""
+        return tasks_for(self.profile.sparkSession, self.sizes.series)
+
     @cached_property
     def clinic_windows(self) -> Windows:
         """Windows for any table with one row per clinic."""
@@ -208,13 +213,16 @@ class Outlook:
     def baselines(self) -> DataFrame:
         """The profile with what each lost series used to buy."""
         spine, lost_series = self.sources.spine, self.sizes.lost_series
-        return losses.pre_loss_baseline(self.profile, spine, self.as_of, self.settings, lost_series)
+        return losses.pre_loss_baseline(self.profile, spine, self.as_of, self.settings, lost_series, self.series_tasks)
 
     @cached_property
     def gaps(self) -> DataFrame:
         """Every series against its peers. ``is_sized`` marks those with recent rows and a tier group."""
         rows = self._with_peer_groups(self.baselines) if Facts.LOSSES in self.facts else self.grouped
         benchmarked = rows.join(self._per_peer_item(self.benchmark), [*PEER_GROUP, *ITEM], "left")
+        if self.series_tasks:
+            # Spark leaves this shuffle out if the rows are still partitioned as the baselines were.
+            benchmarked = benchmarked.repartition(self.series_tasks, CLINIC)
         return derive(opportunity.peer_gap(benchmarked), is_sized="in_trailing AND tier_group IS NOT NULL")
 
     def _per_peer_item(self, table: DataFrame, rows_each: int = 1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -104,6 +105,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, _DEFAULT_LIMIT))
 
 
+def tasks_for(spark: SparkSession, rows: int, share: float = WIDE) -> int | None:
+    """The number of tasks that leaves each its ``share`` of ``rows``, or None if they fit one task."""
+    limit = task_rows(spark)
+    return max(math.ceil(rows / (share * limit)), spark.sparkContext.defaultParallelism) if rows > limit else None
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a narrow lookup table of this many rows may be sent to every executor."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS, _DEFAULT_LIMIT))

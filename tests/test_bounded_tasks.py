@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
-from peerlift.columns import CLINIC
-from peerlift.session import TASK_ROWS
+from peerlift.columns import CLINIC, SERIES
+from peerlift.plans import outlook_queries
+from peerlift.session import BROADCAST_ROWS, TASK_ROWS
 from peerlift.sources.csv_files import CsvSource, write_csv
 from peerlift.sources.tables import Sources
-from tests.support import configured
+from tests.support import assert_same_rows, configured
 
 
 def most_in_a_task(rows):
     return rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().agg({"count": "max"}).first()[0]
 
 
+def shuffles_by(key, plan):
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}, (\d+)\)", plan)]
+
+
+@pytest.fixture(scope="module")
+def series_count(spark, awkward):
+    return Sources.parquet(spark, awkward).spine.select(*SERIES).distinct().count()
+
+
 def test_parsed_records_are_kept_compact_and_shared_between_tasks(spark, tmp_path):
     rows = spark.range(0, 300_000, 1, 1).selectExpr("id", "hash(id) AS amount")
     write_csv(rows, str(tmp_path), "extract", compression="gzip")
@@ -38,3 +51,13 @@ def test_a_scan_task_gets_no_more_of_a_larger_spine(spark, tmp_path, rows):
     assert most_in_a_task(spine) <= 25_000
     assert spine.count() == rows and clinics.exceptAll(spine.select(CLINIC)).isEmpty()
     assert spine.join(spine.select(CLINIC), CLINIC).count() == rows
+
+
+@pytest.mark.parametrize("broadcast_rows", ["500000", "30"])
+def test_the_series_are_sorted_by_clinic_in_tasks_of_bounded_size(
+    spark, awkward, awkward_sql, series_count, broadcast_rows
+):
+    with configured(spark, {TASK_ROWS: "200", BROADCAST_ROWS: broadcast_rows}):
+        result = outlook_queries.volume_opportunity(spark, awkward)
+    assert result.rdd.getNumPartitions() == math.ceil(series_count / 100)
+    assert_same_rows(result, awkward_sql.result("volume_opportunity"))
