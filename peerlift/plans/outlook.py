@@ -98,10 +98,10 @@ class Outlook:
         """One row per series, with the chosen facts."""
         spine = self.sources.spine
         if not self.facts & _TWELVE_SEASONS:
-            return materialize(series.fold_series(spine, *self._folds()))
+            return materialize_compact(series.fold_series(spine, *self._folds()))
         seasons = seasonality.all_seasons(self.season_sums)
         profile = series.fold_series(spine, *self._folds(), partition_by=SERIES)
-        return materialize(profile.join(seasons.hint("merge"), SERIES, "left"))
+        return materialize_compact(profile.join(seasons.hint("merge"), SERIES, "left"))
 
     @cached_property
     def season_sums(self) -> DataFrame:

@@ -10,9 +10,12 @@ import pytest
 
 from peerlift.columns import CLINIC, SERIES
 from peerlift.plans import outlook_queries
+from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import BROADCAST_ROWS, TASK_ROWS
+from peerlift.settings import STANDARD
 from peerlift.sources.csv_files import CsvSource, write_csv
 from peerlift.sources.tables import Sources
+from tests.builders import sale, table
 from tests.support import assert_same_rows, configured
 
 
@@ -61,3 +64,11 @@ def test_the_series_are_sorted_by_clinic_in_tasks_of_bounded_size(
         result = outlook_queries.volume_opportunity(spark, awkward)
     assert result.rdd.getNumPartitions() == math.ceil(series_count / 100)
     assert_same_rows(result, awkward_sql.result("volume_opportunity"))
+
+
+def test_a_large_profile_is_read_by_tasks_of_bounded_size(spark):
+    clinics = spark.range(0, 200_000, 1, 40).selectExpr(f"xxhash64(id) AS {CLINIC}")
+    spine = clinics.crossJoin(table(spark, "sales_spine", [sale(1, 0, 5)]).drop(CLINIC).hint("broadcast"))
+    with configured(spark, {TASK_ROWS: "4000"}):
+        profile = Outlook(Sources(lambda name: spine), STANDARD, Facts.PEERS).profile
+    assert profile.count() == 200_000 and most_in_a_task(profile) < 10_000
