@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from peerlift.insights.queries import win_back_list
 from peerlift.operators.key_filter import KeyFilter
+from peerlift.plans.outlook import Facts, Outlook
 from peerlift.plans.outlook_queries import pre_loss_baseline
 from peerlift.session import BROADCAST_ROWS
+from peerlift.settings import STANDARD
 from tests.builders import column
 from tests.support import assert_same_rows, configured
 
@@ -42,3 +45,13 @@ def test_a_long_win_back_list_gets_its_territories_without_a_broadcast(spark, aw
     with configured(spark, {BROADCAST_ROWS: "30"}):
         result = win_back_list(spark, awkward)
     assert "BroadcastHashJoin [ship_to_account_number" not in plans_to(result)
+
+
+@pytest.mark.parametrize("limit", ["500000", "30"])
+def test_other_rules_do_not_read_the_spine_again_for_the_same_baselines(spark, awkward, plans_to, limit):
+    with configured(spark, {BROADCAST_ROWS: limit, "spark.sql.maxMetadataStringLength": "2000"}):
+        outlook = Outlook.over(spark, awkward, STANDARD, Facts.LOSSES)
+        assert "sales_spine.parquet" in plans_to(outlook.baselines)
+        assert "sales_spine.parquet" not in plans_to(outlook.under(replace(STANDARD, sample_cap=10)).baselines)
+        other_months = outlook.under(replace(STANDARD, baseline_months_before_loss=(2, 6)))
+        assert "sales_spine.parquet" in plans_to(other_months.baselines)
