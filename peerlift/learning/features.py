@@ -30,11 +30,14 @@ def series_history(spine: DataFrame, first: date, last: date) -> DataFrame:
     by_month = f"transform(sequence(0, {max(months_apart(first, last), 0)}), at -> filter(entries, e -> e.back = at))"
     total = f"aggregate(month.sales, {NO_MONEY}, (total, sales) -> total + coalesce(sales, 0))"
 
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, keys, sales="sum(sales)")
+
     def entries(rows: DataFrame) -> DataFrame:
-        return aggregate(aggregate(rows, keys, sales=f"sum({SALES.source})"), SERIES, entries=f"collect_list({entry})")
+        return aggregate(rows, SERIES, entries=f"collect_list({entry})")
 
     return (
-        condense(spine, keys, entries)
+        condense(spine.selectExpr(*keys, f"{SALES.source} AS sales"), keys, without_repeats, entries, only_shrinks=True)
         .selectExpr(*SERIES, f"{by_month} AS months")
         .selectExpr(
             *SERIES,

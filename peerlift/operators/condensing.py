@@ -31,19 +31,22 @@ def condense(
     step: Step,
     then: Step | None = None,
     together: Sequence[str] = SERIES,
+    only_shrinks: bool = False,
 ) -> DataFrame:
     """Apply a ``step`` that treats each clinic by itself and begins by aggregating on ``keys``.
 
     If a scan task is measured to meet too many groups, the rows are first dealt out by clinic, to as many tasks
     as their number calls for. Accounts too large for one task are not: their rows do combine where they are read.
     ``then`` goes on from the result, and gets the rows that agree in ``together`` in one task.
+    If the step ``only_shrinks`` the rows, so that ``then`` gives the same without it, dealt rows go straight on.
     """
 
     def in_place(part: DataFrame) -> DataFrame:
         return then(step(part).repartition(*together)) if then else step(part)
 
     def dealt(part: DataFrame) -> DataFrame:
-        result = step(_deal(part, tasks))
+        part = _deal(part, tasks)
+        result = part if only_shrinks else step(part)
         return then(result) if then else result
 
     spark = rows.sparkSession

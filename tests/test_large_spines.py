@@ -7,8 +7,10 @@ import re
 import pytest
 
 from peerlift.columns import CLINIC, SERIES
+from peerlift.functions.months import add_months
 from peerlift.insights import queries as insights
 from peerlift.learning import queries as learning
+from peerlift.learning.features import series_history
 from peerlift.maintenance import queries as maintenance
 from peerlift.maintenance.revisions import rolling_totals
 from peerlift.operators.condensing import aggregate_spine
@@ -17,7 +19,7 @@ from peerlift.plans import field_queries, outlook_queries, table_queries
 from peerlift.quality import queries as quality
 from peerlift.session import BROADCAST_ROWS, TASK_ROWS
 from peerlift.sources.tables import Sources
-from tests.builders import AS_OF
+from tests.builders import AS_OF, sale, table
 from tests.support import assert_same_rows, configured, records
 
 DEALT = re.compile(rf"hashpartitioning\({CLINIC}, (\d+)\), REPARTITION_BY_NUM")
@@ -127,3 +129,14 @@ def test_texts_are_dealt_as_one_number_unless_they_are_too_many(spark, capsys, l
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     assert re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan) == [shuffled]
     assert_same_rows(counts, spine.groupBy(spine.columns).count())
+
+
+def test_dealt_histories_need_no_hash_table_of_months(spark, plans_to):
+    amounts = [(0, 5), (0, 5), (0, -3), (1, None), (2, 7), (2, None)]
+    spine = table(spark, "sales_spine", [sale(clinic, *amount) for amount in amounts for clinic in range(200)])
+    expected = series_history(spine, add_months(AS_OF, -3), add_months(AS_OF, 3))
+    with configured(spark, {TASK_ROWS: "100"}):
+        history = series_history(spine, add_months(AS_OF, -3), add_months(AS_OF, 3))
+    plan = plans_to(history)
+    assert DEALT.search(plan) and "sum(" not in plan
+    assert_same_rows(history, expected)
