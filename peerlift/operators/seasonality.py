@@ -41,6 +41,7 @@ def season_sums(spine: DataFrame, as_of: date, statuses: Sequence[str], hold_out
     learned = f"{one_of(STATUS, statuses)} AND {MONTH} <= {literal(add_months(as_of, -hold_out_months))}"
     sums = combined(period_sums("buying", learned), trailing_year(as_of))
     rows = spine.where(f"{learned} OR {HAS_AMOUNT} AND {in_year_to(as_of)}")
+    rows = rows.select(*SERIES, MONTH, STATUS, *(m.source for m in MEASURES))
     return aggregate_spine(derive(rows, month_number=f"month({MONTH})"), [*SERIES, "month_number"], sums.partial)
 
 

@@ -13,6 +13,7 @@ from peerlift.learning import queries as learning
 from peerlift.learning.features import series_history
 from peerlift.maintenance import queries as maintenance
 from peerlift.maintenance.revisions import rolling_totals
+from peerlift.operators import condensing
 from peerlift.operators.condensing import aggregate_spine
 from peerlift.operators.scoring import STANDINGS
 from peerlift.plans import field_queries, outlook_queries, table_queries
@@ -140,3 +141,20 @@ def test_dealt_histories_need_no_hash_table_of_months(spark, plans_to):
     plan = plans_to(history)
     assert DEALT.search(plan) and "sum(" not in plan
     assert_same_rows(history, expected)
+
+
+@pytest.mark.parametrize(("clinics", "is_dealt"), [(1, False), (30_000, False), (50_000, True)])
+def test_choosing_the_plan_counts_few_hashes(spark, plans_to, monkeypatch, clinics, is_dealt):
+    counted, aggregate = [], condensing.aggregate
+
+    def watched(rows, keys, *columns, **named):
+        if keys == ["_task"]:
+            counted.append(rows.count())
+        return aggregate(rows, keys, *columns, **named)
+
+    monkeypatch.setattr(condensing, "aggregate", watched)
+    spine = spark.range(0, 200_000, 1, 2).selectExpr(f"id % {clinics} AS {CLINIC}")
+    with configured(spark, {TASK_ROWS: "40000"}):
+        counts = aggregate_spine(spine, [CLINIC], {"count": "count(*)"})
+    assert bool(DEALT.search(plans_to(counts))) == is_dealt and max(counted) < 25_000
+    assert counts.selectExpr("count(*)", "sum(count)").first() == (clinics, 200_000)
