@@ -14,7 +14,7 @@ from peerlift.functions.numbers import NO_MONEY, comparable
 from peerlift.operators.scoring import SCORE_GROUP, STANDINGS, base_score
 from peerlift.operators.windows import Percentiles, over
 from peerlift.session import broadcast_if_small
-from peerlift.sources.scratch import materialize, stored_lookup
+from peerlift.sources.scratch import materialize, materialize_compact, stored_lookup
 
 # Rank errors of a hundredth and a tenth of a percent.
 _THRESHOLD_ACCURACY, _STANDING_ACCURACY = 10_000, 1_000
@@ -43,7 +43,7 @@ def approx_percentile_score(features: DataFrame) -> DataFrame:
     """
     sketched = [name for name in STANDINGS if name != "pct_new"]
     values = [f"{comparable(STANDINGS[name])} AS {name}_value" for name in sketched]
-    rows = materialize(features.selectExpr(*SERIES, *SCORE_GROUP, *values, "pct_new_prod > 0 AS is_new"))
+    rows = materialize_compact(features.selectExpr(*SERIES, *SCORE_GROUP, *values, "pct_new_prod > 0 AS is_new"))
 
     steps = 2**_GRID_BITS
     levels = ", ".join(f"{step / steps}D" for step in range(1, steps))

@@ -8,7 +8,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from peerlift.columns import CLINIC, SERIES
+from peerlift.columns import CLINIC, ITEM, SERIES
+from peerlift.operators.scoring import SCORE_GROUP, STANDINGS
+from peerlift.operators.sketches import approx_percentile_score
 from peerlift.plans import outlook_queries
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import BROADCAST_ROWS, TASK_ROWS
@@ -72,3 +74,14 @@ def test_a_large_profile_is_read_by_tasks_of_bounded_size(spark):
     with configured(spark, {TASK_ROWS: "4000"}):
         profile = Outlook(Sources(lambda name: spine), STANDARD, Facts.PEERS).profile
     assert profile.count() == 200_000 and most_in_a_task(profile) < 10_000
+
+
+def test_standings_are_estimated_in_tasks_of_bounded_size(spark):
+    features = spark.range(0, 300_000, 1, 1).selectExpr(
+        f"xxhash64(id) AS {CLINIC}",
+        *(f"'x' AS {name}" for name in (*ITEM, *SCORE_GROUP)),
+        *(f"double(id % 100) AS {name}" for name in STANDINGS.values()),
+    )
+    with configured(spark, {TASK_ROWS: "20000", "spark.sql.files.openCostInBytes": "4m"}):
+        scored = approx_percentile_score(features)
+        assert scored.count() == 300_000 and most_in_a_task(scored) == 100_000
