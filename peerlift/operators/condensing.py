@@ -7,16 +7,15 @@ it fills its memory with them, spills, and then shuffles as many rows as it read
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC, SERIES
-from peerlift.functions.frames import Formulas, aggregate, derive, join_null_safe, summarize, union_all
+from peerlift.functions.frames import Formulas, aggregate, derive, join_null_safe, partitioned, summarize, union_all
 from peerlift.operators.windows import LargeGroups
-from peerlift.session import NARROW, fits_broadcast, task_rows
+from peerlift.session import NARROW, fits_broadcast, task_rows, tasks_for
 from peerlift.sources.scratch import materialize
 
 # In multiples of the rows that a task may sort: a table not worth measuring.
@@ -28,6 +27,12 @@ _COUNTED_HASHES = 4000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def spine_tasks(rows: DataFrame) -> int | None:
+    """The number of tasks in which ``condense`` finishes these rows, or None if they are few."""
+    spark, count = rows.sparkSession, rows.count()
+    return tasks_for(spark, count, NARROW) if count > _SMALL_TABLE * task_rows(spark) else None
+
+
 def condense(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,19 +49,17 @@ def condense(
     If the step ``only_shrinks`` the rows, so that ``then`` gives the same without it, dealt rows go straight on.
     """
 
-    def in_place(part: DataFrame) -> DataFrame:
-        return then(step(part).repartition(*together)) if then else step(part)
+    def in_place(part: DataFrame, tasks: int | None = None) -> DataFrame:
+        return then(partitioned(step(part), together, tasks)) if then else step(part)
 
     def dealt(part: DataFrame) -> DataFrame:
         part = _deal(part, tasks)
         result = part if only_shrinks else step(part)
         return then(result) if then else result
 
-    spark = rows.sparkSession
-    limit, count = task_rows(spark), rows.count()
-    if count <= _SMALL_TABLE * limit or _most_groups_in_a_task(rows, keys) <= limit:
-        return in_place(rows)
-    tasks = max(math.ceil(count / (NARROW * limit)), spark.sparkContext.defaultParallelism)
+    tasks = spine_tasks(rows)
+    if tasks is None or _most_groups_in_a_task(rows, keys) <= task_rows(rows.sparkSession):
+        return in_place(rows, tasks)
     large = LargeGroups.find(rows, [CLINIC])
     if large is None:
         return dealt(rows)

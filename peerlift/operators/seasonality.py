@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from peerlift.columns import BUYING, CLINIC, ITEM, MEASURES, MONTH, PEER_GROUP, SERIES, STATUS, Measure, per_measure
-from peerlift.functions.frames import aggregate, derive
+from peerlift.functions.frames import aggregate, derive, partitioned
 from peerlift.functions.literals import literal, one_of
 from peerlift.functions.months import add_months, in_year_to
 from peerlift.functions.numbers import ratio
@@ -85,10 +85,10 @@ def one_season(
     return replace(sums, finish=finish)
 
 
-def all_seasons(months: DataFrame) -> DataFrame:
+def all_seasons(months: DataFrame, tasks: int | None = None) -> DataFrame:
     """``season_sums`` per series: its ``buying_*`` totals, and ``seasons``, a map from calendar month to the sums."""
     return aggregate(
-        months.repartition(*SERIES),
+        partitioned(months, SERIES, tasks),
         SERIES,
         _SUMS,
         seasons=f"map_from_entries(collect_list(struct(month_number, struct({', '.join(_SEASON_SUMS)}))))",

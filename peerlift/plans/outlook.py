@@ -14,6 +14,7 @@ from peerlift.columns import CLINIC, ITEM, MEASURES, PEER_GROUP, SALES, SERIES,
 from peerlift.functions.frames import derive, summarize
 from peerlift.functions.months import add_months
 from peerlift.operators import forecast, losses, opportunity, seasonality, segmentation, series
+from peerlift.operators.condensing import spine_tasks
 from peerlift.operators.windows import Windows, windows_for_size
 from peerlift.session import broadcast_if_small, fits_broadcast, tasks_for
 from peerlift.settings import SIZES, Settings
@@ -101,7 +102,7 @@ class Outlook:
         spine = self.sources.spine
         if not self.facts & _TWELVE_SEASONS:
             return materialize_compact(series.fold_series(spine, *self._folds()))
-        seasons = seasonality.all_seasons(self.season_sums)
+        seasons = seasonality.all_seasons(self.season_sums, spine_tasks(spine))
         profile = series.fold_series(spine, *self._folds(), partition_by=SERIES)
         return materialize_compact(profile.join(seasons.hint("merge"), SERIES, "left"))
 

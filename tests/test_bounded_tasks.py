@@ -8,7 +8,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from peerlift.columns import CLINIC, ITEM, SERIES
+from peerlift.columns import CLINIC, ITEM, MONTH, SERIES
+from peerlift.operators import series
 from peerlift.operators.scoring import SCORE_GROUP, STANDINGS
 from peerlift.operators.sketches import approx_percentile_score
 from peerlift.plans import outlook_queries
@@ -85,3 +86,14 @@ def test_standings_are_estimated_in_tasks_of_bounded_size(spark):
     with configured(spark, {TASK_ROWS: "20000", "spark.sql.files.openCostInBytes": "4m"}):
         scored = approx_percentile_score(features)
         assert scored.count() == 300_000 and most_in_a_task(scored) == 100_000
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(8000, 8), (16_000, 16)])
+def test_rows_that_combine_where_they_are_read_are_finished_in_more_tasks_as_they_grow(spark, plans_to, rows, tasks):
+    spine = spark.range(0, rows, 1, 2).selectExpr(
+        f"id div 20 AS {CLINIC}", *(f"'x' AS {part}" for part in ITEM), f"add_months('2025-01-01', id % 20) AS {MONTH}"
+    )
+    with configured(spark, {TASK_ROWS: "500"}):
+        profile = series.fold_series(spine, series.last_listed())
+    assert shuffles_by(CLINIC, plans_to(profile))[0] == tasks
+    assert_same_rows(profile, spine.groupBy(*SERIES).agg({MONTH: "max"}).toDF(*SERIES, "last_month"))
