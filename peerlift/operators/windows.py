@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlift.columns import CLINIC
-from peerlift.functions.frames import Formulas, aggregate, derive, join_null_safe, summarize, union_all
+from peerlift.functions.frames import Formulas, aggregate, derive, join_null_safe, partitioned, summarize, union_all
 from peerlift.functions.literals import literals
 from peerlift.session import broadcast_if_small, task_rows
 from peerlift.sources.scratch import materialize, stored_lookup
@@ -37,12 +37,15 @@ UP_TO_ROW = "ROWS UNBOUNDED PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+@dataclass(frozen=True)
 class WholeGroups:
-    """Spark's own windows, for groups measured to fit one task."""
+    """Spark's own windows, for groups measured to fit one task. ``colocate`` deals them to so many ``tasks``."""
+
+    tasks: int | None = None
 
     def colocate(self, df: DataFrame, group: Sequence[str]) -> DataFrame:
         """Shuffle once for a series of windows on ``group`` or on finer groups."""
-        return df.repartition(*group)
+        return partitioned(df, group, self.tasks)
 
     def row_number(
         self, df: DataFrame, name: str, group: Sequence[str], order: Sequence[str], among: str | None = None

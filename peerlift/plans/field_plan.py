@@ -13,7 +13,7 @@ from peerlift.operators.windows import LargeGroups, Step, WholeGroups, Windows
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import task_rows
 from peerlift.settings import Settings
-from peerlift.sources.scratch import materialize, materialize_compact
+from peerlift.sources.scratch import materialize_compact
 
 # What scoring, allocation and the report use of a series.
 _FEATURE_COLUMNS = [
@@ -68,9 +68,16 @@ class FieldPlan:
 
     def by_territory(self, step: Step, stored: DataFrame | None = None) -> DataFrame:
         """Apply a step that compares the series of a territory, to ``features`` or to ``stored`` rows of it."""
+
+        def bounded(rows: DataFrame, windows: Windows) -> DataFrame:
+            if isinstance(windows, WholeGroups) and self.outlook.series_tasks:
+                windows = WholeGroups(self.outlook.series_tasks)
+                rows = windows.colocate(rows, [TERRITORY])
+            return step(rows, windows)
+
         if self._large_territories is None:
-            return step(self.features if stored is None else stored, WholeGroups())
-        return self._large_territories.apply(materialize(self.features) if stored is None else stored, step)
+            return bounded(self.features if stored is None else stored, WholeGroups())
+        return self._large_territories.apply(materialize_compact(self.features) if stored is None else stored, bounded)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -8,11 +8,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from peerlift.columns import CLINIC, ITEM, MONTH, SERIES
+from peerlift.columns import CLINIC, ITEM, MONTH, SERIES, TERRITORY
 from peerlift.operators import series
 from peerlift.operators.scoring import SCORE_GROUP, STANDINGS
 from peerlift.operators.sketches import approx_percentile_score
-from peerlift.plans import outlook_queries
+from peerlift.plans import field_queries, outlook_queries
 from peerlift.plans.outlook import Facts, Outlook
 from peerlift.session import BROADCAST_ROWS, TASK_ROWS
 from peerlift.settings import STANDARD
@@ -97,3 +97,10 @@ def test_rows_that_combine_where_they_are_read_are_finished_in_more_tasks_as_the
         profile = series.fold_series(spine, series.last_listed())
     assert shuffles_by(CLINIC, plans_to(profile))[0] == tasks
     assert_same_rows(profile, spine.groupBy(*SERIES).agg({MONTH: "max"}).toDF(*SERIES, "last_month"))
+
+
+def test_territories_are_ranked_in_more_tasks_as_the_series_grow(spark, awkward, awkward_sql, series_count, plans_to):
+    with configured(spark, {TASK_ROWS: "200"}):
+        ranks = field_queries.opportunity_ranks(spark, awkward)
+    assert math.ceil(series_count / 100) in shuffles_by(TERRITORY, plans_to(ranks))
+    assert_same_rows(ranks, awkward_sql.result("opportunity_ranks"))
